@@ -24,7 +24,7 @@ def lines_of(text: str) -> str:
 
 def has_open_quote(line: str) -> str:
     """True if the line ends inside a quoted field."""
-    return rf"(NOT {line} RLIKE r'^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z')"
+    return rf"""(contains({line}, '"') AND NOT {line} RLIKE r'^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z')"""
 
 
 def _fields(line: str) -> str:

@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.numbers import is_amount
 from stockroom.operators.frames import derive, summarize
-from stockroom.session import checkpoint_and_measure
+from stockroom.session import checkpoint
 
 MEANS = {"avg_price": "price", "avg_sold": "number_of_products_sold", "avg_stock": "stock_levels"}
 
 
 def sku_segments(raw: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Each sku's three means and its ``segment``, by k-means on ln(1 + mean), so that ratios count and not sizes."""
+    """Each sku's three means and its ``segment``, by k-means on ln(1 + mean), so that ratios count and not sizes.
+
+    There are fewer than ``segments`` segments only if there are fewer distinct points.
+    """
     usable = raw.where(" AND ".join(["sku IS NOT NULL", *map(is_amount, MEANS.values())]))
     means = summarize(usable, ["sku"], **{name: f"avg({column})" for name, column in MEANS.items()})
-    skus, found = checkpoint_and_measure(means, skus="count(*)")
-    if not found["skus"]:
-        return derive(skus, segment="0")
+    skus = checkpoint(means)
     point = [f"log1p({name})" for name in MEANS]
+    segments = skus.selectExpr(*point).distinct().limit(segments).count()
+    if segments < 2:
+        return derive(skus, segment="0")
     points = skus.select(array_to_vector(F.array(*map(F.expr, point))).alias("features"))
     centres = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points).clusterCenters()
     # Sorting the centres numbers the segments from cheapest to dearest.

@@ -12,6 +12,8 @@ from stockroom.operators.frames import derive, summarize
 ID_MISSING = "Required column 'id' missing"
 ID_NULL = "Null values found in 'id' column"
 ID_REPEATED = "Found %s duplicate IDs"
+# How a refusal by a gate begins in a run log, whether it was written here or by another loader.
+MESSAGE_STARTS = (ID_MISSING, ID_NULL, ID_REPEATED.partition("%")[0], "gate:")
 
 
 class QualityGateError(ValueError):

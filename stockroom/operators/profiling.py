@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from stockroom.functions.numbers import INFINITY, is_finite
+from stockroom.functions.numbers import is_finite
 from stockroom.operators.frames import derive, lookup, summarize, with_every_label
 from stockroom.operators.ordering import median_of, rank_values
 from stockroom.schema import NUMERIC_COLUMNS, RECORD_TYPES
@@ -41,19 +41,13 @@ def clip_outliers(rows: DataFrame, by: str, value: str, deviations: float = 5) -
     """Per group, keep removing values further than ``deviations`` from the mean until none is left.
 
     Returns ``passes`` (those that removed something), ``kept_rows``, ``outlier_rows``, and the
-    ``mean`` and ``highest`` of what is kept. The rows are read once, into a histogram. What a group
+    ``mean`` and ``highest`` of what is kept. The passes read a histogram, not the rows. What a group
     keeps is always a range, so a pass only narrows two bounds, and a finished group drops out.
     """
     values = rows.where(is_finite(value)).selectExpr(by, f"CAST({value} AS DOUBLE) AS value")
     histogram = checkpoint(summarize(values, [by, "value"], frequency="count(*)"))
-    # Sums are taken around the median, which keeps the variance accurate for values far from zero.
     active = summarize(
-        histogram,
-        [by],
-        all_rows="sum(frequency)",
-        centre="percentile_approx(value, 0.5)",
-        low=f"-{INFINITY}",
-        high=INFINITY,
+        values, [by], all_rows="count(*)", centre="percentile_approx(value, 0.5, 100)", low="min(value)", high="max(value)"
     )
     finished = []
     while True:
@@ -63,28 +57,32 @@ def clip_outliers(rows: DataFrame, by: str, value: str, deviations: float = 5) -
         finished.append(derive(groups.where("NOT has_outliers"), passes=str(len(finished))))
         if not left["groups"]:
             break
-        active = groups.where("has_outliers").select(by, "all_rows", "centre", "low", "high")
+        active = groups.where("has_outliers").select(*active.columns)
     return reduce(DataFrame.union, finished).selectExpr(
         by, "passes", "kept_rows", "all_rows - kept_rows AS outlier_rows", "mean", "highest"
     )
 
 
 def _clip_once(histogram: DataFrame, active: DataFrame, by: str, deviations: float) -> DataFrame:
-    kept = lookup(histogram, active, [by], "inner").where("value BETWEEN low AND high")
+    # Distances from the median keep the variance accurate far from zero; the unit keeps their squares finite.
+    scaled = derive(active, unit="greatest(abs(low) / 1e100, abs(high) / 1e100, 1)")
+    kept = lookup(histogram, scaled, [by], "inner").where("value BETWEEN low AND high")
     moments = summarize(
-        kept,
-        active.columns,
+        derive(kept, distance="value / unit - centre / unit"),
+        scaled.columns,
         kept_rows="sum(frequency)",
-        shift="sum((value - centre) * frequency) / sum(frequency)",
-        square="sum(pow(value - centre, 2) * frequency) / sum(frequency)",
+        shift="sum(distance * frequency) / sum(frequency)",
+        square="sum(distance * distance * frequency) / sum(frequency)",
         lowest="min(value)",
         highest="max(value)",
     )
     spread = derive(
-        moments, mean="centre + shift", reach=f"{deviations * _LIMIT_MARGIN}D * sqrt(greatest(square - shift * shift, 0))"
+        moments,
+        mean="centre + shift * unit",
+        reach=f"{deviations * _LIMIT_MARGIN}D * sqrt(greatest(square - shift * shift, 0)) * unit",
     )
-    narrowed = derive(spread, low="greatest(low, nanvl(mean - reach, low))", high="least(high, mean + reach)")
-    return derive(narrowed, has_outliers="reach > 0 AND lowest < highest AND (lowest < low OR highest > high)")
+    narrowed = derive(spread, low="greatest(lowest, mean - reach)", high="least(highest, mean + reach)")
+    return derive(narrowed, has_outliers="reach > 0 AND (lowest < low OR highest > high)")
 
 
 def defect_rate_outliers(raw: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.times import month_of
 from stockroom.operators import marts
-from stockroom.operators.frames import summarize
+from stockroom.operators.frames import derive, summarize
+from stockroom.session import checkpoint_and_measure
 
 # 2**14 registers: about 8 KB per summary and a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 # Quantiles are off by at most one part in this many of a group's rows.
 _QUANTILE_ACCURACY = 2000
-# Task summaries are merged in this many groups first, so that no single task merges them all.
+# Task summaries are merged in this many groups, so that no single task merges them all.
 _MERGE_GROUPS = 256
 
 
@@ -49,12 +50,15 @@ def shipping_quantiles(raw: DataFrame) -> DataFrame:
 def hot_skus(records: DataFrame, share: float = 0.002) -> DataFrame:
     """Every sku with at least ``share`` of the rows that have a sku, and none with under half of that.
 
-    A frequent-items summary of k counters errs by at most 3.5 / k of the rows. With 16 / share
-    counters that is under a quarter of ``share``, so cutting at three quarters separates the two.
+    Each group of tasks keeps a frequent-items summary, which errs by at most 3.5 / counters of its
+    rows, and reports only its top candidates, which loses at most 1 / candidates. Together that is
+    under a quarter of ``share``, so cutting at three quarters separates the hot from the rest.
     """
-    counters, candidates = math.ceil(16 / share), math.ceil(2 / share)
+    counters, candidates = math.ceil(32 / share), math.ceil(8 / share)
     skus = records.where("sku IS NOT NULL").selectExpr("sku", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
-    partial = summarize(skus, ["merge_group"], rows="count(*)", summary=f"approx_top_k_accumulate(sku, {counters})")
-    merged = summarize(partial, [], total_rows="sum(rows)", summary=f"approx_top_k_combine(summary, {counters})")
-    top = merged.selectExpr(f"inline(approx_top_k_estimate(summary, {candidates})) AS (sku, approx_rows)", "total_rows")
-    return top.where(f"approx_rows >= {0.75 * share}D * total_rows")
+    groups, total = checkpoint_and_measure(
+        summarize(skus, ["merge_group"], row_count="count(*)", top=f"approx_top_k(sku, {candidates}, {counters})"),
+        rows="coalesce(sum(row_count), 0)",
+    )
+    estimates = summarize(groups.selectExpr("inline(top) AS (sku, estimate)"), ["sku"], approx_rows="sum(estimate)")
+    return derive(estimates, total_rows=f"{total['rows']}L").where(f"approx_rows >= {0.75 * share}D * total_rows")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stockroom.functions.times import time_literal, utc_now
-from stockroom.operators.frames import derive, lookup
+from stockroom.operators.frames import derive, lookup, upsert
 from stockroom.operators.gate import check_ids
 from stockroom.operators.watermarks import with_watermarks
 from stockroom.plans.control import control_table, write_net_changes
@@ -11,6 +11,9 @@ from stockroom.session import checkpoint, checkpoint_and_measure
 from stockroom.sources.warehouse import Change, Warehouse
 
 RAW_EXTRACTS = "raw.extracts"
+# Each source's highest stored id. It lies above the watermark only after someone has set that back.
+STORED_IDS = "control.stored_extract_ids"
+_STORED_ID_TYPES = {"table_name": "string", "stored_id": "bigint"}
 
 
 def load_sources(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
@@ -18,28 +21,46 @@ def load_sources(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
 
     A source that fails keeps its rows out and its watermark as it was, and holds up no other. The
     number of Spark jobs doesn't depend on the number of sources. Returns each ``table_name`` with
-    its ``old_watermark`` and ``outcome``: ``no_new_data``, ``null_id``, ``duplicate_id`` or ``loaded``.
+    its ``outcome`` (``no_new_data``, ``null_id``, ``duplicate_id`` or ``loaded``) and ``old_watermark``.
     """
 
     def load(change: Change) -> DataFrame:
         control = control_table(change)
-        batches = checkpoint(with_watermarks(extracts, control).where("id > watermark OR id IS NULL").drop("watermark"))
-        findings, sources = checkpoint_and_measure(check_ids(batches, ["table_name"]), passed="count_if(passed)")
-        if sources["passed"]:
-            passed = findings.where("passed").selectExpr("table_name", "max_id AS new_id")
-            change.append(RAW_EXTRACTS, lookup(batches, passed, ["table_name"], "left_semi"))
-            now = time_literal(utc_now())
-            write_net_changes(change, derive(passed, moved_at=now, changed_at=now, new_status="NULL"))
-        everyone = with_watermarks(extracts.select("table_name").distinct(), control)
-        return everyone.join(findings, "table_name", "left").selectExpr(
-            "table_name",
-            """CASE
-                WHEN row_count IS NULL THEN 'no_new_data'
-                WHEN null_ids > 0 THEN 'null_id'
-                WHEN duplicate_ids > 0 THEN 'duplicate_id'
-                ELSE 'loaded'
-            END AS outcome""",
-            "watermark AS old_watermark",
+        batches = checkpoint(with_watermarks(extracts, control).where("id > watermark OR id IS NULL"))
+        stored_ids = change.read(STORED_IDS, if_absent=_STORED_ID_TYPES)
+        findings, sources = checkpoint_and_measure(
+            check_ids(batches, ["table_name", "watermark"]).join(stored_ids, "table_name", "left"),
+            loadable="count_if(passed)",
+            rewound="count_if(passed AND stored_id > watermark)",
         )
+        passed = findings.where("passed")
+        if sources["rewound"]:
+            _withdraw_reloaded_rows(change, passed)
+        if sources["loadable"]:
+            rows = lookup(batches.drop("watermark"), passed.select("table_name"), ["table_name"], "left_semi")
+            change.append(RAW_EXTRACTS, rows)
+            highest = passed.selectExpr("table_name", "max_id AS stored_id")
+            change.replace(STORED_IDS, upsert(stored_ids, highest, ["table_name"]))
+            now = time_literal(utc_now())
+            write_net_changes(change, derive(highest, new_id="stored_id", moved_at=now, changed_at=now, new_status="NULL"))
+        return _outcomes(with_watermarks(extracts.select("table_name").distinct(), control), findings)
 
     return warehouse.apply(load)
+
+
+def _withdraw_reloaded_rows(change: Change, passed: DataFrame) -> None:
+    stored = lookup(change.read(RAW_EXTRACTS), passed.select("table_name", "watermark"), ["table_name"])
+    change.replace(RAW_EXTRACTS, stored.where("watermark IS NULL OR id <= watermark").drop("watermark"))
+
+
+def _outcomes(sources: DataFrame, findings: DataFrame) -> DataFrame:
+    return sources.join(findings.drop("watermark"), "table_name", "left").selectExpr(
+        "table_name",
+        """CASE
+            WHEN row_count IS NULL THEN 'no_new_data'
+            WHEN null_ids > 0 THEN 'null_id'
+            WHEN duplicate_ids > 0 THEN 'duplicate_id'
+            ELSE 'loaded'
+        END AS outcome""",
+        "watermark AS old_watermark",
+    )

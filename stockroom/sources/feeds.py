@@ -1,31 +1,19 @@
 """The sources that loads read: a growing CSV export, or any DataFrame with ids of its own."""
 
-import csv
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from stockroom.functions import cells, csv_text
+from stockroom.functions.cells import as_bigint
+from stockroom.functions.text import text_literal
 from stockroom.layout import MAIN_SOURCE
 from stockroom.operators.cleaning import conform_columns
 from stockroom.operators.frames import broadcast_if_few, derive, summarize
-from stockroom.schema import RECORD_COLUMNS, SOURCE_HEADERS, locate_columns
+from stockroom.schema import FEED_TYPES, RECORD_COLUMNS, locate_columns, no_rows
 from stockroom.session import checkpoint, checkpoint_and_measure
-
-# RFC 4180: quotes are doubled, a backslash is ordinary text, and spaces belong to the cell.
-CSV_DIALECT = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-# The bookmark of a CSV source of which nothing is loaded.
-_START = {"file": "", "before_file": 0, "everything": None, "id_before": 0, "last_id": 0}
+from stockroom.sources import csv_files
 
 
 class Batch(NamedTuple):
@@ -45,10 +33,6 @@ class Source(Protocol):
         """
 
 
-def _above(rows: DataFrame, after: int | None) -> DataFrame:
-    return rows.where(f"id > {after:d} OR id IS NULL") if after is not None and "id" in rows.columns else rows
-
-
 @dataclass(frozen=True)
 class TableSource:
     """Rows that bring their own ``id``. The watermark is pushed down to their scan."""
@@ -60,138 +44,117 @@ class TableSource:
         id_type = dict(self.rows.dtypes).get("id")
         rows = conform_columns(self.rows, keep=["id"] if id_type else [])
         if id_type not in (None, "bigint"):
-            rows = derive(rows, id=cells.as_bigint("CAST(id AS STRING)"))
+            rows = derive(rows, id=as_bigint("CAST(id AS STRING)"))
         return Batch(_above(rows, after))
 
 
+class _Bookmark(NamedTuple):
+    """Where a CSV source ended: its last file, and a fingerprint and the highest id before and through that file."""
+
+    file: str = ""
+    files_before: int = 0
+    id_before: int = 0
+    files_through: int | None = None
+    id_through: int = 0
+
+
 @dataclass(frozen=True)
 class CsvSource:
     """A CSV file, or a folder of files with the same header taken in path order, that grows only at the end.
 
-    Records are numbered 1..n unless ``has_ids`` says that they carry an ``id`` column. A file is
-    read by one task when cells may hold line breaks; pass ``multiline=False`` if they never do,
-    and a large file is split over many.
+    Records are numbered 1..n unless ``has_ids`` says that they carry an ``id`` column. The bookmark
+    lets a later read skip the files that are already loaded, provided their names and sizes are
+    still the same.
 
-    The bookmark lets a later read skip the files that are already loaded, provided their names
-    and sizes are still the same.
+    Cells may hold line breaks, which Spark's reader can only follow through a whole file. Files
+    above ``task_bytes`` are therefore read line by line and put together again. Pass
+    ``multiline=False`` if no cell has a line break: any file is then split at no cost.
     """
 
     path: str
     name: str = MAIN_SOURCE
     has_ids: bool = False
     multiline: bool = True
+    task_bytes: int = 2 * 1024**3
 
     def read(self, spark: SparkSession, after: int | None = None, bookmark: dict | None = None) -> Batch:
-        if bookmark is None or after is None or after < bookmark["id_before"]:
-            bookmark = _START
-        files = self._fingerprints(spark, bookmark["file"])
-        if files.before_bookmark != bookmark["before_file"]:
-            bookmark = _START
-        rows = self._scan(spark).where(F.col("_file").between(bookmark["file"], files.last))
-        if files.everything == bookmark["everything"] and after >= bookmark["last_id"]:
-            return Batch(rows.select(*RECORD_COLUMNS).where("false"), bookmark)
+        start = _Bookmark(**bookmark or {})
+        files = self._list_files(spark, start.file)
+        if after is None or after < start.id_before or files.before_start != start.files_before:
+            start = _Bookmark()
+        elif after >= start.id_through and files.through_last == start.files_through:
+            return Batch(spark.sql(no_rows(FEED_TYPES)), bookmark)
+        rows = self._scan(spark, start.file, files)
         identify = _with_own_ids if self.has_ids else _with_positions
-        identified, id_before, last_id = identify(rows, bookmark["id_before"], files.last, after)
-        return Batch(
-            identified,
-            {
-                "file": files.last,
-                "before_file": files.before_last,
-                "everything": files.everything,
-                "id_before": id_before,
-                "last_id": last_id,
-            },
-        )
-
-    def _fingerprints(self, spark: SparkSession, bookmarked: str) -> Row:
-        """The last file, and fingerprints of all files, of those before it and of those before ``bookmarked``."""
+        cells, id_before, id_through = identify(rows, start.id_before, files.last, after)
+        return Batch(cells, _Bookmark(files.last, files.before_last, id_before, files.through_last, id_through)._asdict())
+
+    def _list_files(self, spark: SparkSession, start: str) -> Row:
         listing = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
-        marks = listing.selectExpr("_metadata.file_path AS file", "xxhash64(path, length) AS mark")
-        (found,) = summarize(
-            marks.withColumn("is_early", F.col("file") < bookmarked),
+        (files,) = summarize(
+            listing.selectExpr("_metadata.file_path AS file", "length", "xxhash64(path, length) AS fingerprint"),
             [],
             last="max(file)",
-            everything="bit_xor(mark)",
-            before_last="bit_xor(mark) ^ max_by(mark, file)",
-            before_bookmark="bit_xor(CASE WHEN is_early THEN mark ELSE 0 END)",
+            last_oversized=f"max(file) FILTER (WHERE length > {self.task_bytes:d})",
+            through_last="bit_xor(fingerprint)",
+            before_last="bit_xor(fingerprint) ^ max_by(fingerprint, file)",
+            before_start=f"bit_xor(if(file < {text_literal(start)}, fingerprint, 0))",
         ).collect()
-        return found
-
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        first_line = spark.read.text(self.path, recursiveFileLookup=True).where(r"value RLIKE r'\S'").first()
-        header = next(csv.reader([first_line.value])) if first_line else []
-        places = locate_columns(header)
-        if self.has_ids and "id" in header:
-            places = {"id": header.index("id"), **places}
-        # Spark checks each file's header against the field names, which it can only do if they are distinct.
-        checkable = len({field.lower() for field in header}) == len(header)
-        by_place = [f"_{place}" for place in range(len(header))]
-        fields = [*(header if checkable else by_place), "_damaged"]
-        scan = spark.read.options(**CSV_DIALECT).csv(
-            self.path,
-            schema=StructType([StructField(field, StringType()) for field in fields]),
-            multiLine=self.multiline,
-            enforceSchema=not checkable,
-            columnNameOfCorruptRecord="_damaged",
-            recursiveFileLookup=True,
-        )
-        located = scan.select("*", "_metadata.file_path", "_metadata.file_block_start")
-        checked = refuse_damaged(located.toDF(*by_place, "_damaged", "_file", "_split"), len(header))
-        return checked.selectExpr(*(f"_{place} AS {name}" for name, place in places.items()), "_file", "_split")
-
-
-def refuse_damaged(scan: DataFrame, width: int) -> DataFrame:
-    """Fail on a record in ``_damaged`` that is too long or cut off inside quotes, and skip blank lines.
-
-    A record that is merely short stays; the cells it lacks are missing.
-    """
-    broken = f"{csv_text.field_count('_damaged')} > {width} OR {csv_text.has_open_quote('_damaged')}"
-    return scan.where(
-        rf"""CASE
-            WHEN _damaged IS NULL THEN true
-            WHEN {broken} THEN raise_error(concat('Malformed CSV record in ', _file, ': ', _damaged))
-            ELSE _damaged RLIKE r'\S'
-        END"""
-    )
+        return files
+
+    def _scan(self, spark: SparkSession, start: str, files: Row) -> DataFrame:
+        header = csv_files.read_header(spark, self.path)
+        places = locate_columns(header.fields)
+        if self.has_ids and "id" in header.fields:
+            places = {"id": header.fields.index("id"), **places}
+        chosen = F.col("_file").between(start, files.last)
+        oversized = files.last_oversized is not None and files.last_oversized >= start
+        if self.multiline and (oversized or header.follows_blanks):
+            return csv_files.scan_by_lines(spark, self.path, chosen, header.fields, places)
+        return csv_files.scan(spark, self.path, chosen, header.fields, places, self.multiline)
+
+
+def _above(rows: DataFrame, after: int | None) -> DataFrame:
+    return rows.where(f"id > {after:d} OR id IS NULL") if after is not None and "id" in rows.columns else rows
+
+
+def _highest_ids(id_: str, id_before: int, last_file: str) -> dict[str, str]:
+    """The aggregates for the two ids of a bookmark."""
+    return {
+        "id_before": f"greatest(max(if(_file < {text_literal(last_file)}, {id_}, NULL)), {id_before:d})",
+        "id_through": f"greatest(max({id_}), {id_before:d})",
+    }
 
 
 def _with_own_ids(rows: DataFrame, id_before: int, last_file: str, after: int | None) -> tuple[DataFrame, int, int]:
-    """The records above ``after``, the highest id before the last file, and the highest of all."""
+    """The records above ``after``, the highest id before the last file, and the highest of all.
+
+    The text is parsed once, into a checkpoint, so the rows that the gate passes are the rows written.
+    """
     if "id" not in rows.columns:
         return rows.select(*RECORD_COLUMNS), id_before, id_before
     seen = Observation()
-    observed = derive(rows, id=cells.as_bigint("id")).observe(
-        seen, F.max(F.when(F.col("_file") < last_file, F.col("id"))).alias("early"), F.max("id").alias("any")
-    )
-    new = checkpoint(_above(observed, after).select("id", *RECORD_COLUMNS))
-    return new, max(id_before, seen.get["early"] or 0), max(id_before, seen.get["any"] or 0)
+    highest = (F.expr(f"{sql} AS {name}") for name, sql in _highest_ids("id", id_before, last_file).items())
+    observed = derive(rows, id=as_bigint("id")).observe(seen, *highest)
+    new = checkpoint(_above(observed, after).selectExpr(*FEED_TYPES))
+    return new, seen.get["id_before"], seen.get["id_through"]
 
 
 def _with_positions(rows: DataFrame, id_before: int, last_file: str, after: int | None) -> tuple[DataFrame, int, int]:
     """Like ``_with_own_ids``, but numbering the records on from ``id_before`` without shuffling them.
 
-    Each split numbers its own records and is shifted by the size of the splits before it. The
-    text is parsed once into a checkpoint, so counting and numbering see the same records even if
-    the source grows or executors are lost in between.
+    Each split's positions are shifted by the size of the splits before it. Counting and numbering
+    read the same checkpoint, so they agree even if the source grows or executors are lost meanwhile.
     """
-    parsed = checkpoint(rows.withColumn("_position", F.monotonically_increasing_id()))
+    parsed = checkpoint(rows)
     # One row per input split: the same list that Spark holds in memory to schedule the scan.
     sizes = summarize(parsed, ["_file", "_split"], _first="min(_position)", _records="count(*)")
-    ends = derive(sizes, _last_id=f"{id_before:d} + sum(_records) OVER (ORDER BY _file, _split)")
     splits, totals = checkpoint_and_measure(
-        ends.withColumn("_is_early", F.col("_file") < last_file),
+        derive(sizes, _last_id=f"{id_before:d} + sum(_records) OVER (ORDER BY _file, _split)"),
         splits="count(*)",
-        id_before=f"coalesce(max(CASE WHEN _is_early THEN _last_id END), {id_before:d})",
-        last_id=f"coalesce(max(_last_id), {id_before:d})",
+        **_highest_ids("_last_id", id_before, last_file),
     )
     numbered = parsed.join(broadcast_if_few(splits, totals["splits"]), ["_file", "_split"]).selectExpr(
         "_last_id - _records + (_position - _first) + 1 AS id", *RECORD_COLUMNS
     )
-    return _above(numbered, after), totals["id_before"], totals["last_id"]
-
-
-def export_csv(records: DataFrame, path: str, with_ids: bool = False) -> None:
-    """Write records to the new folder ``path`` under their source headers, in id order across its files."""
-    headers = [f"{name} AS `{header}`" for name, header in SOURCE_HEADERS.items()]
-    ordered = records.orderBy("id").selectExpr(*(["id"] if with_ids else []), *headers)
-    ordered.write.options(**CSV_DIALECT).csv(path)
+    return _above(numbered, after), totals["id_before"], totals["id_through"]

@@ -19,6 +19,9 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Keeps every shuffle partition, so that even a few rows are cut into several slices.
+MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -62,7 +65,8 @@ def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as database:
         for table in TABLE_TYPES:
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+            path = f"{folder}/{table}.parquet"
+            database.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(table)
         result = database.sql(sql)
         return result.columns, result.fetchall()
 

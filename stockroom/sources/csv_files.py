@@ -1,14 +1,15 @@
-"""Scanning and writing CSV files that share one header.
+"""Scanning and writing CSV files that share one header and one kind of line end.
 
 Both scans return the cells as text, with ``_file``, ``_split`` and ``_position``. Those three order
 the records, and positions are consecutive within a split.
 """
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stockroom.functions import csv_text
@@ -26,41 +27,49 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# With CRLF named, the reader ends lines at LF too, and leaves the line breaks inside cells as they are.
-MULTILINE = {"multiLine": "true", "lineSep": "\r\n"}
 
 
 class Header(NamedTuple):
+    """The header's fields, how its line ends, and whether lines of white space come before it."""
+
     fields: list[str]
-    follows_blanks: bool
+    line_end: str = "\n"
+    follows_blanks: bool = False
 
 
-def read_header(spark: SparkSession, path: str) -> Header:
-    """The header of one of the files at ``path``, and whether lines of white space come before it."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    line = first = lines.where("value != ''").first()
+def read_header(spark: SparkSession, path: str, file: str | None) -> Header:
+    """The header of ``file``, one of the files at ``path``."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = text.where((F.col("_metadata.file_path") == file) & (F.col("_metadata.file_block_start") == 0))
+    line = first = lines.where(r"value NOT IN ('', '\r')").first()
     if first and first.value.isspace():
         line = lines.where(r"value RLIKE r'\S'").first()
-    return Header(next(csv.reader([line.value])) if line else [], follows_blanks=line != first)
+    if not line:
+        return Header([])
+    return Header(next(csv.reader([line.value])), "\r\n" if line.value.endswith("\r") else "\n", line != first)
 
 
 def scan(
-    spark: SparkSession, path: str, files: Column, header: Sequence[str], places: Mapping[str, int], multiline: bool
+    spark: SparkSession, path: str, files: Column, header: Header, places: Mapping[str, int], multiline: bool
 ) -> DataFrame:
-    """The cells at ``places`` of the chosen ``files``, by Spark's CSV reader. With ``multiline`` it can't split a file."""
+    """The cells at ``places`` of the chosen ``files``, by Spark's CSV reader, which can't split ``multiline`` files."""
+    width = len(header.fields)
     # Spark checks each file's header against the field names, which it can only do if they are distinct.
-    checkable = len({field.lower() for field in header}) == len(header)
-    by_place = [f"_{place}" for place in range(len(header))]
-    fields = [*(header if checkable else by_place), "_damaged"]
-    cells = spark.read.options(**DIALECT, **(MULTILINE if multiline else {})).csv(
+    checkable = len({field.lower() for field in header.fields}) == width
+    by_place = [f"_{place}" for place in range(width)]
+    fields = [*(header.fields if checkable else by_place), "_damaged"]
+    cells = spark.read.options(**DIALECT).csv(
         path,
         schema=StructType([StructField(field, StringType()) for field in fields]),
+        multiLine=multiline,
+        # Left to detect the line end, the reader would turn CRLF inside cells into LF.
+        lineSep=header.line_end if multiline else None,
         enforceSchema=not checkable,
         columnNameOfCorruptRecord="_damaged",
         recursiveFileLookup=True,
     )
     located = cells.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start")
-    intact = refuse_damaged(located.toDF(*by_place, "_damaged", "_file", "_split").where(files), len(header))
+    intact = refuse_damaged(located.toDF(*by_place, "_damaged", "_file", "_split").where(files), width)
     return intact.selectExpr(
         *(f"_{place} AS {name}" for name, place in places.items()),
         "_file",
@@ -69,9 +78,7 @@ def scan(
     )
 
 
-def scan_by_lines(
-    spark: SparkSession, path: str, files: Column, header: Sequence[str], places: Mapping[str, int]
-) -> DataFrame:
+def scan_by_lines(spark: SparkSession, path: str, files: Column, header: Header, places: Mapping[str, int]) -> DataFrame:
     """Like ``scan`` with ``multiline``, for files too large for one task each.
 
     The files are split as plain text. Running values then tell which lines continue a quoted cell,
@@ -95,14 +102,14 @@ def scan_by_lines(
         "_file",
         "_position",
         f"""explode(CASE
-            WHEN is_open OR size(cells) > {len(header)} THEN {_malformed("value")}
+            WHEN is_open OR size(cells) > {len(header.fields)} THEN {_malformed("value")}
             WHEN _position > 0 THEN array(cells)
-            WHEN cells != array({", ".join(map(text_literal, header))}) THEN raise_error('Other header in ' || _file)
+            WHEN cells != array({", ".join(map(text_literal, header.fields))})
+            THEN raise_error('Other header in ' || _file)
         END) AS cells""",
     )
-    return checked.selectExpr(
-        *(f"get(cells, {place}) AS {name}" for name, place in places.items()), "_file", "0L AS _split", "_position"
-    )
+    chosen = (f"nullif(get(cells, {place}), '') AS {name}" for name, place in places.items())
+    return checked.selectExpr(*chosen, "_file", "0L AS _split", "_position")
 
 
 def refuse_damaged(cells: DataFrame, width: int) -> DataFrame:

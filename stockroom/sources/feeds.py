@@ -94,6 +94,7 @@ class CsvSource:
         (files,) = summarize(
             listing.selectExpr("_metadata.file_path AS file", "length", "xxhash64(path, length) AS fingerprint"),
             [],
+            first="min(file)",
             last="max(file)",
             last_oversized=f"max(file) FILTER (WHERE length > {self.task_bytes:d})",
             through_last="bit_xor(fingerprint)",
@@ -103,15 +104,15 @@ class CsvSource:
         return files
 
     def _scan(self, spark: SparkSession, start: str, files: Row) -> DataFrame:
-        header = csv_files.read_header(spark, self.path)
+        header = csv_files.read_header(spark, self.path, files.first)
         places = locate_columns(header.fields)
         if self.has_ids and "id" in header.fields:
             places = {"id": header.fields.index("id"), **places}
         chosen = F.col("_file").between(start, files.last)
         oversized = files.last_oversized is not None and files.last_oversized >= start
         if self.multiline and (oversized or header.follows_blanks):
-            return csv_files.scan_by_lines(spark, self.path, chosen, header.fields, places)
-        return csv_files.scan(spark, self.path, chosen, header.fields, places, self.multiline)
+            return csv_files.scan_by_lines(spark, self.path, chosen, header, places)
+        return csv_files.scan(spark, self.path, chosen, header, places, self.multiline)
 
 
 def _above(rows: DataFrame, after: int | None) -> DataFrame:

@@ -9,7 +9,7 @@ from stockroom.functions.cells import as_bigint
 from stockroom.operators.cleaning import conform_columns
 from stockroom.operators.frames import derive
 from stockroom.schema import SOURCE_HEADERS, ddl
-from stockroom.sources.csv_files import DIALECT, MULTILINE, refuse_damaged
+from stockroom.sources.csv_files import DIALECT, refuse_damaged
 from stockroom.sources.warehouse import Change, Warehouse
 
 # However large the backlog, it is worked off in micro-batches of about this size.
@@ -28,8 +28,8 @@ def csv_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES)
     or a malformed record, fails the stream instead of shifting columns.
     """
     fields = ["id", *SOURCE_HEADERS.values()]
-    reader = _reader(spark, dict.fromkeys([*fields, "_damaged"], "string"), batch_bytes).options(**DIALECT, **MULTILINE)
-    scan = reader.csv(folder, enforceSchema=False, columnNameOfCorruptRecord="_damaged")
+    reader = _reader(spark, dict.fromkeys([*fields, "_damaged"], "string"), batch_bytes).options(**DIALECT)
+    scan = reader.csv(folder, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord="_damaged")
     intact = refuse_damaged(scan.selectExpr("*", "_metadata.file_path AS _file"), len(fields))
     return derive(conform_columns(intact, keep=["id"]), id=as_bigint("id"))
 

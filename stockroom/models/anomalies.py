@@ -73,7 +73,7 @@ def _with_streaks(runs: DataFrame) -> DataFrame:
         "CASE WHEN succeeded AND rows_processed >= 0 THEN log1p(rows_processed) END AS volume",
     )
     counted = (
-        in_order(measured, _JOB, ["start_time", "id"])
+        in_order(measured, _JOB, ["start_time", "id"], rescan=True)
         .add(failed_before=sum_before("CAST(failed AS INT)"))
         .add(failed_by_last_success=last_before("CASE WHEN succeeded THEN failed_before END"))
     )

@@ -51,7 +51,6 @@ def price_as_of(rows: DataFrame, raw: DataFrame, time: str) -> DataFrame:
         rows.selectExpr("sku", f"{time} AS moment", "true AS is_question", "struct(*) AS asked"),
         turn="CAST(spark_partition_id() AS BIGINT)",
     )
-    timeline = in_order(
-        questions.unionByName(prices, allowMissingColumns=True), ["sku"], ["moment", "is_question", "turn"]
-    )
+    events = questions.unionByName(prices, allowMissingColumns=True)
+    timeline = in_order(events, ["sku"], ["moment", "is_question", "turn"], rescan=True)
     return timeline.add(known=last_before("quote")).rows.where("is_question").select("asked.*", "known.*")

@@ -1,91 +1,106 @@
 """Running totals and neighbouring values over ordered groups of any size.
 
 A plain window sorts each group in one task, which fails when one source, sku or job holds a
-large share of the rows. Here rows are range-partitioned on group and order together, so a large
-group is cut into as many slices as its size calls for. Windows run inside slices, and each slice
-is then corrected by what the group's other slices carry into it.
+large share of the rows. Here a sample finds such groups and the points at which to cut them into
+slices. Windows run inside slices, and each slice is then corrected by what the group's other
+slices carry into it. The rows are shuffled once, and the result doesn't depend on the sample.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockroom.functions.text import text_literal
 from stockroom.operators.frames import derive, summarize
-from stockroom.session import checkpoint
+from stockroom.session import checkpoint_and_measure
 
+# Slices hold about this many rows, or more where there would otherwise be over MAX_SLICES.
+SLICE_ROWS_SETTING = "spark.stockroom.sliceRows"
+DEFAULT_SLICE_ROWS = 100_000
+MAX_SLICES = 30_000
+
+_SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
-_ONLY_GROUP = "_only_group"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+# JSON would otherwise cut times off at the millisecond.
+_EXACT = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 
 @dataclass(frozen=True)
 class Running:
-    """A value gathered from the rows on one side of each row. Build it with the functions below."""
+    """A value gathered from the rows on one side of each row. Build it with the functions below.
+
+    Three SQL templates say how: over a window, for a slice as a whole, and from the ``local``
+    result in a row's slice and the one ``carried`` in from the others.
+    """
 
-    function: Literal["sum", "min", "nearest"]
     value: str
-    from_later_rows: bool = False
-
-    def over(self, value: str, by: Sequence[str], order: Sequence[str]) -> str:
-        call = f"last({value}, true)" if self.function == "nearest" else f"{self.function}({value})"
-        direction = "DESC" if self.from_later_rows else "ASC"
-        return f"""{call} OVER (
-            PARTITION BY {", ".join(by)} ORDER BY {", ".join(f"{name} {direction}" for name in order)}
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        )"""
-
-    def of_whole_slice(self, order: Sequence[str]) -> str:
-        if self.function != "nearest":
-            return f"{self.function}({self.value})"
-        outermost = "min_by" if self.from_later_rows else "max_by"
-        return f"{outermost}({self.value}, struct({', '.join(order)})) FILTER (WHERE {self.value} IS NOT NULL)"
-
-    def combined(self, local: str, carried: str) -> str:
-        return {
-            "sum": f"coalesce({local}, 0) + coalesce({carried}, 0)",
-            "min": f"least({local}, {carried})",
-            "nearest": f"coalesce({local}, {carried})",
-        }[self.function]
+    over_window: str
+    of_slice: str
+    combined: str
 
 
 def sum_before(value: str) -> Running:
     """The sum of ``value`` over the group's earlier rows; 0 for its first row."""
-    return Running("sum", value)
+    return Running(
+        value,
+        over_window="sum({value}) OVER ({window} " + _EARLIER_ROWS + ")",
+        of_slice="sum({value})",
+        combined="coalesce({local}, 0) + coalesce({carried}, 0)",
+    )
 
 
 def sum_after(value: str) -> Running:
-    """The sum of ``value`` over the group's later rows; 0 for its last row."""
-    return Running("sum", value, from_later_rows=True)
+    """The sum of the whole numbers ``value`` over the group's later rows; 0 for its last row."""
+    so_far = "coalesce(sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING), 0)"
+    return replace(sum_before(value), over_window="sum({value}) OVER ({window} " + _ALL_ROWS + ") - " + so_far)
 
 
 def min_before(value: str) -> Running:
     """The lowest ``value`` among the group's earlier rows."""
-    return Running("min", value)
+    return Running(
+        value,
+        over_window="min({value}) OVER ({window} " + _EARLIER_ROWS + ")",
+        of_slice="min({value})",
+        combined="least({local}, {carried})",
+    )
 
 
 def last_before(value: str) -> Running:
     """The nearest non-null ``value`` among the group's earlier rows."""
-    return Running("nearest", value)
+    return Running(
+        value,
+        over_window="last({value}, true) OVER ({window} " + _EARLIER_ROWS + ")",
+        of_slice="max_by({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)",
+        combined="coalesce({local}, {carried})",
+    )
 
 
 def first_after(value: str) -> Running:
     """The nearest non-null ``value`` among the group's later rows."""
-    return Running("nearest", value, from_later_rows=True)
+    return Running(
+        value,
+        over_window="lead({value}) IGNORE NULLS OVER ({window})",
+        of_slice="min_by({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)",
+        combined="coalesce({local}, {carried})",
+    )
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices by ``in_order``. Steps can be chained; the slices are cut only once."""
+    """Rows prepared by ``in_order``. Steps can be chained, and share one shuffle."""
 
     sliced: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
+    has_cuts: bool
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE, _ONLY_GROUP)
+        return self.sliced.drop(_SLICE)
 
     def where(self, condition: str) -> "OrderedGroups":
         """Keep some rows; later steps see only those."""
@@ -93,48 +108,51 @@ class OrderedGroups:
 
     def add(self, **columns: Running) -> "OrderedGroups":
         """Add one column per running value."""
-        part = (_SLICE, *self.by)
-        local = self.sliced.selectExpr(
-            "*", *(f"{run.over(run.value, part, self.order)} AS _local_{name}" for name, run in columns.items())
-        )
-        same_part = F.expr(" AND ".join(f"{key} <=> _carry_{key}" for key in part))
-        complete = local.join(F.broadcast(self._carries(columns)), same_part, "left").selectExpr(
-            *(f"`{name}`" for name in self.sliced.columns),
-            *(f"{run.combined(f'_local_{name}', f'_carry_{name}')} AS {name}" for name, run in columns.items()),
+        part = (*self.by, _SLICE)
+        window = _window(part, self.order)
+        local = {f"_local_{n}": run.over_window.format(value=run.value, window=window) for n, run in columns.items()}
+        rows = derive(self.sliced, **local)
+        if self.has_cuts:
+            same_part = F.expr(" AND ".join(f"{key} <=> _carry_{key}" for key in part))
+            rows = rows.join(F.broadcast(self._carries(columns)), same_part, "left")
+        results = (
+            f"{run.combined.format(local=f'_local_{n}', carried=f'_carry_{n}' if self.has_cuts else 'NULL')} AS {n}"
+            for n, run in columns.items()
         )
-        return replace(self, sliced=complete)
-
-    def _carries(self, columns: dict[str, Running]) -> DataFrame:
-        """What reaches each slice of a group from its other slices.
-
-        Only a slice's first and last group can continue elsewhere, so this has at most two rows
-        per shuffle partition whatever the data, and is safe to broadcast.
-        """
-        part = (_SLICE, *self.by)
-        totals = {f"_total_{name}": run.of_whole_slice(self.order) for name, run in columns.items()}
-        carries = summarize(self.sliced, part, **totals).selectExpr(
-            *(f"{key} AS _carry_{key}" for key in part),
-            *(f"{run.over(f'_total_{name}', self.by, [_SLICE])} AS _carry_{name}" for name, run in columns.items()),
-            f"count(*) OVER (PARTITION BY {', '.join(self.by)}) AS _slices",
+        return replace(self, sliced=rows.selectExpr(*(f"`{name}`" for name in self.sliced.columns), *results))
+
+    def _carries(self, columns: Mapping[str, Running]) -> DataFrame:
+        """What reaches each slice of a cut group from its other slices: at most 2 * MAX_SLICES rows for any data."""
+        part, order, window = (*self.by, _SLICE), ", ".join(self.order), _window(self.by, [_SLICE])
+        slices = summarize(
+            self.sliced.where(f"{_SLICE} IS NOT NULL"),
+            part,
+            **{f"_all_{n}": run.of_slice.format(value=run.value, order=order) for n, run in columns.items()},
         )
-        return carries.where("_slices > 1").drop("_slices")
+        carried = {n: run.over_window.format(value=f"_all_{n}", window=window) for n, run in columns.items()}
+        return derive(slices, **carried).selectExpr(*(f"{name} AS _carry_{name}" for name in (*part, *columns)))
 
 
-def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str], rescan: bool = False) -> OrderedGroups:
     """Group ``rows`` on the columns ``by`` (none: one group), each rising in the columns ``order``.
 
-    ``order`` should tell a group's rows apart, as tied rows always share a slice. The slices come
-    from a sample, so they are checkpointed: every later pass and every retried task sees the same.
+    ``order`` should tell a group's rows apart, as tied rows always share a slice. The rows are read
+    several times, and so are checkpointed. Pass ``rescan`` for rows that come from stored files
+    without a shuffle, where reading a few columns again is cheaper.
     """
-    if not by:
-        rows, by = derive(rows, **{_ONLY_GROUP: "true"}), [_ONLY_GROUP]
-    sliced = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-    return OrderedGroups(checkpoint(sliced), tuple(by), tuple(order))
-
-
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add the column ``name``, counting 1..n through each group in ``order``."""
-    counted = in_order(rows, by, order).add(**{name: sum_before("1")}).rows
+    if rescan:
+        row_count = rows.count()
+    else:
+        rows, measured = checkpoint_and_measure(rows, rows="count(*)")
+        row_count = measured["rows"]
+    slice_no = _slice_numbers(rows, by, order, row_count)
+    sliced = derive(rows, **{_SLICE: slice_no or "CAST(NULL AS INT)"})
+    return OrderedGroups(sliced, tuple(by), tuple(order), has_cuts=slice_no is not None)
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, rescan: bool = False) -> DataFrame:
+    """Add the column ``name``, counting 1..n through all rows in ``order``."""
+    counted = in_order(rows, [], order, rescan).add(**{name: sum_before("1")}).rows
     return derive(counted, **{name: f"{name} + 1"})
 
 
@@ -155,3 +173,34 @@ def median_of(value: str) -> str:
 def percentile_of(value: str, percent: int) -> str:
     """The aggregate for the smallest value that ``percent`` of the group don't exceed, over ``rank_values``."""
     return f"min({value}) FILTER (WHERE 100 * (below + frequency) >= {percent} * (below + frequency + above))"
+
+
+def _window(by: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(by) or 'true'} ORDER BY {', '.join(order)}"
+
+
+def _slice_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int) -> str | None:
+    """SQL for each row's slice, rising along its group and null in groups that aren't cut. None if no group is."""
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slices, step = min(row_count // slice_rows, MAX_SLICES), min(_SAMPLES_PER_SLICE, slice_rows)
+    if slices < 2:
+        return None
+    group = f"xxhash64({', '.join(by) or 0})"
+    key = f"struct({group} AS _group, {', '.join(order)})"
+    sample = rows.select(*by, *order).sample(step * slices / row_count, seed=0)
+    # A sampled key is a cut if the key a whole slice before it belongs to the same group.
+    cuts = sample.selectExpr(f"sort_array(collect_list({key})) AS keys").selectExpr(
+        f"filter(keys, (key, n) -> n % {step} = 0 AND get(keys, n - {step})._group = key._group) AS cuts"
+    )
+    text, count, hot = cuts.selectExpr(f"to_json(cuts, {_EXACT})", "size(cuts)", "array_distinct(cuts._group)").first()
+    if not count:
+        return None
+    constant = f"sort_array(from_json({text_literal(text)}, '{cuts.dtypes[0][1]}', {_EXACT}))"
+    return f"CASE WHEN {group} IN ({', '.join(map(str, hot))}) THEN {_count_up_to(key, constant, count)} END"
+
+
+def _count_up_to(key: str, cuts: str, count: int) -> str:
+    """How many of the ``count`` sorted ``cuts`` are at or below ``key``, by binary search."""
+    strides = ", ".join(str(2**power) for power in reversed(range(count.bit_length())))
+    advance = f"(_passed, _stride) -> if(get({cuts}, _passed + _stride - 1) <= _key, _passed + _stride, _passed)"
+    return f"transform(array({key}), _key -> aggregate(array({strides}), 0, {advance}))[0]"

@@ -38,7 +38,7 @@ def _spans(runs: DataFrame) -> DataFrame:
     events = runs.where("job_name IS NOT NULL AND end_time > start_time").selectExpr(
         "job_name", "id AS run_id", "stack(2, start_time, 1, end_time, 0) AS (moment, opens)"
     )
-    counted = in_order(events, ["job_name"], ["moment", "opens", "run_id"]).add(
+    counted = in_order(events, ["job_name"], ["moment", "opens", "run_id"], rescan=True).add(
         started=sum_before("opens"), ended=sum_before("1 - opens")
     )
     return summarize(

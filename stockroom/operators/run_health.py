@@ -108,9 +108,9 @@ def failure_incidents(runs: DataFrame) -> DataFrame:
         "error_message",
         "CASE WHEN status = 'SUCCESS' THEN struct(id AS recovery_run_id, end_time AS recovered_at) END AS success",
     )
-    followed = in_order(outcomes, ["job_name"], ["start_time", "id"]).add(recovery=first_after("success")).rows
+    by_job = in_order(outcomes, ["job_name"], ["start_time", "id"], rescan=True)
     incidents = summarize(
-        followed.where("success IS NULL"),
+        by_job.add(recovery=first_after("success")).rows.where("success IS NULL"),
         ["job_name", "recovery"],
         opening="min(struct(start_time, id, error_message))",
         failed_runs="count(*)",

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from stockroom.operators.ordering import SLICE_ROWS_SETTING
 from stockroom.schema import ddl
 from stockroom.sources.tables import TABLE_TYPES
 
@@ -19,8 +20,8 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-# Keeps every shuffle partition, so that even a few rows are cut into several slices.
-MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Makes even a few rows fall into several slices and shuffle partitions.
+MANY_SLICES = {SLICE_ROWS_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def data_folder(scale: str) -> str:
@@ -49,7 +50,8 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return type(actual) is type(expected) and actual == expected
 
 

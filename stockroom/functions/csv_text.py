@@ -2,24 +2,22 @@
 
 Spark's CSV reader applies one header to a whole folder and hides an unclosed quote. Delivered
 files each bring their own header and must be refused when broken, so they are cut into records
-and cells with these expressions instead. All quantifiers are possessive: matching takes linear
-time and no stack, however long a cell is.
+and cells with these expressions instead. No pattern backtracks: matching takes linear time and no
+stack, however long a cell is.
 """
 
-_INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
+_INSIDE_QUOTES = '(?>[^"]*)(?:""(?>[^"]*))*+'
 # Only a quote at the start of a field opens it; one that is never closed runs to the end of the text.
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\n]*+'
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+'
+_QUOTED = rf'"(?<![^,\n]"){_INSIDE_QUOTES}"?+'
+_LINE = rf'(?<![^\n])(?=[^\S\n]*+\S)(?:(?>[^"\r\n]+)|{_QUOTED}|"|\r(?!\n))++'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?>[^,]*)'
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,]*)'
 
 
 def lines_of(text: str) -> str:
     """The header and records of a file, without byte order mark, line ends and blank lines."""
     body = rf"CASE WHEN startswith({text}, '﻿') THEN substring({text}, 2) ELSE {text} END"
-    lines = rf"regexp_extract_all({body}, r'{_FIELD}(?:,{_FIELD})*+\n?', 0)"
-    return rf"""transform(
-        filter({lines}, line -> line RLIKE r'\S'),
-        line -> CASE WHEN endswith(line, '\r\n') THEN left(line, length(line) - 2) ELSE rtrim('\n', line) END
-    )"""
+    return f"regexp_extract_all({body}, r'{_LINE}', 0)"
 
 
 def has_open_quote(line: str) -> str:
@@ -27,22 +25,20 @@ def has_open_quote(line: str) -> str:
     return rf"""(contains({line}, '"') AND NOT {line} RLIKE r'^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z')"""
 
 
-def _fields(line: str) -> str:
-    return f"regexp_extract_all(concat(',', {line}), r',({_FIELD})', 1)"
-
-
-def field_count(line: str) -> str:
-    """How many fields the line has."""
-    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
-    return f"""CASE WHEN contains({line}, '"') THEN size({_fields(line)}) ELSE {commas} + 1 END"""
+def is_wider_than(line: str, fields: str | int) -> str:
+    """True if the line has more than that many ``fields``."""
+    has_enough_commas = f"substring_index({line}, ',', {fields}) != {line}"
+    without_quoted = f"regexp_replace({line}, r'{_QUOTED}', '')"
+    return f"({has_enough_commas} AND size(split({without_quoted}, ',')) > {fields})"
 
 
 def cells_of(line: str) -> str:
     """The line's fields with their quoting removed, as an array."""
+    fields = f"regexp_extract_all(concat(',', {line}), r',({_FIELD})', 1)"
     quoted = f"""r'(?s)^"({_INSIDE_QUOTES})"?(.*)'"""
     unquoted = f"""replace(regexp_extract(field, {quoted}, 1), '""', '"') || regexp_extract(field, {quoted}, 2)"""
     return f"""CASE
         WHEN contains({line}, '"')
-        THEN transform({_fields(line)}, field -> CASE WHEN startswith(field, '"') THEN {unquoted} ELSE field END)
+        THEN transform({fields}, field -> CASE WHEN startswith(field, '"') THEN {unquoted} ELSE field END)
         ELSE split({line}, ',')
     END"""

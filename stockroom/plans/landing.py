@@ -59,7 +59,7 @@ def load_files(warehouse: Warehouse, files: DataFrame, skip_repeats: bool = True
             return recent.join(broadcast_if_few(chosen.select("file_id"), found["files"]), "file_id", "left_semi")
 
         decided = checkpoint(_decide(files_among(unseen), ledger, skip_repeats))
-        records = coerce_types(records_of(files_among(decided.where("outcome = 'loaded'"))))
+        records = coerce_types(records_of(files_among(decided.where("outcome = 'loaded'")), checked=True))
         stored = change.append(DELIVERED_RECORDS, derive(records, inserted_at=time_literal(utc_now())))
         counted = decided.join(summarize(stored, ["file_id"], stored_rows="count(*)"), "file_id", "left")
         change.append(FILE_LEDGER, derive(counted, rows_loaded="coalesce(stored_rows, 0)").select(*LEDGER_TYPES))

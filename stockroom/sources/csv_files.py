@@ -78,7 +78,9 @@ def scan(
     )
 
 
-def scan_by_lines(spark: SparkSession, path: str, files: Column, header: Header, places: Mapping[str, int]) -> DataFrame:
+def scan_by_lines(
+    spark: SparkSession, path: str, files: Column, header: Header, places: Mapping[str, int]
+) -> DataFrame:
     """Like ``scan`` with ``multiline``, for files too large for one task each.
 
     The files are split as plain text. Running values then tell which lines continue a quoted cell,
@@ -117,9 +119,13 @@ def refuse_damaged(cells: DataFrame, width: int) -> DataFrame:
 
     A record that is merely short stays; the cells it lacks are missing.
     """
-    broken = f"{csv_text.field_count('_damaged')} > {width} OR {csv_text.has_open_quote('_damaged')}"
+    broken = f"{csv_text.is_wider_than('_damaged', width)} OR {csv_text.has_open_quote('_damaged')}"
     return cells.where(
-        rf"CASE WHEN _damaged IS NULL THEN true WHEN {broken} THEN {_malformed('_damaged')} ELSE _damaged RLIKE r'\S' END"
+        rf"""CASE
+            WHEN _damaged IS NULL THEN true
+            WHEN {broken} THEN {_malformed("_damaged")}
+            ELSE _damaged RLIKE r'\S'
+        END"""
     )
 
 

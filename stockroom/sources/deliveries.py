@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockroom.functions import csv_text
 from stockroom.operators.frames import derive, lookup
@@ -12,9 +13,19 @@ from stockroom.session import checkpoint
 
 STRUCTURE_COLUMNS = ("verdict", "missing_columns", "extra_columns", "record_count")
 
+# The records of a file above this size are dealt out to many tasks, so many at a time.
+LARGE_FILE_BYTES = 4 * 1024**2
+_RECORDS_PER_CHUNK = 5000
+
+_NAMES = f"array{RECORD_COLUMNS}"
+_HEADERS = f"array{tuple(SOURCE_HEADERS.values())}"
+
 
 def read_landing_folder(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """The UTF-8 files under ``path`` as deliveries. A file written again counts as a new delivery."""
+    """The UTF-8 files under ``path`` as deliveries. A file written again counts as a new delivery.
+
+    A delivery is one value, so it must stay under 2 GB. ``CsvSource`` reads files of any size.
+    """
     files = spark.read.format("binaryFile").load(path, pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
@@ -31,25 +42,37 @@ def check_files(files: DataFrame) -> DataFrame:
     the header), ``missing_columns`` or ``ok``. ``missing_columns``, ``extra_columns`` and
     ``record_count`` are null for empty and malformed files.
     """
-    return _parse(files).drop("_lines", "_places")
+    return _parse(files).drop("_lines", "_header", "_places")
 
 
-def records_of(files: DataFrame, keep: Sequence[str] = ("file_id",), mark_empty: bool = False) -> DataFrame:
+def records_of(
+    files: DataFrame, keep: Sequence[str] = ("file_id",), mark_empty: bool = False, checked: bool = False
+) -> DataFrame:
     """The records of the files whose verdict is ``ok``: the columns ``keep``, ``record_no`` and 24 untyped cells.
 
     With ``mark_empty``, a file that has only a header gives one row with a null ``record_no``.
+    ``checked`` says that all ``files`` are known to be ``ok``, which spares checking them again.
     """
-    no_records = "array(NULL)" if mark_empty else "array()"
-    # Choosing inside the generator keeps Spark from repeating the whole parse in a pushed-down filter.
-    lines = _parse(files).selectExpr(
-        *keep,
-        "_places",
-        f"""posexplode(CASE
-            WHEN verdict != 'ok' THEN array()
-            WHEN record_count = 0 THEN {no_records}
-            ELSE slice(_lines, 2, CAST(record_count AS INT))
-        END) AS (_index, _line)""",
-    )
+    refused, no_records = "false" if checked else "verdict != 'ok'", "array(NULL)" if mark_empty else "array()"
+
+    def lines_in(some: DataFrame) -> DataFrame:
+        # Choosing inside the generator keeps Spark from repeating the whole parse in a pushed-down filter.
+        return _parse(some).selectExpr(
+            *keep,
+            "_places",
+            f"""posexplode(CASE
+                WHEN {refused} THEN array()
+                WHEN size(_lines) = 1 THEN {no_records}
+                ELSE slice(_lines, 2, size(_lines))
+            END) AS (_index, _line)""",
+        )
+
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    if files.where(is_large).count():
+        chunks = lines_in(files.where(is_large)).repartition(*keep, F.expr(f"_index DIV {_RECORDS_PER_CHUNK}"))
+        lines = lines_in(files.where(~is_large)).union(chunks)
+    else:
+        lines = lines_in(files)
     split = derive(
         lines, record_no="CASE WHEN _line IS NOT NULL THEN _index + 1L END", _cells=csv_text.cells_of("_line")
     )
@@ -65,30 +88,29 @@ def numbered_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS)
     """
     about_file = ("file_id", "arrived_at", "record_count")
     records = checkpoint(records_of(files, about_file).select(*about_file, "record_no", *columns))
-    sizes = records.where("record_no = 1").select(*about_file)
-    offsets = in_order(sizes, [], ["arrived_at", "file_id"]).add(records_before=sum_before("record_count")).rows
-    return lookup(records, offsets.select("file_id", "records_before"), ["file_id"]).selectExpr(
+    sizes = in_order(records.where("record_no = 1").select(*about_file), [], ["arrived_at", "file_id"])
+    offsets = sizes.add(records_before=sum_before("record_count")).rows.select("file_id", "records_before")
+    return lookup(records, offsets, ["file_id"]).selectExpr(
         "records_before + record_no AS row_id", "file_id", "record_no", *columns
     )
 
 
 def _parse(files: DataFrame) -> DataFrame:
-    """The structure columns, plus ``_lines`` and ``_places``: each record column's index in a line."""
+    """The structure columns, plus ``_lines``, ``_header`` and ``_places``: each record column's index in a line."""
     with_lines = derive(files, _lines=csv_text.lines_of("content")).drop("content")
     with_header = derive(with_lines, _header=csv_text.cells_of("get(_lines, 0)"))
 
     def place(field: str) -> str:
-        return f"nullif(CAST(array_position(_header, '{field}') AS INT) - 1, -1)"
+        return f"if(array_contains(_header, {field}), CAST(array_position(_header, {field}) AS INT) - 1, NULL)"
 
-    places = ", ".join(f"least({place(name)}, {place(header)})" for name, header in SOURCE_HEADERS.items())
+    searched = f"zip_with({_NAMES}, {_HEADERS}, (name, header) -> least({place('name')}, {place('header')}))"
     located = derive(
         with_header,
-        _places=f"array({places})",
+        _places=f"if(_header = {_HEADERS}, sequence(0, {len(RECORD_COLUMNS) - 1}), {searched})",
         _readable=f"""size(_lines) > 0
             AND NOT {csv_text.has_open_quote("try_element_at(_lines, -1)")}
-            AND forall(_lines, line -> {csv_text.field_count("line")} <= size(_header))""",
+            AND NOT exists(_lines, line -> {csv_text.is_wider_than("line", "size(_header)")})""",
     )
-    absent = ", ".join(f"CASE WHEN _places[{n}] IS NULL THEN '{name}' END" for n, name in enumerate(RECORD_COLUMNS))
     return derive(
         located,
         verdict=f"""CASE
@@ -97,7 +119,7 @@ def _parse(files: DataFrame) -> DataFrame:
             WHEN size(array_compact(_places)) < {len(RECORD_COLUMNS)} THEN 'missing_columns'
             ELSE 'ok'
         END""",
-        missing_columns=f"CASE WHEN _readable THEN concat_ws(',', {absent}) END",
-        extra_columns="CASE WHEN _readable THEN size(_header) - size(array_compact(_places)) END",
-        record_count="CASE WHEN _readable THEN size(_lines) - 1L END",
-    ).drop("_header", "_readable")
+        missing_columns=f"if(_readable, array_join(filter({_NAMES}, (name, n) -> _places[n] IS NULL), ','), NULL)",
+        extra_columns="if(_readable, size(_header) - size(array_compact(_places)), NULL)",
+        record_count="if(_readable, size(_lines) - 1L, NULL)",
+    ).drop("_readable")

@@ -61,9 +61,8 @@ def unusable_numbers(feed: DataFrame) -> DataFrame:
 
 def fill_defaults(rows: DataFrame) -> DataFrame:
     """Replace nulls by 0 and ``UNKNOWN`` in the record columns that are present."""
-    return rows.selectExpr(
-        *(f"coalesce({name}, {_DEFAULTS[name]}) AS {name}" if name in _DEFAULTS else f"`{name}`" for name in rows.columns)
-    )
+    filled = {name: f"coalesce({name}, {default}) AS {name}" for name, default in _DEFAULTS.items()}
+    return rows.selectExpr(*(filled.get(name, f"`{name}`") for name in rows.columns))
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str] = ("sku",), order: str = "id") -> DataFrame:

@@ -1,9 +1,10 @@
 """Grouping and joining helpers that the other operators are built from."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockroom.functions.times import month_of
@@ -11,6 +12,8 @@ from stockroom.functions.times import month_of
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 250_000
 SALTS = 64
+# Fewer rows than this aren't worth a task of their own.
+MIN_TASK_ROWS = 12_000
 
 
 def summarize(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
@@ -28,6 +31,12 @@ def overall(rows: DataFrame, aggregate: str) -> Column:
     return rows.selectExpr(aggregate).scalar()
 
 
+def one_row(spark: SparkSession, types: Mapping[str, str], values: Mapping[str, Any]) -> DataFrame:
+    """``values`` as a table with the columns ``types``. Times go as text, so that no time zone touches them."""
+    args = {name: value.isoformat() if isinstance(value, datetime) else value for name, value in values.items()}
+    return spark.sql(f"SELECT {', '.join(f'CAST(:{name} AS {kind}) AS {name}' for name, kind in types.items())}", args)
+
+
 def months_in(rows: DataFrame, time: str) -> list[date]:
     """The first days of the calendar months in which the column ``time`` has values, in order."""
     months = rows.where(f"{time} IS NOT NULL").selectExpr(month_of(time)).distinct()
@@ -50,6 +59,17 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(f"place <= {count}")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` out afresh if they lie in so few tasks that most cores would idle through the work ahead.
+
+    The new rows of a source tend to lie in its last file. Rows that fill the cluster are left where they are.
+    """
+    places = rows.selectExpr("spark_partition_id() AS task")
+    row_count, tasks = places.selectExpr("count(*)", "coalesce(max(task) - min(task) + 1, 0)").first()
+    wanted = min(row_count // MIN_TASK_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(wanted) if wanted > 2 * tasks else rows
+
+
 def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table of known length for broadcast if it is short; a longer one is joined by shuffle."""
     return F.broadcast(keys) if row_count <= BROADCAST_LIMIT_ROWS else keys
@@ -61,11 +81,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot
     key's partition over many tasks. It refuses that split when a neighbouring aggregate shares
     the join's partitioning; null-safe keys give the join a partitioning of its own, so the split
-    always applies. Where adaptive execution is off, as in stateful streams, the same choice is
-    made here: broadcast after a size check, else salt.
+    always applies. Where adaptive execution is off, the same choice is made here: broadcast after
+    a size check, else salt.
     """
     table = table.withColumnsRenamed({key: f"_found_{key}" for key in keys})
-    if rows.isStreaming or not _splits_skewed_joins(rows):
+    if not _splits_skewed_joins(rows):
         if _size_in_bytes(table) <= BROADCAST_LIMIT_BYTES:
             table = F.broadcast(table)
         else:
@@ -78,7 +98,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` with the rows of ``updates`` replacing, or adding to, those of the same key."""
-    return lookup(stored, updates.select(*keys), keys, "left_anti").unionByName(updates)
+    return lookup(stored, updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)
 
 
 def _splits_skewed_joins(rows: DataFrame) -> bool:

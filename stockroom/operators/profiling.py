@@ -47,7 +47,12 @@ def clip_outliers(rows: DataFrame, by: str, value: str, deviations: float = 5) -
     values = rows.where(is_finite(value)).selectExpr(by, f"CAST({value} AS DOUBLE) AS value")
     histogram = checkpoint(summarize(values, [by, "value"], frequency="count(*)"))
     active = summarize(
-        values, [by], all_rows="count(*)", centre="percentile_approx(value, 0.5, 100)", low="min(value)", high="max(value)"
+        values,
+        [by],
+        all_rows="count(*)",
+        centre="percentile_approx(value, 0.5, 100)",
+        low="min(value)",
+        high="max(value)",
     )
     finished = []
     while True:

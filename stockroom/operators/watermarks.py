@@ -17,8 +17,8 @@ ALLOWED_CHANGE = f"(status IS NULL OR status IN {STATUSES})"
 
 def watermark_of(control: DataFrame, source: str) -> int:
     """One source's watermark."""
-    row = control.where(control.table_name == source).select("last_processed_id").first()
-    return (row and row.last_processed_id) or 0
+    own = control.where(control.table_name == source).select("last_processed_id").collect()
+    return (own and own[0].last_processed_id) or 0
 
 
 def with_watermarks(rows: DataFrame, control: DataFrame) -> DataFrame:

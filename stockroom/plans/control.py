@@ -1,14 +1,13 @@
 """Writes to the stored control table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stockroom.functions.times import time_literal, utc_now
+from stockroom.functions.times import utc_now
 from stockroom.operators import watermarks
-from stockroom.operators.frames import derive, summarize
+from stockroom.operators.frames import one_row
 from stockroom.schema import CHANGE_TYPES, WATERMARK_TYPES
 from stockroom.session import checkpoint, checkpoint_and_measure
-from stockroom.sources.warehouse import Change, Warehouse
+from stockroom.sources.warehouse import Change, ConcurrentChangeError, Warehouse
 
 REFUSED_CHANGES = "control.refused_changes"
 
@@ -27,26 +26,21 @@ def write_source_row(change: Change, source: str, watermark: int | None = None,
     """Set the given values in one source's row, adding the row if there is none, and refresh its timestamps."""
     if status is not None and status not in watermarks.STATUSES:
         raise ValueError(f"Status must be one of {', '.join(watermarks.STATUSES)}, not {status!r}")
-    now = time_literal(utc_now())
-    control = control_table(change).withColumn("own", F.col("table_name") == source)
-
-    def own(column: str, if_new: str) -> str:
-        return f"CASE WHEN any(own) THEN max({column}) FILTER (WHERE own) ELSE {if_new} END"
-
-    row = summarize(
-        control,
-        [],
-        watermark_id=own("watermark_id", if_new="coalesce(max(watermark_id), 0) + 1"),
-        last_processed_id=own("last_processed_id", if_new="0"),
-        last_processed_timestamp=own("last_processed_timestamp", if_new="NULL"),
-        status=own("status", if_new=f"'{watermarks.STATUSES[0]}'"),
-    ).withColumn("table_name", F.lit(source))
-    updates = {"updated_at": now}
+    now, row = utc_now(), _source_row(change, source)
+    row.update(updated_at=now, status=status or row["status"])
     if watermark is not None:
-        updates.update(last_processed_id=f"{watermark:d}L", last_processed_timestamp=now)
-    if status is not None:
-        updates.update(status=f"'{status}'")
-    change.replace(change.layout.watermarks, control.where("NOT own").drop("own").unionByName(derive(row, **updates)))
+        row.update(last_processed_id=watermark, last_processed_timestamp=now)
+    change.upsert(change.layout.watermarks, one_row(change.spark, WATERMARK_TYPES, row), ["table_name"])
+
+
+def advance_watermark(change: Change, source: str, start: int, to: int) -> None:
+    """Move the source's watermark on from ``start``, as a load's last write.
+
+    Other sources' rows may have changed while the load ran. That is no reason to run it again.
+    """
+    if change.refresh(change.layout.watermarks) and read_watermark(change, source) != start:
+        raise ConcurrentChangeError(f"Another job moved the watermark of {source}")
+    write_source_row(change, source, watermark=to)
 
 
 def reset_watermark(warehouse: Warehouse, source: str, to: int = 0) -> None:
@@ -95,3 +89,15 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
         return net.select("table_name", "applied_changes")
 
     return warehouse.apply(apply)
+
+
+def _source_row(change: Change, source: str) -> dict:
+    """The source's stored row, or the one that it would start with."""
+    highest_id = 0
+    if change.parts(change.layout.watermarks):
+        control = control_table(change)
+        if stored := control.where(control.table_name == source).collect():
+            return stored[0].asDict()
+        (highest_id,) = control.selectExpr("coalesce(max(watermark_id), 0)").first()
+    start = {"watermark_id": highest_id + 1, "table_name": source, "last_processed_id": 0}
+    return dict.fromkeys(WATERMARK_TYPES) | start | {"status": watermarks.STATUSES[0]}

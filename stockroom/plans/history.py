@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stockroom.operators.frames import lookup, summarize
 from stockroom.operators.history import observations, versions
-from stockroom.session import checkpoint_and_measure
+from stockroom.session import checkpoint, checkpoint_and_measure
 from stockroom.sources.warehouse import Change, Warehouse
 
 SUPPLIER_HISTORY = "analytics.sku_supplier_history"
@@ -38,15 +38,18 @@ def merge_history(
         if found["rows"]:
             change.append(log, news)
             recent = observations(change.read(log).where(in_reach), tracked)
-            change.replace(table, _corrected(change.read(table), recent, news, tracked))
+            change.upsert(table, checkpoint(_corrected(change.read(table), recent, news, tracked)), ["sku"])
 
     warehouse.apply(merge)
 
 
 def _corrected(history: DataFrame, recent: DataFrame, news: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """Before a sku's earliest news its versions still hold, and stand in for the observations they were built from."""
+    """All versions of the skus that have news.
+
+    Before a sku's earliest news its versions still hold, and stand in for the observations they were built from.
+    """
     touched = summarize(news, ["sku"], since="min(inserted_at)")
-    stored = lookup(history, touched, ["sku"])
+    stored = lookup(history, touched, ["sku"], "inner")
     settled = stored.where("valid_from < since").selectExpr("sku", "valid_from AS inserted_at", *tracked)
     reopened = lookup(recent, touched, ["sku"], "inner").where("inserted_at >= since").select(*settled.columns)
-    return stored.where("since IS NULL").drop("since").union(versions(settled.union(reopened), tracked))
+    return versions(settled.union(reopened), tracked)

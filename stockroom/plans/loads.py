@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.times import time_literal
 from stockroom.operators.cleaning import coerce_types, curate
-from stockroom.operators.frames import derive, overall, summarize, upsert
+from stockroom.operators.frames import derive, overall, spread, summarize
 from stockroom.operators.gate import QualityGateError, enforce_ids, with_id_column
 from stockroom.operators.ordering import number_rows
 from stockroom.operators.quality import quality_report
-from stockroom.plans.control import read_watermark, write_source_row
+from stockroom.plans.control import advance_watermark, read_watermark
 from stockroom.plans.run_log import Run, logged_run
 from stockroom.schema import RAW_TYPES, RECORD_TYPES
 from stockroom.sources.feeds import Source, TableSource
@@ -111,7 +111,7 @@ def incremental_load(warehouse: Warehouse, source: Source) -> LoadResult:
             rows = as_raw(_typed(batch.cells, run), run.id, batch_start=watermark)
             stored = change.append(change.layout.raw, rows, source=source.name, max_id=max_id)
             _update_curated(change, stored, rebuild=reloads)
-            write_source_row(change, source.name, watermark=max_id)
+            advance_watermark(change, source.name, start=watermark, to=max_id)
             change.set_note(bookmark_note, batch.bookmark)
         run.record(change, "SUCCESS", row_count)
         return LoadResult(run.id, run.load_mode, row_count, watermark, max_id if row_count else watermark)
@@ -151,19 +151,18 @@ def adopt_raw(warehouse: Warehouse, raw: DataFrame) -> None:
 
 
 def _typed(cells: DataFrame, run: Run) -> DataFrame:
-    return derive(coerce_types(with_id_column(cells)), inserted_at=time_literal(run.start_time))
+    return derive(coerce_types(spread(with_id_column(cells))), inserted_at=time_literal(run.start_time))
 
 
 def _curated(raw: DataFrame) -> DataFrame:
-    return curate(raw.select(*CURATED_TYPES))
+    return curate(raw.selectExpr(*CURATED_TYPES))
 
 
 def _withdraw_above(change: Change, source: str, watermark: int) -> bool:
     """Take the source's raw rows above the watermark out of the table. False if there can't be any."""
     table = change.layout.raw
-    ahead = [
-        part for part in change.parts(table) if part.get("source") == source and part.get("max_id", math.inf) > watermark
-    ]
+    own = [part for part in change.parts(table) if part.get("source") == source]
+    ahead = [part for part in own if part.get("max_id", math.inf) > watermark]
     if ahead:
         change.withdraw(table, ahead)
         kept = change.read_parts(table, ahead).where(f"id <= {watermark:d}")
@@ -174,18 +173,17 @@ def _withdraw_above(change: Change, source: str, watermark: int) -> bool:
 def _update_curated(change: Change, new_raw: DataFrame, rebuild: bool) -> None:
     """Merge the new rows in. All raw rows are read only if some were withdrawn or the table isn't a load's."""
     table = change.layout.curated
-    stored = curated_table(change)
-    if rebuild or not change.parts(table) or stored.columns != list(CURATED_TYPES):
+    if rebuild or not change.parts(table) or curated_table(change).columns != list(CURATED_TYPES):
         change.replace(table, _curated(raw_table(change)))
     else:
-        change.replace(table, upsert(stored, _curated(new_raw), ["sku"]))
+        change.upsert(table, _curated(new_raw), ["sku"])
 
 
 def _cut_by_id(backlog: DataFrame, batch_rows: int) -> list[DataFrame]:
     """The backlog in consecutive id ranges. Rows that lack an id go to the first, where the gate stops them."""
     if "id" not in backlog.columns:
         return [backlog]
-    ranked = number_rows(backlog.select("id").where("id IS NOT NULL"), ["id"], "rank")
+    ranked = number_rows(backlog.select("id").where("id IS NOT NULL"), ["id"], "rank", rescan=True)
     ends = summarize(ranked, [f"(rank - 1) DIV {batch_rows:d}"], last_id="max(id)")
     # One row per load that is about to run.
     last_ids = sorted({row.last_id for row in ends.collect()})

@@ -42,7 +42,8 @@ def load_sources(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
             highest = passed.selectExpr("table_name", "max_id AS stored_id")
             change.replace(STORED_IDS, upsert(stored_ids, highest, ["table_name"]))
             now = time_literal(utc_now())
-            write_net_changes(change, derive(highest, new_id="stored_id", moved_at=now, changed_at=now, new_status="NULL"))
+            moves = derive(highest, new_id="stored_id", moved_at=now, changed_at=now, new_status="NULL")
+            write_net_changes(change, moves)
         return _outcomes(with_watermarks(extracts.select("table_name").distinct(), control), findings)
 
     return warehouse.apply(load)

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from stockroom.functions.times import utc_now
+from stockroom.operators.frames import one_row
 from stockroom.schema import RUN_TYPES
 from stockroom.sources.warehouse import Change, Warehouse
 
@@ -24,18 +25,13 @@ class Run:
 
     def record(self, change: Change, status: str, rows_processed: int, error_message: str | None = None) -> None:
         """Append this run's row. A success goes in the load's own change, so the two are published together."""
-        values = {
-            "id": self.id,
-            "job_name": self.job_name,
-            "load_mode": self.load_mode,
-            "start_time": self.start_time.isoformat(),
-            "end_time": max(self.start_time, utc_now()).isoformat(),
+        outcome = {
+            "end_time": max(self.start_time, utc_now()),
             "status": status,
             "rows_processed": rows_processed,
             "error_message": error_message,
         }
-        columns = ", ".join(f"CAST(:{name} AS {kind}) AS {name}" for name, kind in RUN_TYPES.items())
-        change.append(change.layout.run_log, change.spark.sql(f"SELECT {columns}", args=values))
+        change.append(change.layout.run_log, one_row(change.spark, RUN_TYPES, asdict(self) | outcome))
 
 
 def run_log(state: Warehouse | Change) -> DataFrame:
@@ -72,6 +68,8 @@ def _take_run_id(change: Change) -> int:
 def _record_failure(warehouse: Warehouse, run: Run, message: str) -> None:
     """Whatever broke the load may break this write too, which must not hide the first error."""
     try:
-        warehouse.apply(lambda change: run.record(change, "FAILED", 0, message))
+        # A load can fail after it has published, while updating the catalog. Its row is then in the log.
+        if run_log(warehouse).where(f"id = {run.id:d}").isEmpty():
+            warehouse.apply(lambda change: run.record(change, "FAILED", 0, message))
     except Exception:
         logger.exception("Could not record the failure of run %d", run.id)

@@ -54,4 +54,5 @@ def joined_facts(warehouse: Warehouse) -> DataFrame:
 def _add_unseen(change: Change, key: str, raw: DataFrame) -> None:
     view, stored = DIMENSION_KEYS[key], dimension(change, key)
     unseen = number_rows(lookup(view.of(raw), stored, view.keys, "left_anti"), view.keys, key)
-    change.append(f"star.{view.name}", unseen.withColumn(key, unseen[key] + overall(stored, f"coalesce(max({key}), 0)")))
+    taken = overall(stored, f"coalesce(max({key}), 0)")
+    change.append(f"star.{view.name}", unseen.withColumn(key, unseen[key] + taken))

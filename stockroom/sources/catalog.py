@@ -9,7 +9,8 @@ from stockroom.functions.text import text_literal
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create the database unless it is there."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {text_literal(location)}")
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {text_literal(location)}")
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
@@ -19,8 +20,7 @@ def define_view(spark: SparkSession, name: str, query: str) -> None:
     renamed to ``<name>_replaced_<suffix>``, since its rows are someone else's to delete.
     """
     if spark.catalog.tableExists(name):
-        database, _, view = name.partition(".")
-        if any(not found.isTemporary for found in spark.sql(f"SHOW VIEWS IN {database} LIKE '{view}'").collect()):
+        if spark.catalog.getTable(name).tableType == "VIEW":
             spark.sql(f"ALTER VIEW {name} AS {query}")
             return
         spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{uuid.uuid4().hex[:8]}")

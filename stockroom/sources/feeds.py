@@ -87,7 +87,8 @@ class CsvSource:
         rows = self._scan(spark, start.file, files)
         identify = _with_own_ids if self.has_ids else _with_positions
         cells, id_before, id_through = identify(rows, start.id_before, files.last, after)
-        return Batch(cells, _Bookmark(files.last, files.before_last, id_before, files.through_last, id_through)._asdict())
+        end = _Bookmark(files.last, files.before_last, id_before, files.through_last, id_through)
+        return Batch(cells, end._asdict())
 
     def _list_files(self, spark: SparkSession, start: str) -> Row:
         listing = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)

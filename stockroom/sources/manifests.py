@@ -3,22 +3,21 @@
 import json
 import uuid
 
-from pyspark.sql import SparkSession
+from stockroom.sources.storage import Storage
 
 _FILE = "manifest.json"
 
 
 class Manifests:
-    """Manifests 1, 2, 3, ... in ``folder``, on any file system that Spark can write to.
+    """Manifests 1, 2, 3, ... in ``folder``.
 
     Several writers are safe where renaming a folder is atomic (HDFS, ADLS, POSIX). On plain object
     stores, run one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, storage: Storage, folder: str):
+        self._storage = storage
         self._folder = folder
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._latest: tuple[int, dict] = (0, {})
 
     def latest(self) -> tuple[int, dict]:
@@ -26,7 +25,7 @@ class Manifests:
         known, content = self._latest
         number, step = known, 1
         while step:
-            if self._files.exists(self._file(number + step)):
+            if self._storage.exists(f"{self._folder_of(number + step)}/{_FILE}"):
                 number, step = number + step, step * 2
             else:
                 step //= 2
@@ -39,21 +38,13 @@ class Manifests:
         """Store ``content`` as manifest ``number``. False if another writer took that number first."""
         token = uuid.uuid4().hex
         draft = f"{self._folder}/draft-{token}"
-        stream = self._files.create(self._path(f"{draft}/{_FILE}"), False)
-        try:
-            stream.write(json.dumps({"token": token, "content": content}).encode())
-        finally:
-            stream.close()
+        self._storage.write_new(f"{draft}/{_FILE}", json.dumps({"token": token, "content": content}).encode())
         # Renaming onto a taken folder never replaces its file, so whose file is there tells who won.
-        self._files.rename(self._path(draft), self._file(number).getParent())
+        self._storage.rename(draft, self._folder_of(number))
         return self._read(number)["token"] == token
 
-    def _file(self, number: int):
-        return self._path(f"{self._folder}/{number:010d}/{_FILE}")
+    def _folder_of(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}"
 
     def _read(self, number: int) -> dict:
-        stream = self._files.open(self._file(number))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(self._storage.read(f"{self._folder_of(number)}/{_FILE}"))

@@ -5,22 +5,33 @@ of every table. Until then readers see the tables as they were, and a job that s
 only folders that nothing points to. Nothing is ever overwritten or deleted.
 """
 
+import logging
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from typing import Any, TypeVar
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import Any, NotRequired, TypedDict, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.layout import Layout
+from stockroom.operators import frames
 from stockroom.schema import ddl, no_rows
 from stockroom.session import scratch_folder
 from stockroom.sources import catalog
 from stockroom.sources.manifests import Manifests
+from stockroom.sources.storage import Storage
+
+logger = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
 ATTEMPTS = 5
+
+# An upsert rewrites a table below this size, and a larger one once its patch has grown to PATCH_SHARE of it.
+REWRITE_BYTES_SETTING = "spark.stockroom.rewriteBytes"
+DEFAULT_REWRITE_BYTES = 256 * 1024**2
+PATCH_SHARE = 0.2
+
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*\.[A-Za-z]\w*", re.ASCII)
 _CATALOG_PREFIX = "catalog prefix"
 
@@ -29,6 +40,24 @@ class ConcurrentChangeError(RuntimeError):
     """Another job changed something that this one had read, so this one's output is not published."""
 
 
+class Part(TypedDict):
+    """A folder of Parquet files and its size in bytes. A load adds whose rows it holds, and the highest id."""
+
+    folder: str
+    size: int
+    source: NotRequired[str]
+    max_id: NotRequired[int]
+
+
+class _Table(TypedDict):
+    """A manifest's entry for a table. The rows in ``patch`` hide the rows in ``parts`` that have the same ``keys``."""
+
+    types: dict[str, str]
+    parts: list[Part]
+    patch: NotRequired[Part]
+    keys: NotRequired[list[str]]
+
+
 class Warehouse:
     """Tables named ``layer.table`` under the folder ``root``. All state lives in that folder."""
 
@@ -36,7 +65,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout or Layout()
-        self.manifests = Manifests(spark, f"{self.root}/_manifests")
+        self._storage = Storage(spark, self.root)
+        self.manifests = Manifests(self._storage, f"{self.root}/_manifests")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -52,24 +82,30 @@ class Warehouse:
         return self.apply(lambda change: change.replace(table, rows))
 
     def begin(self) -> "Change":
+        """The warehouse as it is now, to read from or to change."""
         return Change(self)
 
     def apply(self, work: Callable[["Change"], T]) -> T:
         """Publish all that ``work`` writes, or nothing. If another job gets in first, ``work`` runs again."""
         for _ in range(ATTEMPTS):
             change = self.begin()
-            result = work(change)
-            if change.publish():
+            try:
+                result = work(change)
+                change.publish()
                 return result
+            except ConcurrentChangeError as conflict:
+                logger.info("Starting over: %s", conflict)
         raise ConcurrentChangeError(f"Other jobs changed {self.root} during each of {ATTEMPTS} attempts")
 
-    def write_part(self, table: str, rows: DataFrame) -> str:
-        """Write ``rows`` to a new folder of the table, unpublished, and return the folder's name."""
+    def write_part(self, table: str, rows: DataFrame) -> Part:
+        """Write ``rows`` to a new folder of the table, unpublished."""
         name = uuid.uuid4().hex
-        rows.write.parquet(f"{self.folder_of(table)}/{name}")
-        return name
+        path = f"{self.folder_of(table)}/{name}"
+        rows.write.parquet(path)
+        return {"folder": name, "size": self._storage.size(path)}
 
     def folder_of(self, table: str) -> str:
+        """The folder that holds all the table's parts, published or not."""
         if not _TABLE_NAME.fullmatch(table):
             raise ValueError(f"Expected a table name of the form layer.table, got {table!r}")
         return f"{self.root}/{table.replace('.', '/')}"
@@ -97,34 +133,46 @@ class Warehouse:
 class Change:
     """The warehouse as of one moment, plus this job's unpublished writes.
 
-    A table is a schema and a list of parts. A part is a ``folder`` with any facts the writer adds
-    about it. Notes are small JSON values that are published along with the tables.
+    Besides tables it holds notes: small JSON values that are published along with them.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.layout = warehouse.layout
         self._warehouse = warehouse
-        self.version, self._base = warehouse.manifests.latest()
-        self._entries = dict(self._base)
+        self.version, published = warehouse.manifests.latest()
+        self._base, self._entries = dict(published), dict(published)
         self._edits: list[tuple[str, Callable[[Any], Any]]] = []
         self._relied_on: set[str] = set()
 
     def tables(self) -> list[str]:
+        """The names of all tables."""
         return sorted(key for key in self._entries if _TABLE_NAME.fullmatch(key))
 
-    def parts(self, table: str) -> list[dict]:
-        entry = self._get(table)
-        return entry["parts"] if entry else []
+    def written_tables(self) -> list[str]:
+        """The tables with unpublished writes, in the order of their first."""
+        return list(dict.fromkeys(key for key, _ in self._edits if _TABLE_NAME.fullmatch(key)))
+
+    def parts(self, table: str) -> list[Part]:
+        """The table's parts, without its patch; none if there is no such table."""
+        return (self._get(table) or {}).get("parts", [])
+
+    def patch(self, table: str) -> Part | None:
+        """The part that holds the upserts since the table was last rewritten, if there were any."""
+        return (self._get(table) or {}).get("patch")
 
     def read(self, table: str, if_absent: Mapping[str, str] | None = None) -> DataFrame:
         """The table's rows. One that doesn't exist is an error, or empty with the column types ``if_absent``."""
         entry = self._get(table)
-        if entry is None and if_absent is None:
-            raise LookupError(f"No table {table} in {self._warehouse.root}")
-        return self.read_parts(table, entry["parts"]) if entry else self.spark.sql(no_rows(if_absent))
-
-    def read_parts(self, table: str, parts: list[dict]) -> DataFrame:
+        if entry is None:
+            if if_absent is None:
+                raise LookupError(f"No table {table} in {self._warehouse.root}")
+            return self.spark.sql(no_rows(if_absent))
+        rows, patch = self.read_parts(table, entry["parts"]), self.patch(table)
+        return frames.upsert(rows, self.read_parts(table, [patch]), entry["keys"]) if patch else rows
+
+    def read_parts(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        """The rows in some of the table's folders."""
         types, folder = self._entries[table]["types"], self._warehouse.folder_of(table)
         if not parts:
             return self.spark.sql(no_rows(types))
@@ -132,44 +180,72 @@ class Change:
 
     def sql(self, table: str) -> str:
         """A query for the table's rows that any session can run."""
-        entry = self._get(table)
-        if not entry["parts"]:
-            return no_rows(entry["types"])
-        folders = ",".join(part["folder"] for part in entry["parts"])
-        return f"SELECT * FROM parquet.`{self._warehouse.folder_of(table)}/{{{folders}}}`"
+
+        def scan(parts: Sequence[Part]) -> str:
+            return f"parquet.`{self._warehouse.folder_of(table)}/{{{','.join(part['folder'] for part in parts)}}}`"
+
+        entry, patch = self._get(table), self.patch(table)
+        if not patch:
+            return f"SELECT * FROM {scan(entry['parts'])}" if entry["parts"] else no_rows(entry["types"])
+        same_key = " AND ".join(f"stored.{key} <=> patch.{key}" for key in entry["keys"])
+        return f"""
+            SELECT * FROM {scan(entry["parts"])} AS stored LEFT ANTI JOIN {scan([patch])} AS patch ON {same_key}
+            UNION ALL SELECT * FROM {scan([patch])}
+        """
 
     def create(self, table: str, types: Mapping[str, str]) -> None:
         """Declare an empty table unless it exists."""
         if self._get(table) is None:
-            self._edit(table, lambda _: {"types": dict(types), "parts": []})
+            self._edit(table, lambda _: _Table(types=dict(types), parts=[]))
 
     def replace(self, table: str, rows: DataFrame, **facts: Any) -> DataFrame:
         """Make ``rows`` the table's whole content and schema, and return them as stored."""
-        types, part = dict(rows.dtypes), {"folder": self._warehouse.write_part(table, rows), **facts}
-        self._edit(table, lambda _: {"types": types, "parts": [part]})
+        types, part = dict(rows.dtypes), self._warehouse.write_part(table, rows) | facts
+        self._edit(table, lambda _: _Table(types=types, parts=[part]))
         return self.read_parts(table, [part])
 
     def append(self, table: str, rows: DataFrame, **facts: Any) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return them as stored."""
-        types, part = dict(rows.dtypes), {"folder": self._warehouse.write_part(table, rows), **facts}
+        types, part = dict(rows.dtypes), self._warehouse.write_part(table, rows) | facts
 
-        def extended(entry: dict | None) -> dict:
-            if entry and list(entry["types"].items()) != list(types.items()):
+        def extended(entry: _Table | None) -> _Table:
+            entry = entry or _Table(types=types, parts=[])
+            if list(entry["types"].items()) != list(types.items()):
                 raise ValueError(f"Cannot append ({ddl(types)}) to {table} ({ddl(entry['types'])})")
-            return {"types": types, "parts": [*(entry["parts"] if entry else []), part]}
+            return entry | {"parts": [*entry["parts"], part]}
 
         self._edit(table, extended)
         return self.read_parts(table, [part])
 
-    def withdraw(self, table: str, parts: list[dict]) -> None:
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Let ``rows`` take the place of the stored rows with the same ``keys``, or add them.
+
+        A small batch must not cost a rewrite of a large table. Such a table keeps its parts, and
+        only its patch is rewritten, until that has grown enough to be worth folding in.
+        """
+        size, patch = sum(part["size"] for part in self.parts(table)), self.patch(table)
+        is_small = size <= int(self.spark.conf.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
+        is_due = patch and (patch["size"] > PATCH_SHARE * size or self._get(table)["keys"] != list(keys))
+        if not size:
+            self.replace(table, rows)
+        elif is_small or is_due or list(self._get(table)["types"].items()) != rows.dtypes:
+            self.replace(table, frames.upsert(self.read(table), rows, keys))
+        else:
+            merged = frames.upsert(self.read_parts(table, [patch]), rows, keys) if patch else rows
+            patched = {"patch": self._warehouse.write_part(table, merged), "keys": list(keys)}
+            self._edit(table, lambda entry: entry | patched)
+
+    def withdraw(self, table: str, parts: Sequence[Part]) -> None:
         """Stop counting ``parts`` as the table's. Their files stay."""
         kept = [part for part in self.parts(table) if part not in parts]
-        self._edit(table, lambda entry: {**entry, "parts": kept})
+        self._edit(table, lambda entry: entry | {"parts": kept})
 
     def note(self, name: str) -> Any:
+        """The note's value; None if it was never set."""
         return self._get(f"note: {name}")
 
     def set_note(self, name: str, value: Any) -> None:
+        """Publish ``value`` under ``name`` along with this change's tables."""
         self._edit(f"note: {name}", lambda _: value)
 
     def claim(self, batch: str) -> bool:
@@ -179,19 +255,28 @@ class Change:
             self.set_note(f"applied {batch}", True)
         return is_new
 
-    def publish(self) -> bool:
-        """Make every write visible at once. False, publishing nothing, if something read here has changed since."""
+    def refresh(self, table: str) -> bool:
+        """Catch up with other jobs' changes to a table that this one hasn't written. True if there were any.
+
+        What was read from the table before no longer counts as relied on, so the caller must check it again.
+        """
+        seen, latest = self._base.get(table), self._warehouse.manifests.latest()[1].get(table)
+        if latest != seen:
+            self._base[table] = self._entries[table] = latest
+        return latest != seen
+
+    def publish(self) -> None:
+        """Make every write visible at once, or raise ``ConcurrentChangeError`` if something read here has changed."""
         while self._edits:
             number, latest = self._warehouse.manifests.latest()
-            if any(latest.get(key) != self._base.get(key) for key in self._relied_on):
-                return False
+            if changed := sorted(key for key in self._relied_on if latest.get(key) != self._base.get(key)):
+                raise ConcurrentChangeError(f"Another job changed {', '.join(changed)}")
             entries = dict(latest)
             for key, edit in self._edits:
                 entries[key] = edit(entries.get(key))
             if self._warehouse.manifests.publish(number + 1, entries):
-                written, self._edits = {key for key, _ in self._edits}, []
-                self._warehouse.sync_catalog(written.intersection(self.tables()))
-        return True
+                written, self._edits = self.written_tables(), []
+                self._warehouse.sync_catalog(written)
 
     def _get(self, key: str) -> Any:
         self._relied_on.add(key)

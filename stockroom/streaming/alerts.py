@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.functions.times import seconds_between, time_literal
-from stockroom.operators.frames import summarize
+from stockroom.functions.times import seconds_between, span_of, time_literal, within
+from stockroom.operators.frames import lookup, summarize
 from stockroom.operators.run_health import ALERT_SECONDS, ALERT_SYNC_SECONDS, LOADED_ROWS, RUN_SECONDS, limit_of_mode
-from stockroom.session import checkpoint
+from stockroom.session import checkpoint_and_measure
 from stockroom.sources.warehouse import Change, Warehouse
 from stockroom.streaming.plumbing import write_batches
 
-RUN_ALERTS = "control.run_alerts"
+RAISED_ALERTS = "control.raised_alerts"
+WITHDRAWN_ALERTS = "control.withdrawn_alerts"
 WATERMARK_WRITES = "control.watermark_writes"
 
 _ALERT_TYPES = {"run_id": "bigint", "alert": "string", "job_name": "string", "end_time": "timestamp_ntz"}
+_ALERT_KEY = ("run_id", "alert")
 
 # Each alert, and what raises it. An "unsynced" alert stands until a timely write is seen.
 _CONDITIONS = {
@@ -27,38 +29,51 @@ _CONDITIONS = {
 
 
 def watch_runs(runs: DataFrame, changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the alert table current from the streams of runs and control changes.
+    """Keep the alerts current from the streams of runs and control changes.
 
     Either stream may lag the other by any time, which a watermarked stream-stream join would turn
     into false alerts. Instead the writes seen are stored, and an ``unsynced`` alert is withdrawn
-    whenever its write turns up. Each alert is stored once. For ``every``, see ``write_batches``.
+    whenever its write turns up. Each alert is stored once. A batch only appends, and reads only
+    the stored rows around its own span of time. For ``every``, see ``write_batches``.
     """
     raised = ", ".join(f"CASE WHEN {condition} THEN '{alert}' END" for alert, condition in _CONDITIONS.items())
     alerts = runs.where("end_time IS NOT NULL").selectExpr(
         "id AS run_id", f"explode(array_compact(array({raised}))) AS alert", "job_name", "end_time"
     )
     writes = changes.where("run_id IS NOT NULL").select("run_id", "changed_at")
-
-    def judge(change: Change, events: DataFrame) -> None:
-        events = checkpoint(events)
-        change.append(WATERMARK_WRITES, events.where("alert IS NULL").select(*writes.columns))
-        new = events.where("alert IS NOT NULL").select(*_ALERT_TYPES)
-        candidates = change.read(RUN_ALERTS, if_absent=_ALERT_TYPES).union(new)
-        change.replace(RUN_ALERTS, _unanswered(candidates, change.read(WATERMARK_WRITES)).distinct())
-
-    return write_batches(alerts.unionByName(writes, allowMissingColumns=True), warehouse, RUN_ALERTS, judge, every=every)
+    events = alerts.unionByName(writes, allowMissingColumns=True)
+    return write_batches(events, warehouse, RAISED_ALERTS, _judge, every=every)
 
 
 def run_alerts(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
     """The standing alerts. Given ``now``, runs whose write could still come in time are not called unsynced yet."""
-    alerts = warehouse.read(RUN_ALERTS, if_absent=_ALERT_TYPES)
+    alerts = _standing(warehouse.begin())
     if now is None:
         return alerts
-    return alerts.where(f"alert != 'unsynced' OR end_time < {time_literal(now - timedelta(seconds=ALERT_SYNC_SECONDS))}")
+    overdue = time_literal(now - timedelta(seconds=ALERT_SYNC_SECONDS))
+    return alerts.where(f"alert != 'unsynced' OR end_time < {overdue}")
+
+
+def _judge(change: Change, events: DataFrame) -> None:
+    events, span = checkpoint_and_measure(events, **span_of("coalesce(end_time, changed_at)"))
+    nearby = within("end_time", span, ALERT_SYNC_SECONDS)
+    known, standing = change.read(RAISED_ALERTS, if_absent=_ALERT_TYPES).where(nearby), _standing(change, nearby)
+
+    new_writes = change.append(WATERMARK_WRITES, events.where("alert IS NULL").select("run_id", "changed_at"))
+    change.append(WITHDRAWN_ALERTS, _match_writes(standing, new_writes, "left_semi"))
+
+    new = lookup(events.where("alert IS NOT NULL").select(*_ALERT_TYPES).distinct(), known, _ALERT_KEY, "left_anti")
+    writes = change.read(WATERMARK_WRITES).where(within("changed_at", span, ALERT_SYNC_SECONDS))
+    change.append(RAISED_ALERTS, _match_writes(new, writes, "left_anti"))
+
+
+def _standing(state: Change, condition: str = "true") -> DataFrame:
+    raised, withdrawn = (state.read(table, if_absent=_ALERT_TYPES) for table in (RAISED_ALERTS, WITHDRAWN_ALERTS))
+    return lookup(raised.where(condition), withdrawn.where(condition), _ALERT_KEY, "left_anti")
 
 
-def _unanswered(alerts: DataFrame, writes: DataFrame) -> DataFrame:
-    """The alerts that no timely write answers.
+def _match_writes(alerts: DataFrame, writes: DataFrame, how: str) -> DataFrame:
+    """The alerts that a timely write answers (``left_semi``), or the others (``left_anti``).
 
     The allowed span is longer than a minute, so if any write of a minute falls in it, that minute's
     first or last does. Keeping only those bounds the writes of a run that sent very many.
@@ -71,4 +86,4 @@ def _unanswered(alerts: DataFrame, writes: DataFrame) -> DataFrame:
     )
     delays = ", ".join(f"abs({seconds_between('end_time', write)})" for write in ("first_write", "last_write"))
     answered = f"alert = 'unsynced' AND run_id = writer AND least({delays}) <= {ALERT_SYNC_SECONDS}"
-    return alerts.join(minutes, F.expr(answered), "left_anti")
+    return alerts.join(minutes, F.expr(answered), how)

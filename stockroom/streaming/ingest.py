@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.functions.times import time_literal, utc_now
-from stockroom.operators.cleaning import coerce_types, fill_defaults, keep_last
-from stockroom.operators.frames import derive
+from stockroom.functions.times import span_of, time_literal, utc_now, within
+from stockroom.operators.cleaning import coerce_types, curate
+from stockroom.operators.frames import derive, lookup
 from stockroom.operators.watermarks import with_watermarks
 from stockroom.plans.loads import CURATED_TYPES, as_raw, curated_table
-from stockroom.session import checkpoint
+from stockroom.session import checkpoint, checkpoint_and_measure
 from stockroom.sources.warehouse import Change, Warehouse
 from stockroom.streaming.plumbing import write_batches
 
@@ -29,8 +29,10 @@ def maintain_curated(feed: DataFrame, warehouse: Warehouse, every: str | None =
     """Keep each sku's highest-id record in the curated table, in whatever order the source cells arrive."""
 
     def merge(change: Change, cells: DataFrame) -> None:
-        arrived = fill_defaults(coerce_types(cells)).select(*CURATED_TYPES)
-        change.replace(change.layout.curated, keep_last(curated_table(change).unionByName(arrived)))
+        arrived = curate(coerce_types(cells))
+        compared = arrived.join(curated_table(change).selectExpr("sku", "id AS stored_id"), "sku", "left")
+        newer = compared.where("stored_id IS NULL OR id > stored_id").selectExpr(*CURATED_TYPES)
+        change.upsert(change.layout.curated, checkpoint(newer), ["sku"])
 
     return write_batches(feed, warehouse, warehouse.layout.curated, merge, every=every)
 
@@ -40,17 +42,16 @@ def ingest_extracts(
 ) -> StreamingQuery:
     """Store each distinct extract row above its source's watermark once, and quarantine the rows without id.
 
-    A copy may come any time later, so no row is ever dropped from the state store. Rows at or
-    below the watermarks of ``control`` never enter it.
+    A copy may come any time later, so a state store would have to hold every row for ever. The
+    stored tables serve as that memory instead. Copies share their export time, so a batch reads
+    only the stored rows of its own span of time.
     """
-    wanted = with_watermarks(extracts, control).where("id > watermark OR id IS NULL").drop("watermark")
-    # The state store compares bytes; adding zero makes -0.0 and 0.0 the same price.
-    compared = [name for name in extracts.columns if name != "price"]
-    first_deliveries = derive(wanted, _price="price + 0").dropDuplicates([*compared, "_price"]).drop("_price")
 
     def store(change: Change, rows: DataFrame) -> None:
-        rows = checkpoint(rows)
-        change.append(STREAMED_EXTRACTS, rows.where("id IS NOT NULL"))
-        change.append(EXTRACTS_WITHOUT_ID, rows.where("id IS NULL"))
+        wanted = with_watermarks(rows, control).where("id > watermark OR id IS NULL").drop("watermark")
+        distinct, span = checkpoint_and_measure(wanted.distinct(), **span_of("extracted_at"))
+        for table, belongs in [(STREAMED_EXTRACTS, "id IS NOT NULL"), (EXTRACTS_WITHOUT_ID, "id IS NULL")]:
+            known = change.read(table, if_absent=dict(rows.dtypes)).where(within("extracted_at", span))
+            change.append(table, lookup(distinct.where(belongs), known, rows.columns, "left_anti"))
 
-    return write_batches(first_deliveries, warehouse, STREAMED_EXTRACTS, store, every=every)
+    return write_batches(extracts, warehouse, STREAMED_EXTRACTS, store, every=every)

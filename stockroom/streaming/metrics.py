@@ -4,17 +4,14 @@ There is no event-time watermark, so a row counts however late it is. The state
 lane or day. For ``every``, see ``write_batches``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.operators import marts
 from stockroom.operators.cleaning import coerce_types
-from stockroom.operators.frames import summarize, upsert
+from stockroom.operators.frames import summarize
 from stockroom.schema import RECORD_COLUMNS
-from stockroom.session import checkpoint
-from stockroom.sources.warehouse import Change, Warehouse
+from stockroom.sources.warehouse import Warehouse
 from stockroom.streaming.plumbing import write_batches
 
 LIVE_LOGISTICS = "analytics.live_logistics_metrics"
@@ -25,7 +22,7 @@ def maintain_logistics_metrics(feed: DataFrame, warehouse: Warehouse, every: str
     """Keep orders, mean shipping time and mean shipping cost per transport mode and route current."""
     view = marts.LOGISTICS_METRICS
     totals = summarize(coerce_types(feed), view.keys, total_orders="count(*)", **view.measures)
-    return _mirror(totals, view.keys, warehouse, LIVE_LOGISTICS, every)
+    return _mirror(totals, warehouse, LIVE_LOGISTICS, every)
 
 
 def maintain_daily_quality(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -38,14 +35,8 @@ def maintain_daily_quality(raw: DataFrame, warehouse: Warehouse, every: str | No
         rows_with_negatives=f"count_if(least({', '.join(marts.NEVER_NEGATIVE)}) < 0)",
         max_id="max(id)",
     )
-    return _mirror(totals, ["load_date"], warehouse, DAILY_QUALITY, every)
-
+    return _mirror(totals, warehouse, DAILY_QUALITY, every)
 
-def _mirror(
-    totals: DataFrame, keys: Sequence[str], warehouse: Warehouse, table: str, every: str | None
-) -> StreamingQuery:
-    def store(change: Change, changed: DataFrame) -> None:
-        stored = change.read(table, if_absent=dict(changed.dtypes))
-        change.replace(table, upsert(stored, checkpoint(changed), keys))
 
-    return write_batches(totals, warehouse, table, store, output_mode="update", every=every)
+def _mirror(totals: DataFrame, warehouse: Warehouse, table: str, every: str | None) -> StreamingQuery:
+    return write_batches(totals, warehouse, table, lambda change, rows: change.replace(table, rows), "complete", every)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from stockroom.functions.cells import as_bigint
 from stockroom.operators.cleaning import conform_columns
 from stockroom.operators.frames import derive
+from stockroom.plans.maintenance import compact
 from stockroom.schema import SOURCE_HEADERS, ddl
 from stockroom.sources.csv_files import DIALECT, refuse_damaged
 from stockroom.sources.warehouse import Change, Warehouse
@@ -16,7 +17,9 @@ from stockroom.sources.warehouse import Change, Warehouse
 BATCH_BYTES = 64 * 1024**3
 
 
-def parquet_stream(spark: SparkSession, folder: str, types: Mapping[str, str], batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, folder: str, types: Mapping[str, str], batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The rows of the Parquet files that turn up under ``folder``."""
     return _reader(spark, types, batch_bytes).parquet(folder)
 
@@ -46,12 +49,13 @@ def write_batches(
 
     It stops once it has caught up, or with ``every`` (such as ``"1 minute"``) keeps running. Its
     progress is stored in the warehouse under ``name``. The batch's number is published with its
-    writes, so a batch that Spark replays after a failure is not applied again.
+    writes, so a batch that Spark replays after a failure is not applied again. The small parts that
+    batches leave are merged as they pile up.
     """
     progress = f"last batch of {name}"
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        def apply_once(change: Change) -> None:
+        def apply_once(change: Change) -> list[str]:
             applied = change.note(progress)
             if applied is None or number > applied:
                 apply_batch(change, rows)
@@ -61,8 +65,9 @@ def write_batches(
                 rows.write.format("noop").mode("append").save()
             else:
                 raise RuntimeError(f"Stream {name} is at batch {number}, but the warehouse has batch {applied}")
+            return change.written_tables()
 
-        warehouse.apply(apply_once)
+        compact(warehouse, warehouse.apply(apply_once))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

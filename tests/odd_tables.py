@@ -34,7 +34,7 @@ def build(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     runs = _runs(rng)
     return {
-        "supply_feed": _with_copies(rng, [_record(rng, dict.fromkeys(["double", "bigint"], CELLS)) for _ in range(150)]),
+        "supply_feed": _with_copies(rng, [_record(rng, {"double": CELLS, "bigint": CELLS}) for _ in range(150)]),
         "supply_raw": _raw(rng),
         "supply_files": _files(rng),
         "source_extracts": _extracts(rng),
@@ -140,7 +140,8 @@ def _extracts(rng: random.Random) -> list[dict]:
 
 
 def _watermarks(rng: random.Random) -> list[dict]:
-    marks = {"supply_feed": 400, "hot": 63, "Hot": None, "a": 0, "b": 9999, "c": -5, "complete": 64, "behind": 2, "idle": 1}
+    marks = {"supply_feed": 400, "hot": 63, "Hot": None, "a": 0, "b": 9999, "c": -5}
+    marks |= {"complete": 64, "behind": 2, "idle": 1}
     return [
         {
             "watermark_id": 3 * n,

@@ -38,7 +38,8 @@ NUMBERS = {
     "1." + "0" * 60 + "1": (1.0, None),
     "-INF": (-math.inf, None),
     "+Infinity": (math.inf, None),
-    **dict.fromkeys(["7d", "2f", "12,50", "1_000", "NAN", " ", "0x1F", "1e", ".", "- 1", " inf", "\x001"], (None, None)),
+    **dict.fromkeys(["7d", "2f", "12,50", "1_000", "NAN", " "], (None, None)),
+    **dict.fromkeys(["0x1F", "1e", ".", "- 1", " inf", "\x001"], (None, None)),
 }
 
 

@@ -23,7 +23,8 @@ SKU = RECORD_COLUMNS.index("sku")
 def delivered(folder):
     """Each file with its parse, in order of arrival."""
     files = pq.read_table(f"{folder}/supply_files.parquet").to_pylist()
-    return [(file, parse_file(file["content"])) for file in sorted(files, key=lambda f: (f["arrived_at"], f["file_id"]))]
+    files.sort(key=lambda file: (file["arrived_at"], file["file_id"]))
+    return [(file, parse_file(file["content"])) for file in files]
 
 
 def test_random_text_is_cut_into_the_same_cells(spark):

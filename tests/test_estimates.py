@@ -65,7 +65,8 @@ def test_sketches_hold_their_bounds_beyond_their_capacity(spark):
 
 
 def test_hot_skus_are_all_found(spark, folder):
-    counts = dict(run_sql(f"SELECT sku, count(*) FROM supply_feed WHERE sku NOT IN {NULL_TOKENS} GROUP BY 1", folder)[1])
+    exact = f"SELECT sku, count(*) FROM supply_feed WHERE sku NOT IN {NULL_TOKENS} GROUP BY 1"
+    counts = dict(run_sql(exact, folder)[1])
     total, found = sum(counts.values()), estimates.approx_hot_skus(spark, folder).collect()
     assert {sku for sku, rows in counts.items() if rows >= 0.002 * total} <= {row.sku for row in found}
     for sku, approx_rows, total_rows in found:
@@ -121,7 +122,8 @@ def test_held_out_answers_influence_no_estimate(spark, larger, latest_month):
 
 def test_every_row_gets_a_usable_estimate(spark, folder):
     ((records, runs),) = run_sql("SELECT count(*), (SELECT count(*) FROM load_runs) FROM supply_raw", folder)[1]
-    assert estimates.inspection_outcome_model(spark, folder).where("reject_probability BETWEEN 0 AND 1").count() == records
+    scored = estimates.inspection_outcome_model(spark, folder)
+    assert scored.where("reject_probability BETWEEN 0 AND 1").count() == records
     filled = "predicted_cost BETWEEN 0 AND 1e300 AND filled_cost = coalesce(known_cost, predicted_cost)"
     assert estimates.shipping_cost_imputation(spark, folder).where(filled).count() == records
     assert estimates.load_anomaly_scores(spark, folder).where("anomaly_score BETWEEN 0 AND 1e300").count() == runs
@@ -183,8 +185,8 @@ def test_runs_are_judged_by_their_own_job(spark):
         run = {"seconds": seconds * rng.uniform(0.9, 1.1), "rows": volume, "status": "SUCCESS"} | planted.get(id_, {})
         start = datetime(2026, 1, 1) + timedelta(hours=id_)
         rows.append(
-            {"id": id_, "job_name": job, "load_mode": "incremental", "status": run["status"]}
-            | {"start_time": start, "end_time": start + timedelta(seconds=run["seconds"]), "rows_processed": run["rows"]}
+            {"id": id_, "job_name": job, "load_mode": "incremental", "status": run["status"], "start_time": start}
+            | {"end_time": start + timedelta(seconds=run["seconds"]), "rows_processed": run["rows"]}
         )
     flagged = anomalies.anomaly_scores(frame(spark, RUN_TYPES, rows)).where("is_anomaly AND NOT over_fixed_limit")
     assert dict(tuples(flagged, "run_id", "reason")) == {

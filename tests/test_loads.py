@@ -165,5 +165,6 @@ def test_run_ids_continue_an_existing_log(spark, warehouse, source):
     with pytest.raises(QualityGateError):
         loads.incremental_load(warehouse, TableSource(source("a").rows.drop("id")))
     (row,) = run_log(warehouse).where("id = 42").collect()
-    assert (row.job_name, row.load_mode, row.error_message) == (MAIN_SOURCE, "incremental", "Required column 'id' missing")
+    assert (row.job_name, row.load_mode) == (MAIN_SOURCE, "incremental")
+    assert row.error_message == "Required column 'id' missing"
     assert row.start_time <= row.end_time

@@ -67,7 +67,7 @@ def test_history_merged_in_any_order_equals_one_build(warehouse, raw, batches):
 
 def test_late_rows_split_and_join_versions(spark, warehouse):
     def merge(*rows):
-        batch = [{"id": n, "sku": "s", "inserted_at": datetime(2026, 1, day), "supplier_name": by} for n, day, by in rows]
+        batch = [{"id": n, "sku": "s", "inserted_at": datetime(2026, 1, d), "supplier_name": by} for n, d, by in rows]
         merge_history(warehouse, frame(spark, RAW_TYPES, batch))
         stored = warehouse.read(SUPPLIER_HISTORY)
         return tuples(stored.selectExpr("version", "supplier_name", "day(valid_from)", "day(valid_to)"))

@@ -59,8 +59,9 @@ def test_raw_rows_are_stored_once_across_a_replay_and_restarts(spark, warehouse,
     folder = tmp_path / "inbox"
     folder.mkdir()
     (folder / "1.csv").write_text(f'{HEADER}\n1,lamps," a ""b"",\nc\\",7d\n')
+    failing = FailsAfterPublishing(spark, warehouse.root)
     with pytest.raises(StreamingQueryException):
-        ingest.ingest_raw(csv_stream(spark, str(folder)), FailsAfterPublishing(spark, warehouse.root)).awaitTermination()
+        ingest.ingest_raw(csv_stream(spark, str(folder)), failing).awaitTermination()
     (folder / "2.csv").write_text(f"{HEADER}\n2,lamps,NA,-1.5\n")
     for _ in range(2):
         ingest.ingest_raw(csv_stream(spark, str(folder)), warehouse).awaitTermination()
@@ -82,7 +83,8 @@ def test_running_totals_survive_a_replay(spark, warehouse, inbox):
         metrics.maintain_logistics_metrics(first, FailsAfterPublishing(spark, warehouse.root)).awaitTermination()
     second = feed.after({"routes": "north", "shipping_times": "5"}, {"routes": "north", "shipping_times": "?"})
     metrics.maintain_logistics_metrics(second, warehouse).awaitTermination()
-    assert tuples(warehouse.read(metrics.LIVE_LOGISTICS)) == [(None, None, 1, None, -1.0), (None, "north", 3, 3.5, None)]
+    stored = warehouse.read(metrics.LIVE_LOGISTICS)
+    assert tuples(stored) == [(None, None, 1, None, -1.0), (None, "north", 3, 3.5, None)]
 
 
 def test_late_rows_correct_their_day_in_a_running_query(warehouse, inbox):

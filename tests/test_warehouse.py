@@ -5,6 +5,7 @@ import pytest
 
 from stockroom.session import scratch_folder, shared_folder
 from stockroom.sources.manifests import Manifests
+from stockroom.sources.storage import Storage
 from stockroom.sources.warehouse import ConcurrentChangeError, Warehouse
 from tests.support import tuples
 
@@ -21,7 +22,7 @@ def test_writes_show_together_and_only_once_published(spark, warehouse):
     assert ids(change, "a.one") == [0, 1]
     assert (ids(warehouse, "a.one"), warehouse.begin().tables()) == ([0], ["a.one"])
 
-    assert change.publish()
+    change.publish()
     reopened = Warehouse(spark, warehouse.root)
     assert (ids(reopened, "a.one"), ids(reopened, "a.two")) == ([0, 1], [5])
 
@@ -37,7 +38,8 @@ def test_a_change_is_refused_if_what_it_read_has_changed(spark, warehouse):
     slow = warehouse.begin()
     slow.replace("a.two", slow.read("a.one"))
     warehouse.replace("a.one", spark.range(2))
-    assert not slow.publish()
+    with pytest.raises(ConcurrentChangeError, match="a.one"):
+        slow.publish()
     assert warehouse.begin().tables() == ["a.one"]
 
 
@@ -45,7 +47,8 @@ def test_appends_that_read_nothing_do_not_conflict(spark, warehouse):
     first, second = warehouse.begin(), warehouse.begin()
     first.append("a.log", spark.range(1))
     second.append("a.log", spark.range(1, 2))
-    assert second.publish() and first.publish()
+    second.publish()
+    first.publish()
     assert ids(warehouse, "a.log") == [0, 1]
 
 
@@ -61,11 +64,14 @@ def test_apply_gives_up_when_it_is_always_overtaken(warehouse):
 
 
 def test_exactly_one_of_many_writers_gets_a_number(spark, tmp_path):
+    def opened():
+        return Manifests(Storage(spark, str(tmp_path)), str(tmp_path))
+
     with ThreadPoolExecutor(6) as pool:
         for number in range(1, 12):
-            attempts = [pool.submit(Manifests(spark, str(tmp_path)).publish, number, {"by": n}) for n in range(6)]
+            attempts = [pool.submit(opened().publish, number, {"by": n}) for n in range(6)]
             (winner,) = (n for n, attempt in enumerate(attempts) if attempt.result())
-            assert Manifests(spark, str(tmp_path)).latest() == (number, {"by": winner})
+            assert opened().latest() == (number, {"by": winner})
 
 
 def test_absent_tables_bad_names_and_other_schemas(spark, warehouse):

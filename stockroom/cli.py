@@ -9,6 +9,7 @@ import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +17,16 @@ from stockroom import queries
 from stockroom.layout import MAIN_SOURCE
 from stockroom.operators import gate, marts, run_health
 from stockroom.operators.watermarks import STATUSES
-from stockroom.plans import control, landing, loads, publish
+from stockroom.plans import control, landing, loads, maintenance, publish
 from stockroom.plans.run_log import run_log
+from stockroom.schema import RECORD_COLUMNS
 from stockroom.session import build_session
 from stockroom.settings import Settings
 from stockroom.sources.deliveries import read_landing_folder
 from stockroom.sources.feeds import CsvSource
 from stockroom.sources.warehouse import Warehouse
+from stockroom.streaming.ingest import ingest_raw
+from stockroom.streaming.plumbing import csv_stream
 
 logger = logging.getLogger(__name__)
 
@@ -73,15 +77,21 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
     with_source(add("setup", _set_up)).add_argument("--prefix", default="", help="goes before each layer's name")
     load = with_source(add("load", _load))
     load.add_argument("--csv", default=settings.csv_path, required=not settings.csv_path, help="path; or CSV_PATH")
-    load.add_argument(
-        "--incremental", action=argparse.BooleanOptionalAction, default=settings.incremental, help="or WATERMARK_ENABLED"
-    )
+    on_or_off = argparse.BooleanOptionalAction
+    load.add_argument("--incremental", action=on_or_off, default=settings.incremental, help="or WATERMARK_ENABLED")
     load.add_argument("--has-ids", action="store_true", help="the records carry an id column")
     load.add_argument("--single-line", action="store_true", help="no cell holds a line break, so files can be split")
+    load.add_argument("--require", nargs="+", default=RECORD_COLUMNS, metavar="COLUMN", help="default: all 24")
+    load.add_argument("--strict", action="store_true", help="let a failing quality report stop a snapshot")
     add("load-files", _load_files).add_argument("folder", help="the landing folder")
+    follow = add("follow", _follow)
+    follow.add_argument("folder", help="where CSV files with an id column turn up")
+    follow.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; default: catch up once")
     with_source(add("reset", _reset)).add_argument("--to", type=int, default=0, help="the new watermark")
     with_source(add("label", _label)).add_argument("status", choices=STATUSES)
     add("status", _status)
+    add("compact", _compact)
+    with_output(add("unused", _unused)).add_argument("--days", type=float, default=7, help="their least age")
     with_output(add("view", _view)).add_argument("name", choices=[view.name for view in marts.VIEWS])
     query = with_output(add("query", _query, on_warehouse=False))
     query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="one of: %(choices)s")
@@ -97,7 +107,7 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(truncate=60)
+        rows.show(truncate=200)
 
 
 def _set_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -107,8 +117,10 @@ def _set_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a CSV source, as a snapshot unless told to load incrementally."""
-    source = CsvSource(options.csv, options.source, options.has_ids, multiline=not options.single_line)
-    outcome = loads.run_load(_warehouse(spark, options), source, options.incremental)
+    source = CsvSource(
+        options.csv, options.source, options.has_ids, multiline=not options.single_line, required=options.require
+    )
+    outcome = loads.run_load(_warehouse(spark, options), source, options.incremental, options.strict)
     print(json.dumps({"result": outcome.result, **asdict(outcome)}))
 
 
@@ -118,6 +130,11 @@ def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps({"new_files": handled}))
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the CSV files that turn up in a folder to the raw table, each once."""
+    ingest_raw(csv_stream(spark, options.folder), _warehouse(spark, options), options.every).awaitTermination()
+
+
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
     """Set a source's watermark back, so that its next incremental load reprocesses."""
     control.reset_watermark(_warehouse(spark, options), options.source, options.to)
@@ -141,6 +158,16 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
         rows.orderBy(latest, ascending=False).show(truncate=60)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small parts that many loads have left."""
+    print(json.dumps({"merged_parts": maintenance.compact(_warehouse(spark, options))}))
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the old folders that no table points to. Nothing is deleted."""
+    _deliver(maintenance.unused_folders(_warehouse(spark, options), timedelta(days=options.days)), options)
+
+
 def _view(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute one of the mart's views from the stored raw table."""
     (view,) = (view for view in marts.VIEWS if view.name == options.name)

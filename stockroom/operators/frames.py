@@ -12,8 +12,6 @@ from stockroom.functions.times import month_of
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 250_000
 SALTS = 64
-# Fewer rows than this aren't worth a task of their own.
-MIN_TASK_ROWS = 12_000
 
 
 def summarize(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
@@ -59,17 +57,6 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(f"place <= {count}")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal ``rows`` out afresh if they lie in so few tasks that most cores would idle through the work ahead.
-
-    The new rows of a source tend to lie in its last file. Rows that fill the cluster are left where they are.
-    """
-    places = rows.selectExpr("spark_partition_id() AS task")
-    row_count, tasks = places.selectExpr("count(*)", "coalesce(max(task) - min(task) + 1, 0)").first()
-    wanted = min(row_count // MIN_TASK_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(wanted) if wanted > 2 * tasks else rows
-
-
 def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table of known length for broadcast if it is short; a longer one is joined by shuffle."""
     return F.broadcast(keys) if row_count <= BROADCAST_LIMIT_ROWS else keys

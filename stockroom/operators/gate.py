@@ -73,3 +73,22 @@ def enforce_ids(rows: DataFrame) -> PassedBatch:
     if not findings.passed:
         raise QualityGateError(findings.message)
     return PassedBatch(findings.row_count, findings.max_id)
+
+
+def repeated_ids(rows: DataFrame, by: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """The ids behind the gate's duplicate count, each with its ``row_count``.
+
+    ``kind`` is ``copy`` if its rows agree in all ``compared`` columns, so that dropping the extra
+    ones loses nothing. Otherwise it is ``conflict``, and ``differing_columns`` names where.
+    """
+
+    def differs(name: str) -> str:
+        return f"CASE WHEN min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)) THEN '{name}' END"
+
+    ids = summarize(
+        rows.where("id IS NOT NULL"),
+        [*by, "id"],
+        row_count="count(*)",
+        differing_columns=f"concat_ws(',', {', '.join(map(differs, compared))})",
+    )
+    return derive(ids.where("row_count > 1"), kind="if(differing_columns = '', 'copy', 'conflict')")

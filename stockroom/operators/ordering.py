@@ -23,6 +23,7 @@ MAX_SLICES = 30_000
 
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
+_ONLY_GROUP = "_only_group"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 # JSON would otherwise cut times off at the millisecond.
@@ -100,7 +101,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _ONLY_GROUP)
 
     def where(self, condition: str) -> "OrderedGroups":
         """Keep some rows; later steps see only those."""
@@ -140,6 +141,8 @@ def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str], rescan: b
     several times, and so are checkpointed. Pass ``rescan`` for rows that come from stored files
     without a shuffle, where reading a few columns again is cheaper.
     """
+    if not by:
+        rows, by = derive(rows, **{_ONLY_GROUP: "true"}), [_ONLY_GROUP]
     if rescan:
         row_count = rows.count()
     else:
@@ -150,9 +153,9 @@ def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str], rescan: b
     return OrderedGroups(sliced, tuple(by), tuple(order), has_cuts=slice_no is not None)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, rescan: bool = False) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, counting 1..n through all rows in ``order``."""
-    counted = in_order(rows, [], order, rescan).add(**{name: sum_before("1")}).rows
+    counted = in_order(rows, [], order).add(**{name: sum_before("1")}).rows
     return derive(counted, **{name: f"{name} + 1"})
 
 
@@ -176,7 +179,7 @@ def percentile_of(value: str, percent: int) -> str:
 
 
 def _window(by: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(by) or 'true'} ORDER BY {', '.join(order)}"
+    return f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}"
 
 
 def _slice_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int) -> str | None:
@@ -185,7 +188,7 @@ def _slice_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str], row
     slices, step = min(row_count // slice_rows, MAX_SLICES), min(_SAMPLES_PER_SLICE, slice_rows)
     if slices < 2:
         return None
-    group = f"xxhash64({', '.join(by) or 0})"
+    group = f"xxhash64({', '.join(by)})"
     key = f"struct({group} AS _group, {', '.join(order)})"
     sample = rows.select(*by, *order).sample(step * slices / row_count, seed=0)
     # A sampled key is a cut if the key a whole slice before it belongs to the same group.

@@ -1,5 +1,7 @@
 """Sales and stock reports over the raw layer."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,3 +104,45 @@ def month_end_stock(raw: DataFrame) -> DataFrame:
     )
     months = "transform(sequence(0, CAST(months_between(holds_until, month) AS INT)), n -> add_months(month, n))"
     return levels.selectExpr("location", f"explode({months}) AS month_start", *figures)
+
+
+def reorder_points(raw: DataFrame, service_level: float = 0.95) -> DataFrame:
+    """The stock at which each sku should be ordered again, so that it lasts the restocking time with that probability.
+
+    Daily demand is taken from the sku's first load to the table's last, days without sales
+    included. The safety stock covers the variation of both demand and lead time. Negative units,
+    lead times and stock are ignored, and a sku without a known lead time has no reorder point.
+    """
+    rows = derive(raw.where("sku IS NOT NULL AND inserted_at IS NOT NULL"), day="CAST(inserted_at AS DATE)")
+    days = summarize(
+        derive(rows, wait="CAST(CASE WHEN lead_times >= 0 THEN lead_times END AS DOUBLE)"),
+        ["sku", "day"],
+        units="sum(CAST(greatest(number_of_products_sold, 0) AS DOUBLE))",
+        waits="count(wait)",
+        wait_sum="sum(wait)",
+        wait_squares="sum(wait * wait)",
+        reading_id="max(id) FILTER (WHERE stock_levels >= 0)",
+        reading="max_by(stock_levels, id) FILTER (WHERE stock_levels >= 0)",
+    )
+    skus = summarize(
+        days,
+        ["sku"],
+        first_day="min(day)",
+        unit_sum="sum(units)",
+        unit_squares="sum(units * units)",
+        lead_days="try_divide(sum(wait_sum), sum(waits))",
+        lead_square="try_divide(sum(wait_squares), sum(waits))",
+        stock_levels="max_by(reading, reading_id)",
+    )
+    spans = skus.withColumn("days", F.datediff(overall(rows, "max(day)"), "first_day") + 1)
+    demand_variance, lead_variance = "unit_squares / days - pow(daily_units, 2)", "lead_square - pow(lead_days, 2)"
+    variance = f"lead_days * ({demand_variance}) + pow(daily_units, 2) * ({lead_variance})"
+    return spans.selectExpr(
+        "sku",
+        "unit_sum / days AS daily_units",
+        "lead_days",
+        f"{NormalDist().inv_cdf(service_level)}D * sqrt(abs({variance})) AS safety_stock",
+        "daily_units * lead_days + safety_stock AS reorder_point",
+        "stock_levels",
+        "stock_levels < reorder_point AS reorder_now",
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.times import seconds_between
-from stockroom.operators.frames import derive, summarize
+from stockroom.operators.frames import derive, overall, summarize
 from stockroom.operators.ordering import first_after, in_order, percentile_of, rank_values
 
 # The service levels: a target to stay within and a limit that raises an alert.
@@ -16,6 +16,8 @@ TARGET_SYNC_SECONDS = 5
 ALERT_SYNC_SECONDS = 60
 TARGET_PASS_PERCENT = 99
 ALERT_PASS_PERCENT = 95
+# A source is stale once it has gone without a load for this many of its usual intervals.
+STALE_INTERVALS = 3
 
 RUN_SECONDS = seconds_between("start_time", "end_time")
 # The runs that must be followed by a watermark write.
@@ -123,3 +125,32 @@ def failure_incidents(runs: DataFrame) -> DataFrame:
         "failed_runs",
         "recovery.*",
     )
+
+
+def source_freshness(control: DataFrame, runs: DataFrame) -> DataFrame:
+    """How long each tracked source has gone without a successful run, as of the last run in the log.
+
+    The other checks judge runs that happened; this one finds those that didn't. ``verdict`` is
+    ``not_expected`` (paused or archived), ``never_loaded``, ``too_new`` (no interval known yet),
+    ``stale`` or ``fresh``.
+    """
+    successes = summarize(
+        runs.where("status = 'SUCCESS' AND end_time IS NOT NULL"),
+        ["job_name AS table_name"],
+        last_success="max(end_time)",
+        usual_seconds=f"try_divide({seconds_between('min(end_time)', 'max(end_time)')}, count(*) - 1)",
+    )
+    sources = control.join(successes, "table_name", "left").withColumn("now", overall(runs, "max(end_time)"))
+    return sources.selectExpr(
+        "table_name",
+        "last_success",
+        "usual_seconds",
+        f"{seconds_between('last_success', 'now')} AS idle_seconds",
+        f"""CASE
+            WHEN status IN ('paused', 'archived') THEN 'not_expected'
+            WHEN last_success IS NULL THEN 'never_loaded'
+            WHEN usual_seconds IS NULL THEN 'too_new'
+            WHEN idle_seconds > {STALE_INTERVALS} * usual_seconds THEN 'stale'
+            ELSE 'fresh'
+        END AS verdict""",
+    )

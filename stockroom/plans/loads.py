@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.times import time_literal
 from stockroom.operators.cleaning import coerce_types, curate
-from stockroom.operators.frames import derive, overall, spread, summarize
+from stockroom.operators.frames import derive, overall, summarize
 from stockroom.operators.gate import QualityGateError, enforce_ids, with_id_column
 from stockroom.operators.ordering import number_rows
 from stockroom.operators.quality import quality_report
@@ -65,10 +65,13 @@ def as_raw(records: DataFrame, run_id: int | None = None, batch_start: int | Non
     return records.withColumns(lineage).selectExpr(*STORED_RAW_TYPES)
 
 
-def run_load(warehouse: Warehouse, source: Source, incremental: bool | str | None = None) -> LoadResult:
+def run_load(
+    warehouse: Warehouse, source: Source, incremental: bool | str | None = None, strict: bool = False
+) -> LoadResult:
     """Run the load that the flag asks for: incremental if it is one of ``INCREMENTAL_FLAGS``, else a snapshot."""
-    load = incremental_load if str(incremental).lower() in INCREMENTAL_FLAGS else snapshot_load
-    return load(warehouse, source)
+    if str(incremental).lower() in INCREMENTAL_FLAGS:
+        return incremental_load(warehouse, source)
+    return snapshot_load(warehouse, source, strict)
 
 
 def snapshot_load(warehouse: Warehouse, source: Source, strict: bool = False) -> LoadResult:
@@ -151,7 +154,7 @@ def adopt_raw(warehouse: Warehouse, raw: DataFrame) -> None:
 
 
 def _typed(cells: DataFrame, run: Run) -> DataFrame:
-    return derive(coerce_types(spread(with_id_column(cells))), inserted_at=time_literal(run.start_time))
+    return derive(coerce_types(with_id_column(cells)), inserted_at=time_literal(run.start_time))
 
 
 def _curated(raw: DataFrame) -> DataFrame:
@@ -183,7 +186,7 @@ def _cut_by_id(backlog: DataFrame, batch_rows: int) -> list[DataFrame]:
     """The backlog in consecutive id ranges. Rows that lack an id go to the first, where the gate stops them."""
     if "id" not in backlog.columns:
         return [backlog]
-    ranked = number_rows(backlog.select("id").where("id IS NOT NULL"), ["id"], "rank", rescan=True)
+    ranked = number_rows(backlog.select("id").where("id IS NOT NULL"), ["id"], "rank")
     ends = summarize(ranked, [f"(rank - 1) DIV {batch_rows:d}"], last_id="max(id)")
     # One row per load that is about to run.
     last_ids = sorted({row.last_id for row in ends.collect()})

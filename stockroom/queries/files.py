@@ -17,6 +17,11 @@ def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("file_id", *deliveries.STRUCTURE_COLUMNS)
 
 
+def csv_unknown_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The header fields that name no column, and the missing column that each was probably meant to be."""
+    return deliveries.unknown_headers(read_table(spark, folder, "supply_files"))
+
+
 def csv_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive ids for the records of all loadable files, in order of arrival, with each record's sku."""
     return coerce_types(deliveries.numbered_records(read_table(spark, folder, "supply_files"), ["sku"]))

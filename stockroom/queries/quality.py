@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import gate, profiling, quality
+from stockroom.operators import drift, gate, profiling, quality
 from stockroom.operators.cleaning import coerce_types
 from stockroom.queries import shared_sql as sql
 from stockroom.schema import NUMERIC_COLUMNS, RECORD_COLUMNS
 from stockroom.sources.tables import read_table
 
+_EXTRACT_VALUES = ("product_type", "sku", "price", "supplier_name", "location")
+
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, duplicate skus and invalid numbers of the whole feed, with a verdict."""
@@ -99,6 +101,48 @@ FROM source_extracts GROUP BY table_name
 """
 
 
+def repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids that make a source fail the gate, and whether their rows are mere copies or contradict each other."""
+    return gate.repeated_ids(read_table(spark, folder, "source_extracts"), ["table_name"], _EXTRACT_VALUES)
+
+
+REPEATED_IDS_SQL = f"""
+SELECT table_name, id, count(*) AS row_count,
+       concat_ws(',', {", ".join(f"if(count(DISTINCT row({name})) > 1, '{name}', NULL)" for name in _EXTRACT_VALUES)})
+           AS differing_columns,
+       if(differing_columns = '', 'copy', 'conflict') AS kind
+FROM source_extracts WHERE id IS NOT NULL GROUP BY table_name, id HAVING count(*) > 1
+"""
+
+
+def feed_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column of the feed has shifted from the raw layer, to catch changed units and codes."""
+    feed = coerce_types(read_table(spark, folder, "supply_feed"))
+    return drift.column_drift(read_table(spark, folder, "supply_raw"), feed)
+
+
+def _bins_sql(name: str) -> str:
+    bin_ = f"sign({name}), floor(2 * ln(abs(nullif({name}::DOUBLE, 0))))" if name in NUMERIC_COLUMNS else name
+    return f"SELECT '{name}', countif(NOT is_new), countif(is_new) FROM records GROUP BY {bin_}"
+
+
+FEED_DRIFT_SQL = f"""
+WITH records AS (
+    SELECT *, false AS is_new FROM supply_raw UNION ALL BY NAME SELECT *, true AS is_new FROM {sql.TYPED_FEED}
+), bins(column_name, a, b) AS (
+    {" UNION ALL ".join(map(_bins_sql, drift.WATCHED_COLUMNS))}
+), shares AS (
+    SELECT *, (a + 0.5) / sum(a + 0.5) OVER own AS p, (b + 0.5) / sum(b + 0.5) OVER own AS q
+    FROM bins WINDOW own AS (PARTITION BY column_name)
+)
+SELECT column_name, sum(a)::BIGINT AS stored_rows, sum(b)::BIGINT AS new_rows,
+       sum(if(a = 0, b, 0))::BIGINT AS unseen_rows,
+       if(stored_rows > 0 AND new_rows > 0, sum((p - q) * ln(p / q)), NULL) AS stability_index,
+       ['ok', 'warn', 'alert'][1 + (stability_index >= 0.1)::INT + (stability_index >= 0.25)::INT] AS verdict
+FROM shares GROUP BY column_name
+"""
+
+
 def layer_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Structural, business-rule and consistency checks on the raw, staging and analytics layers."""
     return quality.layer_checks(read_table(spark, folder, "supply_raw"))

@@ -80,6 +80,36 @@ FROM latest GROUP BY ALL
 """
 
 
+def reorder_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sku's safety stock and reorder point at a 95% service level, and whether its stock is below that."""
+    return reporting.reorder_points(read_table(spark, folder, "supply_raw"))
+
+
+REORDER_POINTS_SQL = """
+WITH dated AS (
+    SELECT *, inserted_at::DATE AS day FROM supply_raw WHERE sku IS NOT NULL AND inserted_at IS NOT NULL
+), calendar AS (
+    SELECT sku, unnest(generate_series(min(day), (SELECT max(day) FROM dated), INTERVAL 1 DAY))::DATE AS day
+    FROM dated GROUP BY sku
+), daily AS (
+    SELECT sku, sum(greatest(number_of_products_sold, 0)) AS units
+    FROM calendar LEFT JOIN dated USING (sku, day) GROUP BY sku, day
+), demand AS (
+    SELECT sku, avg(units) AS daily_units, var_pop(units) AS demand_variance FROM daily GROUP BY sku
+), supply AS (
+    SELECT sku, avg(lead_times) FILTER (lead_times >= 0) AS lead_days,
+           var_pop(lead_times) FILTER (lead_times >= 0) AS lead_variance,
+           arg_max(stock_levels, id) FILTER (stock_levels >= 0) AS stock_levels
+    FROM dated GROUP BY sku
+)
+SELECT sku, daily_units, lead_days,
+       1.6448536269514722 * sqrt(lead_days * demand_variance + daily_units ** 2 * lead_variance) AS safety_stock,
+       daily_units * lead_days + safety_stock AS reorder_point, stock_levels,
+       stock_levels < reorder_point AS reorder_now
+FROM demand JOIN supply USING (sku)
+"""
+
+
 def sku_history(spark: SparkSession, folder: str) -> DataFrame:
     """The type 2 history of each sku's product type and price."""
     return history.sku_history(read_table(spark, folder, "supply_raw"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import overlaps, run_health
 from stockroom.queries import shared_sql as sql
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import read_control_table, read_table
 
 
 def run_duration_sla(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +89,21 @@ FROM timed a JOIN timed b
   ON a.job_name = b.job_name AND a.id != b.id AND a.start_time < b.end_time AND b.start_time < a.end_time
 GROUP BY ALL
 """
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """The tracked sources whose loads have silently stopped, judged by each one's usual interval."""
+    return run_health.source_freshness(read_control_table(spark, folder), read_table(spark, folder, "load_runs"))
+
+
+SOURCE_FRESHNESS_SQL = f"""
+SELECT table_name, max(end_time) AS last_success,
+       {sql.seconds("min(end_time)", "last_success")} / nullif(count(end_time) - 1, 0) AS usual_seconds,
+       {sql.seconds("last_success", "now")} AS idle_seconds,
+       CASE WHEN w.status IN ('paused', 'archived') THEN 'not_expected' WHEN count(end_time) = 0 THEN 'never_loaded'
+            WHEN count(end_time) = 1 THEN 'too_new' WHEN idle_seconds > 3 * usual_seconds THEN 'stale'
+            ELSE 'fresh' END AS verdict
+FROM (SELECT *, (SELECT max(end_time) FROM load_runs) AS now FROM load_watermarks) w
+LEFT JOIN load_runs r ON job_name = table_name AND r.status = 'SUCCESS'
+GROUP BY table_name, w.status, now
+"""

@@ -99,17 +99,17 @@ class MissingColumnsError(ValueError):
         super().__init__(f"Missing required columns: {', '.join(self.columns)}")
 
 
-def locate_columns(header: Iterable[str]) -> dict[str, int]:
-    """The place of each record column in ``header``.
+def locate_columns(header: Iterable[str], required: Iterable[str] = RECORD_COLUMNS) -> dict[str, int]:
+    """The place of each record column that ``header`` has.
 
     A field names a column if it equals its source header or its name exactly, and the first such
-    field counts. Raises ``MissingColumnsError`` unless all 24 are found.
+    field counts. Raises ``MissingColumnsError`` unless all that are ``required`` are found.
     """
     by_header = {source: name for name, source in SOURCE_HEADERS.items()}
     places: dict[str, int] = {}
     for place, field in enumerate(header):
         places.setdefault(by_header.get(field, field), place)
-    missing = [name for name in RECORD_COLUMNS if name not in places]
+    missing = [name for name in required if name not in places]
     if missing:
         raise MissingColumnsError(missing)
-    return {name: places[name] for name in RECORD_COLUMNS}
+    return {name: places[name] for name in RECORD_COLUMNS if name in places}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions import csv_text
-from stockroom.operators.frames import derive, lookup
+from stockroom.operators.frames import derive, lookup, summarize
 from stockroom.operators.ordering import in_order, sum_before
 from stockroom.schema import RECORD_COLUMNS, SOURCE_HEADERS
 from stockroom.session import checkpoint
@@ -45,6 +45,27 @@ def check_files(files: DataFrame) -> DataFrame:
     return _parse(files).drop("_lines", "_header", "_places")
 
 
+def unknown_headers(files: DataFrame, max_edits: int = 2) -> DataFrame:
+    """The header fields that name no column, with the number of ``files`` that have them and when one last arrived.
+
+    ``probable_column`` is the column that the same file lacks and that is spelt most like the
+    field, ignoring case, padding and underscores. It is null if none is within ``max_edits``.
+    """
+    fields = _parse(files).selectExpr(
+        "arrived_at",
+        "missing_columns",
+        f"explode(if(missing_columns IS NULL, NULL, array_except(_header, {_NAMES} || {_HEADERS}))) AS field",
+    )
+    edits = "levenshtein(lower(trim(replace(field, '_', ' '))), replace(name, '_', ' '))"
+    candidates = f"transform(split(nullif(missing_columns, ''), ','), name -> struct({edits} AS edits, name AS name))"
+    return summarize(
+        derive(fields, closest=f"array_min({candidates})"),
+        ["field", f"CASE WHEN closest.edits <= {max_edits:d} THEN closest.name END AS probable_column"],
+        files="count(*)",
+        last_arrived_at="max(arrived_at)",
+    )
+
+
 def records_of(
     files: DataFrame, keep: Sequence[str] = ("file_id",), mark_empty: bool = False, checked: bool = False
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The sources that loads read: a growing CSV export, or any DataFrame with ids of its own."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -11,6 +12,7 @@ from stockroom.functions.text import text_literal
 from stockroom.layout import MAIN_SOURCE
 from stockroom.operators.cleaning import conform_columns
 from stockroom.operators.frames import broadcast_if_few, derive, summarize
+from stockroom.operators.ordering import in_order, sum_before
 from stockroom.schema import FEED_TYPES, RECORD_COLUMNS, locate_columns, no_rows
 from stockroom.session import checkpoint, checkpoint_and_measure
 from stockroom.sources import csv_files
@@ -24,6 +26,8 @@ class Batch(NamedTuple):
 
 
 class Source(Protocol):
+    """What a load needs of a source. ``name`` is its key in the control table and the run log."""
+
     name: str
 
     def read(self, spark: SparkSession, after: int | None = None, bookmark: dict | None = None) -> Batch:
@@ -69,13 +73,16 @@ class CsvSource:
     Cells may hold line breaks, which Spark's reader can only follow through a whole file. Files
     above ``task_bytes`` are therefore read line by line and put together again. Pass
     ``multiline=False`` if no cell has a line break: any file is then split at no cost.
+
+    The header must name the ``required`` columns. Others that it lacks are read as missing.
     """
 
     path: str
     name: str = MAIN_SOURCE
     has_ids: bool = False
     multiline: bool = True
-    task_bytes: int = 2 * 1024**3
+    task_bytes: int = 1024**3
+    required: Sequence[str] = RECORD_COLUMNS
 
     def read(self, spark: SparkSession, after: int | None = None, bookmark: dict | None = None) -> Batch:
         start = _Bookmark(**bookmark or {})
@@ -106,14 +113,16 @@ class CsvSource:
 
     def _scan(self, spark: SparkSession, start: str, files: Row) -> DataFrame:
         header = csv_files.read_header(spark, self.path, files.first)
-        places = locate_columns(header.fields)
+        places = locate_columns(header.fields, self.required)
         if self.has_ids and "id" in header.fields:
             places = {"id": header.fields.index("id"), **places}
         chosen = F.col("_file").between(start, files.last)
         oversized = files.last_oversized is not None and files.last_oversized >= start
         if self.multiline and (oversized or header.follows_blanks):
-            return csv_files.scan_by_lines(spark, self.path, chosen, header, places)
-        return csv_files.scan(spark, self.path, chosen, header, places, self.multiline)
+            cells = csv_files.scan_by_lines(spark, self.path, chosen, header, places)
+        else:
+            cells = csv_files.scan(spark, self.path, chosen, header, places, self.multiline)
+        return derive(cells, **{name: "CAST(NULL AS STRING)" for name in RECORD_COLUMNS if name not in places})
 
 
 def _above(rows: DataFrame, after: int | None) -> DataFrame:
@@ -149,10 +158,10 @@ def _with_positions(rows: DataFrame, id_before: int, last_file: str, after: int
     read the same checkpoint, so they agree even if the source grows or executors are lost meanwhile.
     """
     parsed = checkpoint(rows)
-    # One row per input split: the same list that Spark holds in memory to schedule the scan.
     sizes = summarize(parsed, ["_file", "_split"], _first="min(_position)", _records="count(*)")
+    placed = in_order(sizes, [], ["_file", "_split"]).add(_earlier=sum_before("_records")).rows
     splits, totals = checkpoint_and_measure(
-        derive(sizes, _last_id=f"{id_before:d} + sum(_records) OVER (ORDER BY _file, _split)"),
+        derive(placed, _last_id=f"{id_before:d} + _earlier + _records"),
         splits="count(*)",
         **_highest_ids("_last_id", id_before, last_file),
     )

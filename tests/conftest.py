@@ -1,7 +1,7 @@
 import pytest
 
 from stockroom.session import build_session
-from stockroom.sources.warehouse import Warehouse
+from stockroom.sources.warehouse import REWRITE_BYTES_SETTING, Warehouse
 from tests import odd_tables
 from tests.support import MANY_SLICES, data_folder, settings
 
@@ -31,6 +31,14 @@ def many_slices(spark):
         yield
 
 
+@pytest.fixture(params=["rewritten", "patched"])
+def upserts(request, spark, monkeypatch):
+    """Runs a test twice: with tables that count as small, and with tables that count as too large to rewrite."""
+    monkeypatch.setattr("stockroom.sources.warehouse.PATCH_SHARE", 1000)
+    with settings(spark, {REWRITE_BYTES_SETTING: "0"} if request.param == "patched" else {}):
+        yield request.param
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

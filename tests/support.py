@@ -1,9 +1,10 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -79,6 +80,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(actual, rows)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; the one that really ran, once ``rows`` have been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

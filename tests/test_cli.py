@@ -4,8 +4,10 @@ import pytest
 
 from stockroom.cli import main
 from stockroom.layout import Layout
+from stockroom.plans.loads import raw_table
 from stockroom.schema import SOURCE_HEADERS
 from stockroom.settings import Settings
+from stockroom.sources.warehouse import Warehouse
 from tests.support import tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -44,6 +46,20 @@ def test_a_scheduled_load_is_configured_by_environment_and_options(spark, tmp_pa
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "total_orders", "avg_price") == [(2, 3.0)]
 
 
+def test_following_a_folder_and_housekeeping(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "1.csv").write_text(",".join(["id", *SOURCE_HEADERS.values()]) + "\n7,lamps,a,2\n")
+    monkeypatch.setenv("WAREHOUSE_PATH", str(tmp_path / "warehouse"))
+    assert main(["follow", str(tmp_path / "inbox")]) == 0
+    assert main(["load", "--csv", str(tmp_path / "inbox"), "--strict"]) == 1
+    assert tuples(raw_table(Warehouse(spark, str(tmp_path / "warehouse"))), "id", "price") == [(7, 2.0)]
+
+    assert main(["compact"]) == 0
+    assert json.loads(capsys.readouterr().out) == {"merged_parts": 0}
+    assert main(["unused", "--days", "0"]) == 0
+    assert capsys.readouterr().out.count("raw/supply_chain_data") == 1
+
+
 def test_a_query_runs_by_name(folders, capsys):
     assert main(["query", "null_counts", "--tables", folders["sample"]]) == 0
     assert "null_share" in capsys.readouterr().out

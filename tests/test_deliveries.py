@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from stockroom.functions import csv_text
 from stockroom.plans import landing
 from stockroom.queries import files as queries
 from stockroom.schema import DELIVERY_TYPES, NUMERIC_COLUMNS, RECORD_COLUMNS, SOURCE_HEADERS
-from stockroom.sources.deliveries import read_landing_folder
+from stockroom.sources import deliveries
 from tests.brute_force import parse_file, split_csv
 from tests.support import assert_same_rows, frame, tuples
 
@@ -46,6 +47,38 @@ def test_structure_check(spark, folder, delivered):
     assert_same_rows(queries.csv_file_check(spark, folder), [(f["file_id"], *parsed[:4]) for f, parsed in delivered])
 
 
+def test_unknown_header_fields_are_counted_by_file(spark, folder, delivered):
+    headers = [split_csv(file["content"])[0] for file, parsed in delivered if parsed.missing_columns is not None]
+    known = {*RECORD_COLUMNS, *SOURCE_HEADERS.values()}
+    found = queries.csv_unknown_headers(spark, folder).groupBy("field").sum("files")
+    assert dict(found.collect()) == Counter(field for header in headers for field in set(header) - known)
+
+
+def test_a_misspelt_field_is_matched_only_with_a_column_that_its_file_lacks(spark):
+    misspelt = HEADER.replace("SKU", " sku").replace("Lead time,", "LEED_TIME,")
+    files = [{"content": f"{header},notes,Prices"} for header in (HEADER, misspelt)]
+    assert tuples(deliveries.unknown_headers(frame(spark, DELIVERY_TYPES, files)).drop("last_arrived_at")) == [
+        (" sku", "sku", 1),
+        ("LEED_TIME", "lead_time", 1),
+        ("Prices", None, 2),
+        ("notes", None, 2),
+    ]
+
+
+@pytest.mark.usefixtures("many_slices")
+def test_the_records_of_a_large_file_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 10_000)
+    sizes = {1: 60_000, 2: 3}
+    files = [
+        {"file_id": id_, "content": HEADER + "".join(f"\nlamps,{n}" for n in range(1, size + 1))}
+        for id_, size in sizes.items()
+    ]
+    records = deliveries.records_of(frame(spark, DELIVERY_TYPES, files))
+    found = tuples(records.selectExpr("file_id", "record_no", "sku", "spark_partition_id()"))
+    assert [row[:3] for row in found] == [(id_, n, str(n)) for id_, size in sizes.items() for n in range(1, size + 1)]
+    assert max(Counter(row[3] for row in found).values()) <= sizes[1] / 2
+
+
 def test_row_ids_run_through_all_files(spark, folder, delivered):
     records = [(f["file_id"], n, record[SKU]) for f, parsed in delivered for n, record in enumerate(parsed.records, 1)]
     assert_same_rows(queries.csv_row_ids(spark, folder), [(n, *record) for n, record in enumerate(records, 1)])
@@ -95,7 +128,7 @@ def test_a_real_landing_folder(spark, warehouse, tmp_path):
     for name, content in contents.items():
         (inbox / name).write_text(content)
         os.utime(inbox / name, (0, arrival.replace(tzinfo=UTC).timestamp()))
-    files = read_landing_folder(spark, str(inbox))
+    files = deliveries.read_landing_folder(spark, str(inbox))
 
     assert landing.load_files(warehouse, files) == 3
     published = warehouse.begin().version

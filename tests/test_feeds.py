@@ -98,6 +98,13 @@ def test_missing_columns_are_all_named(spark, tmp_path):
         CsvSource(str(tmp_path)).read(spark)
 
 
+def test_columns_that_are_not_required_may_be_absent(spark, tmp_path, open_source):
+    (tmp_path / "stock.csv").write_text("SKU,Price\na,2.5\nb,4\nc,1\n")
+    cells = open_source(tmp_path, required=["sku"]).read(spark, after=1).cells
+    assert cells.columns == list(FEED_TYPES)
+    assert tuples(cells, "id", "sku", "price", "costs") == [(2, "b", "4", None), (3, "c", "1", None)]
+
+
 @pytest.mark.parametrize("record", [lines("a").strip() + ",one too many\n", 'lamps,"cut off\n' + lines("b")])
 def test_a_malformed_record_fails_the_read(spark, tmp_path, open_source, record):
     (tmp_path / "stock.csv").write_text(f"{HEADER}\n{record}")

@@ -1,3 +1,4 @@
+import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
@@ -50,6 +51,7 @@ def stored(warehouse):
     )
 
 
+@pytest.mark.usefixtures("upserts")
 def test_incremental_loads_append_and_keep_old_skus(warehouse, source):
     results = [loads.incremental_load(warehouse, source(skus)) for skus in ("ab", "abbc", "abbc")]
     assert [(r.result, r.rows_processed, r.watermark_before, r.watermark_after) for r in results] == [
@@ -111,6 +113,7 @@ def test_switching_modes_never_doubles_an_id(warehouse, source):
     assert stored(warehouse) == ([1, 2, 3, 4], {"a": 1, "b": 2, "c": 3, "d": 4}, 4)
 
 
+@pytest.mark.usefixtures("upserts")
 def test_a_rewind_replaces_the_rows_above_it(warehouse, source):
     loads.incremental_load(warehouse, source("abac"))
     control.reset_watermark(warehouse, MAIN_SOURCE, to=2)
@@ -139,6 +142,28 @@ def test_two_overlapping_runs_load_each_row_once(warehouse, source):
     assert tuples(run_log(warehouse), "id", "status") == [(1, "SUCCESS"), (2, "SUCCESS")]
 
 
+def test_another_sources_control_row_does_not_make_a_load_start_over(warehouse, source):
+    busy = BeforeWriting(warehouse, Layout.curated, lambda: control.reset_watermark(warehouse, "depot", to=9))
+    loads.incremental_load(busy, source("ab"))
+    assert len(os.listdir(warehouse.folder_of(Layout.raw))) == 1
+    marks = tuples(control.control_table(warehouse), "watermark_id", "table_name", "last_processed_id")
+    assert marks == [(1, "depot", 9), (2, MAIN_SOURCE, 2)]
+
+
+def test_a_reset_during_a_load_is_not_lost(warehouse, source):
+    loads.incremental_load(warehouse, source("a"))
+    reset = BeforeWriting(warehouse, Layout.curated, lambda: control.reset_watermark(warehouse, MAIN_SOURCE))
+    assert loads.incremental_load(reset, source("xy")).rows_processed == 2
+    assert stored(warehouse) == ([1, 2], {"x": 1, "y": 2}, 2)
+
+
+def test_a_load_that_fails_after_publishing_is_logged_once(warehouse, source, monkeypatch):
+    monkeypatch.setattr(warehouse, "sync_catalog", lambda tables: tables and lose_disk())
+    with pytest.raises(OSError):
+        loads.incremental_load(warehouse, source("a"))
+    assert tuples(run_log(warehouse), "id", "status") == [(1, "SUCCESS")]
+
+
 def test_a_backfill_resumes_where_it_was_stopped(warehouse, source):
     backlog = source("abcab", ids=[3, 4, 90, 91, 10**15])
     assert next(loads.backfill(warehouse, backlog, batch_rows=2)).watermark_after == 4

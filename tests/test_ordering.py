@@ -1,11 +1,14 @@
+import math
 import random
 import statistics
+from datetime import datetime
 
 import pytest
 
 from stockroom.operators import ordering
 from stockroom.operators.frames import summarize
-from tests.support import assert_same_rows, frame, tuples
+from tests.odd_tables import TEXTS
+from tests.support import assert_same_rows, frame, plan_of, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -22,6 +25,18 @@ def rows():
     ]
 
 
+@pytest.fixture(params=["tiny slices", "sampled slices", "no slices", "spilling"])
+def slicing(request, spark):
+    values = {
+        "sampled slices": {ordering.SLICE_ROWS_SETTING: "40"},
+        "no slices": {ordering.SLICE_ROWS_SETTING: "1000"},
+        "spilling": {ordering.SLICE_ROWS_SETTING: "40", "spark.sql.windowExec.buffer.in.memory.threshold": "2"},
+    }
+    with settings(spark, values.get(request.param, {})):
+        yield
+
+
+@pytest.mark.usefixtures("slicing")
 def test_running_values_carry_across_slices(spark, rows):
     found = ordering.in_order(frame(spark, TYPES, rows), ["key"], ["turn"]).add(
         total_before=ordering.sum_before("value"),
@@ -46,6 +61,35 @@ def test_a_hot_group_is_spread_over_slices(spark, rows):
     assert max(row["count"] for row in sliced.groupBy("_slice").count().collect()) < len(rows) / 5
 
 
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("string", TEXTS),
+        ("double", [None, -math.inf, -1e-300, 0.0, 0.1, math.inf]),
+        ("bigint", [None, -(2**63), 2**53, 2**53 + 1, 2**63 - 1]),
+        ("timestamp_ntz", [None, datetime.min, datetime(2026, 3, 8, 2, 0, 0, 1), datetime.max]),
+    ],
+)
+def test_cuts_can_fall_inside_a_run_of_any_value(spark, kind, values):
+    table = frame(spark, {"value": kind, "turn": "bigint"}, [{"value": v, "turn": n} for v in values for n in range(9)])
+    ordered = ordering.in_order(table, [], ["value", "turn"])
+    assert max(row["count"] for row in ordered.sliced.groupBy("_slice").count().collect()) < 5
+    numbered = tuples(ordered.add(n=ordering.sum_before("1")).rows, "n", "value", "turn")
+    assert numbered == [(n, *row) for n, row in enumerate(tuples(table))]
+
+
+def test_small_groups_get_one_plain_window(spark):
+    pairs = spark.range(400).selectExpr("id DIV 2 AS key", "id")
+    chained = ordering.in_order(pairs, ["key"], ["id"], rescan=True).add(a=ordering.sum_before("id"))
+    plan = plan_of(chained.add(b=ordering.first_after("a")).rows)
+    assert (plan.count(") Exchange"), plan.count(") Sort"), "Join" in plan) == (1, 1, False)
+
+
+def test_the_cuts_are_parsed_once_and_not_per_row(spark, rows):
+    plan = plan_of(ordering.in_order(frame(spark, TYPES, rows), ["key"], ["turn"]).sliced)
+    assert "aggregate(" in plan and "json" not in plan.lower() and "sort_array" not in plan
+
+
 def test_numbering_has_no_gaps(spark, rows):
     numbered = ordering.number_rows(frame(spark, TYPES, rows), ["turn"], "n")
     assert tuples(numbered, "n", "turn") == list(enumerate(sorted(row["turn"] for row in rows), start=1))

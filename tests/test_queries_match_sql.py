@@ -1,11 +1,12 @@
-"""Every query that has SQL beside it returns what DuckDB makes of that SQL."""
+"""Every query that has SQL beside it returns what DuckDB makes of it, without pairing all rows or per-row Python."""
 
+import re
 import sys
 
 import pytest
 
 from stockroom.cli import available_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = available_queries()
 SQL = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
@@ -13,4 +14,6 @@ SQL = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None)
 
 @pytest.mark.parametrize("name", [name for name, sql in SQL.items() if sql])
 def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+    result = QUERIES[name](spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, SQL[name], folder)

@@ -65,6 +65,7 @@ def test_history_merged_in_any_order_equals_one_build(warehouse, raw, batches):
     assert_same_rows(warehouse.read(SUPPLIER_HISTORY), history.sku_history(raw, ["supplier_name"]).collect())
 
 
+@pytest.mark.usefixtures("upserts")
 def test_late_rows_split_and_join_versions(spark, warehouse):
     def merge(*rows):
         batch = [{"id": n, "sku": "s", "inserted_at": datetime(2026, 1, d), "supplier_name": by} for n, d, by in rows]

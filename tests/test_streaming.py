@@ -69,6 +69,7 @@ def test_raw_rows_are_stored_once_across_a_replay_and_restarts(spark, warehouse,
     assert tuples(raw, "id", "sku", "price") == [(1, ' a "b",\nc\\', None), (2, None, -1.5)]
 
 
+@pytest.mark.usefixtures("upserts")
 def test_a_late_record_never_replaces_a_newer_one(warehouse, inbox):
     feed = inbox(FEED_TYPES)
     for rows in ([{"id": 5, "sku": "a"}, {"id": 2}], [{"id": 4, "sku": "a"}, {"id": 3, "sku": "UNKNOWN"}]):
@@ -108,6 +109,14 @@ def test_copies_are_recognized_across_a_restart(warehouse, inbox, control):
     assert tuples(warehouse.read(ingest.EXTRACTS_WITHOUT_ID), "table_name", "id") == [("a", None)]
 
 
+def test_copies_are_recognized_at_both_ends_of_a_batchs_time_span(warehouse, inbox, control):
+    extracts = inbox(EXTRACT_TYPES)
+    rows = [{"table_name": "b", "id": n, "extracted_at": NOON + timedelta(microseconds=n)} for n in range(1, 6)]
+    for batch in (rows[:4], rows[1:3], rows[3:]):
+        ingest.ingest_extracts(extracts.after(*batch), control, warehouse).awaitTermination()
+    assert tuples(warehouse.read(ingest.STREAMED_EXTRACTS), "id") == [(n,) for n in range(1, 6)]
+
+
 def test_a_watermark_waits_at_a_gap_until_it_is_filled(warehouse, inbox, control):
     extracts = inbox(EXTRACT_TYPES)
 
@@ -136,3 +145,18 @@ def test_alerts_do_not_depend_on_which_stream_is_ahead(warehouse, inbox):
     alerts.watch_runs(*second, warehouse).awaitTermination()
     assert tuples(alerts.run_alerts(warehouse), "run_id", "alert") == [(3, "unsynced"), (4, "failed"), (4, "slow")]
     assert alerts.run_alerts(warehouse, now=NOON + timedelta(seconds=30)).count() == 2
+
+
+def test_a_write_and_its_run_meet_although_their_batches_share_no_time(warehouse, inbox):
+    runs, changes = inbox(RUN_TYPES, "runs"), inbox(CHANGE_TYPES, "changes")
+    run = {"load_mode": "incremental", "status": "SUCCESS", "rows_processed": 1, "end_time": NOON}
+
+    def after(run_ids, delays):
+        writes = [{"run_id": id_, "changed_at": NOON + timedelta(seconds=delay)} for id_, delay in delays.items()]
+        streams = runs.after(*(run | {"id": id_} for id_ in run_ids)), changes.after(*writes)
+        alerts.watch_runs(*streams, warehouse).awaitTermination()
+        return tuples(alerts.run_alerts(warehouse), "run_id")
+
+    assert after([], {1: -60}) == []
+    assert after([1, 2], {}) == [(2,)]
+    assert after([], {2: 60}) == []

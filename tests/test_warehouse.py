@@ -1,3 +1,4 @@
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
@@ -6,8 +7,8 @@ import pytest
 from stockroom.session import scratch_folder, shared_folder
 from stockroom.sources.manifests import Manifests
 from stockroom.sources.storage import Storage
-from stockroom.sources.warehouse import ConcurrentChangeError, Warehouse
-from tests.support import tuples
+from stockroom.sources.warehouse import REWRITE_BYTES_SETTING, ConcurrentChangeError, Warehouse
+from tests.support import frame, settings, tuples
 
 
 def ids(state, table):
@@ -52,6 +53,31 @@ def test_appends_that_read_nothing_do_not_conflict(spark, warehouse):
     assert ids(warehouse, "a.log") == [0, 1]
 
 
+def test_an_upsert_replaces_all_rows_of_its_keys_for_every_reader(spark, warehouse, upserts):
+    prefix = f"test_{uuid.uuid4().hex}_"
+    warehouse.expose(prefix)
+    for n, keys in enumerate([["a", "a", "b", "c", None], ["a", "d"], ["d", "d", None], []]):
+        rows = frame(spark, {"key": "string", "n": "bigint"}, [{"key": key, "n": n} for key in keys])
+        warehouse.apply(lambda change, rows=rows: change.upsert("a.one", rows, ["key"]))
+    expected = [(None, 2), ("a", 1), ("b", 0), ("c", 0), ("d", 2), ("d", 2)]
+    assert tuples(warehouse.read("a.one")) == tuples(spark.table(f"{prefix}a.one")) == expected
+    assert (warehouse.begin().patch("a.one") is not None) == (upserts == "patched")
+
+
+def test_a_large_table_is_rewritten_only_once_its_patch_has_grown(spark, warehouse):
+    def upsert(count):
+        rows = spark.range(count, numPartitions=1).selectExpr("id", f"{count} AS batch")
+        warehouse.apply(lambda change: change.upsert("a.one", rows, ["id"]))
+        return warehouse.begin().parts("a.one")
+
+    with settings(spark, {REWRITE_BYTES_SETTING: "1000"}):
+        original = upsert(50_000)
+        assert upsert(10) == upsert(20_000) == original
+        assert upsert(5) != original
+    assert warehouse.begin().patch("a.one") is None
+    assert tuples(warehouse.read("a.one").groupBy("batch").count()) == [(5, 5), (20_000, 19_995), (50_000, 30_000)]
+
+
 def test_apply_gives_up_when_it_is_always_overtaken(warehouse):
     def overtaken(change):
         seen = change.note("counter") or 0

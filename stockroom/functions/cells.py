@@ -4,6 +4,8 @@ Every function takes the SQL text of a string column and returns SQL text. No ce
 error, with or without ANSI mode.
 """
 
+from collections.abc import Mapping
+
 # Cell texts that stand for a missing value, matched exactly.
 NULL_TOKENS = (
     "",
@@ -31,6 +33,8 @@ _TOKEN_LIST = ", ".join(f"'{token}'" for token in NULL_TOKENS)
 # Spark's own cast is too lenient to define a number: it reads '7d' as 7 and 'NAN' as NaN.
 _FINITE = r"\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*"
 _INFINITE = r"[+-]?(?i:inf|infinity)"
+# The notations that nearly all cells have.
+_PLAIN = {"bigint": r"-?\d{1,18}+", "double": r"-?\d++\.?\d*+"}
 
 
 def is_missing(cell: str) -> str:
@@ -43,6 +47,12 @@ def is_number(cell: str) -> str:
     return rf"({cell} RLIKE r'^(?:{_FINITE}|{_INFINITE})\z')"
 
 
+def are_plain_numbers(kinds: Mapping[str, str]) -> str:
+    """True if each cell of ``kinds`` is a number of its kind in plain digits. One match serves the whole row."""
+    cells, pattern = " || ';' || ".join(kinds), ";".join(_PLAIN[kind] for kind in kinds.values())
+    return rf"coalesce(({cells}) RLIKE r'^{pattern}\z', false)"
+
+
 def as_text(cell: str) -> str:
     """The cell unchanged, or null if it is missing."""
     return f"CASE WHEN {cell} NOT IN ({_TOKEN_LIST}) THEN {cell} END"
@@ -60,7 +70,7 @@ def as_bigint(cell: str) -> str:
     generated code of a 24-column projection small enough for the JIT compiler.
     """
     return (
-        rf"CASE WHEN {cell} RLIKE r'^-?\d{{1,18}}\z' THEN CAST({cell} AS BIGINT) "
+        rf"CASE WHEN {cell} RLIKE r'^{_PLAIN['bigint']}\z' THEN CAST({cell} AS BIGINT) "
         f"ELSE transform(array({cell}), text -> {_whole_number('text')})[0] END"
     )
 

@@ -16,7 +16,7 @@ _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?>[^,]*)'
 
 def lines_of(text: str) -> str:
     """The header and records of a file, without byte order mark, line ends and blank lines."""
-    body = rf"CASE WHEN startswith({text}, '﻿') THEN substring({text}, 2) ELSE {text} END"
+    body = rf"CASE WHEN startswith({text}, '\ufeff') THEN substring({text}, 2) ELSE {text} END"
     return f"regexp_extract_all({body}, r'{_LINE}', 0)"
 
 

@@ -1,6 +1,6 @@
 """Turning dirty records into features of a linear model, and holding out the latest month."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -28,9 +28,13 @@ def with_roles(raw: DataFrame, labelled: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Features:
-    """SQL expressions that give every row a finite number each, whatever it holds."""
+    """SQL ``terms`` that give every row a finite number each, and the common values of some ``categories``.
 
-    terms: tuple[str, ...]
+    A category is one lookup and not one test per value, which keeps the generated code small enough to compile.
+    """
+
+    terms: Sequence[str]
+    categories: Mapping[str, Sequence[str]]
 
     @classmethod
     def fit(
@@ -50,14 +54,30 @@ class Features:
             scaled = f"greatest(least(coalesce(({log} - {mean or 0}D) / {spread or 1}D, 0), {CLIP}), -{CLIP})"
             terms += [scaled, f"exp({scaled} * {spread or 1}D)"] if name in linear else [scaled]
         values = summarize(train.unpivot([], list(categories), "name", "value"), ["name", "value"], rows="count(*)")
-        common = values.where(f"value IS NOT NULL AND rows >= {MIN_CATEGORY_SHARE * row_count}D")
-        terms += [f"if({name} = {text_literal(value)}, 1D, 0D)" for name, value, _ in sorted(common.collect())]
-        return cls(tuple(terms))
+        frequent = values.where(f"value IS NOT NULL AND rows >= {MIN_CATEGORY_SHARE * row_count}D")
+        common: dict[str, list[str]] = {}
+        for name, value, _ in sorted(frequent.collect()):
+            common.setdefault(name, []).append(value)
+        return cls(terms, common)
 
     def vector(self) -> Column:
         """The features as the vector that a learner takes."""
-        return array_to_vector(F.expr(f"array({', '.join(self.terms)})"))
+        arrays = [f"array({', '.join(self.terms)})"]
+        for name, values in self.categories.items():
+            count = len(values)
+            padded_one = f"array_repeat(0D, {count}) || array(1D) || array_repeat(0D, {count})"
+            arrays.append(f"slice({padded_one}, {count + 2} - {self._place(name)}, {count})")
+        return array_to_vector(F.expr(" || ".join(arrays)))
 
     def weighted_sum(self, weights: Iterable[float], intercept: float) -> str:
         """A fitted model as one SQL expression, so that scoring builds no vectors."""
-        return " + ".join([f"{intercept}D", *(f"{weight}D * {term}" for weight, term in zip(weights, self.terms))])
+        literals = (f"{weight}D" for weight in weights)
+        addends = [f"{intercept}D", *(f"{next(literals)} * {term}" for term in self.terms)]
+        for name, values in self.categories.items():
+            addends.append(f"array(0D, {', '.join(next(literals) for _ in values)})[{self._place(name)}]")
+        return " + ".join(addends)
+
+    def _place(self, name: str) -> str:
+        """Where a row's value is among the category's common ones, from 1; 0 if it isn't."""
+        values = ", ".join(map(text_literal, self.categories[name]))
+        return f"CAST(coalesce(array_position(array({values}), {name}), 0) AS INT)"

@@ -44,13 +44,14 @@ def unusable_numbers(feed: DataFrame) -> DataFrame:
     The reason is ``missing``, ``not_a_number``, or ``not_a_bigint`` for a fraction, an infinity
     or more than 64 bits in a column of whole numbers.
     """
+    kinds = {name: RECORD_TYPES[name] for name in NUMERIC_COLUMNS}
+    unusual = feed.where(f"NOT {cells.are_plain_numbers(kinds)}")
     suspects = ", ".join(
-        f"CASE WHEN {cells.as_type(name, RECORD_TYPES[name])} IS NULL "
-        f"THEN struct('{name}' AS column_name, {name} AS cell) END"
-        for name in NUMERIC_COLUMNS
+        f"CASE WHEN {cells.as_type(name, kind)} IS NULL THEN struct('{name}' AS column_name, {name} AS cell) END"
+        for name, kind in kinds.items()
     )
     return derive(
-        feed.selectExpr("id", f"inline(array_compact(array({suspects})))"),
+        unusual.selectExpr("id", f"inline(array_compact(array({suspects})))"),
         reason=f"""CASE
             WHEN {cells.is_missing("cell")} THEN 'missing'
             WHEN {cells.is_number("cell")} THEN 'not_a_bigint'

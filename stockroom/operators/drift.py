@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from stockroom.functions.numbers import is_finite
 from stockroom.operators.frames import derive, summarize
-from stockroom.schema import NUMERIC_COLUMNS, RECORD_COLUMNS
+from stockroom.schema import NUMERIC_COLUMNS, TEXT_COLUMNS
 
 # Skus and suppliers come and go, so a change in their mix says nothing about the sender.
-WATCHED_COLUMNS = tuple(name for name in RECORD_COLUMNS if name not in ("sku", "supplier_name"))
+_CODES = tuple(name for name in TEXT_COLUMNS if name not in ("sku", "supplier_name"))
+WATCHED_COLUMNS = NUMERIC_COLUMNS + _CODES
 
 # The customary limits of the population stability index for a moderate and a major shift.
 WARN_INDEX = 0.1
@@ -54,11 +55,14 @@ def column_drift(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _binned(records: DataFrame, is_new: bool) -> DataFrame:
-    def bin_of(name: str) -> str:
-        if name not in NUMERIC_COLUMNS:
-            return f"{name} AS text, 0L AS magnitude"
-        sign = f"CASE WHEN {name} < 0 THEN '-' WHEN {name} > 0 THEN '+' WHEN {name} = 0 THEN '0' END"
-        return f"{sign} AS text, if({is_finite(name)}, floor(2 * ln(abs(CAST({name} AS DOUBLE)))), NULL) AS magnitude"
-
-    bins = ", ".join(f"struct({n} AS column_no, {bin_of(name)})" for n, name in enumerate(WATCHED_COLUMNS))
-    return records.selectExpr(f"array({bins}) AS bins").selectExpr("inline(bins)", f"{is_new} AS is_new")
+    """One row per cell, with its bin. Binning after the unpivot keeps the generated code small enough to compile."""
+    numbers = ", ".join(f"CAST({name} AS DOUBLE)" for name in NUMERIC_COLUMNS)
+    texts = ", ".join(["NULL"] * len(NUMERIC_COLUMNS) + list(_CODES))
+    lists = records.selectExpr(f"array({numbers}) AS numbers", f"array({texts}) AS texts")
+    return lists.selectExpr("numbers", "posexplode(texts) AS (column_no, code)").selectExpr(
+        "column_no",
+        "get(numbers, column_no) AS number",
+        "CASE WHEN number < 0 THEN '-' WHEN number > 0 THEN '+' WHEN number = 0 THEN '0' ELSE code END AS text",
+        f"CASE WHEN {is_finite('number')} THEN floor(2 * ln(abs(number))) END AS magnitude",
+        f"{is_new} AS is_new",
+    )

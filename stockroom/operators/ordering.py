@@ -18,7 +18,7 @@ from stockroom.session import checkpoint_and_measure
 
 # Slices hold about this many rows, or more where there would otherwise be over MAX_SLICES.
 SLICE_ROWS_SETTING = "spark.stockroom.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 25_000
 MAX_SLICES = 30_000
 
 _SAMPLES_PER_SLICE = 20

@@ -6,8 +6,8 @@ from stockroom.functions.times import time_literal, utc_now
 from stockroom.operators.cleaning import coerce_types
 from stockroom.operators.frames import broadcast_if_few, derive, lookup, months_in, summarize
 from stockroom.schema import RECORD_TYPES
-from stockroom.session import checkpoint, checkpoint_and_measure
-from stockroom.sources.deliveries import check_files, records_of
+from stockroom.session import checkpoint_and_measure
+from stockroom.sources.deliveries import check_files, records_of_checked
 from stockroom.sources.warehouse import Change, Warehouse
 
 DELIVERED_RECORDS = "raw.delivered_records"
@@ -58,8 +58,8 @@ def load_files(warehouse: Warehouse, files: DataFrame, skip_repeats: bool = True
             recent = files.where(f"arrived_at >= TIMESTAMP_NTZ '{found['since']}'")
             return recent.join(broadcast_if_few(chosen.select("file_id"), found["files"]), "file_id", "left_semi")
 
-        decided = checkpoint(_decide(files_among(unseen), ledger, skip_repeats))
-        records = coerce_types(records_of(files_among(decided.where("outcome = 'loaded'")), checked=True))
+        decided, sizes = checkpoint_and_measure(_decide(files_among(unseen), ledger, skip_repeats), largest="max(size)")
+        records = coerce_types(records_of_checked(files_among(decided.where("outcome = 'loaded'")), sizes["largest"]))
         stored = change.append(DELIVERED_RECORDS, derive(records, inserted_at=time_literal(utc_now())))
         counted = decided.join(summarize(stored, ["file_id"], stored_rows="count(*)"), "file_id", "left")
         change.append(FILE_LEDGER, derive(counted, rows_loaded="coalesce(stored_rows, 0)").select(*LEDGER_TYPES))
@@ -76,7 +76,7 @@ def catch_up_by_month(warehouse: Warehouse, files: DataFrame) -> None:
 
 def _decide(new_files: DataFrame, ledger: DataFrame, skip_repeats: bool) -> DataFrame:
     same_file = ("file_name", "digest")
-    checked = check_files(derive(new_files, digest="sha2(content, 256)"))
+    checked = check_files(derive(new_files, digest="sha2(content, 256)", size="octet_length(content)"))
     arrivals = ledger.selectExpr(*same_file, "false AS is_new", "arrived_at", "first_file_id AS file_id").union(
         checked.selectExpr(*same_file, "true", "arrived_at", "file_id")
     )
@@ -85,6 +85,7 @@ def _decide(new_files: DataFrame, ledger: DataFrame, skip_repeats: bool) -> Data
         "file_id",
         *same_file,
         "arrived_at",
+        "size",
         "first_file_id",
         f"""CASE
             WHEN {skip_repeats} AND first_file_id != file_id THEN 'repeat'

@@ -15,6 +15,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loads and micro-batches repeat the same few hundred generated classes, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

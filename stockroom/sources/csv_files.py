@@ -14,10 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stockroom.functions import csv_text
 from stockroom.functions.text import text_literal
-from stockroom.operators.frames import derive, summarize
-from stockroom.operators.ordering import in_order, last_before, sum_before
+from stockroom.operators.frames import derive
 from stockroom.schema import SOURCE_HEADERS
-from stockroom.session import checkpoint
+from stockroom.sources.csv_lines import records_from
 
 # RFC 4180: quotes are doubled, a backslash is ordinary text, and spaces belong to the cell.
 DIALECT = {
@@ -81,24 +80,10 @@ def scan(
 def scan_by_lines(
     spark: SparkSession, path: str, files: Column, header: Header, places: Mapping[str, int]
 ) -> DataFrame:
-    """Like ``scan`` with ``multiline``, for files too large for one task each.
-
-    The files are split as plain text. Running values then tell which lines continue a quoted cell,
-    and those lines are joined to the record they belong to. This shuffles the text, which is the
-    price of reading one file with the whole cluster.
-    """
+    """Like ``scan`` with ``multiline``, for files too large for one task each. They are split as plain text."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = text.selectExpr("_metadata.file_path AS _file", "_metadata.file_block_start AS start", "value").where(files)
-    numbered = _number_records(derive(lines, line_no="monotonically_increasing_id()"))
-    joined = summarize(
-        numbered.where("NOT is_whole"),
-        ["_file", "_position"],
-        value=r"array_join(array_sort(collect_list(struct(start, line_no, value))).value, '\n')",
-    )
-    records = derive(
-        numbered.where("is_whole").select(*joined.columns).union(joined),
-        value=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
-    )
+    lines = text.selectExpr("_metadata.file_path AS _file", "_metadata.file_block_start AS _split", "value")
+    records = records_from(lines.where(files))
     split = derive(records, cells=csv_text.cells_of("value"), is_open=csv_text.has_open_quote("value"))
     checked = split.selectExpr(
         "_file",
@@ -141,29 +126,3 @@ def export_csv(records: DataFrame, path: str, with_ids: bool = False) -> None:
 
 def _malformed(record: str) -> str:
     return f"raise_error(format_string('Malformed CSV record in %s: %.200s', _file, {record}))"
-
-
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the ``_position`` of its record, the header's being 0, and drop blank lines between records.
-
-    A line leaves the quoting as it found it, flips it, or settles it whatever it was. So a line
-    starts inside quotes if the last settling line and the flips since then add up to an odd number.
-    """
-    effects = derive(
-        lines,
-        opens=f"CAST({csv_text.has_open_quote('value')} AS INT)",
-        stays_open=f"""CAST({csv_text.has_open_quote("concat(chr(34), value)")} AS INT)""",
-    )
-    inside = "((flips + coalesce(settled, 0)) % 2 = 1)"
-    counted = (
-        in_order(effects, ["_file"], ["start", "line_no"])
-        .add(flips=sum_before("CAST(opens > stays_open AS INT)"))
-        .add(settled=last_before("CASE WHEN opens = stays_open THEN opens + flips END"))
-        .where(rf"{inside} OR value RLIKE r'\S'")
-        .add(started=sum_before(f"CAST(NOT {inside} AS INT)"))
-    )
-    return checkpoint(
-        counted.rows.selectExpr(
-            *lines.columns, f"started - CAST({inside} AS INT) AS _position", f"NOT {inside} AND opens = 0 AS is_whole"
-        )
-    )

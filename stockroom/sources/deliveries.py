@@ -17,6 +17,7 @@ STRUCTURE_COLUMNS = ("verdict", "missing_columns", "extra_columns", "record_coun
 LARGE_FILE_BYTES = 4 * 1024**2
 _RECORDS_PER_CHUNK = 5000
 
+_RECORD_LINES = "slice(_lines, 2, size(_lines))"
 _NAMES = f"array{RECORD_COLUMNS}"
 _HEADERS = f"array{tuple(SOURCE_HEADERS.values())}"
 
@@ -66,40 +67,24 @@ def unknown_headers(files: DataFrame, max_edits: int = 2) -> DataFrame:
     )
 
 
-def records_of(
-    files: DataFrame, keep: Sequence[str] = ("file_id",), mark_empty: bool = False, checked: bool = False
-) -> DataFrame:
+def records_of(files: DataFrame, keep: Sequence[str] = ("file_id",), mark_empty: bool = False) -> DataFrame:
     """The records of the files whose verdict is ``ok``: the columns ``keep``, ``record_no`` and 24 untyped cells.
 
     With ``mark_empty``, a file that has only a header gives one row with a null ``record_no``.
-    ``checked`` says that all ``files`` are known to be ``ok``, which spares checking them again.
     """
-    refused, no_records = "false" if checked else "verdict != 'ok'", "array(NULL)" if mark_empty else "array()"
-
-    def lines_in(some: DataFrame) -> DataFrame:
-        # Choosing inside the generator keeps Spark from repeating the whole parse in a pushed-down filter.
-        return _parse(some).selectExpr(
-            *keep,
-            "_places",
-            f"""posexplode(CASE
-                WHEN {refused} THEN array()
-                WHEN size(_lines) = 1 THEN {no_records}
-                ELSE slice(_lines, 2, size(_lines))
-            END) AS (_index, _line)""",
-        )
-
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    if files.where(is_large).count():
-        chunks = lines_in(files.where(is_large)).repartition(*keep, F.expr(f"_index DIV {_RECORDS_PER_CHUNK}"))
-        lines = lines_in(files.where(~is_large)).union(chunks)
-    else:
-        lines = lines_in(files)
-    split = derive(
-        lines, record_no="CASE WHEN _line IS NOT NULL THEN _index + 1L END", _cells=csv_text.cells_of("_line")
-    )
-    return split.selectExpr(
-        *keep, "record_no", *(f"get(_cells, _places[{n}]) AS {name}" for n, name in enumerate(RECORD_COLUMNS))
-    )
+    # Choosing inside the generator keeps Spark from repeating the whole parse in a pushed-down filter.
+    lines = f"""CASE
+        WHEN verdict != 'ok' THEN array()
+        WHEN {mark_empty} AND record_count = 0 THEN array(NULL)
+        ELSE {_RECORD_LINES}
+    END"""
+    (largest,) = files.selectExpr("max(octet_length(content))").first()
+    return _records(files, keep, lines, largest)
+
+
+def records_of_checked(files: DataFrame, largest: int | None) -> DataFrame:
+    """``records_of`` in a single pass, for files known to be ``ok`` and of at most ``largest`` bytes."""
+    return _records(files, ["file_id"], _RECORD_LINES, largest)
 
 
 def numbered_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
@@ -116,6 +101,22 @@ def numbered_records(files: DataFrame, columns: Sequence[str] = RECORD_COLUMNS)
     )
 
 
+def _records(files: DataFrame, keep: Sequence[str], lines: str, largest: int | None) -> DataFrame:
+    def exploded(some: DataFrame) -> DataFrame:
+        return _parse(some).selectExpr(*keep, "_places", f"posexplode({lines}) AS (_index, _line)")
+
+    if largest and largest > LARGE_FILE_BYTES:
+        is_large = F.octet_length("content") > LARGE_FILE_BYTES
+        chunks = exploded(files.where(is_large)).repartition(*keep, F.expr(f"_index DIV {_RECORDS_PER_CHUNK}"))
+        rows = exploded(files.where(~is_large)).union(chunks)
+    else:
+        rows = exploded(files)
+    split = derive(rows, record_no="if(_line IS NULL, NULL, _index + 1L)", _cells=csv_text.cells_of("_line"))
+    return split.selectExpr(
+        *keep, "record_no", *(f"get(_cells, _places[{n}]) AS {name}" for n, name in enumerate(RECORD_COLUMNS))
+    )
+
+
 def _parse(files: DataFrame) -> DataFrame:
     """The structure columns, plus ``_lines``, ``_header`` and ``_places``: each record column's index in a line."""
     with_lines = derive(files, _lines=csv_text.lines_of("content")).drop("content")

@@ -1,5 +1,6 @@
 """The sources that loads read: a growing CSV export, or any DataFrame with ids of its own."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
@@ -17,6 +18,8 @@ from stockroom.schema import FEED_TYPES, RECORD_COLUMNS, locate_columns, no_rows
 from stockroom.session import checkpoint, checkpoint_and_measure
 from stockroom.sources import csv_files
 
+logger = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """The cells of new records, and what the source wants back on the next read once they are loaded."""
@@ -94,6 +97,8 @@ class CsvSource:
         rows = self._scan(spark, start.file, files)
         identify = _with_own_ids if self.has_ids else _with_positions
         cells, id_before, id_through = identify(rows, start.id_before, files.last, after)
+        if after and id_through < after:
+            logger.warning("%s ends at id %d, below its watermark %d. Was it rewritten?", self.path, id_through, after)
         end = _Bookmark(files.last, files.before_last, id_before, files.through_last, id_through)
         return Batch(cells, end._asdict())
 

@@ -17,7 +17,10 @@ EXTRACTS_WITHOUT_ID = "quarantine.extracts_without_id"
 
 
 def ingest_raw(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Type a stream of source cells and append it to the raw table."""
+    """Type a stream of source cells and append it to the raw table.
+
+    The stream's own progress takes the watermark's place, so a source is either streamed or loaded, not both.
+    """
 
     def append(change: Change, cells: DataFrame) -> None:
         change.append(change.layout.raw, as_raw(derive(coerce_types(cells), inserted_at=time_literal(utc_now()))))

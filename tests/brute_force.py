@@ -37,7 +37,7 @@ class ParsedFile(NamedTuple):
 
 def split_csv(text: str) -> list[list[str]] | None:
     """The lines of ``text`` as lists of cells, one character at a time; None if a quote is never closed."""
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     lines, cells, cell, line_start, field_start, at = [], [], "", 0, 0, 0
     while at <= len(text):
         if at == len(text) or text[at] == "\n" or text.startswith("\r\n", at):

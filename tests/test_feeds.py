@@ -76,7 +76,7 @@ def test_only_records_above_the_watermark_are_read(spark, tmp_path, watermark, i
 @pytest.mark.parametrize(
     "text",
     [
-        pytest.param(f"﻿{HEADER}\n{lines('ab')}", id="byte order mark"),
+        pytest.param(f"\ufeff{HEADER}\n{lines('ab')}", id="byte order mark"),
         pytest.param(f"{HEADER}\n{lines('ab')}".replace("\n", "\r\n"), id="CRLF"),
         pytest.param(f'{HEADER}\r\nlamps,"one\r\ntwo\nthree",1\r\n', id="line breaks in a CRLF file"),
         pytest.param(f"\n \n{HEADER}\n\n{lines('a')}  \n{lines('b')}\n", id="blank lines"),

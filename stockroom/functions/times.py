@@ -4,9 +4,7 @@
 daylight-saving changes. These expressions don't.
 """
 
-from collections.abc import Mapping
 from datetime import UTC, datetime
-from typing import Any
 
 
 def seconds_between(start: str, end: str) -> str:
@@ -19,25 +17,6 @@ def month_of(time: str) -> str:
     return f"trunc(CAST({time} AS DATE), 'month')"
 
 
-def span_of(time: str) -> dict[str, str]:
-    """The aggregates that measure which times a batch covers, for ``within``."""
-    return {
-        "earliest": f"CAST(min({time}) AS STRING)",
-        "latest": f"CAST(max({time}) AS STRING)",
-        "untimed": f"count(*) - count({time})",
-    }
-
-
-def within(time: str, span: Mapping[str, Any], margin_seconds: int = 0) -> str:
-    """True in a measured span or near it, and for no time if the batch had such rows. Scans can skip files by it."""
-    tests = [f"{time} IS NULL"] if span["untimed"] else []
-    if span["earliest"]:
-        first, last = (f"TIMESTAMP_NTZ '{span[end]}'" for end in ("earliest", "latest"))
-        margin = f"INTERVAL {margin_seconds:d} SECONDS"
-        tests.append(f"{time} >= {first} - {margin} AND {time} <= {last} + {margin}")
-    return " OR ".join(tests) or "false"
-
-
 def utc_now() -> datetime:
     """The clock time that loads are stamped with: UTC, without a zone."""
     return datetime.now(UTC).replace(tzinfo=None)

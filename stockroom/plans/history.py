@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from stockroom.operators.days import by_day
 from stockroom.operators.frames import lookup, summarize
 from stockroom.operators.history import observations, versions
 from stockroom.session import checkpoint, checkpoint_and_measure
@@ -19,16 +20,18 @@ def merge_history(
 
     A late row can split a version, and only the observations inside that version can say what
     follows it. They are therefore kept, in ``<table>_observations``. A merge reads them from the
-    batch's earliest time on, and rebuilds only the skus that it has news about. A replayed batch
+    batch's earliest day on, and rebuilds only the skus that it has news about. A replayed batch
     has none, and changes nothing.
     """
     log = f"{table}_observations"
-    batch, span = checkpoint_and_measure(observations(raw, tracked), earliest="CAST(min(inserted_at) AS STRING)")
-    in_reach = f"inserted_at >= TIMESTAMP_NTZ '{span['earliest']}'" if span["earliest"] else "false"
+    first_day = "CAST(CAST(min(inserted_at) AS DATE) AS STRING)"
+    batch, measured = checkpoint_and_measure(observations(raw, tracked), first_day=first_day)
+    in_reach = f"day >= DATE '{measured['first_day']}'" if measured["first_day"] else "false"
 
     def merge(change: Change) -> None:
         if not change.parts(table):
-            change.replace(table, versions(change.append(log, batch), tracked))
+            change.append(log, by_day(batch, "inserted_at"))
+            change.replace(table, versions(batch, tracked))
             return
         known = observations(change.read(log).where(in_reach), []).withColumnRenamed("id", "known_id")
         compared = batch.join(known, ["sku", "inserted_at"], "left")
@@ -36,7 +39,7 @@ def merge_history(
             compared.where("known_id IS NULL OR id > known_id").drop("known_id"), rows="count(*)"
         )
         if found["rows"]:
-            change.append(log, news)
+            change.append(log, by_day(news, "inserted_at"))
             recent = observations(change.read(log).where(in_reach), tracked)
             change.upsert(table, checkpoint(_corrected(change.read(table), recent, news, tracked)), ["sku"])
 

@@ -14,6 +14,7 @@ from stockroom.sources.warehouse import Change, Part, Warehouse
 MERGE_COUNT = 32
 # Parts of this size are left alone.
 FULL_PART_BYTES = 16 * 1024**3
+FILE_BYTES = 128 * 1024**2
 
 
 def compact(warehouse: Warehouse, tables: Iterable[str] | None = None, merge_count: int = MERGE_COUNT) -> int:
@@ -59,5 +60,7 @@ def _merge_piles(change: Change, table: str, merge_count: int) -> int:
     for pile in due:
         facts = {name: max(part[name] for part in pile) for name in ("source", "max_id") if name in pile[0]}
         change.withdraw(table, pile)
-        change.append(table, change.read_parts(table, pile).hint("rebalance"), **facts)
+        # Without a shuffle, rows stay in the order that lets scans skip by id or day.
+        files = sum(part["size"] for part in pile) // FILE_BYTES + 1
+        change.append(table, change.read_parts(table, pile).coalesce(files), **facts)
     return sum(map(len, due))

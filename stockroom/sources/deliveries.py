@@ -28,10 +28,12 @@ def read_landing_folder(spark: SparkSession, path: str, pattern: str = "*.csv")
     A delivery is one value, so it must stay under 2 GB. ``CsvSource`` reads files of any size.
     """
     files = spark.read.format("binaryFile").load(path, pathGlobFilter=pattern, recursiveFileLookup=True)
+    # A condition on the metadata column drops files from the listing, before their content is read.
+    written = "unix_micros(_metadata.file_modification_time)"
     return files.selectExpr(
         "xxhash64(path, modificationTime) AS file_id",
         "substring_index(path, '/', -1) AS file_name",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS arrived_at",
+        f"TIMESTAMP_NTZ '1970-01-01' + {written} * INTERVAL 1 MICROSECOND AS arrived_at",
         "make_valid_utf8(CAST(content AS STRING)) AS content",
     )
 

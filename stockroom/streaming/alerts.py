@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.functions.times import seconds_between, span_of, time_literal, within
+from stockroom.functions.times import seconds_between, time_literal
+from stockroom.operators.days import by_day, checkpoint_with_days
 from stockroom.operators.frames import lookup, summarize
 from stockroom.operators.run_health import ALERT_SECONDS, ALERT_SYNC_SECONDS, LOADED_ROWS, RUN_SECONDS, limit_of_mode
-from stockroom.session import checkpoint_and_measure
 from stockroom.sources.warehouse import Change, Warehouse
 from stockroom.streaming.plumbing import write_batches
 
@@ -18,6 +18,7 @@ WITHDRAWN_ALERTS = "control.withdrawn_alerts"
 WATERMARK_WRITES = "control.watermark_writes"
 
 _ALERT_TYPES = {"run_id": "bigint", "alert": "string", "job_name": "string", "end_time": "timestamp_ntz"}
+_STORED_TYPES = {**_ALERT_TYPES, "day": "date"}
 _ALERT_KEY = ("run_id", "alert")
 
 # Each alert, and what raises it. An "unsynced" alert stands until a timely write is seen.
@@ -34,7 +35,7 @@ def watch_runs(runs: DataFrame, changes: DataFrame, warehouse: Warehouse, every:
     Either stream may lag the other by any time, which a watermarked stream-stream join would turn
     into false alerts. Instead the writes seen are stored, and an ``unsynced`` alert is withdrawn
     whenever its write turns up. Each alert is stored once. A batch only appends, and reads only
-    the stored rows around its own span of time. For ``every``, see ``write_batches``.
+    the stored rows of its own days. For ``every``, see ``write_batches``.
     """
     raised = ", ".join(f"CASE WHEN {condition} THEN '{alert}' END" for alert, condition in _CONDITIONS.items())
     alerts = runs.where("end_time IS NOT NULL").selectExpr(
@@ -47,7 +48,7 @@ def watch_runs(runs: DataFrame, changes: DataFrame, warehouse: Warehouse, every:
 
 def run_alerts(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
     """The standing alerts. Given ``now``, runs whose write could still come in time are not called unsynced yet."""
-    alerts = _standing(warehouse.begin())
+    alerts = _standing(warehouse.begin()).drop("day")
     if now is None:
         return alerts
     overdue = time_literal(now - timedelta(seconds=ALERT_SYNC_SECONDS))
@@ -55,20 +56,20 @@ def run_alerts(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
 
 
 def _judge(change: Change, events: DataFrame) -> None:
-    events, span = checkpoint_and_measure(events, **span_of("coalesce(end_time, changed_at)"))
-    nearby = within("end_time", span, ALERT_SYNC_SECONDS)
-    known, standing = change.read(RAISED_ALERTS, if_absent=_ALERT_TYPES).where(nearby), _standing(change, nearby)
+    events, own_days = checkpoint_with_days(events, "coalesce(end_time, changed_at)", ALERT_SYNC_SECONDS)
+    known, standing = change.read(RAISED_ALERTS, if_absent=_STORED_TYPES).where(own_days), _standing(change, own_days)
 
-    new_writes = change.append(WATERMARK_WRITES, events.where("alert IS NULL").select("run_id", "changed_at"))
+    arrived = events.where("alert IS NULL").select("run_id", "changed_at")
+    new_writes = change.append(WATERMARK_WRITES, by_day(arrived, "changed_at"))
     change.append(WITHDRAWN_ALERTS, _match_writes(standing, new_writes, "left_semi"))
 
     new = lookup(events.where("alert IS NOT NULL").select(*_ALERT_TYPES).distinct(), known, _ALERT_KEY, "left_anti")
-    writes = change.read(WATERMARK_WRITES).where(within("changed_at", span, ALERT_SYNC_SECONDS))
-    change.append(RAISED_ALERTS, _match_writes(new, writes, "left_anti"))
+    unanswered = _match_writes(new, change.read(WATERMARK_WRITES).where(own_days), "left_anti")
+    change.append(RAISED_ALERTS, by_day(unanswered, "end_time"))
 
 
 def _standing(state: Change, condition: str = "true") -> DataFrame:
-    raised, withdrawn = (state.read(table, if_absent=_ALERT_TYPES) for table in (RAISED_ALERTS, WITHDRAWN_ALERTS))
+    raised, withdrawn = (state.read(table, if_absent=_STORED_TYPES) for table in (RAISED_ALERTS, WITHDRAWN_ALERTS))
     return lookup(raised.where(condition), withdrawn.where(condition), _ALERT_KEY, "left_anti")
 
 

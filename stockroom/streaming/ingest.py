@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.functions.times import span_of, time_literal, utc_now, within
+from stockroom.functions.times import time_literal, utc_now
 from stockroom.operators.cleaning import coerce_types, curate
+from stockroom.operators.days import by_day, checkpoint_with_days
 from stockroom.operators.frames import derive, lookup
 from stockroom.operators.watermarks import with_watermarks
 from stockroom.plans.loads import CURATED_TYPES, as_raw, curated_table
-from stockroom.session import checkpoint, checkpoint_and_measure
+from stockroom.schema import EXTRACT_TYPES
+from stockroom.session import checkpoint
 from stockroom.sources.warehouse import Change, Warehouse
 from stockroom.streaming.plumbing import write_batches
 
 STREAMED_EXTRACTS = "raw.streamed_extracts"
 EXTRACTS_WITHOUT_ID = "quarantine.extracts_without_id"
+_STORED_EXTRACT_TYPES = {**EXTRACT_TYPES, "day": "date"}
 
 
 def ingest_raw(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -47,14 +50,20 @@ def ingest_extracts(
 
     A copy may come any time later, so a state store would have to hold every row for ever. The
     stored tables serve as that memory instead. Copies share their export time, so a batch reads
-    only the stored rows of its own span of time.
+    only the stored rows of its own days.
     """
 
     def store(change: Change, rows: DataFrame) -> None:
         wanted = with_watermarks(rows, control).where("id > watermark OR id IS NULL").drop("watermark")
-        distinct, span = checkpoint_and_measure(wanted.distinct(), **span_of("extracted_at"))
+        distinct, own_days = checkpoint_with_days(wanted.distinct(), "extracted_at")
         for table, belongs in [(STREAMED_EXTRACTS, "id IS NOT NULL"), (EXTRACTS_WITHOUT_ID, "id IS NULL")]:
-            known = change.read(table, if_absent=dict(rows.dtypes)).where(within("extracted_at", span))
-            change.append(table, lookup(distinct.where(belongs), known, rows.columns, "left_anti"))
+            known = change.read(table, if_absent=_STORED_EXTRACT_TYPES).where(own_days)
+            first_deliveries = lookup(distinct.where(belongs), known, list(EXTRACT_TYPES), "left_anti")
+            change.append(table, by_day(first_deliveries, "extracted_at"))
 
     return write_batches(extracts, warehouse, STREAMED_EXTRACTS, store, every=every)
+
+
+def streamed_extracts(warehouse: Warehouse) -> DataFrame:
+    """The rows that ``ingest_extracts`` has stored."""
+    return warehouse.read(STREAMED_EXTRACTS, if_absent=_STORED_EXTRACT_TYPES).drop("day")

@@ -20,10 +20,12 @@ from tests.support import arrow_table
 
 TEXTS = ["a", "A", " a", "a ", "é", "e\u0301", "ｂ", "\U0001f4e6", "", " ", "UNKNOWN", "NA", "007", None]
 TEXTS += ['12" tray', '"', "x,y", "dock\\", "two\nlines", "cr\r\nlf", "it's", "${env:HOME}"]
+TEXTS += ["a\x00b", "lone\r", "\ufeffx", "#c", 'a"\n"b']
 DOUBLES = [0.0, -0.0, 0.5, 1.25, 1.25, 7.0, 100.0, 100.5, -3.5, 1e9, None]
 BIGINTS = [0, 0, 1, 2, 2, 7, 30, -4, 10**12, None]
 CELLS = ["1", "2", "12", "-3", "+12", " 12 ", "\t5", "12.0", "1.2e1", "1e3", "3.5", ".5", "5.", "-0", "007", None]
 CELLS += ["7d", "2f", "12,50", "1_000", "NAN", " ", "0x1F", "1e", "４", "8\u00a0", "inf", " inf", *NULL_TOKENS[:4]]
+CELLS += ["1e400", "1\x00", "1\x0b", "1;2", "9" * 20]
 SOURCES = ["hot"] * 8 + ["Hot", "hot ", "", "a", "b", "c", "d", "untracked", "supply_feed"]
 
 # The hour after this doesn't exist in New York, the zone of the test session.

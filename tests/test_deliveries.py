@@ -14,7 +14,7 @@ from stockroom.queries import files as queries
 from stockroom.schema import DELIVERY_TYPES, NUMERIC_COLUMNS, RECORD_COLUMNS, SOURCE_HEADERS
 from stockroom.sources import deliveries
 from tests.brute_force import parse_file, split_csv
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, settings, tuples
 
 HEADER = ",".join(SOURCE_HEADERS.values())
 SKU = RECORD_COLUMNS.index("sku")
@@ -140,3 +140,17 @@ def test_a_real_landing_folder(spark, warehouse, tmp_path):
         ("thin.csv", arrival, "missing_columns: costs", 0),
     ]
     assert tuples(landing.delivered_records(warehouse), "sku", "price", "costs") == [("L-1", 2.5, None)]
+
+
+def test_files_of_earlier_runs_are_not_read_again(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "old.csv").write_text(f"{HEADER}\nlamps,old" + "\n" * 1000)
+    os.utime(inbox / "old.csv", (0, 1_000_000))
+    landing.load_files(warehouse, deliveries.read_landing_folder(spark, str(inbox)))
+
+    (inbox / "new.csv").write_text(f"{HEADER}\nlamps,new\n")
+    # Under this limit, reading the old file's content fails.
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert landing.load_files(warehouse, deliveries.read_landing_folder(spark, str(inbox))) == 1
+    assert tuples(landing.delivered_records(warehouse), "sku") == [("new",), ("old",)]

@@ -24,6 +24,7 @@ from stockroom.session import build_session
 from stockroom.settings import Settings
 from stockroom.sources.deliveries import read_landing_folder
 from stockroom.sources.feeds import CsvSource
+from stockroom.sources.tables import Tables
 from stockroom.sources.warehouse import Warehouse
 from stockroom.streaming.ingest import ingest_raw
 from stockroom.streaming.plumbing import csv_stream
@@ -43,14 +44,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of ``(spark, folder)`` in ``stockroom.queries``, by name."""
+def available_queries() -> dict[str, Callable[[SparkSession, Tables], DataFrame]]:
+    """Every function of ``(spark, tables)`` in ``stockroom.queries``, by name."""
     modules = [importlib.import_module(f"{queries.__name__}.{m.name}") for m in pkgutil.iter_modules(queries.__path__)]
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and [*inspect.signature(function).parameters] == ["spark", "folder"]
+        if function.__module__ == module.__name__ and [*inspect.signature(function).parameters] == ["spark", "tables"]
     }
 
 
@@ -58,12 +59,11 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockroom", description="Load, check and report on supply-chain records.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable, on_warehouse: bool = True) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, needs_warehouse: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command, layout=settings.layout)
-        if on_warehouse:
-            folder = settings.warehouse_path
-            sub.add_argument("--warehouse", default=folder, required=not folder, help="folder; or WAREHOUSE_PATH")
+        sub.set_defaults(command=command, layout=settings.layout, warehouse=settings.warehouse_path)
+        is_missing = needs_warehouse and not settings.warehouse_path
+        sub.add_argument("--warehouse", required=is_missing, help="folder; or WAREHOUSE_PATH")
         return sub
 
     def with_source(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -93,9 +93,9 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
     add("compact", _compact)
     with_output(add("unused", _unused)).add_argument("--days", type=float, default=7, help="their least age")
     with_output(add("view", _view)).add_argument("name", choices=[view.name for view in marts.VIEWS])
-    query = with_output(add("query", _query, on_warehouse=False))
+    query = with_output(add("query", _query, needs_warehouse=False))
     query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--tables", required=True, help="the folder of Parquet tables")
+    query.add_argument("--tables", help="a folder of Parquet tables to read instead of the warehouse")
     return parser
 
 
@@ -175,5 +175,7 @@ def _view(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made query over a folder of Parquet tables."""
-    _deliver(available_queries()[options.name](spark, options.tables), options)
+    """Run a ready-made query over the warehouse, or over a folder of Parquet tables."""
+    if not options.tables and not options.warehouse:
+        raise ValueError("Name the data with --tables or --warehouse")
+    _deliver(available_queries()[options.name](spark, options.tables or _warehouse(spark, options)), options)

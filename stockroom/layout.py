@@ -12,3 +12,4 @@ class Layout:
     curated: str = "analytics.curated"
     watermarks: str = "control.watermarks"
     run_log: str = "analytics.load_runs"
+    change_log: str = "control.watermark_changes"

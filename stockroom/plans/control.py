@@ -1,10 +1,10 @@
-"""Writes to the stored control table."""
+"""Writes to the stored control table. Each is also appended to the change log, which is its audit trail."""
 
 from pyspark.sql import DataFrame
 
 from stockroom.functions.times import utc_now
 from stockroom.operators import watermarks
-from stockroom.operators.frames import one_row
+from stockroom.operators.frames import derive, one_row
 from stockroom.schema import CHANGE_TYPES, WATERMARK_TYPES
 from stockroom.session import checkpoint, checkpoint_and_measure
 from stockroom.sources.warehouse import Change, ConcurrentChangeError, Warehouse
@@ -22,7 +22,9 @@ def read_watermark(state: Warehouse | Change, source: str) -> int:
     return watermarks.watermark_of(control_table(state), source)
 
 
-def write_source_row(change: Change, source: str, watermark: int | None = None, status: str | None = None) -> None:
+def write_source_row(
+    change: Change, source: str, watermark: int | None = None, status: str | None = None, run_id: int | None = None
+) -> None:
     """Set the given values in one source's row, adding the row if there is none, and refresh its timestamps."""
     if status is not None and status not in watermarks.STATUSES:
         raise ValueError(f"Status must be one of {', '.join(watermarks.STATUSES)}, not {status!r}")
@@ -31,16 +33,19 @@ def write_source_row(change: Change, source: str, watermark: int | None = None,
     if watermark is not None:
         row.update(last_processed_id=watermark, last_processed_timestamp=now)
     change.upsert(change.layout.watermarks, one_row(change.spark, WATERMARK_TYPES, row), ["table_name"])
+    if watermark is not None or status is not None:
+        request = {"table_name": source, "run_id": run_id, "last_processed_id": watermark, "status": status}
+        _logged(change, one_row(change.spark, CHANGE_TYPES, request | {"change_id": None, "changed_at": now}))
 
 
-def advance_watermark(change: Change, source: str, start: int, to: int) -> None:
+def advance_watermark(change: Change, source: str, start: int, to: int, run_id: int) -> None:
     """Move the source's watermark on from ``start``, as a load's last write.
 
     Other sources' rows may have changed while the load ran. That is no reason to run it again.
     """
     if change.refresh(change.layout.watermarks) and read_watermark(change, source) != start:
         raise ConcurrentChangeError(f"Another job moved the watermark of {source}")
-    write_source_row(change, source, watermark=to)
+    write_source_row(change, source, watermark=to, run_id=run_id)
 
 
 def reset_watermark(warehouse: Warehouse, source: str, to: int = 0) -> None:
@@ -65,11 +70,12 @@ def register_sources(warehouse: Warehouse, sources: DataFrame) -> int:
     return warehouse.apply(add_absent)
 
 
-def write_net_changes(change: Change, net: DataFrame) -> None:
-    """Upsert many sources at once from rows shaped like ``watermarks.net_changes``."""
-    control = control_table(change)
+def write_changes(change: Change, changes: DataFrame) -> DataFrame:
+    """Log valid changes to any number of sources and apply them. Returns ``applied_changes`` per ``table_name``."""
+    control, net = control_table(change), watermarks.net_changes(_logged(change, changes))
     tracked = control.unionByName(watermarks.new_control_rows(control, watermarks.untracked(control, net)))
     change.replace(change.layout.watermarks, watermarks.apply_net_changes(tracked, net))
+    return net.select("table_name", "applied_changes")
 
 
 def apply_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
@@ -84,9 +90,7 @@ def apply_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
         set_aside = change.read(REFUSED_CHANGES, if_absent=CHANGE_TYPES)
         refused = pending.where(f"NOT {watermarks.ALLOWED_CHANGE}").join(set_aside, "change_id", "left_anti")
         change.append(REFUSED_CHANGES, refused.select(*CHANGE_TYPES))
-        net = watermarks.net_changes(pending.where(watermarks.ALLOWED_CHANGE))
-        write_net_changes(change, net)
-        return net.select("table_name", "applied_changes")
+        return write_changes(change, pending.where(watermarks.ALLOWED_CHANGE))
 
     return warehouse.apply(apply)
 
@@ -101,3 +105,10 @@ def _source_row(change: Change, source: str) -> dict:
         (highest_id,) = control.selectExpr("coalesce(max(watermark_id), 0)").first()
     start = {"watermark_id": highest_id + 1, "table_name": source, "last_processed_id": 0}
     return dict.fromkeys(WATERMARK_TYPES) | start | {"status": watermarks.STATUSES[0]}
+
+
+def _logged(change: Change, applied: DataFrame) -> DataFrame:
+    """Append changes to the change log, giving an id to those that have none, and return them as stored."""
+    identified = derive(applied, change_id="coalesce(change_id, xxhash64(table_name, changed_at))")
+    columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in CHANGE_TYPES.items())
+    return change.append(change.layout.change_log, identified.selectExpr(*columns))

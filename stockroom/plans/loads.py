@@ -114,7 +114,7 @@ def incremental_load(warehouse: Warehouse, source: Source) -> LoadResult:
             rows = as_raw(_typed(batch.cells, run), run.id, batch_start=watermark)
             stored = change.append(change.layout.raw, rows, source=source.name, max_id=max_id)
             _update_curated(change, stored, rebuild=reloads)
-            advance_watermark(change, source.name, start=watermark, to=max_id)
+            advance_watermark(change, source.name, start=watermark, to=max_id, run_id=run.id)
             change.set_note(bookmark_note, batch.bookmark)
         run.record(change, "SUCCESS", row_count)
         return LoadResult(run.id, run.load_mode, row_count, watermark, max_id if row_count else watermark)

@@ -6,7 +6,7 @@ from stockroom.functions.times import time_literal, utc_now
 from stockroom.operators.frames import derive, lookup, upsert
 from stockroom.operators.gate import check_ids
 from stockroom.operators.watermarks import with_watermarks
-from stockroom.plans.control import control_table, write_net_changes
+from stockroom.plans.control import control_table, write_changes
 from stockroom.session import checkpoint, checkpoint_and_measure
 from stockroom.sources.warehouse import Change, Warehouse
 
@@ -41,9 +41,7 @@ def load_sources(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
             change.append(RAW_EXTRACTS, rows)
             highest = passed.selectExpr("table_name", "max_id AS stored_id")
             change.replace(STORED_IDS, upsert(stored_ids, highest, ["table_name"]))
-            now = time_literal(utc_now())
-            moves = derive(highest, new_id="stored_id", moved_at=now, changed_at=now, new_status="NULL")
-            write_net_changes(change, moves)
+            write_changes(change, _advances(passed))
         return _outcomes(with_watermarks(extracts.select("table_name").distinct(), control), findings)
 
     return warehouse.apply(load)
@@ -54,6 +52,11 @@ def _withdraw_reloaded_rows(change: Change, passed: DataFrame) -> None:
     change.replace(RAW_EXTRACTS, stored.where("watermark IS NULL OR id <= watermark").drop("watermark"))
 
 
+def _advances(passed: DataFrame) -> DataFrame:
+    unset = dict.fromkeys(["change_id", "run_id", "status"], "NULL")
+    return derive(passed, last_processed_id="max_id", changed_at=time_literal(utc_now()), **unset)
+
+
 def _outcomes(sources: DataFrame, findings: DataFrame) -> DataFrame:
     return sources.join(findings.drop("watermark"), "table_name", "left").selectExpr(
         "table_name",

@@ -1,4 +1,4 @@
-"""The run log: one row for every load, whether it loaded rows, found nothing or failed."""
+"""The run log: one row for every snapshot or incremental load, whether it loaded rows, found nothing or failed."""
 
 import logging
 from collections.abc import Iterator

@@ -1,6 +1,6 @@
-"""Ready-made reports and jobs over a folder of Parquet tables.
+"""Ready-made reports and jobs over a folder of Parquet tables or a warehouse.
 
-Every query is a function of ``(spark, folder)`` that returns a DataFrame. Where SQL can state
-the same result, a ``*_SQL`` constant beside the function does so for DuckDB, and the tests
-compare the two.
+Every query is a function of ``(spark, tables)`` that returns a DataFrame. None changes ``tables``:
+those that store something use a new warehouse of their own. Where SQL can state the same result, a
+``*_SQL`` constant beside the function does so for DuckDB, and the tests compare the two.
 """

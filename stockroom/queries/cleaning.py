@@ -7,23 +7,23 @@ from stockroom.plans.curated import replace_curated, upsert_curated
 from stockroom.plans.quarantine import quarantine_invalid_cells
 from stockroom.queries import shared_sql as sql
 from stockroom.schema import NUMERIC_COLUMNS, RECORD_COLUMNS
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import Tables, read_table
 from stockroom.sources.warehouse import Warehouse
 
 CATALOGUE_COLUMNS = ("product_type", "sku", "price", "supplier_name", "location")
 
 
-def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
+def coerce_types(spark: SparkSession, tables: Tables) -> DataFrame:
     """The feed in its declared types, with null tokens and unreadable numbers made null."""
-    return cleaning.coerce_types(read_table(spark, folder, "supply_feed"))
+    return cleaning.coerce_types(read_table(spark, tables, "supply_feed"))
 
 
 COERCE_TYPES_SQL = f"SELECT * FROM {sql.TYPED_FEED}"
 
 
-def invalid_cell_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def invalid_cell_quarantine(spark: SparkSession, tables: Tables) -> DataFrame:
     """Store the original text of every number in the feed that typing would discard."""
-    return quarantine_invalid_cells(Warehouse.scratch(spark), read_table(spark, folder, "supply_feed"))
+    return quarantine_invalid_cells(Warehouse.scratch(spark), read_table(spark, tables, "supply_feed"))
 
 
 INVALID_CELL_QUARANTINE_SQL = " UNION ALL ".join(
@@ -35,25 +35,25 @@ INVALID_CELL_QUARANTINE_SQL = " UNION ALL ".join(
 )
 
 
-def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
+def fill_defaults(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw records with the curated layer's defaults in place of nulls."""
-    return cleaning.fill_defaults(read_table(spark, folder, "supply_raw").drop("inserted_at"))
+    return cleaning.fill_defaults(read_table(spark, tables, "supply_raw").drop("inserted_at"))
 
 
 FILL_DEFAULTS_SQL = f"SELECT * FROM {sql.filled('supply_raw')}"
 
 
-def dedupe_keep_last(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_keep_last(spark: SparkSession, tables: Tables) -> DataFrame:
     """The last loaded raw row of each sku, unchanged."""
-    return cleaning.keep_last(read_table(spark, folder, "supply_raw"))
+    return cleaning.keep_last(read_table(spark, tables, "supply_raw"))
 
 
 DEDUPE_KEEP_LAST_SQL = f"SELECT * FROM {sql.last_per_sku('supply_raw')}"
 
 
-def curated_schema_replace(spark: SparkSession, folder: str) -> DataFrame:
+def curated_schema_replace(spark: SparkSession, tables: Tables) -> DataFrame:
     """Store the full curated table, then recreate it as a five-column product catalogue."""
-    warehouse, raw = Warehouse.scratch(spark), read_table(spark, folder, "supply_raw")
+    warehouse, raw = Warehouse.scratch(spark), read_table(spark, tables, "supply_raw")
     replace_curated(warehouse, raw.select("id", *RECORD_COLUMNS))
     replace_curated(warehouse, raw.select("id", *CATALOGUE_COLUMNS))
     return warehouse.read(warehouse.layout.curated)
@@ -62,11 +62,11 @@ def curated_schema_replace(spark: SparkSession, folder: str) -> DataFrame:
 CURATED_SCHEMA_REPLACE_SQL = f"SELECT {', '.join(CATALOGUE_COLUMNS)} FROM {sql.curated('supply_raw')}"
 
 
-def curated_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def curated_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
     """Store the curated raw layer and merge the feed into it by sku."""
     warehouse = Warehouse.scratch(spark)
-    replace_curated(warehouse, read_table(spark, folder, "supply_raw").drop("inserted_at"))
-    return upsert_curated(warehouse, coerce_types(spark, folder))
+    replace_curated(warehouse, read_table(spark, tables, "supply_raw").drop("inserted_at"))
+    return upsert_curated(warehouse, coerce_types(spark, tables))
 
 
 CURATED_UPSERT_SQL = f"""
@@ -77,9 +77,9 @@ SELECT {sql.RECORD}, 'kept' FROM stored ANTI JOIN delivery USING (sku)
 """
 
 
-def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, tables: Tables) -> DataFrame:
     """The skus that a snapshot of the feed would add to, remove from or change in the raw layer."""
-    return cleaning.snapshot_diff(read_table(spark, folder, "supply_raw"), coerce_types(spark, folder))
+    return cleaning.snapshot_diff(read_table(spark, tables, "supply_raw"), coerce_types(spark, tables))
 
 
 SNAPSHOT_DIFF_SQL = f"""

@@ -6,47 +6,47 @@ from stockroom.models import anomalies, demand, inspections, segments, shipping
 from stockroom.operators import sketches
 from stockroom.operators.cleaning import coerce_types
 from stockroom.plans import summaries
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import Tables, read_table
 from stockroom.sources.warehouse import Warehouse
 
 
-def approx_sku_counts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_sku_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Distinct skus per product type and month, and their totals, from small stored summaries."""
     warehouse = Warehouse.scratch(spark)
-    summaries.add_sku_summaries(warehouse, read_table(spark, folder, "supply_raw"), batch="supply_raw")
+    summaries.add_sku_summaries(warehouse, read_table(spark, tables, "supply_raw"), batch="supply_raw")
     return summaries.stored_sku_counts(warehouse)
 
 
-def approx_shipping_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_shipping_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Typical and worst shipping costs per transport mode and route."""
-    return sketches.shipping_quantiles(read_table(spark, folder, "supply_raw"))
+    return sketches.shipping_quantiles(read_table(spark, tables, "supply_raw"))
 
 
-def approx_hot_skus(spark: SparkSession, folder: str) -> DataFrame:
+def approx_hot_skus(spark: SparkSession, tables: Tables) -> DataFrame:
     """The skus that flood the feed, found without counting every sku."""
-    return sketches.hot_skus(coerce_types(read_table(spark, folder, "supply_feed").select("sku")))
+    return sketches.hot_skus(coerce_types(read_table(spark, tables, "supply_feed").select("sku")))
 
 
-def inspection_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+def inspection_outcome_model(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each record's probability of being rejected, learned from finished inspections."""
-    return inspections.rejection_probabilities(read_table(spark, folder, "supply_raw"))
+    return inspections.rejection_probabilities(read_table(spark, tables, "supply_raw"))
 
 
-def shipping_cost_imputation(spark: SparkSession, folder: str) -> DataFrame:
+def shipping_cost_imputation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimates for the shipping costs that staging leaves null."""
-    return shipping.impute_shipping_costs(read_table(spark, folder, "supply_raw"))
+    return shipping.impute_shipping_costs(read_table(spark, tables, "supply_raw"))
 
 
-def sku_segments(spark: SparkSession, folder: str) -> DataFrame:
+def sku_segments(spark: SparkSession, tables: Tables) -> DataFrame:
     """Five segments of skus with similar price, sales and stock."""
-    return segments.sku_segments(read_table(spark, folder, "supply_raw"))
+    return segments.sku_segments(read_table(spark, tables, "supply_raw"))
 
 
-def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, tables: Tables) -> DataFrame:
     """Next month's units per sku, flagging the skus whose stock won't cover them."""
-    return demand.demand_forecast(read_table(spark, folder, "supply_raw"))
+    return demand.demand_forecast(read_table(spark, tables, "supply_raw"))
 
 
-def load_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def load_anomaly_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """How unusual each run's duration, volume and failures are for its own source."""
-    return anomalies.anomaly_scores(read_table(spark, folder, "load_runs"))
+    return anomalies.anomaly_scores(read_table(spark, tables, "load_runs"))

@@ -7,45 +7,45 @@ from stockroom.operators.cleaning import coerce_types
 from stockroom.operators.quality import quality_by_group
 from stockroom.plans import landing
 from stockroom.sources import deliveries
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import Tables, read_table
 from stockroom.sources.warehouse import Warehouse
 
 
-def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
+def csv_file_check(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each file's structural verdict, naming every required column that it lacks."""
-    checked = deliveries.check_files(read_table(spark, folder, "supply_files"))
+    checked = deliveries.check_files(read_table(spark, tables, "supply_files"))
     return checked.select("file_id", *deliveries.STRUCTURE_COLUMNS)
 
 
-def csv_unknown_headers(spark: SparkSession, folder: str) -> DataFrame:
+def csv_unknown_headers(spark: SparkSession, tables: Tables) -> DataFrame:
     """The header fields that name no column, and the missing column that each was probably meant to be."""
-    return deliveries.unknown_headers(read_table(spark, folder, "supply_files"))
+    return deliveries.unknown_headers(read_table(spark, tables, "supply_files"))
 
 
-def csv_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+def csv_row_ids(spark: SparkSession, tables: Tables) -> DataFrame:
     """Consecutive ids for the records of all loadable files, in order of arrival, with each record's sku."""
-    return coerce_types(deliveries.numbered_records(read_table(spark, folder, "supply_files"), ["sku"]))
+    return coerce_types(deliveries.numbered_records(read_table(spark, tables, "supply_files"), ["sku"]))
 
 
-def quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
+def quality_by_file(spark: SparkSession, tables: Tables) -> DataFrame:
     """The quality report of each loadable file, to find the deliveries that bring the defects."""
-    records = coerce_types(deliveries.records_of(read_table(spark, folder, "supply_files"), mark_empty=True))
+    records = coerce_types(deliveries.records_of(read_table(spark, tables, "supply_files"), mark_empty=True))
     return quality_by_group(records, ["file_id"], is_record="record_no IS NOT NULL").select(
         "file_id", "quality_status", "row_count", "null_count", "duplicate_count", "invalid_numeric_count"
     )
 
 
-def csv_folder_load(spark: SparkSession, folder: str) -> DataFrame:
+def csv_folder_load(spark: SparkSession, tables: Tables) -> DataFrame:
     """Load every loadable file, second deliveries too, and return the stored typed records."""
     warehouse = Warehouse.scratch(spark)
-    landing.load_files(warehouse, read_table(spark, folder, "supply_files"), skip_repeats=False)
+    landing.load_files(warehouse, read_table(spark, tables, "supply_files"), skip_repeats=False)
     return landing.delivered_records(warehouse).drop("inserted_at")
 
 
-def csv_new_files_load(spark: SparkSession, folder: str) -> DataFrame:
+def csv_new_files_load(spark: SparkSession, tables: Tables) -> DataFrame:
     """Load the files month by month, none of them twice, and return the stored ledger."""
     warehouse = Warehouse.scratch(spark)
-    landing.catch_up_by_month(warehouse, read_table(spark, folder, "supply_files"))
+    landing.catch_up_by_month(warehouse, read_table(spark, tables, "supply_files"))
     return landing.file_ledger(warehouse).selectExpr(
         "file_id", f"{month_of('arrived_at')} AS run_month", "first_file_id", "outcome", "rows_loaded"
     )

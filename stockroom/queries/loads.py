@@ -11,7 +11,7 @@ from stockroom.plans.control import control_table
 from stockroom.queries import shared_sql as sql
 from stockroom.schema import EXTRACT_TYPES, no_rows
 from stockroom.sources.feeds import TableSource
-from stockroom.sources.tables import read_control_table, read_table
+from stockroom.sources.tables import Tables, read_control_table, read_table
 from stockroom.sources.warehouse import Warehouse
 
 BACKFILL_LOADS = 6
@@ -21,11 +21,11 @@ _PROGRESS_TYPES = {
 }
 
 
-def multi_source_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+def multi_source_incremental_load(spark: SparkSession, tables: Tables) -> DataFrame:
     """Load all extract sources in one run, and report each one's outcome, stored rows and watermarks."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(warehouse.layout.watermarks, read_control_table(spark, folder))
-    outcomes = multi_source.load_sources(warehouse, read_table(spark, folder, "source_extracts"))
+    warehouse.replace(warehouse.layout.watermarks, read_control_table(spark, tables))
+    outcomes = multi_source.load_sources(warehouse, read_table(spark, tables, "source_extracts"))
     stored = summarize(warehouse.read(multi_source.RAW_EXTRACTS, EXTRACT_TYPES), ["table_name"], stored="count(*)")
     return with_watermarks(outcomes.join(stored, "table_name", "left"), control_table(warehouse)).selectExpr(
         "table_name", "outcome", "coalesce(stored, 0) AS rows_loaded", "old_watermark", "watermark AS new_watermark"
@@ -47,9 +47,9 @@ FROM batches
 """
 
 
-def backfill_in_rounds(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_in_rounds(spark: SparkSession, tables: Tables) -> DataFrame:
     """Work the whole feed off in six loads of equal size, and report the stored tables after each."""
-    warehouse, feed = Warehouse.scratch(spark), read_table(spark, folder, "supply_feed")
+    warehouse, feed = Warehouse.scratch(spark), read_table(spark, tables, "supply_feed")
     batch_rows = max(-(-feed.count() // BACKFILL_LOADS), 1)
     progress = [spark.sql(no_rows(_PROGRESS_TYPES))]
     for number, load in enumerate(loads.backfill(warehouse, TableSource(feed), batch_rows), start=1):

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import marts
 from stockroom.plans import loads, publish
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import Tables, read_table
 from stockroom.sources.warehouse import Warehouse
 
 
-def staging_clean(spark: SparkSession, folder: str) -> DataFrame:
+def staging_clean(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw layer's analysis columns, with negative prices and costs made null."""
-    return marts.STAGING.of(read_table(spark, folder, "supply_raw"))
+    return marts.STAGING.of(read_table(spark, tables, "supply_raw"))
 
 
 STAGING_CLEAN_SQL = """
@@ -25,26 +25,26 @@ FROM supply_raw
 """
 
 
-def staging_null_prices(spark: SparkSession, folder: str) -> DataFrame:
+def staging_null_prices(spark: SparkSession, tables: Tables) -> DataFrame:
     """The staged rows that are left without a price, for inspection."""
-    return marts.staged_without_price(read_table(spark, folder, "supply_raw"))
+    return marts.staged_without_price(read_table(spark, tables, "supply_raw"))
 
 
 STAGING_NULL_PRICES_SQL = f"SELECT * FROM ({STAGING_CLEAN_SQL}) WHERE price IS NULL"
 
 
-def fact_supply_chain(spark: SparkSession, folder: str) -> DataFrame:
+def fact_supply_chain(spark: SparkSession, tables: Tables) -> DataFrame:
     """Five natural keys and seven staged measures per record."""
-    return marts.FACT.of(read_table(spark, folder, "supply_raw"))
+    return marts.FACT.of(read_table(spark, tables, "supply_raw"))
 
 
 _FACT_COLUMNS = ", ".join([*marts.FACT.keys, *marts.FACT.measures])
 FACT_SUPPLY_CHAIN_SQL = f"SELECT {_FACT_COLUMNS} FROM ({STAGING_CLEAN_SQL})"
 
 
-def fact_uncleaned(spark: SparkSession, folder: str) -> DataFrame:
+def fact_uncleaned(spark: SparkSession, tables: Tables) -> DataFrame:
     """The fact view's columns straight from raw, negative prices and costs included."""
-    return marts.UNCLEANED_FACT.of(read_table(spark, folder, "supply_raw"))
+    return marts.UNCLEANED_FACT.of(read_table(spark, tables, "supply_raw"))
 
 
 FACT_UNCLEANED_SQL = f"""
@@ -52,9 +52,9 @@ SELECT {_FACT_COLUMNS} FROM (SELECT *, number_of_products_sold AS number_product
 """
 
 
-def product_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def product_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """Orders, units, revenue, mean price and mean defect rate per product type."""
-    return marts.PRODUCT_METRICS.of(read_table(spark, folder, "supply_raw"))
+    return marts.PRODUCT_METRICS.of(read_table(spark, tables, "supply_raw"))
 
 
 PRODUCT_METRICS_SQL = """
@@ -64,9 +64,9 @@ FROM supply_raw GROUP BY ALL
 """
 
 
-def supplier_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def supplier_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """Orders, revenue, mean shipping cost and mean defect rate per supplier site."""
-    return marts.SUPPLIER_METRICS.of(read_table(spark, folder, "supply_raw"))
+    return marts.SUPPLIER_METRICS.of(read_table(spark, tables, "supply_raw"))
 
 
 SUPPLIER_METRICS_SQL = """
@@ -76,9 +76,9 @@ FROM supply_raw GROUP BY ALL
 """
 
 
-def logistics_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def logistics_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean shipping time and cost per transport mode and route."""
-    return marts.LOGISTICS_METRICS.of(read_table(spark, folder, "supply_raw"))
+    return marts.LOGISTICS_METRICS.of(read_table(spark, tables, "supply_raw"))
 
 
 LOGISTICS_METRICS_SQL = """
@@ -87,35 +87,35 @@ FROM supply_raw GROUP BY ALL
 """
 
 
-def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+def dim_product(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every sku with each product type it was loaded under."""
-    return marts.DIM_PRODUCT.of(read_table(spark, folder, "supply_raw"))
+    return marts.DIM_PRODUCT.of(read_table(spark, tables, "supply_raw"))
 
 
 DIM_PRODUCT_SQL = "SELECT DISTINCT sku, product_type FROM supply_raw"
 
 
-def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
+def dim_supplier(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every supplier with each of its locations."""
-    return marts.DIM_SUPPLIER.of(read_table(spark, folder, "supply_raw"))
+    return marts.DIM_SUPPLIER.of(read_table(spark, tables, "supply_raw"))
 
 
 DIM_SUPPLIER_SQL = "SELECT DISTINCT supplier_name, location FROM supply_raw"
 
 
-def dim_location(spark: SparkSession, folder: str) -> DataFrame:
+def dim_location(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every location."""
-    return marts.DIM_LOCATION.of(read_table(spark, folder, "supply_raw"))
+    return marts.DIM_LOCATION.of(read_table(spark, tables, "supply_raw"))
 
 
 DIM_LOCATION_SQL = "SELECT DISTINCT location FROM supply_raw"
 
 
-def mart_publish(spark: SparkSession, folder: str) -> DataFrame:
+def mart_publish(spark: SparkSession, tables: Tables) -> DataFrame:
     """Set up a new warehouse, move the raw layer in, set it up again, and measure each view through the catalog."""
     warehouse, prefix = Warehouse.scratch(spark), f"mart_{uuid.uuid4().hex}_"
     publish.set_up(warehouse, prefix)
-    loads.adopt_raw(warehouse, read_table(spark, folder, "supply_raw"))
+    loads.adopt_raw(warehouse, read_table(spark, tables, "supply_raw"))
     publish.set_up(warehouse, prefix)
     return publish.describe_views(spark, prefix)
 

@@ -6,14 +6,14 @@ from stockroom.operators import drift, gate, profiling, quality
 from stockroom.operators.cleaning import coerce_types
 from stockroom.queries import shared_sql as sql
 from stockroom.schema import NUMERIC_COLUMNS, RECORD_COLUMNS
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import Tables, read_table
 
 _EXTRACT_VALUES = ("product_type", "sku", "price", "supplier_name", "location")
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def quality_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """Nulls, duplicate skus and invalid numbers of the whole feed, with a verdict."""
-    return quality.quality_report(coerce_types(read_table(spark, folder, "supply_feed"))).drop("null_counts")
+    return quality.quality_report(coerce_types(read_table(spark, tables, "supply_feed"))).drop("null_counts")
 
 
 QUALITY_REPORT_SQL = f"""
@@ -33,9 +33,9 @@ FROM counts
 """
 
 
-def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+def null_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The nulls of every record column in the raw layer."""
-    return quality.null_counts(read_table(spark, folder, "supply_raw"))
+    return quality.null_counts(read_table(spark, tables, "supply_raw"))
 
 
 NULL_COUNTS_SQL = " UNION ALL ".join(
@@ -47,9 +47,9 @@ NULL_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
-def invalid_numeric_counts(spark: SparkSession, folder: str) -> DataFrame:
+def invalid_numeric_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per numeric column of the feed, the cells that yield no number and the commonest offending text."""
-    return quality.invalid_numeric_counts(read_table(spark, folder, "supply_feed"))
+    return quality.invalid_numeric_counts(read_table(spark, tables, "supply_feed"))
 
 
 INVALID_NUMERIC_COUNTS_SQL = " UNION ALL ".join(
@@ -64,9 +64,9 @@ INVALID_NUMERIC_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
-def duplicate_skus(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_skus(spark: SparkSession, tables: Tables) -> DataFrame:
     """The skus that break the business key, and whether their rows are copies or really differ."""
-    return quality.duplicate_skus(read_table(spark, folder, "supply_raw"))
+    return quality.duplicate_skus(read_table(spark, tables, "supply_raw"))
 
 
 DUPLICATE_SKUS_SQL = f"""
@@ -76,9 +76,9 @@ FROM supply_raw GROUP BY sku HAVING count(*) > 1
 """
 
 
-def repeated_records(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_records(spark: SparkSession, tables: Tables) -> DataFrame:
     """Records loaded again under a new id, which the id gate can't see."""
-    return quality.repeated_records(read_table(spark, folder, "supply_raw"))
+    return quality.repeated_records(read_table(spark, tables, "supply_raw"))
 
 
 REPEATED_RECORDS_SQL = f"""
@@ -87,9 +87,9 @@ FROM supply_raw WINDOW copies AS (PARTITION BY {sql.RECORD} ORDER BY id) QUALIFY
 """
 
 
-def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+def quality_gate(spark: SparkSession, tables: Tables) -> DataFrame:
     """The id gate applied to every source's whole extract, with the message that would stop its load."""
-    return gate.check_ids(read_table(spark, folder, "source_extracts"), ["table_name"]).drop("max_id")
+    return gate.check_ids(read_table(spark, tables, "source_extracts"), ["table_name"]).drop("max_id")
 
 
 QUALITY_GATE_SQL = """
@@ -101,9 +101,9 @@ FROM source_extracts GROUP BY table_name
 """
 
 
-def repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_ids(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ids that make a source fail the gate, and whether their rows are mere copies or contradict each other."""
-    return gate.repeated_ids(read_table(spark, folder, "source_extracts"), ["table_name"], _EXTRACT_VALUES)
+    return gate.repeated_ids(read_table(spark, tables, "source_extracts"), ["table_name"], _EXTRACT_VALUES)
 
 
 REPEATED_IDS_SQL = f"""
@@ -115,10 +115,10 @@ FROM source_extracts WHERE id IS NOT NULL GROUP BY table_name, id HAVING count(*
 """
 
 
-def feed_drift(spark: SparkSession, folder: str) -> DataFrame:
+def feed_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far each column of the feed has shifted from the raw layer, to catch changed units and codes."""
-    feed = coerce_types(read_table(spark, folder, "supply_feed"))
-    return drift.column_drift(read_table(spark, folder, "supply_raw"), feed)
+    feed = coerce_types(read_table(spark, tables, "supply_feed"))
+    return drift.column_drift(read_table(spark, tables, "supply_raw"), feed)
 
 
 def _bins_sql(name: str) -> str:
@@ -143,9 +143,9 @@ FROM shares GROUP BY column_name
 """
 
 
-def layer_checks(spark: SparkSession, folder: str) -> DataFrame:
+def layer_checks(spark: SparkSession, tables: Tables) -> DataFrame:
     """Structural, business-rule and consistency checks on the raw, staging and analytics layers."""
-    return quality.layer_checks(read_table(spark, folder, "supply_raw"))
+    return quality.layer_checks(read_table(spark, tables, "supply_raw"))
 
 
 LAYER_CHECKS_SQL = " UNION ALL ".join(
@@ -169,9 +169,9 @@ LAYER_CHECKS_SQL = " UNION ALL ".join(
 )
 
 
-def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Per product type, why raw, staging and curated figures differ."""
-    return quality.layer_reconciliation(read_table(spark, folder, "supply_raw"))
+    return quality.layer_reconciliation(read_table(spark, tables, "supply_raw"))
 
 
 LAYER_RECONCILIATION_SQL = """
@@ -184,9 +184,9 @@ GROUP BY 1
 """
 
 
-def dim_product_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def dim_product_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Skus with several product types, and the revenue that joining on sku would count too often."""
-    return quality.product_conflicts(read_table(spark, folder, "supply_raw"))
+    return quality.product_conflicts(read_table(spark, tables, "supply_raw"))
 
 
 DIM_PRODUCT_CONFLICTS_SQL = """
@@ -197,9 +197,9 @@ FROM supply_raw WHERE sku IS NOT NULL GROUP BY sku HAVING type_count > 1
 """
 
 
-def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Exact counts, range, mean and median of every numeric column of the raw layer."""
-    return profiling.column_profile(read_table(spark, folder, "supply_raw"))
+    return profiling.column_profile(read_table(spark, tables, "supply_raw"))
 
 
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
@@ -213,6 +213,6 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
-def defect_rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
+def defect_rate_outliers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each product type's mean defect rate once no outlier is left."""
-    return profiling.defect_rate_outliers(read_table(spark, folder, "supply_raw"))
+    return profiling.defect_rate_outliers(read_table(spark, tables, "supply_raw"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import history, reporting, suppliers
-from stockroom.sources.tables import read_table
+from stockroom.sources.tables import Tables, read_table
 
 
-def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every subtotal of product type, location and transport mode in one table."""
-    return reporting.revenue_rollup(read_table(spark, folder, "supply_raw"))
+    return reporting.revenue_rollup(read_table(spark, tables, "supply_raw"))
 
 
 REVENUE_ROLLUP_SQL = """
@@ -20,9 +20,9 @@ FROM supply_raw GROUP BY CUBE (product_type, location, transportation_modes) HAV
 """
 
 
-def sku_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+def sku_abc_classes(spark: SparkSession, tables: Tables) -> DataFrame:
     """All skus ranked by units sold and classed A, B or C by cumulative share."""
-    return reporting.abc_classes(read_table(spark, folder, "supply_raw"))
+    return reporting.abc_classes(read_table(spark, tables, "supply_raw"))
 
 
 SKU_ABC_CLASSES_SQL = """
@@ -40,9 +40,9 @@ FROM ranked
 """
 
 
-def top_skus_by_type(spark: SparkSession, folder: str) -> DataFrame:
+def top_skus_by_type(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ten best-selling skus of each product type, with their current stock."""
-    return reporting.top_skus_by_type(read_table(spark, folder, "supply_raw"))
+    return reporting.top_skus_by_type(read_table(spark, tables, "supply_raw"))
 
 
 TOP_SKUS_BY_TYPE_SQL = """
@@ -58,9 +58,9 @@ QUALIFY place <= 10
 """
 
 
-def month_end_stock(spark: SparkSession, folder: str) -> DataFrame:
+def month_end_stock(spark: SparkSession, tables: Tables) -> DataFrame:
     """Month-end inventory per location, carrying each sku's last known stock forward."""
-    return reporting.month_end_stock(read_table(spark, folder, "supply_raw"))
+    return reporting.month_end_stock(read_table(spark, tables, "supply_raw"))
 
 
 MONTH_END_STOCK_SQL = """
@@ -80,9 +80,9 @@ FROM latest GROUP BY ALL
 """
 
 
-def reorder_points(spark: SparkSession, folder: str) -> DataFrame:
+def reorder_points(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each sku's safety stock and reorder point at a 95% service level, and whether its stock is below that."""
-    return reporting.reorder_points(read_table(spark, folder, "supply_raw"))
+    return reporting.reorder_points(read_table(spark, tables, "supply_raw"))
 
 
 REORDER_POINTS_SQL = """
@@ -110,9 +110,9 @@ FROM demand JOIN supply USING (sku)
 """
 
 
-def sku_history(spark: SparkSession, folder: str) -> DataFrame:
+def sku_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """The type 2 history of each sku's product type and price."""
-    return history.sku_history(read_table(spark, folder, "supply_raw"))
+    return history.sku_history(read_table(spark, tables, "supply_raw"))
 
 
 def history_sql(tracked: str) -> str:
@@ -135,10 +135,10 @@ def history_sql(tracked: str) -> str:
 SKU_HISTORY_SQL = history_sql("product_type, price")
 
 
-def price_as_of(spark: SparkSession, folder: str) -> DataFrame:
+def price_as_of(spark: SparkSession, tables: Tables) -> DataFrame:
     """For every extract row, the sku's price that the warehouse knew at that moment."""
-    extracts = read_table(spark, folder, "source_extracts").select("table_name", "id", "sku", "extracted_at", "price")
-    return history.price_as_of(extracts, read_table(spark, folder, "supply_raw"), time="extracted_at")
+    extracts = read_table(spark, tables, "source_extracts").select("table_name", "id", "sku", "extracted_at", "price")
+    return history.price_as_of(extracts, read_table(spark, tables, "supply_raw"), time="extracted_at")
 
 
 PRICE_AS_OF_SQL = """
@@ -150,9 +150,9 @@ FROM source_extracts e ASOF LEFT JOIN (
 """
 
 
-def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def supplier_scorecard(spark: SparkSession, tables: Tables) -> DataFrame:
     """Suppliers compared by inspection failures, volume-weighted defect rate and lead time."""
-    return suppliers.scorecard(read_table(spark, folder, "supply_raw"))
+    return suppliers.scorecard(read_table(spark, tables, "supply_raw"))
 
 
 SUPPLIER_SCORECARD_SQL = """
@@ -168,9 +168,9 @@ FROM (
 """
 
 
-def supplier_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+def supplier_name_variants(spark: SparkSession, tables: Tables) -> DataFrame:
     """The spellings that split one supplier across rows, each mapped to a preferred name."""
-    return suppliers.name_variants(read_table(spark, folder, "supply_raw"))
+    return suppliers.name_variants(read_table(spark, tables, "supply_raw"))
 
 
 SUPPLIER_NAME_VARIANTS_SQL = """
@@ -181,9 +181,9 @@ WINDOW spellings AS (PARTITION BY lower(nfc_normalize(trim(supplier_name, ' ')))
 """
 
 
-def supplier_groups(spark: SparkSession, folder: str) -> DataFrame:
+def supplier_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Suppliers that are connected through shared skus, and so may stand in for each other."""
-    return suppliers.supplier_groups(read_table(spark, folder, "supply_raw"))
+    return suppliers.supplier_groups(read_table(spark, tables, "supply_raw"))
 
 
 SUPPLIER_GROUPS_SQL = """

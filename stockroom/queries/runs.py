@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import overlaps, run_health
 from stockroom.queries import shared_sql as sql
-from stockroom.sources.tables import read_control_table, read_table
+from stockroom.sources.tables import Tables, read_control_table, read_table
 
 
-def run_duration_sla(spark: SparkSession, folder: str) -> DataFrame:
+def run_duration_sla(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily execution time and rows per load mode, against the duration targets and alert limits."""
-    return run_health.duration_sla(read_table(spark, folder, "load_runs"))
+    return run_health.duration_sla(read_table(spark, tables, "load_runs"))
 
 
 RUN_DURATION_SLA_SQL = f"""
@@ -24,9 +24,9 @@ GROUP BY 1, 2
 """
 
 
-def gate_pass_rate(spark: SparkSession, folder: str) -> DataFrame:
+def gate_pass_rate(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily and trailing-week pass rate of the quality gate, against its target and alert limit."""
-    return run_health.gate_pass_rate(read_table(spark, folder, "load_runs"))
+    return run_health.gate_pass_rate(read_table(spark, tables, "load_runs"))
 
 
 GATE_PASS_RATE_SQL = """
@@ -44,9 +44,9 @@ FROM daily WINDOW seven_days AS (ORDER BY run_date RANGE INTERVAL 6 DAYS PRECEDI
 """
 
 
-def watermark_sync_delay(spark: SparkSession, folder: str) -> DataFrame:
+def watermark_sync_delay(spark: SparkSession, tables: Tables) -> DataFrame:
     """The delay between each loading run's end and its watermark write, against the service level."""
-    runs, changes = read_table(spark, folder, "load_runs"), read_table(spark, folder, "watermark_changes")
+    runs, changes = read_table(spark, tables, "load_runs"), read_table(spark, tables, "watermark_changes")
     return run_health.sync_delays(runs, changes)
 
 
@@ -60,9 +60,9 @@ GROUP BY r.id, job_name
 """
 
 
-def failure_incidents(spark: SparkSession, folder: str) -> DataFrame:
+def failure_incidents(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each job's streaks of failed runs, and when it recovered."""
-    return run_health.failure_incidents(read_table(spark, folder, "load_runs"))
+    return run_health.failure_incidents(read_table(spark, tables, "load_runs"))
 
 
 FAILURE_INCIDENTS_SQL = """
@@ -77,9 +77,9 @@ GROUP BY job_name, n HAVING failed_runs > 0
 """
 
 
-def overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
+def overlapping_runs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Runs that raced with another run of the same job for one watermark."""
-    return overlaps.overlapping_runs(read_table(spark, folder, "load_runs"))
+    return overlaps.overlapping_runs(read_table(spark, tables, "load_runs"))
 
 
 OVERLAPPING_RUNS_SQL = """
@@ -91,9 +91,9 @@ GROUP BY ALL
 """
 
 
-def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def source_freshness(spark: SparkSession, tables: Tables) -> DataFrame:
     """The tracked sources whose loads have silently stopped, judged by each one's usual interval."""
-    return run_health.source_freshness(read_control_table(spark, folder), read_table(spark, folder, "load_runs"))
+    return run_health.source_freshness(read_control_table(spark, tables), read_table(spark, tables, "load_runs"))
 
 
 SOURCE_FRESHNESS_SQL = f"""

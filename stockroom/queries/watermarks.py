@@ -7,24 +7,24 @@ from stockroom.operators import completeness, watermarks
 from stockroom.operators.frames import with_every_label
 from stockroom.plans import control
 from stockroom.queries import shared_sql as sql
-from stockroom.sources.tables import read_control_table, read_table
+from stockroom.sources.tables import Tables, read_control_table, read_table
 from stockroom.sources.warehouse import Warehouse
 
 _ALLOWED = "coalesce(status, 'active') IN ('active', 'paused', 'archived')"
 
 
-def incremental_delta(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_delta(spark: SparkSession, tables: Tables) -> DataFrame:
     """The feed's untyped rows above its stored watermark, with the value that the watermark should move to."""
-    watermark = watermarks.watermark_of(read_control_table(spark, folder), MAIN_SOURCE)
-    return watermarks.delta(read_table(spark, folder, "supply_feed"), watermark)
+    watermark = watermarks.watermark_of(read_control_table(spark, tables), MAIN_SOURCE)
+    return watermarks.delta(read_table(spark, tables, "supply_feed"), watermark)
 
 
 INCREMENTAL_DELTA_SQL = f"SELECT *, max(id) OVER () AS max_id FROM supply_feed WHERE id > {sql.FEED_WATERMARK}"
 
 
-def delta_summary(spark: SparkSession, folder: str) -> DataFrame:
+def delta_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each source's backlog above its watermark."""
-    return watermarks.backlog(read_table(spark, folder, "source_extracts"), read_control_table(spark, folder))
+    return watermarks.backlog(read_table(spark, tables, "source_extracts"), read_control_table(spark, tables))
 
 
 DELTA_SUMMARY_SQL = f"""
@@ -35,9 +35,9 @@ FROM {sql.MARKED_EXTRACTS} GROUP BY table_name, watermark
 """
 
 
-def watermark_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def watermark_lookup(spark: SparkSession, tables: Tables) -> DataFrame:
     """The current watermark and state of every known source; 0 for one that was never loaded."""
-    return watermarks.source_states(read_control_table(spark, folder), read_table(spark, folder, "source_extracts"))
+    return watermarks.source_states(read_control_table(spark, tables), read_table(spark, tables, "source_extracts"))
 
 
 WATERMARK_LOOKUP_SQL = """
@@ -48,11 +48,11 @@ LEFT JOIN load_watermarks USING (table_name)
 """
 
 
-def watermark_init(spark: SparkSession, folder: str) -> DataFrame:
+def watermark_init(spark: SparkSession, tables: Tables) -> DataFrame:
     """Register the feed and every extract source in a stored copy of the control table; a second time adds nothing."""
-    warehouse, before = Warehouse.scratch(spark), read_control_table(spark, folder)
+    warehouse, before = Warehouse.scratch(spark), read_control_table(spark, tables)
     warehouse.replace(warehouse.layout.watermarks, before)
-    sources = with_every_label(read_table(spark, folder, "source_extracts"), "table_name", [MAIN_SOURCE])
+    sources = with_every_label(read_table(spark, tables, "source_extracts"), "table_name", [MAIN_SOURCE])
     control.register_sources(warehouse, sources)
     control.register_sources(warehouse, sources)
     after = control.control_table(warehouse).join(before.selectExpr("table_name", "true AS old"), "table_name", "left")
@@ -72,11 +72,11 @@ FROM (SELECT table_name FROM source_extracts UNION SELECT 'supply_feed' EXCEPT S
 """
 
 
-def watermark_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def watermark_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
     """Apply the pending changes to a stored copy of the control table, counting those applied to each source."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(warehouse.layout.watermarks, read_control_table(spark, folder))
-    applied = control.apply_changes(warehouse, read_table(spark, folder, "watermark_changes"))
+    warehouse.replace(warehouse.layout.watermarks, read_control_table(spark, tables))
+    applied = control.apply_changes(warehouse, read_table(spark, tables, "watermark_changes"))
     after = control.control_table(warehouse).drop("watermark_id")
     return after.join(applied, "table_name", "left").fillna(0, ["applied_changes"])
 
@@ -101,9 +101,9 @@ FROM load_watermarks FULL JOIN applied USING (table_name)
 """
 
 
-def watermark_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+def watermark_audit_trail(spark: SparkSession, tables: Tables) -> DataFrame:
     """How each source's watermark was asked to move, resets and rewinds included."""
-    return watermarks.audit_trail(read_table(spark, folder, "watermark_changes"))
+    return watermarks.audit_trail(read_table(spark, tables, "watermark_changes"))
 
 
 WATERMARK_AUDIT_TRAIL_SQL = f"""
@@ -117,12 +117,12 @@ WINDOW trail AS (PARTITION BY table_name ORDER BY changed_at, change_id)
 """
 
 
-def data_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
+def data_loss_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """The rows behind each watermark against the rows that runs report as loaded."""
     return completeness.data_loss_audit(
-        read_table(spark, folder, "source_extracts"),
-        read_control_table(spark, folder),
-        read_table(spark, folder, "load_runs"),
+        read_table(spark, tables, "source_extracts"),
+        read_control_table(spark, tables),
+        read_table(spark, tables, "load_runs"),
     )
 
 
@@ -141,10 +141,10 @@ FROM expected LEFT JOIN reported USING (table_name)
 """
 
 
-def rows_behind_watermark(spark: SparkSession, folder: str) -> DataFrame:
+def rows_behind_watermark(spark: SparkSession, tables: Tables) -> DataFrame:
     """Ids that turned up only after the watermark had passed them."""
-    extracts = read_table(spark, folder, "source_extracts")
-    return completeness.rows_behind_watermark(extracts, read_control_table(spark, folder))
+    extracts = read_table(spark, tables, "source_extracts")
+    return completeness.rows_behind_watermark(extracts, read_control_table(spark, tables))
 
 
 ROWS_BEHIND_WATERMARK_SQL = f"""
@@ -156,9 +156,9 @@ WHERE id <= last_processed_id AND first_extracted_at > last_processed_timestamp
 """
 
 
-def source_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def source_id_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ranges of ids that each source never delivered."""
-    return completeness.id_gaps(read_table(spark, folder, "source_extracts"), read_control_table(spark, folder))
+    return completeness.id_gaps(read_table(spark, tables, "source_extracts"), read_control_table(spark, tables))
 
 
 SOURCE_ID_GAPS_SQL = f"""

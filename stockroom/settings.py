@@ -11,6 +11,7 @@ _TABLE_VARIABLES = {
     "curated": ("ANALYTICS_SCHEMA", "ANALYTICS_TABLE"),
     "watermarks": ("CONTROL_SCHEMA", "WATERMARK_TABLE"),
     "run_log": ("ANALYTICS_SCHEMA", "RUN_LOG_TABLE"),
+    "change_log": ("CONTROL_SCHEMA", "CHANGE_LOG_TABLE"),
 }
 
 

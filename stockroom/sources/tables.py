@@ -1,9 +1,13 @@
-"""The Parquet tables that the ready-made queries read."""
+"""The tables that the ready-made queries read."""
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom import schema
+from stockroom.sources.warehouse import Warehouse
+
+# A folder that holds each table as ``<name>.parquet``, a file or a folder of files; or a warehouse.
+Tables = str | Warehouse
 
 TABLE_TYPES = {
     "supply_feed": schema.FEED_TYPES,
@@ -16,16 +20,30 @@ TABLE_TYPES = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(schema.ddl(TABLE_TYPES[name])).parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    """Read one of the tables with its declared schema."""
+    if isinstance(tables, Warehouse):
+        return _read_stored(tables, name)
+    return spark.read.schema(schema.ddl(TABLE_TYPES[name])).parquet(f"{tables}/{name}.parquet")
 
 
-def read_control_table(spark: SparkSession, folder: str) -> DataFrame:
+def read_control_table(spark: SparkSession, tables: Tables) -> DataFrame:
     """Read ``load_watermarks``, which is empty if it doesn't exist yet. Any other failure is raised."""
     try:
-        return read_table(spark, folder, "load_watermarks")
+        return read_table(spark, tables, "load_watermarks")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.sql(schema.no_rows(schema.WATERMARK_TYPES))
+
+
+def _read_stored(warehouse: Warehouse, name: str) -> DataFrame:
+    stored = {
+        "supply_raw": warehouse.layout.raw,
+        "load_watermarks": warehouse.layout.watermarks,
+        "load_runs": warehouse.layout.run_log,
+        "watermark_changes": warehouse.layout.change_log,
+    }
+    if name not in stored:
+        raise LookupError(f"{name} is a source, which a warehouse doesn't hold. It has {', '.join(stored)}.")
+    return warehouse.read(stored[name], if_absent=TABLE_TYPES[name]).selectExpr(*TABLE_TYPES[name])

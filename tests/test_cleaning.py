@@ -1,3 +1,5 @@
+"""Typing and curating cells. The corrupted numbers are made up for the tests."""
+
 import math
 import random
 

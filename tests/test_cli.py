@@ -42,6 +42,8 @@ def test_a_scheduled_load_is_configured_by_environment_and_options(spark, tmp_pa
 
     assert main(["status"]) == 0
     assert "FAILED" in capsys.readouterr().out
+    assert main(["query", "watermark_audit_trail"]) == 0
+    assert "rewind" in capsys.readouterr().out
     assert main(["view", "product_metrics", "--output", str(tmp_path / "out")]) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "out")), "total_orders", "avg_price") == [(2, 3.0)]
 

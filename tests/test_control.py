@@ -52,6 +52,7 @@ def test_changes_delivered_again_are_neither_applied_nor_set_aside_again(spark,
     assert tuples(control.apply_changes(warehouse, frame(spark, CHANGE_TYPES, changes))) == []
     assert tuples(control.control_table(warehouse), "table_name", "last_processed_id") == [("depot", 9)]
     assert tuples(warehouse.read(control.REFUSED_CHANGES), "change_id") == [(2,)]
+    assert tuples(warehouse.read(warehouse.layout.change_log), "change_id") == [(1,)]
 
 
 def test_a_bad_source_holds_up_no_other_and_a_second_run_adds_nothing(spark, warehouse):

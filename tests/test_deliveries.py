@@ -1,4 +1,4 @@
-"""Delivered files, against a character-by-character parser."""
+"""Delivered files, against a character-by-character parser. The damaged text is made up for the tests."""
 
 import os
 import random

@@ -8,6 +8,9 @@ from stockroom.layout import MAIN_SOURCE, Layout
 from stockroom.operators.gate import QualityGateError
 from stockroom.plans import control, loads
 from stockroom.plans.run_log import run_log
+from stockroom.queries.quality import duplicate_skus, quality_report
+from stockroom.queries.runs import watermark_sync_delay
+from stockroom.queries.watermarks import watermark_audit_trail
 from stockroom.schema import FEED_TYPES, RAW_TYPES, RUN_TYPES
 from stockroom.sources.feeds import TableSource
 from stockroom.sources.warehouse import Warehouse
@@ -193,3 +196,17 @@ def test_run_ids_continue_an_existing_log(spark, warehouse, source):
     assert (row.job_name, row.load_mode) == (MAIN_SOURCE, "incremental")
     assert row.error_message == "Required column 'id' missing"
     assert row.start_time <= row.end_time
+
+
+def test_the_ready_made_queries_read_what_loads_leave(spark, warehouse, source):
+    for skus in ("a", "aab"):
+        loads.incremental_load(warehouse, source(skus))
+    control.set_status(warehouse, MAIN_SOURCE, "paused")
+    control.reset_watermark(warehouse, MAIN_SOURCE)
+
+    trail = tuples(watermark_audit_trail(spark, warehouse), "changed_at", "last_processed_id", "kind")
+    assert [move[1:] for move in trail] == [(1, "first"), (3, "advance"), (0, "reset")]
+    assert tuples(watermark_sync_delay(spark, warehouse).where("verdict != 'missing'"), "run_id") == [(1,), (2,)]
+    assert tuples(duplicate_skus(spark, warehouse), "sku", "duplicate_count") == [("a", 1)]
+    with pytest.raises(LookupError, match="supply_feed"):
+        quality_report(spark, warehouse)

@@ -33,6 +33,7 @@ logger = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger("stockroom").setLevel(logging.INFO)
     options = _parser(Settings.from_environment(os.environ)).parse_args(argv)

@@ -8,6 +8,8 @@ MAIN_SOURCE = "supply_feed"
 
 @dataclass(frozen=True)
 class Layout:
+    """Which tables a load writes. Sources with unrelated ids each need a raw and a curated table of their own."""
+
     raw: str = "raw.supply_chain_data"
     curated: str = "analytics.curated"
     watermarks: str = "control.watermarks"

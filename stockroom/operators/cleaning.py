@@ -79,6 +79,12 @@ def curate(rows: DataFrame) -> DataFrame:
     return keep_last(fill_defaults(rows))
 
 
+def curate_cells(feed: DataFrame) -> DataFrame:
+    """The same as ``curate(coerce_types(feed))``, but typing only the rows that are kept."""
+    keyed = derive(feed, sku=f"coalesce({cells.as_text('sku')}, {_DEFAULTS['sku']})")
+    return fill_defaults(coerce_types(keep_last(keyed)))
+
+
 def merge_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """Upsert one curated table into another; ``action`` tells ``inserted``, ``updated`` and ``kept`` skus apart."""
     columns = ", ".join(delivery.columns)

@@ -21,6 +21,8 @@ class QualityGateError(ValueError):
 
 
 class PassedBatch(NamedTuple):
+    """The size of a batch that passed, and where it moves the watermark; no id if it is empty."""
+
     row_count: int
     max_id: int | None
 

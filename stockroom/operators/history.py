@@ -14,11 +14,14 @@ def observations(raw: DataFrame, tracked: Sequence[str]) -> DataFrame:
     return summarize(dated, ["sku", "inserted_at"], id="max(id)", **{name: f"max_by({name}, id)" for name in tracked})
 
 
-def versions(observed: DataFrame, tracked: Sequence[str]) -> DataFrame:
-    """Turn observations, one per sku and time, into numbered versions that start whenever a tracked value changes."""
+def versions(observed: DataFrame, tracked: Sequence[str], rescan: bool = False) -> DataFrame:
+    """Turn observations, one per sku and time, into numbered versions that start whenever a tracked value changes.
+
+    For ``rescan``, see ``in_order``.
+    """
     states = observed.selectExpr("sku", "inserted_at AS valid_from", f"struct({', '.join(tracked)}) AS state")
     starts = (
-        in_order(states, ["sku"], ["valid_from"])
+        in_order(states, ["sku"], ["valid_from"], rescan)
         .add(previous=last_before("state"))
         .where("NOT state <=> previous")
         .add(earlier=sum_before("1"), valid_to=first_after("valid_from"))

@@ -34,6 +34,7 @@ class View:
         return summarize(rows, self.keys, **self.measures) if self.measures else rows.select(*self.keys).distinct()
 
     def sql(self, relation: str) -> str:
+        """The view's query over ``relation``: the raw table, or the view that is its source."""
         grouping = f" GROUP BY {', '.join(self.keys)}" if self.grouped else ""
         return f"SELECT {', '.join(self._columns())} FROM {relation}{grouping}"
 

@@ -9,7 +9,7 @@ slices carry into it. The rows are shuffled once, and the result doesn't depend
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import text_literal
@@ -92,15 +92,19 @@ def first_after(value: str) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows prepared by ``in_order``. Steps can be chained, and share one shuffle."""
+    """Rows prepared by ``in_order``. Steps can be chained, and share one shuffle.
+
+    ``is_cut`` is the condition for the rows of the groups that have several slices, if any has.
+    """
 
     sliced: DataFrame
     by: tuple[str, ...]
     order: tuple[str, ...]
-    has_cuts: bool
+    is_cut: str | None = None
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
         return self.sliced.drop(_SLICE, _ONLY_GROUP)
 
     def where(self, condition: str) -> "OrderedGroups":
@@ -113,11 +117,11 @@ class OrderedGroups:
         window = _window(part, self.order)
         local = {f"_local_{n}": run.over_window.format(value=run.value, window=window) for n, run in columns.items()}
         rows = derive(self.sliced, **local)
-        if self.has_cuts:
+        if self.is_cut:
             same_part = F.expr(" AND ".join(f"{key} <=> _carry_{key}" for key in part))
             rows = rows.join(F.broadcast(self._carries(columns)), same_part, "left")
         results = (
-            f"{run.combined.format(local=f'_local_{n}', carried=f'_carry_{n}' if self.has_cuts else 'NULL')} AS {n}"
+            f"{run.combined.format(local=f'_local_{n}', carried=f'_carry_{n}' if self.is_cut else 'NULL')} AS {n}"
             for n, run in columns.items()
         )
         return replace(self, sliced=rows.selectExpr(*(f"`{name}`" for name in self.sliced.columns), *results))
@@ -126,7 +130,7 @@ class OrderedGroups:
         """What reaches each slice of a cut group from its other slices: at most 2 * MAX_SLICES rows for any data."""
         part, order, window = (*self.by, _SLICE), ", ".join(self.order), _window(self.by, [_SLICE])
         slices = summarize(
-            self.sliced.where(f"{_SLICE} IS NOT NULL"),
+            self.sliced.where(self.is_cut),
             part,
             **{f"_all_{n}": run.of_slice.format(value=run.value, order=order) for n, run in columns.items()},
         )
@@ -148,9 +152,14 @@ def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str], rescan: b
     else:
         rows, measured = checkpoint_and_measure(rows, rows="count(*)")
         row_count = measured["rows"]
-    slice_no = _slice_numbers(rows, by, order, row_count)
-    sliced = derive(rows, **{_SLICE: slice_no or "CAST(NULL AS INT)"})
-    return OrderedGroups(sliced, tuple(by), tuple(order), has_cuts=slice_no is not None)
+    group = f"xxhash64({', '.join(by)})"
+    key = [f"{group} AS _group", *order]
+    cuts = _find_cuts(rows.selectExpr(*key), row_count)
+    if not cuts:
+        return OrderedGroups(derive(rows, **{_SLICE: "CAST(NULL AS INT)"}), tuple(by), tuple(order))
+    is_cut = f"{group} IN ({', '.join(sorted({str(cut.group) for cut in cuts}))})"
+    sliced = _with_slices(rows, f"struct({', '.join(key)})", is_cut, [cut.json for cut in cuts])
+    return OrderedGroups(sliced, tuple(by), tuple(order), is_cut)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -182,28 +191,25 @@ def _window(by: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}"
 
 
-def _slice_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int) -> str | None:
-    """SQL for each row's slice, rising along its group and null in groups that aren't cut. None if no group is."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+def _find_cuts(keys: DataFrame, row_count: int) -> list[Row]:
+    """Rising keys that cut the large groups into slices: each one's ``group`` hash, and the key itself as ``json``."""
+    slice_rows = int(keys.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     slices, step = min(row_count // slice_rows, MAX_SLICES), min(_SAMPLES_PER_SLICE, slice_rows)
     if slices < 2:
-        return None
-    group = f"xxhash64({', '.join(by)})"
-    key = f"struct({group} AS _group, {', '.join(order)})"
-    sample = rows.select(*by, *order).sample(step * slices / row_count, seed=0)
+        return []
+    sample = keys.sample(step * slices / row_count, seed=0).selectExpr("sort_array(collect_list(struct(*))) AS keys")
     # A sampled key is a cut if the key a whole slice before it belongs to the same group.
-    cuts = sample.selectExpr(f"sort_array(collect_list({key})) AS keys").selectExpr(
-        f"filter(keys, (key, n) -> n % {step} = 0 AND get(keys, n - {step})._group = key._group) AS cuts"
-    )
-    text, count, hot = cuts.selectExpr(f"to_json(cuts, {_EXACT})", "size(cuts)", "array_distinct(cuts._group)").first()
-    if not count:
-        return None
-    constant = f"sort_array(from_json({text_literal(text)}, '{cuts.dtypes[0][1]}', {_EXACT}))"
-    return f"CASE WHEN {group} IN ({', '.join(map(str, hot))}) THEN {_count_up_to(key, constant, count)} END"
-
-
-def _count_up_to(key: str, cuts: str, count: int) -> str:
-    """How many of the ``count`` sorted ``cuts`` are at or below ``key``, by binary search."""
-    strides = ", ".join(str(2**power) for power in reversed(range(count.bit_length())))
-    advance = f"(_passed, _stride) -> if(get({cuts}, _passed + _stride - 1) <= _key, _passed + _stride, _passed)"
-    return f"transform(array({key}), _key -> aggregate(array({strides}), 0, {advance}))[0]"
+    cuts = f"filter(keys, (key, n) -> n % {step} = 0 AND get(keys, n - {step})._group = key._group)"
+    found = sample.selectExpr(f"explode(slice({cuts}, 1, {MAX_SLICES})) AS cut")
+    return found.selectExpr("cut._group AS group", f"to_json(cut, {_EXACT}) AS json").collect()
+
+
+def _with_slices(rows: DataFrame, key: str, is_cut: str, cuts: Sequence[str]) -> DataFrame:
+    """Number the slices of the groups that are cut, by a binary search among the ``cuts``: one projection per step."""
+    ((_, kind),) = rows.selectExpr(key).dtypes
+    searched = derive(rows, _key=f"CAST({key} AS {kind})", **{_SLICE: f"CASE WHEN {is_cut} THEN 0 END"})
+    for level in reversed(range(len(cuts).bit_length())):
+        middles = f"[{','.join(cuts[2**level - 1 :: 2 ** (level + 1)])}]"
+        middle = f"get(from_json({text_literal(middles)}, 'array<{kind}>', {_EXACT}), {_SLICE})"
+        searched = derive(searched, **{_SLICE: f"2 * {_SLICE} + if({middle} <= _key, 1, 0)"})
+    return searched.drop("_key")

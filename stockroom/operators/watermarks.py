@@ -5,9 +5,10 @@ A source without a row, or with a null there, has watermark 0. No load reads the
 
 from pyspark.sql import DataFrame
 
+from stockroom.functions.id_words import bit_of, ids_in, word_of
 from stockroom.functions.times import time_literal, utc_now
 from stockroom.operators.frames import derive, lookup, overall, summarize
-from stockroom.operators.ordering import first_after, in_order, last_before, number_rows
+from stockroom.operators.ordering import first_after, in_order, last_before, number_rows, rank_values
 from stockroom.schema import WATERMARK_TYPES
 
 # The statuses that the control table accepts; a new source starts in the first.
@@ -33,6 +34,20 @@ def delta(rows: DataFrame, watermark: int) -> DataFrame:
     return new.withColumn("max_id", overall(new, "max(id)"))
 
 
+def batch_ends(rows: DataFrame, batch_rows: int) -> list[int]:
+    """The watermarks that loads of ``batch_rows`` ids each would reach, in order. The last is the highest id.
+
+    Only packed ids are ranked, and one number per load is returned.
+    """
+    words = summarize(rows.where("id IS NOT NULL"), [f"{word_of('id')} AS word"], bits=f"bit_or({bit_of('id')})")
+    ranked = rank_values(derive(words, frequency="bit_count(bits)"), [], ["word"])
+    is_end = f"(below + n + 1) % {batch_rows:d} = 0 OR (above = 0 AND n + 1 = frequency)"
+    ends = ranked.where(f"below % {batch_rows:d} + frequency >= {batch_rows:d} OR above = 0").selectExpr(
+        f"explode(filter({ids_in('word', 'bits')}, (id, n) -> {is_end}))"
+    )
+    return sorted(id_ for (id_,) in ends.collect())
+
+
 def backlog(extracts: DataFrame, control: DataFrame) -> DataFrame:
     """Per source: how many rows wait above its watermark, since when, and where the watermark would move."""
     return summarize(

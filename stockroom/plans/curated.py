@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stockroom.operators.cleaning import curate, merge_delivery
+from stockroom.operators.cleaning import curate, curate_cells, merge_delivery
 from stockroom.sources.warehouse import Change, Warehouse
 
 
@@ -11,10 +11,10 @@ def replace_curated(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return warehouse.replace(warehouse.layout.curated, curate(records).drop("id"))
 
 
-def upsert_curated(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Merge a typed delivery in by sku. Its rows win whole, and ``action`` records what happened to each sku."""
+def upsert_curated(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
+    """Type a delivery and merge it in by sku. Its rows win whole, and ``action`` records what happened to each sku."""
     table = warehouse.layout.curated
-    delivery = curate(records).drop("id")
+    delivery = curate_cells(cells).drop("id")
 
     def merge(change: Change) -> DataFrame:
         return change.replace(table, merge_delivery(change.read(table, if_absent=dict(delivery.dtypes)), delivery))

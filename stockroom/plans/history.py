@@ -30,8 +30,8 @@ def merge_history(
 
     def merge(change: Change) -> None:
         if not change.parts(table):
-            change.append(log, by_day(batch, "inserted_at"))
-            change.replace(table, versions(batch, tracked))
+            first = change.append(log, by_day(batch, "inserted_at"))
+            change.replace(table, versions(first, tracked, rescan=True))
             return
         known = observations(change.read(log).where(in_reach), []).withColumnRenamed("id", "known_id")
         compared = batch.join(known, ["sku", "inserted_at"], "left")

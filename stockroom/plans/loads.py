@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.times import time_literal
 from stockroom.operators.cleaning import coerce_types, curate
-from stockroom.operators.frames import derive, overall, summarize
+from stockroom.operators.frames import derive, overall
 from stockroom.operators.gate import QualityGateError, enforce_ids, with_id_column
-from stockroom.operators.ordering import number_rows
 from stockroom.operators.quality import quality_report
+from stockroom.operators.watermarks import batch_ends
 from stockroom.plans.control import advance_watermark, read_watermark
 from stockroom.plans.run_log import Run, logged_run
 from stockroom.schema import RAW_TYPES, RECORD_TYPES
@@ -37,6 +37,8 @@ INCREMENTAL_FLAGS = ("true", "1", "yes", "on")
 
 @dataclass(frozen=True)
 class LoadResult:
+    """What a finished load did. Incremental loads give the watermarks, snapshots the quality report."""
+
     run_id: int
     load_mode: str
     rows_processed: int
@@ -46,6 +48,7 @@ class LoadResult:
 
     @property
     def result(self) -> str:
+        """The outcome in a few words."""
         return "SUCCESS: No new data" if self.load_mode == "incremental" and not self.rows_processed else "SUCCESS"
 
 
@@ -186,8 +189,4 @@ def _cut_by_id(backlog: DataFrame, batch_rows: int) -> list[DataFrame]:
     """The backlog in consecutive id ranges. Rows that lack an id go to the first, where the gate stops them."""
     if "id" not in backlog.columns:
         return [backlog]
-    ranked = number_rows(backlog.select("id").where("id IS NOT NULL"), ["id"], "rank")
-    ends = summarize(ranked, [f"(rank - 1) DIV {batch_rows:d}"], last_id="max(id)")
-    # One row per load that is about to run.
-    last_ids = sorted({row.last_id for row in ends.collect()})
-    return [backlog.where(f"id <= {last_id:d} OR id IS NULL") for last_id in last_ids] or [backlog]
+    return [backlog.where(f"id <= {end:d} OR id IS NULL") for end in batch_ends(backlog, batch_rows)] or [backlog]

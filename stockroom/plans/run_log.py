@@ -18,6 +18,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Run:
+    """A load that has started."""
+
     id: int
     job_name: str
     load_mode: str

@@ -66,7 +66,7 @@ def curated_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
     """Store the curated raw layer and merge the feed into it by sku."""
     warehouse = Warehouse.scratch(spark)
     replace_curated(warehouse, read_table(spark, tables, "supply_raw").drop("inserted_at"))
-    return upsert_curated(warehouse, coerce_types(spark, tables))
+    return upsert_curated(warehouse, read_table(spark, tables, "supply_feed"))
 
 
 CURATED_UPSERT_SQL = f"""

@@ -1,5 +1,6 @@
 """Incremental loads from the tables into a new warehouse."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,7 @@ FROM batches
 def backfill_in_rounds(spark: SparkSession, tables: Tables) -> DataFrame:
     """Work the whole feed off in six loads of equal size, and report the stored tables after each."""
     warehouse, feed = Warehouse.scratch(spark), read_table(spark, tables, "supply_feed")
-    batch_rows = max(-(-feed.count() // BACKFILL_LOADS), 1)
+    batch_rows = max(math.ceil(feed.count() / BACKFILL_LOADS), 1)
     progress = [spark.sql(no_rows(_PROGRESS_TYPES))]
     for number, load in enumerate(loads.backfill(warehouse, TableSource(feed), batch_rows), start=1):
         figures = (number, load.watermark_before, load.watermark_after, load.rows_processed)

@@ -112,7 +112,10 @@ DIM_LOCATION_SQL = "SELECT DISTINCT location FROM supply_raw"
 
 
 def mart_publish(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Set up a new warehouse, move the raw layer in, set it up again, and measure each view through the catalog."""
+    """Set up a new warehouse, move the raw layer in, set it up again, and measure each view through the catalog.
+
+    The views stay published, in databases whose names start with ``mart_`` and a random suffix.
+    """
     warehouse, prefix = Warehouse.scratch(spark), f"mart_{uuid.uuid4().hex}_"
     publish.set_up(warehouse, prefix)
     loads.adopt_raw(warehouse, read_table(spark, tables, "supply_raw"))

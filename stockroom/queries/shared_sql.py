@@ -12,15 +12,18 @@ MARKED_EXTRACTS = """(
 
 
 def missing(cell: str) -> str:
+    """True for a null cell or a null token."""
     return f"({cell} IS NULL OR {cell} IN {NULL_TOKENS})"
 
 
 def number(cell: str) -> str:
+    """True for a cell that is written as a number."""
     pattern = r"[[:space:]]*[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?[[:space:]]*|[+-]?inf(inity)?"
     return f"regexp_full_match({cell}, '(?i){pattern}')"
 
 
 def typed(name: str) -> str:
+    """A record column of cells in its declared type."""
     bare = f"regexp_replace({name}, '[[:space:]]', '', 'g')"
     exact = f"TRY_CAST({bare} AS DECIMAL(38, 18))"
     return {
@@ -31,20 +34,24 @@ def typed(name: str) -> str:
 
 
 def filled(relation: str) -> str:
+    """The typed records with defaults in place of nulls."""
     defaults = {**dict.fromkeys(NUMERIC_COLUMNS, "0"), **dict.fromkeys(TEXT_COLUMNS, "'UNKNOWN'")}
     columns = ", ".join(f"coalesce({name}, {defaults[name]}) AS {name}" for name in RECORD_COLUMNS)
     return f"(SELECT id, {columns} FROM {relation})"
 
 
 def last_per_sku(relation: str) -> str:
+    """The row with the highest id of each sku."""
     return f"(SELECT * FROM {relation} QUALIFY id = max(id) OVER (PARTITION BY sku))"
 
 
 def curated(relation: str) -> str:
+    """The curated form of typed records."""
     return last_per_sku(filled(relation))
 
 
 def seconds(start: str, end: str) -> str:
+    """Signed seconds between two times."""
     return f"((epoch_us({end}) - epoch_us({start})) / 1e6)"
 
 

@@ -17,6 +17,8 @@ _TABLE_VARIABLES = {
 
 @dataclass(frozen=True)
 class Settings:
+    """The defaults of the command line; None where the environment says nothing."""
+
     warehouse_path: str | None
     csv_path: str | None
     incremental: str | None

@@ -48,6 +48,7 @@ class TableSource:
     name: str = MAIN_SOURCE
 
     def read(self, spark: SparkSession, after: int | None = None, bookmark: dict | None = None) -> Batch:
+        """See ``Source``. An id that isn't a whole number becomes null."""
         id_type = dict(self.rows.dtypes).get("id")
         rows = conform_columns(self.rows, keep=["id"] if id_type else [])
         if id_type not in (None, "bigint"):
@@ -88,6 +89,7 @@ class CsvSource:
     required: Sequence[str] = RECORD_COLUMNS
 
     def read(self, spark: SparkSession, after: int | None = None, bookmark: dict | None = None) -> Batch:
+        """See ``Source``. A missing column, a malformed record or a file with another header raises."""
         start = _Bookmark(**bookmark or {})
         files = self._list_files(spark, start.file)
         if after is None or after < start.id_before or files.before_start != start.files_before:

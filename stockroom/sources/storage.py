@@ -11,6 +11,7 @@ class Storage:
         self._files = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
     def size(self, folder: str) -> int:
@@ -18,6 +19,7 @@ class Storage:
         return self._files.getContentSummary(self._path(folder)).getLength()
 
     def read(self, file: str) -> bytes:
+        """A small file's whole content."""
         stream = self._files.open(self._path(file))
         try:
             return stream.readAllBytes()
@@ -33,4 +35,5 @@ class Storage:
             stream.close()
 
     def rename(self, source: str, target: str) -> None:
+        """Give a folder a new name. If that name is taken, the files there stay as they are."""
         self._files.rename(self._path(source), self._path(target))

@@ -205,7 +205,10 @@ class Change:
         return self.read_parts(table, [part])
 
     def append(self, table: str, rows: DataFrame, **facts: Any) -> DataFrame:
-        """Add ``rows`` to the table, creating it if need be, and return them as stored."""
+        """Add ``rows`` to the table, creating it if need be, and return them as stored.
+
+        In a table that also takes upserts, their keys must be new.
+        """
         types, part = dict(rows.dtypes), self._warehouse.write_part(table, rows) | facts
 
         def extended(entry: _Table | None) -> _Table:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stockroom.functions.times import time_literal, utc_now
-from stockroom.operators.cleaning import coerce_types, curate
+from stockroom.operators.cleaning import coerce_types, curate_cells
 from stockroom.operators.days import by_day, checkpoint_with_days
 from stockroom.operators.frames import derive, lookup
 from stockroom.operators.watermarks import with_watermarks
@@ -35,7 +35,7 @@ def maintain_curated(feed: DataFrame, warehouse: Warehouse, every: str | None =
     """Keep each sku's highest-id record in the curated table, in whatever order the source cells arrive."""
 
     def merge(change: Change, cells: DataFrame) -> None:
-        arrived = curate(coerce_types(cells))
+        arrived = curate_cells(cells)
         compared = arrived.join(curated_table(change).selectExpr("sku", "id AS stored_id"), "sku", "left")
         newer = compared.where("stored_id IS NULL OR id > stored_id").selectExpr(*CURATED_TYPES)
         change.upsert(change.layout.curated, checkpoint(newer), ["sku"])

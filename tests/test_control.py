@@ -2,6 +2,7 @@ from datetime import datetime
 
 import pytest
 
+from stockroom.operators.watermarks import batch_ends
 from stockroom.plans import control, multi_source
 from stockroom.schema import CHANGE_TYPES, EXTRACT_TYPES, WATERMARK_TYPES
 from stockroom.sources.tables import read_control_table
@@ -38,6 +39,14 @@ def test_writing_one_row_leaves_the_rest_alone(spark, warehouse):
     ]
 
 
+@pytest.mark.usefixtures("many_slices")
+@pytest.mark.parametrize("batch_rows", [1, 64, 101, 1000])
+def test_batches_end_at_every_so_many_ids_and_at_the_last(spark, batch_rows):
+    ids = [-70, *range(200), *range(1000, 2000, 10), 2**63 - 1]
+    rows = frame(spark, {"id": "bigint"}, [{"id": id_} for id_ in [None, *ids]])
+    assert batch_ends(rows, batch_rows) == sorted({*ids[batch_rows - 1 :: batch_rows], ids[-1]})
+
+
 def test_an_unknown_status_is_refused(warehouse):
     with pytest.raises(ValueError, match="Active"):
         control.set_status(warehouse, "depot", "Active")

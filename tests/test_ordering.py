@@ -87,7 +87,13 @@ def test_small_groups_get_one_plain_window(spark):
 
 def test_the_cuts_are_parsed_once_and_not_per_row(spark, rows):
     plan = plan_of(ordering.in_order(frame(spark, TYPES, rows), ["key"], ["turn"]).sliced)
-    assert "aggregate(" in plan and "json" not in plan.lower() and "sort_array" not in plan
+    assert "<= _key" in plan and "json" not in plan.lower()
+
+
+def test_the_number_of_slices_has_a_fixed_bound(spark):
+    ordered = ordering.in_order(spark.range(4 * ordering.MAX_SLICES), [], ["id"])
+    assert ordered.sliced.select("_slice").distinct().count() == pytest.approx(ordering.MAX_SLICES, rel=0.05)
+    assert ordered.add(n=ordering.sum_before("1")).rows.where("n = id").count() == 4 * ordering.MAX_SLICES
 
 
 def test_numbering_has_no_gaps(spark, rows):

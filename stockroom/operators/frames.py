@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stockroom.functions.times import month_of
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-BROADCAST_LIMIT_ROWS = 250_000
+# Enough for one row per split of a 100 TB scan, which is about 200 MB with the file names.
+BROADCAST_LIMIT_ROWS = 1_000_000
 SALTS = 64
 
 

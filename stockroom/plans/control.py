@@ -1,4 +1,4 @@
-"""Writes to the stored control table. Each is also appended to the change log, which is its audit trail."""
+"""Writes to the stored control table. Every new watermark or status is also appended to the change log."""
 
 from pyspark.sql import DataFrame
 

@@ -78,7 +78,7 @@ def _follow_both_starts(lines: DataFrame) -> DataFrame:
 
 
 def _settle(guessed: DataFrame) -> DataFrame:
-    """Whether each split really ``starts_inside`` quotes, and how many ``records_before`` it its file has begun.
+    """Whether each split really ``starts_inside`` quotes, and its file's ``records_before`` it.
 
     A split leaves the quoting as it found it, flips it, or settles it whatever it was. So a split
     starts inside quotes if the last settling split and the flips since then add up to an odd number.

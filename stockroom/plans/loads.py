@@ -104,8 +104,8 @@ def incremental_load(warehouse: Warehouse, source: Source) -> LoadResult:
     Raw rows above the watermark, which a snapshot or a reset leaves behind, are replaced by the
     new batch, so the raw table never holds an id twice.
     """
-    if not warehouse.layout.watermarks:
-        raise ValueError("Incremental loads need a control table")
+    if not (warehouse.layout.watermarks and warehouse.layout.change_log):
+        raise ValueError("Incremental loads need a control table and its change log")
     bookmark_note = f"bookmark of {source.name}"
 
     def load_delta(change: Change) -> LoadResult:

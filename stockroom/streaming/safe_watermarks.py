@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockroom.functions.id_words import bit_of, bits_above, word_of
 from stockroom.operators.completeness import pack_ids, unbroken_up_to
 from stockroom.operators.frames import derive, lookup, summarize
-from stockroom.operators.watermarks import untracked, with_watermarks
+from stockroom.operators.watermarks import with_watermarks
 from stockroom.session import checkpoint
 from stockroom.sources.warehouse import Change, Warehouse
 from stockroom.streaming.plumbing import write_batches
@@ -24,20 +24,24 @@ def advance_safe_watermarks(
     """Advance each source from its watermark in ``control`` over the ids that have arrived without a gap.
 
     The ids that wait behind a gap are kept packed in a table, not in per-source state, so a source
-    with a large backlog is spread over many tasks. For ``every``, see ``write_batches``.
+    with a large backlog is spread over many tasks. A batch updates only the sources that occur in
+    it. For ``every``, see ``write_batches``.
     """
 
     def advance(change: Change, rows: DataFrame) -> None:
-        arrived = change.read(WAITING_IDS, if_absent=_WORD_TYPES).union(pack_ids(rows))
-        words = checkpoint(summarize(arrived, ["table_name", "word"], bits="bit_or(bits)"))
-        known = change.read(SAFE_WATERMARKS, if_absent=_MARK_TYPES)
-        newcomers = with_watermarks(untracked(known, words), control).select("table_name", "watermark", "watermark")
-        marks = checkpoint(known.union(newcomers))
+        arrived = checkpoint(pack_ids(rows))
+        marks = checkpoint(_marks_of(arrived, change.read(SAFE_WATERMARKS, if_absent=_MARK_TYPES), control))
+        waiting = change.read(WAITING_IDS, if_absent=_WORD_TYPES)
+        words = summarize(_above(waiting.union(arrived), marks), ["table_name", "word"], bits="bit_or(bits)")
         # With the watermark itself as its lowest id, a source's first streak ends at the new watermark.
         seeds = marks.selectExpr("table_name", word_of("safe_watermark"), bit_of("safe_watermark"))
-        reached = marks.join(unbroken_up_to(_above(words, marks).union(seeds)), "table_name")
-        moved = change.replace(SAFE_WATERMARKS, derive(reached, safe_watermark="last_id").select(*_MARK_TYPES))
-        change.replace(WAITING_IDS, _above(words, moved))
+        words = checkpoint(words.where("bits != 0").union(seeds))
+        reached = derive(marks.join(unbroken_up_to(words), "table_name"), safe_watermark="last_id")
+        moved = checkpoint(reached.select(*_MARK_TYPES))
+        change.upsert(SAFE_WATERMARKS, moved, ["table_name"])
+        # An empty word per source lets the upsert clear those that have nothing waiting any more.
+        left = _above(words, moved).where("bits != 0").union(moved.selectExpr("table_name", "0L", "0L"))
+        change.upsert(WAITING_IDS, left, ["table_name"])
 
     return write_batches(extracts.select("table_name", "id"), warehouse, SAFE_WATERMARKS, advance, every=every)
 
@@ -50,6 +54,15 @@ def safe_watermarks(warehouse: Warehouse) -> DataFrame:
     return derive(marks, waiting_ids="coalesce(waiting_ids, 0)")
 
 
+def _marks_of(arrived: DataFrame, stored: DataFrame, control: DataFrame) -> DataFrame:
+    """Where each source in ``arrived`` stands. One that is new starts from ``control``."""
+    sources = with_watermarks(arrived.select("table_name").distinct(), control).join(stored, "table_name", "left")
+    return sources.selectExpr(
+        "table_name", *(f"coalesce({name}, watermark) AS {name}" for name in ("start_watermark", "safe_watermark"))
+    )
+
+
 def _above(words: DataFrame, marks: DataFrame) -> DataFrame:
-    cut = derive(lookup(words, marks, ["table_name"]), bits=bits_above("word", "bits", "safe_watermark"))
-    return cut.where("bits != 0").select(*_WORD_TYPES)
+    """The words of the sources in ``marks``, without the ids that their safe watermark has passed."""
+    own = lookup(words, marks, ["table_name"], "inner")
+    return derive(own, bits=bits_above("word", "bits", "safe_watermark")).select(*_WORD_TYPES)

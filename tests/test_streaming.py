@@ -117,6 +117,7 @@ def test_copies_are_recognized_at_both_ends_of_a_batchs_time_span(warehouse, inb
     assert tuples(warehouse.read(ingest.STREAMED_EXTRACTS), "id") == [(n,) for n in range(1, 6)]
 
 
+@pytest.mark.usefixtures("upserts")
 def test_a_watermark_waits_at_a_gap_until_it_is_filled(warehouse, inbox, control):
     extracts = inbox(EXTRACT_TYPES)
 
@@ -127,6 +128,7 @@ def test_a_watermark_waits_at_a_gap_until_it_is_filled(warehouse, inbox, control
 
     assert after(a=[3, 61, 62, 63, *range(65, 200), 300], b=[None]) == [("a", 60, 63, 136), ("b", 0, 0, 0)]
     assert after(a=[64, 64, 300], c=[2]) == [("a", 60, 199, 1), ("b", 0, 0, 0), ("c", 0, 0, 1)]
+    assert after(c=[1]) == [("a", 60, 199, 1), ("b", 0, 0, 0), ("c", 0, 2, 0)]
 
 
 def test_alerts_do_not_depend_on_which_stream_is_ahead(warehouse, inbox):

@@ -41,15 +41,16 @@ def tokenize_pieces(
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     added = StructType.fromDDL(_PIECE)
-    docs = docs.drop(*added.names)
+    # One struct carries the other columns, as mapInArrow can't take every name that a column may have.
+    docs = docs.drop(*added.names).select("text", F.struct("*").withField("text", F.lit(False)).alias("row"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition, special_as_text)
         for batch in batches:
             for rows, ids, offsets in encoder.encode(batch["text"]):
-                yield _pieces(batch.drop_columns("text")[rows], ids, offsets, capacity, end_id)
+                yield _pieces(batch["row"][rows], ids, offsets, capacity, end_id)
 
-    return docs.mapInArrow(cut, StructType([*docs.drop("text").schema, *added]))
+    return docs.mapInArrow(cut, StructType([docs.schema["row"], *added])).select("row.*", *added.names).drop("text")
 
 
 class Encoder:
@@ -96,7 +97,9 @@ class Encoder:
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The number of each word and each text's first word; then the distinct words' ids and their offsets."""
         data, text_offsets = utf8_bytes(texts)
-        is_cut = np.append(self._is_space[data[:-1]] & self._opens_word[data[1:]], [False] * min(len(data) + 1, 2))
+        opens_word = np.append(self._opens_word[data], False)
+        opens_word[text_offsets] = False
+        is_cut = np.append(self._is_space[data] & opens_word[1:], False)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded, firsts = from_utf8_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_offsets)
@@ -131,7 +134,7 @@ def _is_plain_byte_level(parts: dict) -> bool:
     )
 
 
-def _pieces(rows: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
+def _pieces(rows: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int, end_id: int) -> pa.RecordBatch:
     sizes = np.diff(offsets) + 1
     counts = -(-sizes // capacity)
     owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
@@ -139,6 +142,5 @@ def _pieces(rows: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray, capacity
     starts = np.maximum(stops - capacity, 0)
     buffers = [(4 * offsets_of(stops - starts)).astype(np.int32), np.insert(ids, offsets[1:], end_id)]
     packed = pa.Array.from_buffers(pa.binary(), len(owners), [None, *map(pa.py_buffer, buffers)])
-    columns = [column.take(owners) for column in rows.columns]
-    added = [numbers.astype(np.int32), starts, stops - starts, packed]
-    return pa.record_batch([*columns, *added], [*rows.column_names, "piece", "start", "length", "ids"])
+    columns = [rows.take(owners), numbers.astype(np.int32), starts, stops - starts, packed]
+    return pa.record_batch(columns, ["row", "piece", "start", "length", "ids"])

@@ -35,9 +35,8 @@ class NetworkSettings:
     steps: int = 500
     batch_texts: int = 32
     learning_rate: float = 0.01
-    embedding_rate: float = 0.1
+    embedding_rate: float = 0.05
     weight_decay: float = 0.001
-    word_dropout: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -105,11 +104,11 @@ def train_network(
         batch = np.concatenate([random.choice(members, settings.batch_texts // 2) for members in classes])
         counts = words.offsets[batch + 1] - words.offsets[batch]
         stream, starts = _spaced(words.ids[ranges(words.offsets[batch], counts)], counts, network.reach)
-        stream[random.random(len(stream)) < settings.word_dropout] = -1
+        inputs = rows.take(stream, axis=1)
 
         # Pooling passes the gradient to one window per text and filter, so only those are kept.
-        strongest = _strongest_windows(network, rows, stream, starts)
-        winners = rows[:, stream[strongest[..., None] + np.arange(network.reach)]]
+        strongest = _strongest_windows(network, inputs, starts)
+        winners = inputs[:, strongest[..., None] + np.arange(network.reach)]
         windows = network.embeddings[winners].sum(axis=0).reshape(len(batch), *network.filters.shape)
         hidden = np.maximum((windows * network.filters).sum(axis=2) + network.filter_biases, 0)
         errors = (sigmoid(hidden @ network.weights + network.bias) - labels[batch]) / len(batch)
@@ -172,8 +171,8 @@ def _windows(vectors: np.ndarray, reach: int) -> np.ndarray:
     return np.ascontiguousarray(sliding_window_view(vectors.ravel(), reach * dimensions)[::dimensions])
 
 
-def _strongest_windows(network: Network, rows: np.ndarray, stream: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each text and filter, where in ``stream`` the filter responds most."""
-    vectors = network.embeddings.take(rows.take(stream, axis=1), axis=0).sum(axis=0)
+def _strongest_windows(network: Network, inputs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each text and filter, where the filter responds most. ``inputs`` are the embedding rows of each word."""
+    vectors = network.embeddings.take(inputs, axis=0).sum(axis=0)
     responses = network.filters @ _windows(vectors, network.reach).T
     return np.stack([begin + responses[:, begin:end].argmax(axis=1) for begin, end in zip(starts, starts[1:])])

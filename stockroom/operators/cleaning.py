@@ -66,17 +66,17 @@ def fill_defaults(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(filled.get(name, f"`{name}`") for name in rows.columns))
 
 
-def keep_last(rows: DataFrame, keys: Sequence[str] = ("sku",), order: str = "id") -> DataFrame:
-    """The whole row with the highest ``order`` for each key; null keys are one group."""
-    return first_per_group(rows, keys, [F.desc(order)]).drop("place")
+def keep_last(rows: DataFrame, keys: Sequence[str] = ("sku",), order: Sequence[str] = ("id",)) -> DataFrame:
+    """The whole row that is last in ``order``, where null comes first, for each key; null keys are one group."""
+    return first_per_group(rows, keys, [F.desc(name) for name in order]).drop("place")
 
 
-def curate(rows: DataFrame) -> DataFrame:
+def curate(rows: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
     """The curated form of typed rows: defaults filled in, then the last row of each sku.
 
     Filling comes first, so rows without a sku compete with those whose sku is ``UNKNOWN``.
     """
-    return keep_last(fill_defaults(rows))
+    return keep_last(fill_defaults(rows), order=order)
 
 
 def curate_cells(feed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.text import text_literal
 from stockroom.operators.frames import derive, summarize
-from stockroom.session import checkpoint_and_measure
+from stockroom.session import checkpoint, checkpoint_and_measure
 
 # Slices hold about this many rows, or more where there would otherwise be over MAX_SLICES.
 SLICE_ROWS_SETTING = "spark.stockroom.sliceRows"
@@ -92,9 +92,10 @@ def first_after(value: str) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows prepared by ``in_order``. Steps can be chained, and share one shuffle.
+    """Rows prepared by ``in_order``. Steps can be chained, and their result takes one shuffle.
 
-    ``is_cut`` is the condition for the rows of the groups that have several slices, if any has.
+    ``is_cut`` is the condition for the rows of the groups that have several slices, if any has. Each
+    step then makes a pass of its own over those rows, to store what their slices carry.
     """
 
     sliced: DataFrame
@@ -119,7 +120,7 @@ class OrderedGroups:
         rows = derive(self.sliced, **local)
         if self.is_cut:
             same_part = F.expr(" AND ".join(f"{key} <=> _carry_{key}" for key in part))
-            rows = rows.join(F.broadcast(self._carries(columns)), same_part, "left")
+            rows = rows.join(F.broadcast(checkpoint(self._carries(columns))), same_part, "left")
         results = (
             f"{run.combined.format(local=f'_local_{n}', carried=f'_carry_{n}' if self.is_cut else 'NULL')} AS {n}"
             for n, run in columns.items()

@@ -34,8 +34,8 @@ def delta(rows: DataFrame, watermark: int) -> DataFrame:
     return new.withColumn("max_id", overall(new, "max(id)"))
 
 
-def batch_ends(rows: DataFrame, batch_rows: int) -> list[int]:
-    """The watermarks that loads of ``batch_rows`` ids each would reach, in order. The last is the highest id.
+def batch_ends(rows: DataFrame, batch_rows: int, loads: int) -> list[int]:
+    """The watermarks that the next ``loads`` of ``batch_rows`` ids each would reach, up to the highest id.
 
     Only packed ids are ranked, and one number per load is returned.
     """
@@ -43,9 +43,9 @@ def batch_ends(rows: DataFrame, batch_rows: int) -> list[int]:
     ranked = rank_values(derive(words, frequency="bit_count(bits)"), [], ["word"])
     is_end = f"(below + n + 1) % {batch_rows:d} = 0 OR (above = 0 AND n + 1 = frequency)"
     ends = ranked.where(f"below % {batch_rows:d} + frequency >= {batch_rows:d} OR above = 0").selectExpr(
-        f"explode(filter({ids_in('word', 'bits')}, (id, n) -> {is_end}))"
+        f"explode(filter({ids_in('word', 'bits')}, (id, n) -> {is_end})) AS id"
     )
-    return sorted(id_ for (id_,) in ends.collect())
+    return [id_ for (id_,) in ends.orderBy("id").limit(loads).collect()]
 
 
 def backlog(extracts: DataFrame, control: DataFrame) -> DataFrame:

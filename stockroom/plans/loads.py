@@ -7,14 +7,14 @@ that overlap, the later one starts over from what the earlier one published.
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.times import time_literal
-from stockroom.operators.cleaning import coerce_types, curate
+from stockroom.operators.cleaning import coerce_types, curate, fill_defaults
 from stockroom.operators.frames import derive, overall
 from stockroom.operators.gate import QualityGateError, enforce_ids, with_id_column
 from stockroom.operators.quality import quality_report
@@ -22,22 +22,39 @@ from stockroom.operators.watermarks import batch_ends
 from stockroom.plans.control import advance_watermark, read_watermark
 from stockroom.plans.run_log import Run, logged_run
 from stockroom.schema import RAW_TYPES, RECORD_TYPES
+from stockroom.session import checkpoint
 from stockroom.sources.feeds import Source, TableSource
 from stockroom.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Raw rows also say which run wrote them and which watermark that run started from.
-STORED_RAW_TYPES = {**RAW_TYPES, "run_id": "bigint", "batch_start": "bigint"}
+# Raw rows also say where they came from, as far as their load knows: its run and the watermark that it started
+# from, the delivered file and the place in it, or one of many sources and when that exported them.
+LINEAGE_TYPES = {
+    "run_id": "bigint",
+    "batch_start": "bigint",
+    "file_id": "bigint",
+    "record_no": "bigint",
+    "table_name": "string",
+    "extracted_at": "timestamp_ntz",
+}
+STORED_RAW_TYPES = {**RAW_TYPES, **LINEAGE_TYPES}
+# Which of two rows is the later, where ids come from several sources.
+ORDER_ACROSS_SOURCES = ("extracted_at", "table_name", "id")
 CURATED_TYPES = {"id": "bigint", **RECORD_TYPES}
 
 # The values of the mode flag, in lower case, that mean "incremental".
 INCREMENTAL_FLAGS = ("true", "1", "yes", "on")
+# A backfill plans at most this many loads ahead, and then ranks what is left.
+PLANNED_LOADS = 10_000
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a finished load did. Incremental loads give the watermarks, snapshots the quality report."""
+    """What a finished load did. Incremental loads give the watermarks, snapshots the quality report.
+
+    ``rows_unfinished`` counts the records that were still being written, which the next run will load.
+    """
 
     run_id: int
     load_mode: str
@@ -45,6 +62,7 @@ class LoadResult:
     watermark_before: int | None = None
     watermark_after: int | None = None
     quality: dict | None = None
+    rows_unfinished: int = 0
 
     @property
     def result(self) -> str:
@@ -63,9 +81,30 @@ def curated_table(state: Warehouse | Change) -> DataFrame:
 
 
 def as_raw(records: DataFrame, run_id: int | None = None, batch_start: int | None = None) -> DataFrame:
-    """Typed records with ``id`` and ``inserted_at``, in the shape of the stored raw table."""
-    lineage = {"run_id": F.lit(run_id).cast("bigint"), "batch_start": F.lit(batch_start).cast("bigint")}
-    return records.withColumns(lineage).selectExpr(*STORED_RAW_TYPES)
+    """Typed records in the shape of the stored raw table. The columns that they lack are null."""
+    known = {"run_id": run_id, "batch_start": batch_start} | {name: name for name in records.columns}
+    values = {name: "NULL" if known.get(name) is None else known[name] for name in STORED_RAW_TYPES}
+    return records.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in STORED_RAW_TYPES.items()))
+
+
+def update_curated(
+    change: Change, new_raw: DataFrame, order: Sequence[str] = ("id",), in_order: bool = True, rebuild: bool = False
+) -> None:
+    """Bring the curated table up to date with rows just added to the raw table. The last in ``order`` wins its sku.
+
+    Unless the new rows are ``in_order``, later than all stored ones, they are compared with those.
+    All raw rows are read only to ``rebuild`` the table, or if it isn't a load's.
+    """
+    table, columns = change.layout.curated, [*CURATED_TYPES, *(name for name in order if name != "id")]
+    if rebuild or not change.parts(table) or curated_table(change).columns != columns:
+        change.replace(table, curate(raw_table(change).select(*columns), order))
+        return
+    latest = curate(new_raw.select(*columns), order)
+    if not in_order:
+        place = f"struct({', '.join(order)})"
+        compared = latest.join(curated_table(change).selectExpr("sku", f"{place} AS stored"), "sku", "left")
+        latest = checkpoint(compared.where(f"stored IS NULL OR {place} > stored").select(*columns))
+    change.upsert(table, latest, ["sku"])
 
 
 def run_load(
@@ -80,17 +119,18 @@ def run_load(
 def snapshot_load(warehouse: Warehouse, source: Source, strict: bool = False) -> LoadResult:
     """Replace the raw and curated tables by the whole source, leaving the watermark alone.
 
+    Rows above the watermark are stored apart, so that the next incremental load replaces only those.
     The quality report is logged and returned. Only with ``strict`` does a failing one stop the load.
     """
 
     def refresh(change: Change) -> LoadResult:
         rows = as_raw(_typed(source.read(change.spark).cells, run), run.id)
-        stored = change.replace(change.layout.raw, rows, source=source.name)
+        stored = _replace_raw(change, rows, source.name, read_watermark(warehouse, source.name))
         (report,) = (row.asDict() for row in quality_report(stored).collect())
         logger.info("run_id=%d quality=%s", run.id, report)
         if strict and report["issues"]:
             raise QualityGateError(f"Quality report failed: {', '.join(report['issues'])}")
-        change.replace(change.layout.curated, _curated(stored))
+        update_curated(change, stored, rebuild=True)
         run.record(change, "SUCCESS", report["row_count"])
         return LoadResult(run.id, run.load_mode, report["row_count"], quality=report)
 
@@ -110,17 +150,20 @@ def incremental_load(warehouse: Warehouse, source: Source) -> LoadResult:
 
     def load_delta(change: Change) -> LoadResult:
         watermark = read_watermark(change, source.name)
-        batch = source.read(change.spark, watermark, change.note(bookmark_note))
+        loaded = change.note(bookmark_note) or {}
+        was_rewound = watermark < loaded.get("max_id", 0)
+        batch = source.read(change.spark, watermark, None if was_rewound else loaded.get("bookmark"))
         row_count, max_id = enforce_ids(batch.cells)
         if row_count:
             reloads = _withdraw_above(change, source.name, watermark)
             rows = as_raw(_typed(batch.cells, run), run.id, batch_start=watermark)
-            stored = change.append(change.layout.raw, rows, source=source.name, max_id=max_id)
-            _update_curated(change, stored, rebuild=reloads)
+            stored = change.append(change.layout.raw, rows, source=source.name, min_id=watermark + 1, max_id=max_id)
+            update_curated(change, stored, rebuild=reloads and _loses_curated_rows(change, stored, watermark))
             advance_watermark(change, source.name, start=watermark, to=max_id, run_id=run.id)
-            change.set_note(bookmark_note, batch.bookmark)
+            change.set_note(bookmark_note, {"max_id": max_id, "bookmark": batch.bookmark})
         run.record(change, "SUCCESS", row_count)
-        return LoadResult(run.id, run.load_mode, row_count, watermark, max_id if row_count else watermark)
+        reached = max_id if row_count else watermark
+        return LoadResult(run.id, run.load_mode, row_count, watermark, reached, rows_unfinished=batch.unfinished)
 
     with logged_run(warehouse, source.name, "incremental") as run:
         return warehouse.apply(load_delta)
@@ -129,7 +172,7 @@ def incremental_load(warehouse: Warehouse, source: Source) -> LoadResult:
 def backfill(warehouse: Warehouse, source: Source, batch_rows: int) -> Iterator[LoadResult]:
     """Work off a backlog in incremental loads of ``batch_rows`` rows, yielding each result once it is published.
 
-    The backlog's ids are ranked once to find where each load ends, so every load reads only its own
+    The backlog's ids are ranked to find where each load ends, so every load reads only its own
     range. A backfill that is stopped resumes from the stored watermark.
     """
     if batch_rows < 1:
@@ -142,16 +185,18 @@ def backfill(warehouse: Warehouse, source: Source, batch_rows: int) -> Iterator[
             yield incremental_load(warehouse, TableSource(batch, source.name))
 
 
-def adopt_raw(warehouse: Warehouse, raw: DataFrame) -> None:
+def adopt_raw(warehouse: Warehouse, raw: DataFrame, with_curated: bool = True) -> None:
     """Start the raw and curated tables from typed rows that were loaded elsewhere.
 
     Their ids are shifted to end at 0. They keep their order, and lie below every id still to come.
+    Without ``with_curated``, a curated table that doesn't exist yet is left for the first load to build.
     """
     rows = as_raw(raw.withColumn("id", raw.id - overall(raw, "max(id)")))
 
     def store(change: Change) -> None:
-        stored = change.replace(change.layout.raw, rows)
-        change.replace(change.layout.curated, _curated(stored))
+        stored = change.replace(change.layout.raw, rows, max_id=0)
+        if with_curated or change.parts(change.layout.curated):
+            update_curated(change, stored, rebuild=True)
 
     warehouse.apply(store)
 
@@ -160,33 +205,43 @@ def _typed(cells: DataFrame, run: Run) -> DataFrame:
     return derive(coerce_types(with_id_column(cells)), inserted_at=time_literal(run.start_time))
 
 
-def _curated(raw: DataFrame) -> DataFrame:
-    return curate(raw.selectExpr(*CURATED_TYPES))
+def _replace_raw(change: Change, rows: DataFrame, source: str, watermark: int) -> DataFrame:
+    table = change.layout.raw
+    facts = {"source": source, "min_id": F.expr("coalesce(min(id), 0)"), "max_id": F.expr("coalesce(max(id), 0)")}
+    if not watermark:
+        return change.replace(table, rows, **facts)
+    passed = change.replace(table, rows.where(f"id <= {watermark:d}"), **facts)
+    return passed.union(change.append(table, rows.where(f"id > {watermark:d} OR id IS NULL"), **facts))
 
 
 def _withdraw_above(change: Change, source: str, watermark: int) -> bool:
-    """Take the source's raw rows above the watermark out of the table. False if there can't be any."""
+    """Take the source's raw rows above the watermark out of the table. False if there can't be any.
+
+    Only a part with rows on both sides of the watermark is rewritten.
+    """
     table = change.layout.raw
     own = [part for part in change.parts(table) if part.get("source") == source]
     ahead = [part for part in own if part.get("max_id", math.inf) > watermark]
     if ahead:
         change.withdraw(table, ahead)
-        kept = change.read_parts(table, ahead).where(f"id <= {watermark:d}")
+    if straddling := [part for part in ahead if part.get("min_id", -math.inf) <= watermark]:
+        kept = change.read_parts(table, straddling).where(f"id <= {watermark:d}")
         change.append(table, kept, source=source, max_id=watermark)
     return bool(ahead)
 
 
-def _update_curated(change: Change, new_raw: DataFrame, rebuild: bool) -> None:
-    """Merge the new rows in. All raw rows are read only if some were withdrawn or the table isn't a load's."""
-    table = change.layout.curated
-    if rebuild or not change.parts(table) or curated_table(change).columns != list(CURATED_TYPES):
-        change.replace(table, _curated(raw_table(change)))
-    else:
-        change.upsert(table, _curated(new_raw), ["sku"])
+def _loses_curated_rows(change: Change, new_raw: DataFrame, watermark: int) -> bool:
+    """Whether a sku's curated row was withdrawn from raw, and none of the new rows takes its place."""
+    curated = curated_table(change)
+    if "id" not in curated.columns:
+        return True
+    return not curated.where(f"id > {watermark:d}").join(fill_defaults(new_raw), "sku", "left_anti").isEmpty()
 
 
-def _cut_by_id(backlog: DataFrame, batch_rows: int) -> list[DataFrame]:
-    """The backlog in consecutive id ranges. Rows that lack an id go to the first, where the gate stops them."""
-    if "id" not in backlog.columns:
-        return [backlog]
-    return [backlog.where(f"id <= {end:d} OR id IS NULL") for end in batch_ends(backlog, batch_rows)] or [backlog]
+def _cut_by_id(backlog: DataFrame, batch_rows: int) -> Iterator[DataFrame]:
+    """The backlog's next consecutive id ranges. Rows that lack an id go to the first, where the gate stops them."""
+    ends = batch_ends(backlog, batch_rows, PLANNED_LOADS) if "id" in backlog.columns else []
+    if not ends:
+        yield backlog
+    for end in ends:
+        yield backlog.where(f"id <= {end:d} OR id IS NULL")

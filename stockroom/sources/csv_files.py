@@ -1,22 +1,22 @@
-"""Scanning and writing CSV files that share one header and one kind of line end.
+"""Reading and writing CSV files that share one header.
 
-Both scans return the cells as text, with ``_file``, ``_split`` and ``_position``. Those three order
-the records, and positions are consecutive within a split.
+There is one parser for files of every size: a splittable text scan, whose lines are stored once,
+and the rules in ``csv_text``, which delivered files follow too.
 """
 
-import csv
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from stockroom.functions import csv_text
+from stockroom.functions.cells import as_bigint
 from stockroom.functions.text import text_literal
 from stockroom.operators.frames import derive
-from stockroom.schema import SOURCE_HEADERS
-from stockroom.sources.csv_lines import records_from
+from stockroom.schema import RECORD_COLUMNS, SOURCE_HEADERS, locate_columns
+from stockroom.session import checkpoint_and_measure
+from stockroom.sources.csv_lines import Records, marked_lines, records_from
 
 # RFC 4180: quotes are doubled, a backslash is ordinary text, and spaces belong to the cell.
 DIALECT = {
@@ -28,90 +28,84 @@ DIALECT = {
 }
 
 
-class Header(NamedTuple):
-    """The header's fields, how its line ends, and whether lines of white space come before it."""
+@dataclass(frozen=True)
+class StoredLines:
+    """The ``marked_lines`` of a scan in a checkpoint, so that every later pass sees the same even if the files grow.
 
-    fields: list[str]
-    line_end: str = "\n"
-    follows_blanks: bool = False
-
-
-def read_header(spark: SparkSession, path: str, file: str | None) -> Header:
-    """The header of ``file``, one of the files at ``path``."""
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = text.where((F.col("_metadata.file_path") == file) & (F.col("_metadata.file_block_start") == 0))
-    line = first = lines.where(r"value NOT IN ('', '\r')").first()
-    if first and first.value.isspace():
-        line = lines.where(r"value RLIKE r'\S'").first()
-    if not line:
-        return Header([])
-    return Header(next(csv.reader([line.value])), "\r\n" if line.value.endswith("\r") else "\n", line != first)
-
-
-def scan(
-    spark: SparkSession, path: str, files: Column, header: Header, places: Mapping[str, int], multiline: bool
-) -> DataFrame:
-    """The cells at ``places`` of the chosen ``files``, by Spark's CSV reader, which can't split ``multiline`` files."""
-    width = len(header.fields)
-    # Spark checks each file's header against the field names, which it can only do if they are distinct.
-    checkable = len({field.lower() for field in header.fields}) == width
-    by_place = [f"_{place}" for place in range(width)]
-    fields = [*(header.fields if checkable else by_place), "_damaged"]
-    cells = spark.read.options(**DIALECT).csv(
-        path,
-        schema=StructType([StructField(field, StringType()) for field in fields]),
-        multiLine=multiline,
-        # Left to detect the line end, the reader would turn CRLF inside cells into LF.
-        lineSep=header.line_end if multiline else None,
-        enforceSchema=not checkable,
-        columnNameOfCorruptRecord="_damaged",
-        recursiveFileLookup=True,
-    )
-    located = cells.selectExpr("*", "_metadata.file_path", "_metadata.file_block_start")
-    intact = refuse_damaged(located.toDF(*by_place, "_damaged", "_file", "_split").where(files), width)
-    return intact.selectExpr(
-        *(f"_{place} AS {name}" for name, place in places.items()),
-        "_file",
-        "_split",
-        "monotonically_increasing_id() AS _position",
-    )
+    ``first_text`` is the first line that isn't blank, and ``irregular`` counts those that are blank or open a quote.
+    """
 
+    rows: DataFrame
+    first_text: str | None
+    irregular: int
 
-def scan_by_lines(
-    spark: SparkSession, path: str, files: Column, header: Header, places: Mapping[str, int]
-) -> DataFrame:
-    """Like ``scan`` with ``multiline``, for files too large for one task each. They are split as plain text."""
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = text.selectExpr("_metadata.file_path AS _file", "_metadata.file_block_start AS _split", "value")
-    records = records_from(lines.where(files))
-    split = derive(records, cells=csv_text.cells_of("value"), is_open=csv_text.has_open_quote("value"))
-    checked = split.selectExpr(
-        "_file",
-        "_position",
-        f"""explode(CASE
-            WHEN is_open OR size(cells) > {len(header.fields)} THEN {_malformed("value")}
-            WHEN _position > 0 THEN array(cells)
-            WHEN cells != array({", ".join(map(text_literal, header.fields))})
-            THEN raise_error('Other header in ' || _file)
-        END) AS cells""",
-    )
-    chosen = (f"nullif(get(cells, {place}), '') AS {name}" for name, place in places.items())
-    return checked.selectExpr(*chosen, "_file", "0L AS _split", "_position")
 
+@dataclass(frozen=True)
+class ParsedCsv:
+    """Numbered ``records``, with the text and the ``fields`` of the first file's header."""
 
-def refuse_damaged(cells: DataFrame, width: int) -> DataFrame:
-    """Fail on a record in ``_damaged`` that is too long or cut off inside quotes, and skip blank lines.
+    records: Records
+    header: str
+    fields: list[str]
 
-    A record that is merely short stays; the cells it lacks are missing.
-    """
-    broken = f"{csv_text.is_wider_than('_damaged', width)} OR {csv_text.has_open_quote('_damaged')}"
-    return cells.where(
-        rf"""CASE
-            WHEN _damaged IS NULL THEN true
-            WHEN {broken} THEN {_malformed("_damaged")}
-            ELSE _damaged RLIKE r'\S'
-        END"""
+    def cells(self, required: Sequence[str] = RECORD_COLUMNS, has_ids: bool = False, id_before: int = 0) -> DataFrame:
+        """``id`` and the 24 untyped cells. Ids count on from ``id_before``, or with ``has_ids`` come from the files.
+
+        A header that lacks a ``required`` column raises at once. A record longer than the header, or
+        a file with another header, fails the job that reads the cells.
+        """
+        places = locate_columns(self.fields, required)
+        same_header = f"cells = array({', '.join(map(text_literal, self.fields))})"
+        # The generator keeps Spark from splitting a record again for each later use of its cells.
+        checked = _with_cells(self.records.rows).selectExpr(
+            f"number + {id_before:d} AS id",
+            f"""explode(CASE
+                WHEN number IS NULL THEN if({same_header}, NULL, raise_error('Other header in ' || _file))
+                WHEN size(cells) <= {len(self.fields)} THEN array(cells)
+                ELSE raise_error(format_string('Malformed CSV record in %s: %.200s', _file, value))
+            END) AS cells""",
+        )
+        own_id = [f"{as_bigint(f'get(cells, {self.fields.index('id')})')} AS id"] if "id" in self.fields else []
+        chosen = {name: f"nullif(get(cells, {place}), '')" for name, place in places.items()}
+        columns = (f"{chosen.get(name, 'CAST(NULL AS STRING)')} AS {name}" for name in RECORD_COLUMNS)
+        return checked.selectExpr(*(own_id if has_ids else ["id"]), *columns)
+
+    def last_record(self) -> tuple[str, int, int]:
+        """The file of the last record, its number of fields, and its bytes."""
+        last = derive(self.records.rows.where(f"number = {self.records.count:d}"), bytes="octet_length(value)")
+        return tuple(_with_cells(last).selectExpr("_file", "size(cells)", "bytes").collect()[0])
+
+    def without_last(self) -> "ParsedCsv":
+        """All but the last record."""
+        rows, count = self.records
+        return replace(self, records=Records(rows.where(f"NOT number <=> {count:d}"), count - 1))
+
+
+def scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines of the files under ``paths``. Only a line feed ends one, so a carriage return stays in its line."""
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+
+
+def store_lines(text: DataFrame, /, **measures: str) -> tuple[StoredLines, dict]:
+    """Read the result of ``scan_text``, also taking SQL aggregates over its ``marked_lines``."""
+    rows, found = checkpoint_and_measure(
+        marked_lines(text),
+        first_text="min(if(is_blank, NULL, struct(_file, _split, line_no, value))).value",
+        irregular="count_if(opens OR is_blank)",
+        **measures,
     )
+    return StoredLines(rows, found.pop("first_text"), found.pop("irregular")), found
+
+
+def parse(lines: StoredLines) -> ParsedCsv:
+    """Find the records and the header. A quote that is never closed, in any column, raises ``ValueError``."""
+    records, header = records_from(lines.rows, one_per_line=not lines.irregular), lines.first_text
+    if header is None:
+        return ParsedCsv(records, "", [])
+    if lines.irregular and '"' in header:
+        (header,) = records.rows.where("number IS NULL").agg(F.min_by("value", "_file")).first()
+    (fields,) = _with_cells(lines.rows.sparkSession.sql("SELECT ? AS value", [header])).select("cells").first()
+    return ParsedCsv(records, header, fields)
 
 
 def export_csv(records: DataFrame, path: str, with_ids: bool = False) -> None:
@@ -124,5 +118,6 @@ def export_csv(records: DataFrame, path: str, with_ids: bool = False) -> None:
     rows.write.options(**DIALECT).csv(path)
 
 
-def _malformed(record: str) -> str:
-    return f"raise_error(format_string('Malformed CSV record in %s: %.200s', _file, {record}))"
+def _with_cells(records: DataFrame) -> DataFrame:
+    ended = derive(records, value=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return derive(ended, cells=csv_text.cells_of("value"))

@@ -1,102 +1,142 @@
-"""Putting together the records of CSV files that are read in splits, when cells may hold line breaks.
+"""Putting together and numbering the records of CSV files that are read in splits, in Spark SQL alone.
 
-A task that starts in the middle of a file can't know whether it is inside a quoted cell. So it
-follows both possibilities through its own lines. A pass over one summary row per split then
-settles which of the two was right. Only the lines of records that span several are shuffled.
+A task that starts in the middle of a file can't know whether it is inside a quoted cell. But each
+line can only leave the quoting as it is, flip it, or settle it, which takes two bits to say. Those
+bits are packed 64 lines to a word, and a pass over the words alone finds which lines begin a record.
 See Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019).
 """
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from stockroom.functions import csv_text
+from stockroom.functions.id_words import bit_of, word_of
 from stockroom.operators.frames import broadcast_if_few, derive, summarize
 from stockroom.operators.ordering import first_after, in_order, last_before, sum_before
-from stockroom.session import checkpoint, checkpoint_and_measure
+from stockroom.session import checkpoint_and_measure
 
 _SPLIT = ["_file", "_split"]
+# For each line of a word: is it inside quotes at its end if the word starts outside, and does that depend on the start?
+_EFFECT_SO_FAR = """aggregate(
+    array(1, 2, 4, 8, 16, 32),
+    struct(opens AS inside, ~(opens ^ closes) AS depends),
+    (so_far, back) -> struct(
+        so_far.inside ^ (so_far.depends & shiftleft(so_far.inside, back)) AS inside,
+        so_far.depends & ~shiftleft(~so_far.depends, back) AS depends
+    )
+)"""
+
+
+class Records(NamedTuple):
+    """Each record's ``_file``, its text as ``value``, and its ``number``: 1 to ``count``, or null for a header."""
+
+    rows: DataFrame
+    count: int
+
 
+def marked_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text scan, with where they are and what they do to the quoting.
+
+    ``_file``, the split's offset ``_split`` and ``line_no`` order them; line numbers are consecutive
+    within a split. A line ``opens`` a quote if read from outside one, and ``closes`` it if read from
+    inside. The numbers depend on the scan's tasks, so checkpoint the lines before using them twice.
+    """
+    from_inside = csv_text.has_open_quote("""concat('"', value)""")
+    return text.selectExpr(
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS line_no",
+        "value",
+        f"{csv_text.has_open_quote('value')} AS opens",
+        f"""contains(value, '"') AND NOT {from_inside} AS closes""",
+        r"NOT value RLIKE r'\S' AS is_blank",
+    )
 
-def records_from(lines: DataFrame) -> DataFrame:
-    """Each record's ``_file``, its ``_position`` there (the header's is 0) and its text as ``value``.
 
-    ``lines`` comes straight from a text scan, with ``_file``, the split's offset ``_split``, and ``value``.
-    Blank lines between records are dropped. A file that ends inside quotes raises ``ValueError``.
+def records_from(lines: DataFrame, one_per_line: bool = False) -> Records:
+    """The records in stored ``marked_lines``. The first of each file is its header, and blank lines are skipped.
+
+    A file that ends inside quotes raises ``ValueError``. If no line opens a quote or is blank, pass
+    ``one_per_line``: the result is the same, but takes only a count per split and never a shuffle of text.
     """
-    guessed = checkpoint(_follow_both_starts(lines))
-    splits, measured = checkpoint_and_measure(_settle(guessed), splits="count(*)", cut_off="min(cut_off_file)")
-    if measured["cut_off"]:
-        raise ValueError(f"Malformed CSV record in {measured['cut_off']}: a quote is never closed")
+    rows, count = _number_lines(lines) if one_per_line else _assemble(lines)
+    return Records(rows.select("_file", "number", "value"), count)
+
+
+def _number_lines(lines: DataFrame) -> Records:
+    sizes = summarize(lines, _SPLIT, first_line="min(line_no)", lines="count(*)")
+    headers = "int(NOT previous_file <=> _file)"
+    placed = in_order(sizes, [], _SPLIT).add(previous_file=last_before("_file"))
+    splits, totals = checkpoint_and_measure(
+        derive(placed.add(before=sum_before(f"lines - {headers}")).rows, headers=headers).drop("previous_file"),
+        splits="count(*)",
+        records="coalesce(sum(lines - headers), 0)",
+    )
+    place = "line_no - first_line + 1 - headers"
+    numbered = lines.join(broadcast_if_few(splits, totals["splits"]), _SPLIT)
+    return Records(derive(numbered, number=f"before + nullif({place}, 0)"), totals["records"])
+
+
+def _assemble(lines: DataFrame) -> Records:
+    """Only the lines of records that span several are grouped."""
+    words, totals = checkpoint_and_measure(
+        _settle(lines), words="count(*)", records="coalesce(sum(bit_count(records)), 0)", cut_off="min(cut_off_file)"
+    )
+    if totals["cut_off"]:
+        raise ValueError(f"Malformed CSV record in {totals['cut_off']}: a quote is never closed")
+    keyed = derive(lines, split_key="xxhash64(_file, _split)", word=word_of("line_no"))
+    begun = "bit_count(shiftleft(records, 63 - CAST(line_no & 63 AS INT)))"
     placed = derive(
-        guessed.join(broadcast_if_few(splits, measured["splits"]), _SPLIT),
-        continues="if(starts_inside, continues_if_inside, continues_if_outside)",
-        _position="records_before + if(starts_inside, begun_if_inside, begun_if_outside) - 1",
+        keyed.join(broadcast_if_few(words.drop("cut_off_file"), totals["words"]), ["split_key", "word"]),
+        is_partial=f"opens OR (continued & {bit_of('line_no')}) != 0",
+        number=f"nullif(before + {begun}, before_file)",
     )
     joined = summarize(
-        placed.where("continues OR opens"),
-        ["_file", "_position"],
+        placed.where("is_partial"),
+        ["_file", "number"],
         value=r"array_join(sort_array(collect_list(struct(_split, line_no, value))).value, '\n')",
     )
-    records = placed.where("NOT (continues OR opens OR is_blank)").select(*joined.columns).union(joined)
-    return derive(records, value=r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-
-
-def _follow_both_starts(lines: DataFrame) -> DataFrame:
-    """Add, for either start of a line's split, whether it continues a record and how many have begun up to it."""
-
-    # This needs a split's lines in order, and a window would shuffle them all to get what the scan already has.
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = None
-        for batch in batches:
-            found = []
-            flags = batch.select(["split_key", "opens", "stays_open", "is_blank"]).to_pandas()
-            for split, opens, stays_open, is_blank in flags.itertuples(index=False, name=None):
-                if split != current:
-                    current, quoted, begun = split, (False, True), (0, 0)
-                if not is_blank:
-                    begun = begun[0] + (not quoted[0]), begun[1] + (not quoted[1])
-                found.append(quoted + begun)
-                quoted = stays_open if quoted[0] else opens, stays_open if quoted[1] else opens
-            if found:
-                yield pa.record_batch([*batch.columns, *map(pa.array, zip(*found))], names=schema.names)
-
-    effects = derive(
-        lines,
-        line_no="monotonically_increasing_id()",
-        split_key="xxhash64(_file, _split)",
-        opens=csv_text.has_open_quote("value"),
-        stays_open=csv_text.has_open_quote("concat('\"', value)"),
-        is_blank=r"NOT value RLIKE r'\S'",
-    )
-    schema = StructType(list(effects.schema))
-    for name, kind in [("continues", "boolean"), ("begun", "long")]:
-        schema.add(f"{name}_if_outside", kind).add(f"{name}_if_inside", kind)
-    return effects.mapInArrow(follow, schema)
+    whole = placed.where("NOT (is_partial OR is_blank)").select(*joined.columns)
+    return Records(whole.union(joined), totals["records"])
 
 
-def _settle(guessed: DataFrame) -> DataFrame:
-    """Whether each split really ``starts_inside`` quotes, and its file's ``records_before`` it.
+def _settle(lines: DataFrame) -> DataFrame:
+    """For each word: the lines that are ``continued`` and that begin ``records``, and the records ``before`` it.
 
-    A split leaves the quoting as it found it, flips it, or settles it whatever it was. So a split
-    starts inside quotes if the last settling split and the flips since then add up to an odd number.
+    A word starts inside quotes if the last word that settles the quoting and the flips since then
+    add up to an odd number. ``before_file`` counts the records of the earlier files.
     """
-    figures = {}
-    for start in ("outside", "inside"):
-        figures[f"end_if_{start}"] = f"CAST(max_by(if(continues_if_{start}, stays_open, opens), line_no) AS INT)"
-        figures[f"records_if_{start}"] = f"max(begun_if_{start})"
-    starts_inside = "(flips + coalesce(settled, 0)) % 2 = 1"
+    own = bit_of("line_no")
+    words = summarize(
+        lines,
+        [*_SPLIT, f"{word_of('line_no')} AS word"],
+        opens=f"bit_or(if(opens, {own}, 0))",
+        closes=f"bit_or(if(closes, {own}, 0))",
+        filled=f"bit_or(if(is_blank, 0, {own}))",
+    )
+    starts_inside = "((flips + coalesce(settled, 0)) % 2)"
+    ends_inside = f"(effect.inside ^ (effect.depends & -{starts_inside}))"
+    continued = f"(shiftleft({ends_inside}, 1) | {starts_inside})"
+    header = "if(headed_file <=> _file, 0, filled & ~coalesce(try_subtract(filled, 1), 0))"
+    records = f"(filled & ~{continued} & ~{header})"
     settled = (
-        in_order(summarize(guessed, _SPLIT, **figures), ["_file"], ["_split"])
-        .add(flips=sum_before("CAST(end_if_outside > end_if_inside AS INT)"), next_split=first_after("_split"))
-        .add(settled=last_before("CASE WHEN end_if_outside = end_if_inside THEN end_if_inside + flips END"))
-        .add(records_before=sum_before(f"if({starts_inside}, records_if_inside, records_if_outside)"))
+        in_order(derive(words, effect=_EFFECT_SO_FAR), [], [*_SPLIT, "word"])
+        .add(
+            flips=sum_before("int(effect.depends < 0 AND effect.inside < 0)"),
+            headed_file=last_before("if(filled != 0, _file, NULL)"),
+            next_file=first_after("_file"),
+        )
+        .add(settled=last_before("if(effect.depends >= 0, int(effect.inside < 0) + flips, NULL)"))
+        .add(before=sum_before(f"bit_count({records})"))
+        .add(before_header=last_before("if(headed_file <=> _file, NULL, before)"))
     )
     return settled.rows.selectExpr(
-        *_SPLIT,
-        f"{starts_inside} AS starts_inside",
-        "records_before",
-        "if(next_split IS NULL AND if(starts_inside, end_if_inside, end_if_outside) = 1, _file, NULL) AS cut_off_file",
+        "xxhash64(_file, _split) AS split_key",
+        "word",
+        f"{continued} AS continued",
+        f"{records} AS records",
+        "before",
+        "if(headed_file <=> _file, before_header, before) AS before_file",
+        f"if({ends_inside} < 0 AND NOT next_file <=> _file, _file, NULL) AS cut_off_file",
     )

@@ -5,27 +5,34 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.functions.cells import as_bigint
 from stockroom.functions.text import text_literal
 from stockroom.layout import MAIN_SOURCE
 from stockroom.operators.cleaning import conform_columns
-from stockroom.operators.frames import broadcast_if_few, derive, summarize
-from stockroom.operators.ordering import in_order, sum_before
-from stockroom.schema import FEED_TYPES, RECORD_COLUMNS, locate_columns, no_rows
-from stockroom.session import checkpoint, checkpoint_and_measure
+from stockroom.operators.frames import derive, summarize
+from stockroom.schema import FEED_TYPES, RECORD_COLUMNS, no_rows
 from stockroom.sources import csv_files
+from stockroom.sources.csv_tails import COMPRESSED, GrowingFile
 
 logger = logging.getLogger(__name__)
 
 
+class SourceRewrittenError(ValueError):
+    """A source whose ids are positions has changed before its end, so its watermark no longer fits it."""
+
+
 class Batch(NamedTuple):
-    """The cells of new records, and what the source wants back on the next read once they are loaded."""
+    """The cells of new records, and what the source wants back on the next read once they are loaded.
+
+    ``unfinished`` counts the records that are left for that read because they are still being written.
+    """
 
     cells: DataFrame
     bookmark: dict | None = None
+    unfinished: int = 0
 
 
 class Source(Protocol):
@@ -36,7 +43,8 @@ class Source(Protocol):
     def read(self, spark: SparkSession, after: int | None = None, bookmark: dict | None = None) -> Batch:
         """``id`` and the 24 record columns of the records above ``after``, or of all records.
 
-        Rows with a null id are always included, for the gate to find.
+        Rows with a null id are always included, for the gate to find. A ``bookmark`` must come from
+        a batch whose ids are all at or below ``after``.
         """
 
 
@@ -57,122 +65,111 @@ class TableSource:
 
 
 class _Bookmark(NamedTuple):
-    """Where a CSV source ended: its last file, and a fingerprint and the highest id before and through that file."""
+    """A read of ``path`` ended at ``offset`` in ``file``, after so many ``records``.
+
+    ``files_before`` is a fingerprint of the earlier files' names and sizes, and ``digest`` one of the bytes just read.
+    """
 
+    path: str = ""
     file: str = ""
+    offset: int = 0
+    records: int = 0
+    header: str = ""
     files_before: int = 0
-    id_before: int = 0
-    files_through: int | None = None
-    id_through: int = 0
+    digest: str = ""
 
 
 @dataclass(frozen=True)
 class CsvSource:
     """A CSV file, or a folder of files with the same header taken in path order, that grows only at the end.
 
-    Records are numbered 1..n unless ``has_ids`` says that they carry an ``id`` column. The bookmark
-    lets a later read skip the files that are already loaded, provided their names and sizes are
-    still the same.
-
-    Cells may hold line breaks, which Spark's reader can only follow through a whole file. Files
-    above ``task_bytes`` are therefore read line by line and put together again. Pass
-    ``multiline=False`` if no cell has a line break: any file is then split at no cost.
+    Records are numbered 1..n unless ``has_ids`` says that they carry an ``id`` column. Files of any
+    size are read in splits, line breaks in cells or not. The header must name the ``required``
+    columns. Others that it lacks are read as missing.
 
-    The header must name the ``required`` columns. Others that it lacks are read as missing.
+    With a bookmark, a read skips every file and split that is already loaded. If earlier files or
+    the bytes before the bookmark have changed, a source with ids of its own is read whole again,
+    and one without raises ``SourceRewrittenError`` until its watermark is reset. An edit further
+    back that keeps a file's length goes unnoticed.
     """
 
     path: str
     name: str = MAIN_SOURCE
     has_ids: bool = False
-    multiline: bool = True
-    task_bytes: int = 1024**3
     required: Sequence[str] = RECORD_COLUMNS
 
     def read(self, spark: SparkSession, after: int | None = None, bookmark: dict | None = None) -> Batch:
-        """See ``Source``. A missing column, a malformed record or a file with another header raises."""
-        start = _Bookmark(**bookmark or {})
+        """See ``Source``. A missing column, a malformed record or a file with another header raises.
+
+        If ``after`` is given, a last record that is both short and without a line end is left for the next read.
+        """
+        start = _Bookmark(**bookmark) if bookmark and bookmark.get("path") == self.path else _Bookmark()
         files = self._list_files(spark, start.file)
-        if after is None or after < start.id_before or files.before_start != start.files_before:
+        if start.file and not _is_intact(spark, start, files):
+            if not self.has_ids:
+                raise SourceRewrittenError(f"{self.path} has changed before its end. Reset its watermark to reload it.")
             start = _Bookmark()
-        elif after >= start.id_through and files.through_last == start.files_through:
+        if start.file == files.last and not GrowingFile(spark, start.file).has_more_after(start.offset):
             return Batch(spark.sql(no_rows(FEED_TYPES)), bookmark)
-        rows = self._scan(spark, start.file, files)
-        identify = _with_own_ids if self.has_ids else _with_positions
-        cells, id_before, id_through = identify(rows, start.id_before, files.last, after)
-        if after and id_through < after:
-            logger.warning("%s ends at id %d, below its watermark %d. Was it rewritten?", self.path, id_through, after)
-        end = _Bookmark(files.last, files.before_last, id_before, files.through_last, id_through)
-        return Batch(cells, end._asdict())
+
+        parsed, end, is_ended = self._parse_from(spark, start, files)
+        unfinished = 0
+        if after is not None and parsed.records.count and not is_ended:
+            file, width, length = parsed.last_record()
+            if file == files.last and width < len(parsed.fields):
+                logger.warning("The last record of %s is unfinished, and left for the next run", file)
+                parsed, end, unfinished = parsed.without_last(), end - length - 1, 1
+        cells, records = parsed.cells(self.required, self.has_ids, start.records), start.records + parsed.records.count
+        if after and records < after and not self.has_ids:
+            logger.warning("%s ends at id %d, below its watermark %d. Was it rewritten?", self.path, records, after)
+        digest = GrowingFile(spark, files.last).digest_before(end)
+        reached = _Bookmark(self.path, files.last, end, records, parsed.header, files.before_last, digest)
+        return Batch(_above(cells, after), reached._asdict(), unfinished)
 
     def _list_files(self, spark: SparkSession, start: str) -> Row:
         listing = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
         (files,) = summarize(
             listing.selectExpr("_metadata.file_path AS file", "length", "xxhash64(path, length) AS fingerprint"),
             [],
-            first="min(file)",
             last="max(file)",
-            last_oversized=f"max(file) FILTER (WHERE length > {self.task_bytes:d})",
-            through_last="bit_xor(fingerprint)",
+            last_length="max_by(length, file)",
+            start_length=f"max(length) FILTER (WHERE file = {text_literal(start)})",
             before_last="bit_xor(fingerprint) ^ max_by(fingerprint, file)",
             before_start=f"bit_xor(if(file < {text_literal(start)}, fingerprint, 0))",
         ).collect()
         return files
 
-    def _scan(self, spark: SparkSession, start: str, files: Row) -> DataFrame:
-        header = csv_files.read_header(spark, self.path, files.first)
-        places = locate_columns(header.fields, self.required)
-        if self.has_ids and "id" in header.fields:
-            places = {"id": header.fields.index("id"), **places}
-        chosen = F.col("_file").between(start, files.last)
-        oversized = files.last_oversized is not None and files.last_oversized >= start
-        if self.multiline and (oversized or header.follows_blanks):
-            cells = csv_files.scan_by_lines(spark, self.path, chosen, header, places)
-        else:
-            cells = csv_files.scan(spark, self.path, chosen, header, places, self.multiline)
-        return derive(cells, **{name: "CAST(NULL AS STRING)" for name in RECORD_COLUMNS if name not in places})
+    def _parse_from(self, spark: SparkSession, start: _Bookmark, files: Row) -> tuple[csv_files.ParsedCsv, int, bool]:
+        """What follows ``start``, the offset in the last file at which that ends, and whether a line end follows."""
+        file, last = F.col("_metadata.file_path"), text_literal(files.last or "")
+        reaches_past = F.expr(f"_metadata.file_block_start + _metadata.file_block_length > {start.offset:d}")
+        text = csv_files.scan_text(spark, self.path).where(file.between(start.file, files.last or ""))
+        lines, found = csv_files.store_lines(
+            text.where((file != start.file) | reaches_past),
+            resumed_split=f"min(if(_file = {text_literal(start.file)}, _split, NULL))",
+            last_file_split=f"min(if(_file = {last}, _split, NULL))",
+            last_file_bytes=f"sum(if(_file = {last}, octet_length(value) + 1, 0))",
+            last_file_texts=f"count_if(_file = {last} AND NOT is_blank)",
+        )
+        if start.file:
+            lines = GrowingFile(spark, start.file).resumed(lines, found["resumed_split"], start.offset, start.header)
+        parsed = csv_files.parse(lines)
+        if not found["last_file_texts"]:
+            return parsed, start.offset if start.file == files.last else 0, True
+        if files.last.endswith(COMPRESSED):
+            return parsed, files.last_length, True
+        grown = GrowingFile(spark, files.last)
+        read_to = grown.first_line_of(found["last_file_split"]) + found["last_file_bytes"] - 1
+        return parsed, *grown.last_line_end(read_to)
+
+
+def _is_intact(spark: SparkSession, start: _Bookmark, files: Row) -> bool:
+    """Whether all that was read up to the bookmark still seems to be in its place."""
+    if files.before_start != start.files_before or (files.start_length or -1) < start.offset:
+        return False
+    file = GrowingFile(spark, start.file)
+    return not start.offset or (file.digest_before(start.offset) == start.digest and file.ends_line_at(start.offset))
 
 
 def _above(rows: DataFrame, after: int | None) -> DataFrame:
     return rows.where(f"id > {after:d} OR id IS NULL") if after is not None and "id" in rows.columns else rows
-
-
-def _highest_ids(id_: str, id_before: int, last_file: str) -> dict[str, str]:
-    """The aggregates for the two ids of a bookmark."""
-    return {
-        "id_before": f"greatest(max(if(_file < {text_literal(last_file)}, {id_}, NULL)), {id_before:d})",
-        "id_through": f"greatest(max({id_}), {id_before:d})",
-    }
-
-
-def _with_own_ids(rows: DataFrame, id_before: int, last_file: str, after: int | None) -> tuple[DataFrame, int, int]:
-    """The records above ``after``, the highest id before the last file, and the highest of all.
-
-    The text is parsed once, into a checkpoint, so the rows that the gate passes are the rows written.
-    """
-    if "id" not in rows.columns:
-        return rows.select(*RECORD_COLUMNS), id_before, id_before
-    seen = Observation()
-    highest = (F.expr(f"{sql} AS {name}") for name, sql in _highest_ids("id", id_before, last_file).items())
-    observed = derive(rows, id=as_bigint("id")).observe(seen, *highest)
-    new = checkpoint(_above(observed, after).selectExpr(*FEED_TYPES))
-    return new, seen.get["id_before"], seen.get["id_through"]
-
-
-def _with_positions(rows: DataFrame, id_before: int, last_file: str, after: int | None) -> tuple[DataFrame, int, int]:
-    """Like ``_with_own_ids``, but numbering the records on from ``id_before`` without shuffling them.
-
-    Each split's positions are shifted by the size of the splits before it. Counting and numbering
-    read the same checkpoint, so they agree even if the source grows or executors are lost meanwhile.
-    """
-    parsed = checkpoint(rows)
-    sizes = summarize(parsed, ["_file", "_split"], _first="min(_position)", _records="count(*)")
-    placed = in_order(sizes, [], ["_file", "_split"]).add(_earlier=sum_before("_records")).rows
-    splits, totals = checkpoint_and_measure(
-        derive(placed, _last_id=f"{id_before:d} + _earlier + _records"),
-        splits="count(*)",
-        **_highest_ids("_last_id", id_before, last_file),
-    )
-    numbered = parsed.join(broadcast_if_few(splits, totals["splits"]), ["_file", "_split"]).selectExpr(
-        "_last_id - _records + (_position - _first) + 1 AS id", *RECORD_COLUMNS
-    )
-    return _above(numbered, after), totals["id_before"], totals["id_through"]

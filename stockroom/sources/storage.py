@@ -18,6 +18,14 @@ class Storage:
         """The bytes of all files under ``folder``."""
         return self._files.getContentSummary(self._path(folder)).getLength()
 
+    def stamps(self, folder: str) -> set[tuple[str, int, int]]:
+        """The path, size and modification time of each file under a folder of modest size."""
+        files, found = self._files.listFiles(self._path(folder), True), set()
+        while files.hasNext():
+            file = files.next()
+            found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return found
+
     def read(self, file: str) -> bytes:
         """A small file's whole content."""
         stream = self._files.open(self._path(file))
@@ -26,6 +34,17 @@ class Storage:
         finally:
             stream.close()
 
+    def read_range(self, file: str, start: int, length: int) -> bytes:
+        """A few bytes of a file, fewer if it ends first."""
+        if start >= self._files.getFileStatus(self._path(file)).getLen():
+            return b""
+        stream = self._files.open(self._path(file))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(length))
+        finally:
+            stream.close()
+
     def write_new(self, file: str, content: bytes) -> None:
         """Write a file that must not exist yet."""
         stream = self._files.create(self._path(file), False)

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, NotRequired, TypedDict, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stockroom.layout import Layout
 from stockroom.operators import frames
@@ -41,11 +41,12 @@ class ConcurrentChangeError(RuntimeError):
 
 
 class Part(TypedDict):
-    """A folder of Parquet files and its size in bytes. A load adds whose rows it holds, and the highest id."""
+    """A folder of Parquet files and its size in bytes. A load adds whose rows it holds, and the range of their ids."""
 
     folder: str
     size: int
     source: NotRequired[str]
+    min_id: NotRequired[int]
     max_id: NotRequired[int]
 
 
@@ -199,23 +200,27 @@ class Change:
             self._edit(table, lambda _: _Table(types=dict(types), parts=[]))
 
     def replace(self, table: str, rows: DataFrame, **facts: Any) -> DataFrame:
-        """Make ``rows`` the table's whole content and schema, and return them as stored."""
-        types, part = dict(rows.dtypes), self._warehouse.write_part(table, rows) | facts
+        """Make ``rows`` the table's whole content and schema, and return them as stored.
+
+        ``facts`` are kept with the new part. One that is an aggregate is taken over the rows as they are written.
+        """
+        types, part = dict(rows.dtypes), self._write(table, rows, facts)
         self._edit(table, lambda _: _Table(types=types, parts=[part]))
         return self.read_parts(table, [part])
 
     def append(self, table: str, rows: DataFrame, **facts: Any) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return them as stored.
 
-        In a table that also takes upserts, their keys must be new.
+        They may have further columns after the table's, which are null in the older rows. In a table
+        that also takes upserts, their keys must be new.
         """
-        types, part = dict(rows.dtypes), self._warehouse.write_part(table, rows) | facts
+        types, part = dict(rows.dtypes), self._write(table, rows, facts)
 
         def extended(entry: _Table | None) -> _Table:
             entry = entry or _Table(types=types, parts=[])
-            if list(entry["types"].items()) != list(types.items()):
+            if list(entry["types"].items()) != list(types.items())[: len(entry["types"])]:
                 raise ValueError(f"Cannot append ({ddl(types)}) to {table} ({ddl(entry['types'])})")
-            return entry | {"parts": [*entry["parts"], part]}
+            return entry | {"types": types, "parts": [*entry["parts"], part]}
 
         self._edit(table, extended)
         return self.read_parts(table, [part])
@@ -281,6 +286,13 @@ class Change:
                 written, self._edits = self.written_tables(), []
                 self._warehouse.sync_catalog(written)
 
+    def _write(self, table: str, rows: DataFrame, facts: Mapping[str, Any]) -> Part:
+        aggregates = [fact.alias(name) for name, fact in facts.items() if isinstance(fact, Column)]
+        if not aggregates:
+            return self._warehouse.write_part(table, rows) | facts
+        seen = Observation()
+        return self._warehouse.write_part(table, rows.observe(seen, *aggregates)) | facts | seen.get
+
     def _get(self, key: str) -> Any:
         self._relied_on.add(key)
         return self._entries.get(key)

@@ -44,7 +44,8 @@ def test_writing_one_row_leaves_the_rest_alone(spark, warehouse):
 def test_batches_end_at_every_so_many_ids_and_at_the_last(spark, batch_rows):
     ids = [-70, *range(200), *range(1000, 2000, 10), 2**63 - 1]
     rows = frame(spark, {"id": "bigint"}, [{"id": id_} for id_ in [None, *ids]])
-    assert batch_ends(rows, batch_rows) == sorted({*ids[batch_rows - 1 :: batch_rows], ids[-1]})
+    expected = sorted({*ids[batch_rows - 1 :: batch_rows], ids[-1]})
+    assert [batch_ends(rows, batch_rows, loads) for loads in (len(ids), 2)] == [expected, expected[:2]]
 
 
 def test_an_unknown_status_is_refused(warehouse):

@@ -1,27 +1,31 @@
 """The growing CSV source. All damaged files are made up for the tests."""
 
+import gzip
 import random
+import re
 
 import pytest
 
 from stockroom.operators.cleaning import coerce_types
+from stockroom.plans import control, loads
+from stockroom.plans.run_log import run_log
 from stockroom.schema import FEED_TYPES, RECORD_COLUMNS, SOURCE_HEADERS, MissingColumnsError
+from stockroom.sources import csv_files
 from stockroom.sources.csv_files import export_csv
-from stockroom.sources.feeds import CsvSource
+from stockroom.sources.feeds import CsvSource, SourceRewrittenError
 from stockroom.sources.tables import read_table
 from tests.brute_force import parse_file
-from tests.support import MANY_SLICES, assert_same_rows, frame, settings, tuples
+from tests.support import MANY_SLICES, assert_same_rows, frame, plan_of, settings, tuples
 
 HEADER = ",".join(SOURCE_HEADERS.values())
-TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "333", "spark.sql.files.openCostInBytes": "1"}
 
 
-@pytest.fixture(params=["whole files", "by lines"])
+@pytest.fixture(params=["whole files", "tiny splits"])
 def open_source(request, spark):
-    """Opens a path with either way of following line breaks in cells; the second over many tiny splits."""
-    by_lines = request.param == "by lines"
-    with settings(spark, TINY_SPLITS | MANY_SLICES if by_lines else {}):
-        yield lambda path, **options: CsvSource(str(path), **options, **({"task_bytes": 0} if by_lines else {}))
+    """Opens a path to be read in one split per file, or in many."""
+    with settings(spark, TINY_SPLITS if request.param == "tiny splits" else {}):
+        yield lambda path, **options: CsvSource(str(path), **options)
 
 
 def lines(skus):
@@ -32,6 +36,11 @@ def write(path, skus):
     path.write_text(f"{HEADER}\n{lines(skus)}")
 
 
+def append(path, text):
+    with path.open("ab") as file:
+        file.write(text.encode())
+
+
 def numbered(batch):
     return tuples(batch.cells, "id", "sku")
 
@@ -57,14 +66,26 @@ def test_random_cells_survive_the_round_trip(spark, tmp_path, open_source):
     assert tuples(open_source(tmp_path / "feed").read(spark).cells) == tuples(feed)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_ids_follow_file_and_line_order_across_splits(spark, tmp_path, multiline):
+@pytest.mark.parametrize("ending", ["", "\n"])
+def test_ids_follow_file_and_line_order_across_splits(spark, tmp_path, ending):
     skus = iter(f"S-{n}" for n in range(1, 1000))
     for name, size in enumerate([3, 90, 0, 1, 40]):
         write(tmp_path / f"{name}.csv", [next(skus) for _ in range(size)])
-    with settings(spark, TINY_SPLITS):
-        batch = CsvSource(str(tmp_path), multiline=multiline).read(spark)
+    append(tmp_path / "1.csv", ending)
+    with settings(spark, TINY_SPLITS | MANY_SLICES):
+        batch = CsvSource(str(tmp_path)).read(spark)
         assert numbered(batch) == [(n, f"S-{n}") for n in range(1, 135)]
+        assert not re.search("Python|Arrow|Pandas", plan_of(batch.cells))
+
+
+def test_stray_quotes_and_long_cells_are_followed_across_words_and_splits(spark, tmp_path, open_source):
+    rng = random.Random(6)
+    cells = ["a", "", '12" tray', '"12" tray', '"x,y"', '"two\nlines"', '"\r\n\n"', '""', '"a""\n""b"']
+    cells = cells * 20 + ['"' + "long\n" * 150 + '"']
+    text = HEADER + "".join(rng.choice(["\n", "\r\n", "\n \n"]) + ",".join(rng.choices(cells, k=2)) for _ in range(400))
+    (tmp_path / "stock.csv").write_bytes(text.encode())
+    expected = [(n, *record) for n, record in enumerate(parse_file(text).records, 1)]
+    assert_same_rows(coerce_types(open_source(tmp_path).read(spark).cells), expected)
 
 
 @pytest.mark.parametrize(("watermark", "ids"), [(0, [1, 2, 3, 4, 5]), (2, [3, 4, 5]), (5, [])])
@@ -84,6 +105,9 @@ def test_only_records_above_the_watermark_are_read(spark, tmp_path, watermark, i
         pytest.param(f"note,{HEADER},sku,Price\nx,{lines('a').strip()},second,9\n", id="extra columns"),
         pytest.param(f"{','.join(reversed(RECORD_COLUMNS))}\n{lines('ab')}", id="own names, reversed"),
         pytest.param(f"{HEADER}\n", id="header only"),
+        pytest.param(f'{HEADER}\nlamps,"12" tray,3\n', id="text after a closing quote"),
+        pytest.param(f"{HEADER}\r\n{lines('a').strip()}\r\n{lines('bc')}", id="LF records after CRLF ones"),
+        pytest.param(f'"my\nnote",{HEADER}\nx,{lines("a")}', id="line break in the header"),
     ],
 )
 def test_a_source_reads_like_a_delivered_file(spark, tmp_path, open_source, text):
@@ -105,16 +129,40 @@ def test_columns_that_are_not_required_may_be_absent(spark, tmp_path, open_sourc
     assert tuples(cells, "id", "sku", "price", "costs") == [(2, "b", "4", None), (3, "c", "1", None)]
 
 
-@pytest.mark.parametrize("record", [lines("a").strip() + ",one too many\n", 'lamps,"cut off\n' + lines("b")])
+@pytest.mark.parametrize(
+    "record",
+    [lines("a").strip() + ",one too many\n", *(f'{"1," * before}"7\n{lines("bcd")}' for before in (0, 1, 23))],
+)
 def test_a_malformed_record_fails_the_read(spark, tmp_path, open_source, record):
     (tmp_path / "stock.csv").write_text(f"{HEADER}\n{record}")
     with pytest.raises(Exception, match="Malformed CSV record in .*stock.csv"):
         open_source(tmp_path).read(spark).cells.collect()
 
 
-def test_a_file_with_another_header_fails_the_read(spark, tmp_path, open_source):
-    write(tmp_path / "1.csv", "ab")
-    (tmp_path / "2.csv").write_text(f"{','.join(reversed(SOURCE_HEADERS.values()))}\n{lines('c')}")
+def test_an_unclosed_quote_publishes_nothing(warehouse, tmp_path):
+    source = CsvSource(str(tmp_path / "stock.csv"))
+    write(tmp_path / "stock.csv", "a")
+    loads.snapshot_load(warehouse, source)
+    append(tmp_path / "stock.csv", f'{"1," * 23}"7\n{lines("cde")}')
+    with pytest.raises(ValueError, match="never closed"):
+        loads.snapshot_load(warehouse, source)
+    assert tuples(loads.raw_table(warehouse), "sku") == [("a",)]
+    assert tuples(run_log(warehouse), "id", "status") == [(1, "SUCCESS"), (2, "FAILED")]
+
+
+def test_files_may_differ_in_line_ends_and_compression(spark, tmp_path, open_source):
+    write(tmp_path / "1.csv", "a")
+    (tmp_path / "2.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{lines('b')}".replace("\n", "\r\n").encode()))
+    first = open_source(tmp_path).read(spark, 0)
+    assert numbered(first) == [(1, "a"), (2, "b")]
+    write(tmp_path / "3.csv", "c")
+    assert numbered(open_source(tmp_path).read(spark, 2, first.bookmark)) == [(3, "c")]
+
+
+@pytest.mark.parametrize("extra", ["", ",,"])
+def test_a_file_with_another_header_fails_the_read(spark, tmp_path, open_source, extra):
+    (tmp_path / "1.csv").write_text(f"{HEADER}{extra}\n{lines('ab')}")
+    (tmp_path / "2.csv").write_text(f"{HEADER.replace('Product type,SKU', 'SKU,Product type')}{extra}\n{lines('c')}")
     with pytest.raises(Exception, match="2.csv"):
         open_source(tmp_path).read(spark).cells.collect()
 
@@ -133,13 +181,73 @@ def test_the_bookmark_skips_loaded_files(spark, tmp_path):
     assert numbered(source.read(spark, 3, bookmark)) == [(4, "d"), (5, "e")]
 
 
-def test_the_bookmark_is_ignored_after_a_reset_or_a_rewrite(spark, tmp_path):
-    source = CsvSource(str(tmp_path))
-    write(tmp_path / "1.csv", "ab")
-    write(tmp_path / "2.csv", "c")
+def test_a_file_that_sorts_before_loaded_ones_is_refused_until_a_reset(warehouse, tmp_path):
+    folder = tmp_path / "in box"
+    folder.mkdir()
+    source = CsvSource(str(folder))
+    write(folder / "8.csv", "ab")
+    write(folder / "9.csv", "cd")
+    loads.incremental_load(warehouse, source)
+    write(folder / "10.csv", "ef")
+    with pytest.raises(SourceRewrittenError) as refusal:
+        loads.incremental_load(warehouse, source)
+    assert tuples(loads.raw_table(warehouse), "id", "sku") == list(enumerate("abcd", 1))
+    assert tuples(run_log(warehouse).where("status = 'FAILED'"), "error_message") == [(str(refusal.value),)]
+
+    control.reset_watermark(warehouse, source.name)
+    loads.incremental_load(warehouse, source)
+    assert tuples(loads.raw_table(warehouse), "id", "sku") == list(enumerate("efabcd", 1))
+
+
+@pytest.mark.parametrize("later", [lines("xab"), lines("a"), lines("bac"), lines("ab").strip() + "5\n" + lines("c")])
+def test_a_change_to_loaded_records_of_the_last_file_is_refused(spark, tmp_path, later):
+    (tmp_path / "stock.csv").write_text(f"{HEADER}\n{lines('ab').strip()}")
+    bookmark = CsvSource(str(tmp_path)).read(spark, 0).bookmark
+    (tmp_path / "stock.csv").write_text(f"{HEADER}\n{later}")
+    with pytest.raises(SourceRewrittenError):
+        CsvSource(str(tmp_path)).read(spark, 2, bookmark)
+
+
+def test_a_rewritten_source_with_ids_of_its_own_is_read_again(spark, tmp_path):
+    source = CsvSource(str(tmp_path), has_ids=True)
+    (tmp_path / "stock.csv").write_text(f"id,{HEADER}\n5,lamps,a\n")
     bookmark = source.read(spark, 0).bookmark
-    assert numbered(source.read(spark, 1, bookmark)) == [(2, "b"), (3, "c")]
-
-    write(tmp_path / "1.csv", "abcd")
-    write(tmp_path / "2.csv", "e")
-    assert numbered(source.read(spark, 3, bookmark)) == [(4, "d"), (5, "e")]
+    (tmp_path / "stock.csv").write_text(f"id,{HEADER}\n70,lamps,b\n5,lamps,a\n")
+    assert numbered(source.read(spark, 5, bookmark)) == [(70, "b")]
+
+
+def test_a_half_written_record_is_stored_whole_by_a_later_run(warehouse, tmp_path, open_source):
+    path = tmp_path / "stock.csv"
+    path.write_bytes(f"\ufeff{HEADER}\r\n".encode())
+    outcomes = []
+    for text in [f"{lines('a')}lamps,bb", "b", "b,2.5\r\n  ", f"lamps,c{',3' * 22}", '\r\nlamps,"d\nd",4\n']:
+        append(path, text)
+        result = loads.incremental_load(warehouse, open_source(path))
+        outcomes.append((result.rows_processed, result.rows_unfinished))
+    assert outcomes == [(1, 1), (0, 1), (1, 0), (1, 0), (1, 0)]
+    assert tuples(loads.raw_table(warehouse), "id", "product_type", "sku", "price") == [
+        (1, "lamps", "a", 1),
+        (2, "lamps", "bbbb", 2.5),
+        (3, "  lamps", "c", 3),
+        (4, "lamps", "d\nd", 4),
+    ]
+
+
+@pytest.mark.parametrize("shift", [-1, 0, 1, 500])
+def test_appending_to_a_large_file_stores_only_its_tail(spark, tmp_path, monkeypatch, shift):
+    path, split_bytes, stored = tmp_path / "stock.csv", 1000, []
+    write(path, [f'"é\n{n}"' for n in range(2999)])
+    # The last record puts the file's final line feed ``shift`` bytes after the start of a split.
+    append(path, "x" * ((shift - path.stat().st_size - 1) % split_bytes + 1) + "\n")
+    bookmark = CsvSource(str(path)).read(spark, 0).bookmark
+    append(path, lines("xy"))
+
+    def counting(*args, store_lines=csv_files.store_lines, **measures):
+        found = store_lines(*args, **measures)
+        stored.append(found[0].rows.selectExpr("sum(octet_length(value))").first()[0])
+        return found
+
+    monkeypatch.setattr(csv_files, "store_lines", counting)
+    with settings(spark, TINY_SPLITS | {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        assert numbered(CsvSource(str(path)).read(spark, 3000, bookmark)) == [(3001, "x"), (3002, "y")]
+    assert sum(stored) < split_bytes + 200 < path.stat().st_size / 8

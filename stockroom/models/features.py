@@ -1,22 +1,30 @@
 """Turning dirty records into features of a linear model, and holding out the latest month."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+import warnings
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.numbers import is_amount
-from stockroom.functions.text import text_literal
 from stockroom.functions.times import month_of
-from stockroom.operators.frames import derive, summarize
+from stockroom.operators.frames import derive
 
-# A category gets a weight of its own from this share of the rows, so a column has at most 200.
-# Rarer ones, mostly misspellings, count as average.
-MIN_CATEGORY_SHARE = 0.005
-# Numbers are cut off this many standard deviations from their mean, which tames unit slips.
-CLIP = 4
+# The values of all categories share this many weights, so a model's size doesn't depend on the data.
+CATEGORY_BUCKETS = 1 << 14
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit used all the iterations that it was allowed, so its result may not be the best."""
+
+
+def warn_unless_converged(model: str, iterations: int, allowed: int) -> None:
+    """Issue a ``ConvergenceWarning`` for a fit that was stopped."""
+    if iterations >= allowed:
+        warnings.warn(f"{model} did not converge in {allowed} iterations", ConvergenceWarning, stacklevel=3)
 
 
 def with_roles(raw: DataFrame, labelled: str) -> DataFrame:
@@ -28,56 +36,46 @@ def with_roles(raw: DataFrame, labelled: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Features:
-    """SQL ``terms`` that give every row a finite number each, and the common values of some ``categories``.
+    """SQL ``terms`` that give every row a finite number each, and ``categories`` whose values are hashed.
 
-    A category is one lookup and not one test per value, which keeps the generated code small enough to compile.
+    Every value counts, however rare. It is the learner's penalty that keeps a value with few rows near the average.
     """
 
     terms: Sequence[str]
-    categories: Mapping[str, Sequence[str]]
+    categories: Sequence[str]
 
     @classmethod
     def fit(
         cls, train: DataFrame, numbers: Sequence[str], categories: Sequence[str], linear: Sequence[str] = ()
     ) -> "Features":
-        """Standardized logarithms of ``numbers``, and an indicator for each common value of ``categories``.
+        """Standardized logarithms of ``numbers``, and an indicator for each value of ``categories``.
 
         A number that is null, negative or infinite counts as average. Those in ``linear`` also enter
         without the logarithm, for effects that are proportional to them.
         """
         logs = {name: f"CASE WHEN {is_amount(name)} THEN ln({name} + 0.1D) END" for name in numbers}
-        row_count, *moments = train.selectExpr(
-            "count(*)", *(f"array(avg({log}), stddev_pop({log}))" for log in logs.values())
-        ).first()
+        moments = train.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs.values())).first()
         terms = []
         for (name, log), (mean, spread) in zip(logs.items(), moments):
-            scaled = f"greatest(least(coalesce(({log} - {mean or 0}D) / {spread or 1}D, 0), {CLIP}), -{CLIP})"
-            terms += [scaled, f"exp({scaled} * {spread or 1}D)"] if name in linear else [scaled]
-        values = summarize(train.unpivot([], list(categories), "name", "value"), ["name", "value"], rows="count(*)")
-        frequent = values.where(f"value IS NOT NULL AND rows >= {MIN_CATEGORY_SHARE * row_count}D")
-        common: dict[str, list[str]] = {}
-        for name, value, _ in sorted(frequent.collect()):
-            common.setdefault(name, []).append(value)
-        return cls(terms, common)
-
-    def vector(self) -> Column:
-        """The features as the vector that a learner takes."""
-        arrays = [f"array({', '.join(self.terms)})"]
-        for name, values in self.categories.items():
-            count = len(values)
-            padded_one = f"array_repeat(0D, {count}) || array(1D) || array_repeat(0D, {count})"
-            arrays.append(f"slice({padded_one}, {count + 2} - {self._place(name)}, {count})")
-        return array_to_vector(F.expr(" || ".join(arrays)))
-
-    def weighted_sum(self, weights: Iterable[float], intercept: float) -> str:
-        """A fitted model as one SQL expression, so that scoring builds no vectors."""
-        literals = (f"{weight}D" for weight in weights)
-        addends = [f"{intercept}D", *(f"{next(literals)} * {term}" for term in self.terms)]
-        for name, values in self.categories.items():
-            addends.append(f"array(0D, {', '.join(next(literals) for _ in values)})[{self._place(name)}]")
-        return " + ".join(addends)
-
-    def _place(self, name: str) -> str:
-        """Where a row's value is among the category's common ones, from 1; 0 if it isn't."""
-        values = ", ".join(map(text_literal, self.categories[name]))
-        return f"CAST(coalesce(array_position(array({values}), {name}), 0) AS INT)"
+            centred = f"coalesce({log} - {mean or 0}D, 0)"
+            terms += [f"{centred} / {spread or 1}D", *([f"exp({centred})"] if name in linear else [])]
+        return cls(terms, categories)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add the sparse vector ``features``, which learners take."""
+        terms = {f"_term_{number}": term for number, term in enumerate(self.terms)}
+        hasher = FeatureHasher(inputCols=list(self.categories), outputCol="_hashed", numFeatures=CATEGORY_BUCKETS)
+        assembler = VectorAssembler(inputCols=[*terms, "_hashed"], outputCol="features")
+        assembled = assembler.transform(hasher.transform(derive(rows, **terms)))
+        # The assembler describes every bucket in the column's metadata, which each later plan would carry along.
+        return assembled.withMetadata("features", {}).drop(*terms, "_hashed")
+
+
+def weighted_sum(weights: Iterable[float], intercept: float) -> Column:
+    """A fitted linear model's value for the sparse ``features``.
+
+    A model's own ``transform`` would send its training summary, and with it the session, to the executors.
+    """
+    vector, listed = F.unwrap_udt("features"), F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
+    terms = F.zip_with(vector["indices"], vector["values"], lambda index, value: F.get(listed, index) * value)
+    return F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)

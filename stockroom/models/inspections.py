@@ -2,19 +2,20 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stockroom.models.features import Features, with_roles
+from stockroom.models.features import Features, warn_unless_converged, weighted_sum, with_roles
 from stockroom.operators.frames import derive
 
 NUMBERS = ("defect_rates", "manufacturing_lead_time", "manufacturing_costs", "production_volumes", "lead_time", "price")
 CATEGORIES = ("product_type", "location", "transportation_modes")
 
 
-def rejection_probabilities(raw: DataFrame) -> DataFrame:
+def rejection_probabilities(raw: DataFrame, max_iterations: int = 300) -> DataFrame:
     """Every row's ``id``, ``row_role`` and ``reject_probability``.
 
     A logistic regression learns from the finished inspections before the latest month, which is
-    left out so that the scores can be judged on it.
+    left out so that the scores can be judged on it. A fit that needs over ``max_iterations`` warns.
     """
     rows = with_roles(raw, labelled="inspection_results IN ('accepted', 'rejected')")
     train = derive(rows.where("row_role = 'train'"), label="CAST(inspection_results = 'rejected' AS DOUBLE)")
@@ -23,7 +24,8 @@ def rejection_probabilities(raw: DataFrame) -> DataFrame:
         return rows.selectExpr("id", "row_role", f"{(rejected + 1) / (inspected + 2)}D AS reject_probability")
     features = Features.fit(train, NUMBERS, CATEGORIES)
     # Without standardization the penalty falls hardest on the categories with the fewest rows.
-    learner = LogisticRegression(regParam=20 / inspected, standardization=False, maxIter=50, tol=1e-4)
-    model = learner.fit(train.select("label", features.vector().alias("features")))
-    log_odds = features.weighted_sum(model.coefficients, model.intercept)
-    return rows.selectExpr("id", "row_role", f"1 / (1 + exp(-({log_odds}))) AS reject_probability")
+    learner = LogisticRegression(regParam=20 / inspected, standardization=False, maxIter=max_iterations, tol=1e-5)
+    model = learner.fit(features.add_to(train).select("label", "features"))
+    warn_unless_converged("The inspection model", model.summary.totalIterations, max_iterations)
+    log_odds = weighted_sum(model.coefficients.toArray(), model.intercept)
+    return features.add_to(rows).select("id", "row_role", (1 / (1 + F.exp(-log_odds))).alias("reject_probability"))

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.numbers import is_amount
+from stockroom.models.features import warn_unless_converged
 from stockroom.operators.frames import derive, summarize
 from stockroom.session import checkpoint
 
 MEANS = {"avg_price": "price", "avg_sold": "number_of_products_sold", "avg_stock": "stock_levels"}
 
 
-def sku_segments(raw: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+def sku_segments(raw: DataFrame, segments: int = 5, seed: int = 1, max_iterations: int = 100) -> DataFrame:
     """Each sku's three means and its ``segment``, by k-means on ln(1 + mean), so that ratios count and not sizes.
 
-    There are fewer than ``segments`` segments only if there are fewer distinct points.
+    There are fewer than ``segments`` segments only if there are fewer distinct points. A fit that
+    needs over ``max_iterations`` warns.
     """
     usable = raw.where(" AND ".join(["sku IS NOT NULL", *map(is_amount, MEANS.values())]))
     means = summarize(usable, ["sku"], **{name: f"avg({column})" for name, column in MEANS.items()})
@@ -25,11 +27,12 @@ def sku_segments(raw: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     if segments < 2:
         return derive(skus, segment="0")
     points = skus.select(array_to_vector(F.array(*map(F.expr, point))).alias("features"))
-    centres = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(points).clusterCenters()
+    model = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=5e-3).fit(points)
+    warn_unless_converged("The sku segments", model.summary.numIter, max_iterations)
     # Sorting the centres numbers the segments from cheapest to dearest.
     distances = [
         " + ".join(f"pow({own} - {theirs}D, 2)" for own, theirs in zip(point, centre))
-        for centre in sorted(map(tuple, centres))
+        for centre in sorted(map(tuple, model.clusterCenters()))
     ]
     choices = ", ".join(f"struct({distance} AS distance, {n} AS segment)" for n, distance in enumerate(distances))
     return derive(skus, segment=f"array_min(array({choices})).segment")

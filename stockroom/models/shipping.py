@@ -4,34 +4,43 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from stockroom.functions.numbers import is_amount
-from stockroom.models.features import Features, with_roles
+from stockroom.models.features import Features, warn_unless_converged, weighted_sum, with_roles
 from stockroom.operators.frames import derive
 
 NUMBERS = ("order_quantities", "shipping_times")
 CATEGORIES = ("transportation_modes", "routes", "shipping_carriers")
 
 
-def impute_shipping_costs(raw: DataFrame) -> DataFrame:
+def impute_shipping_costs(raw: DataFrame, max_iterations: int = 300) -> DataFrame:
     """Every row's ``id``, ``row_role``, ``known_cost``, ``predicted_cost`` and ``filled_cost``.
 
-    The cost is modelled as a charge per mode, route and carrier plus a charge per unit, by ridge
-    regression in one pass over the known costs before the latest month.
+    The cost is modelled as a charge per mode, route and carrier plus a charge per unit, fitted to
+    the known costs before the latest month. Huber's loss keeps a few wild costs from pulling the
+    fit away from all the others. A fit that needs over ``max_iterations`` warns.
     """
     known = derive(raw, known_cost=f"CASE WHEN {is_amount('shipping_costs')} THEN shipping_costs END")
     rows = with_roles(known, labelled="known_cost IS NOT NULL")
     train = rows.where("row_role = 'train'")
-    examples, ceiling = train.selectExpr("count(*)", "percentile_approx(known_cost, 0.999)").first()
-    estimate = "0D"
-    if examples:
+    examples, lowest, highest, usual = train.selectExpr(
+        "count(*)", "min(known_cost)", "max(known_cost)", "exp(avg(ln(known_cost)))"
+    ).first()
+    if lowest == highest:
+        estimated = derive(rows, estimate=f"{lowest or 0}D")
+    else:
         features = Features.fit(train, NUMBERS, CATEGORIES, linear=["order_quantities"])
-        # A few wild costs would otherwise pull a least-squares fit away from all the others.
-        capped = derive(train.withColumn("features", features.vector()), label=f"least(known_cost, {ceiling}D)")
-        model = LinearRegression(solver="normal", regParam=1 / examples, standardization=False).fit(capped)
-        estimate = features.weighted_sum(model.coefficients, model.intercept)
-    return rows.selectExpr(
+        # Costs are learned as multiples of the usual one, so that the penalty means the same in any currency.
+        labelled = features.add_to(train).selectExpr(f"known_cost / {usual}D AS label", "features")
+        learner = LinearRegression(
+            loss="huber", regParam=5 / examples, standardization=False, maxIter=max_iterations, tol=1e-5
+        )
+        model = learner.fit(labelled)
+        warn_unless_converged("The shipping cost model", model.summary.totalIterations, max_iterations)
+        multiple = weighted_sum(model.coefficients.toArray(), model.intercept)
+        estimated = features.add_to(rows).withColumn("estimate", multiple * usual)
+    return estimated.selectExpr(
         "id",
         "row_role",
         "known_cost",
-        f"greatest({estimate}, 0) AS predicted_cost",
+        "greatest(estimate, 0) AS predicted_cost",
         "coalesce(known_cost, predicted_cost) AS filled_cost",
     )

@@ -5,9 +5,11 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockroom.functions.times import month_of
 from stockroom.operators.frames import summarize
+from stockroom.operators.periods import history_span
 from stockroom.session import checkpoint
 
 
@@ -33,15 +35,18 @@ class Smoothing(NamedTuple):
 CANDIDATES = tuple(Smoothing(decay, since) for since in (False, True) for decay in (1.0, 0.8, 0.6, 0.4, 0.1))
 
 
-def demand_forecast(raw: DataFrame) -> DataFrame:
-    """Forecast each sku's units for the month after the latest load, and compare them with its last known stock.
+def demand_forecast(raw: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Forecast each sku's units for the month after ``as_of``, and compare them with its last known stock.
 
     The smoothing used is the candidate that would have forecast the latest month best from the
     months before it. Returns ``sku``, ``forecast_month``, ``months_with_sales``, ``forecast_units``,
-    ``stock_levels``, ``shortfall_units`` and ``at_risk``. Negative units and stock are ignored.
+    ``stock_levels``, ``shortfall_units`` and ``at_risk``. Negative units and stock are ignored,
+    and so are the units and stock of rows outside the ``history_span``, whose end is the default ``as_of``.
     """
     rows = raw.where("sku IS NOT NULL")
-    first_day, last_day = rows.selectExpr("CAST(min(inserted_at) AS DATE)", "CAST(max(inserted_at) AS DATE)").first()
+    first_day, last_day = history_span(rows, "inserted_at", as_of)
+    counts = F.isnull("inserted_at") | F.col("inserted_at").cast("date").between(first_day, last_day)
+    rows = rows.withColumns({name: F.when(counts, rows[name]) for name in ("number_of_products_sold", "stock_levels")})
     latest_month = f"DATE '{last_day.replace(day=1)}'" if last_day else "CAST(NULL AS DATE)"
     oldest_age, covered = _extent(first_day, last_day) if last_day else (0, 1.0)
     monthly = summarize(

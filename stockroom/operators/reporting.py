@@ -1,5 +1,6 @@
 """Sales and stock reports over the raw layer."""
 
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from stockroom.functions.times import month_of
 from stockroom.operators import marts
 from stockroom.operators.frames import derive, first_per_group, overall, summarize
 from stockroom.operators.ordering import in_order, sum_before
+from stockroom.operators.periods import history_span
 from stockroom.schema import UNKNOWN
 
 _CUBE_COLUMNS = ("product_type", "location", "transportation_modes")
@@ -106,14 +108,17 @@ def month_end_stock(raw: DataFrame) -> DataFrame:
     return levels.selectExpr("location", f"explode({months}) AS month_start", *figures)
 
 
-def reorder_points(raw: DataFrame, service_level: float = 0.95) -> DataFrame:
+def reorder_points(raw: DataFrame, service_level: float = 0.95, as_of: date | None = None) -> DataFrame:
     """The stock at which each sku should be ordered again, so that it lasts the restocking time with that probability.
 
-    Daily demand is taken from the sku's first load to the table's last, days without sales
-    included. The safety stock covers the variation of both demand and lead time. Negative units,
-    lead times and stock are ignored, and a sku without a known lead time has no reorder point.
+    Daily demand is taken from the sku's first load to ``as_of``, days without sales included. Rows
+    outside the ``history_span`` are ignored. The safety stock covers the variation of both demand and
+    lead time. Negative units, lead times and stock are ignored, and a sku without a known lead time
+    has no reorder point.
     """
-    rows = derive(raw.where("sku IS NOT NULL AND inserted_at IS NOT NULL"), day="CAST(inserted_at AS DATE)")
+    rows = derive(raw.where("sku IS NOT NULL"), day="CAST(inserted_at AS DATE)")
+    first_day, last_day = history_span(rows, "inserted_at", as_of)
+    rows = rows.where(F.col("day").between(first_day, last_day))
     days = summarize(
         derive(rows, wait="CAST(CASE WHEN lead_times >= 0 THEN lead_times END AS DOUBLE)"),
         ["sku", "day"],
@@ -134,7 +139,7 @@ def reorder_points(raw: DataFrame, service_level: float = 0.95) -> DataFrame:
         lead_square="try_divide(sum(wait_squares), sum(waits))",
         stock_levels="max_by(reading, reading_id)",
     )
-    spans = skus.withColumn("days", F.datediff(overall(rows, "max(day)"), "first_day") + 1)
+    spans = skus.withColumn("days", F.datediff(F.lit(last_day), "first_day") + 1)
     demand_variance, lead_variance = "unit_squares / days - pow(daily_units, 2)", "lead_square - pow(lead_days, 2)"
     variance = f"lead_days * ({demand_variance}) + pow(daily_units, 2) * ({lead_variance})"
     return spans.selectExpr(

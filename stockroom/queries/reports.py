@@ -86,8 +86,13 @@ def reorder_points(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 REORDER_POINTS_SQL = """
-WITH dated AS (
+WITH timed AS (
     SELECT *, inserted_at::DATE AS day FROM supply_raw WHERE sku IS NOT NULL AND inserted_at IS NOT NULL
+), bulk AS (
+    SELECT list(day ORDER BY day) AS days, least(greatest(count(*) // 1000, 1), (count(*) - 1) // 2) AS spare FROM timed
+), dated AS (
+    SELECT timed.* FROM timed, (SELECT days[1 + spare] AS first, days[-1 - spare] AS last FROM bulk)
+    WHERE day BETWEEN first - 45 AND last + 45
 ), calendar AS (
     SELECT sku, unnest(generate_series(min(day), (SELECT max(day) FROM dated), INTERVAL 1 DAY))::DATE AS day
     FROM dated GROUP BY sku

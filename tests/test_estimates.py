@@ -9,7 +9,8 @@ import pytest
 
 from stockroom.functions.cells import NULL_TOKENS
 from stockroom.models import anomalies, demand, inspections, segments, shipping
-from stockroom.operators import sketches
+from stockroom.models.features import ConvergenceWarning
+from stockroom.operators import reporting, sketches
 from stockroom.operators.frames import derive
 from stockroom.queries import estimates
 from stockroom.schema import RAW_TYPES, RUN_TYPES
@@ -141,6 +142,48 @@ def test_models_cope_with_a_single_example(spark, cost):
     assert segments.sku_segments(one.where("false")).isEmpty()
 
 
+@pytest.fixture
+def with_rare_mode(spark):
+    """One row in a thousand goes by a mode that costs more and is always rejected; some other costs are wild."""
+    rows = spark.range(20_000).selectExpr(
+        "id",
+        "CASE WHEN id % 1000 = 0 THEN 'drone' WHEN id % 2 = 0 THEN 'road' ELSE 'rail' END AS transportation_modes",
+        "if(id % 1000 = 0 OR id % 11 = 0, 'rejected', 'accepted') AS inspection_results",
+        "CASE WHEN id % 1000 = 0 THEN 30D WHEN id % 97 = 0 THEN 1e6 ELSE 7D + id % 7 END AS shipping_costs",
+    )
+    return rows.unionByName(frame(spark, RAW_TYPES, []), allowMissingColumns=True)
+
+
+def test_a_rare_category_moves_its_estimates_and_wild_costs_do_not(with_rare_mode):
+    (_, drone), (_, road) = tuples(
+        inspections.rejection_probabilities(with_rare_mode).where("id IN (0, 2)"), "id", "reject_probability"
+    )
+    assert drone > 1.5 * road
+    costs = tuples(shipping.impute_shipping_costs(with_rare_mode).where("id IN (0, 2)"), "id", "predicted_cost")
+    assert dict(costs) == pytest.approx({0: 30, 2: 10}, rel=0.1)
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, larger):
+    for model in (inspections.rejection_probabilities, shipping.impute_shipping_costs, segments.sku_segments):
+        with pytest.warns(ConvergenceWarning):
+            model(read_table(spark, larger, "supply_raw"), max_iterations=2)
+
+
+@pytest.mark.parametrize("year", [1970, 2036])
+@pytest.mark.parametrize("report", [demand.demand_forecast, reporting.reorder_points])
+def test_one_stray_date_leaves_the_other_skus_as_they_were(spark, folders, report, year):
+    rows = read_table(spark, folders["sample"], "supply_raw")
+    stray = {"id": 0, "sku": "stray", "inserted_at": datetime(year, 5, 1), "number_of_products_sold": 9}
+    found = report(rows.union(frame(spark, RAW_TYPES, [stray])))
+    assert_same_rows(found.where("sku != 'stray'"), report(rows).collect())
+
+
+def test_a_forecast_as_of_a_day_ignores_later_sales(spark):
+    rows = [{"id": n, "sku": "a", "inserted_at": datetime(2026, n, 5), "number_of_products_sold": n} for n in (1, 2)]
+    forecast = demand.demand_forecast(frame(spark, RAW_TYPES, rows), as_of=date(2026, 1, 31))
+    assert tuples(forecast, "forecast_month", "forecast_units") == [(date(2026, 2, 1), 1)]
+
+
 def test_segments_are_tight_and_settled(spark, larger):
     skus = estimates.sku_segments(spark, larger).toPandas()
     points = np.log1p(skus[list(segments.MEANS)].to_numpy())

@@ -1,11 +1,12 @@
 """Service levels and incidents, read from the run log."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.functions.times import seconds_between
+from stockroom.functions.times import seconds_between, time_literal
 from stockroom.operators.frames import derive, overall, summarize
 from stockroom.operators.ordering import first_after, in_order, percentile_of, rank_values
 
@@ -127,8 +128,10 @@ def failure_incidents(runs: DataFrame) -> DataFrame:
     )
 
 
-def source_freshness(control: DataFrame, runs: DataFrame) -> DataFrame:
-    """How long each tracked source has gone without a successful run, as of the last run in the log.
+def source_freshness(control: DataFrame, runs: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """How long each tracked source has gone without a successful run, ``as_of`` a time in UTC.
+
+    Pass the clock for a live log. The default, the log's last run, suits one that was exported long ago.
 
     The other checks judge runs that happened; this one finds those that didn't. ``verdict`` is
     ``not_expected`` (paused or archived), ``never_loaded``, ``too_new`` (no interval known yet),
@@ -140,7 +143,8 @@ def source_freshness(control: DataFrame, runs: DataFrame) -> DataFrame:
         last_success="max(end_time)",
         usual_seconds=f"try_divide({seconds_between('min(end_time)', 'max(end_time)')}, count(*) - 1)",
     )
-    sources = control.join(successes, "table_name", "left").withColumn("now", overall(runs, "max(end_time)"))
+    now = F.expr(time_literal(as_of)) if as_of else overall(runs, "max(end_time)")
+    sources = control.join(successes, "table_name", "left").withColumn("now", now)
     return sources.selectExpr(
         "table_name",
         "last_success",

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import overlaps, run_health
+from stockroom.functions.times import utc_now
+from stockroom.operators import gate, overlaps, run_health
 from stockroom.queries import shared_sql as sql
 from stockroom.sources.tables import Tables, read_control_table, read_table
+from stockroom.sources.warehouse import Warehouse
 
 
 def run_duration_sla(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -25,8 +27,12 @@ GROUP BY 1, 2
 
 
 def gate_pass_rate(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Daily and trailing-week pass rate of the quality gate, against its target and alert limit."""
-    return run_health.gate_pass_rate(read_table(spark, tables, "load_runs"))
+    """Daily and trailing-week pass rate of the quality gate, against its target and alert limit.
+
+    A refusal is a message that starts with ``gate:``, or in a warehouse's own log one of the gate's messages.
+    """
+    refusals = gate.MESSAGE_STARTS if isinstance(tables, Warehouse) else ("gate:",)
+    return run_health.gate_pass_rate(read_table(spark, tables, "load_runs"), refusals)
 
 
 GATE_PASS_RATE_SQL = """
@@ -92,8 +98,12 @@ GROUP BY ALL
 
 
 def source_freshness(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The tracked sources whose loads have silently stopped, judged by each one's usual interval."""
-    return run_health.source_freshness(read_control_table(spark, tables), read_table(spark, tables, "load_runs"))
+    """The tracked sources whose loads have silently stopped, judged by each one's usual interval.
+
+    A warehouse is judged by the clock, and a folder of exported tables as of its last run.
+    """
+    control, runs = read_control_table(spark, tables), read_table(spark, tables, "load_runs")
+    return run_health.source_freshness(control, runs, utc_now() if isinstance(tables, Warehouse) else None)
 
 
 SOURCE_FRESHNESS_SQL = f"""

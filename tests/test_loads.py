@@ -1,6 +1,7 @@
 import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 
@@ -9,7 +10,7 @@ from stockroom.operators.gate import QualityGateError
 from stockroom.plans import control, loads
 from stockroom.plans.run_log import run_log
 from stockroom.queries.quality import duplicate_skus, quality_report
-from stockroom.queries.runs import watermark_sync_delay
+from stockroom.queries.runs import gate_pass_rate, source_freshness, watermark_sync_delay
 from stockroom.queries.watermarks import watermark_audit_trail
 from stockroom.schema import FEED_TYPES, RAW_TYPES, RUN_TYPES
 from stockroom.sources.feeds import TableSource
@@ -116,6 +117,20 @@ def test_switching_modes_never_doubles_an_id(warehouse, source):
     assert stored(warehouse) == ([1, 2, 3, 4], {"a": 1, "b": 2, "c": 3, "d": 4}, 4)
 
 
+@pytest.mark.parametrize("snapshot", ["ab", "abcx"])
+def test_a_small_delta_leaves_the_files_of_a_snapshot_in_place(warehouse, source, snapshot):
+    loads.incremental_load(warehouse, source("ab"))
+    loads.snapshot_load(warehouse, source(snapshot))
+
+    def files_of_passed_rows():
+        return tuples(loads.raw_table(warehouse).where("id <= 2"), "id", "_metadata.file_path")
+
+    before = files_of_passed_rows()
+    loads.incremental_load(warehouse, source("abc"))
+    assert files_of_passed_rows() == before
+    assert stored(warehouse) == ([1, 2, 3], {"a": 1, "b": 2, "c": 3}, 3)
+
+
 @pytest.mark.usefixtures("upserts")
 def test_a_rewind_replaces_the_rows_above_it(warehouse, source):
     loads.incremental_load(warehouse, source("abac"))
@@ -198,6 +213,22 @@ def test_run_ids_continue_an_existing_log(spark, warehouse, source):
     assert row.start_time <= row.end_time
 
 
+def test_a_refused_load_lowers_the_pass_rate(spark, warehouse, source):
+    loads.incremental_load(warehouse, source("a"))
+    with pytest.raises(QualityGateError):
+        loads.incremental_load(warehouse, source("abc", ids=[1, 2, 2]))
+    latest = gate_pass_rate(spark, warehouse).orderBy("run_date", ascending=False).first()
+    assert (latest.gate_failures, latest.week_pass_rate, latest.verdict) == (1, 0.5, "alert")
+
+
+def test_a_lone_source_that_has_stopped_is_stale(spark, warehouse):
+    run = {"job_name": "depot", "status": "SUCCESS"}
+    runs = [run | {"id": day, "end_time": datetime(2020, 1, day)} for day in (1, 2, 3)]
+    warehouse.replace(Layout.run_log, frame(spark, RUN_TYPES, runs))
+    control.set_status(warehouse, "depot", "active")
+    assert tuples(source_freshness(spark, warehouse), "table_name", "verdict") == [("depot", "stale")]
+
+
 def test_the_ready_made_queries_read_what_loads_leave(spark, warehouse, source):
     for skus in ("a", "aab"):
         loads.incremental_load(warehouse, source(skus))

@@ -1,13 +1,15 @@
 """Results worked out by hand, which hold even if a query and its SQL were wrong in the same way."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from stockroom.operators import drift, gate, marts, quality, reporting, run_health
+from stockroom.operators import cleaning, drift, gate, marts, quality, reporting, run_health
 from stockroom.operators.frames import derive
+from stockroom.queries import reports
 from stockroom.schema import EXTRACT_TYPES, RAW_TYPES, RECORD_TYPES, RUN_TYPES, WATERMARK_TYPES
 from stockroom.sources.tables import read_table
+from tests import odd_tables
 from tests.support import assert_same_rows, frame, tuples
 
 MONDAY = datetime(2026, 1, 5)
@@ -75,3 +77,95 @@ def test_only_variation_calls_for_safety_stock(spark):
     found = reporting.reorder_points(frame(spark, RAW_TYPES, rows), service_level=0.975)
     assert_same_rows(found.where("sku = 'steady'"), [("steady", 5.0, 4.0, 0.0, 20.0, 29, False)])
     assert found.where("sku = 'lumpy'").first()[3:] == pytest.approx((19.6, 39.6, 29, True), abs=0.01)
+
+
+def listed(columns, *rows):
+    """Rows as dicts, with ids from 1."""
+    return [{"id": n, **dict(zip(columns.split(), row))} for n, row in enumerate(rows, 1)]
+
+
+@pytest.fixture
+def tables(tmp_path):
+    def write(**rows):
+        odd_tables.write(tmp_path, rows)
+        return str(tmp_path)
+
+    return write
+
+
+def test_stock_is_carried_through_months_without_loads(spark, tables):
+    march = datetime(2026, 3, 1)
+    raw = listed(
+        "sku location inserted_at stock_levels",
+        ("a", "port", MONDAY, 9),
+        ("a", "port", MONDAY, 5),
+        ("b", "port", MONDAY, 0),
+        ("a", "port", march, -1),
+        ("b", "port", march, 2),
+        ("a", "hill", march, 1),
+    )
+    assert tuples(reports.month_end_stock(spark, tables(supply_raw=raw))) == [
+        ("hill", date(2026, 3, 1), 1, 1, 0),
+        ("port", date(2026, 1, 1), 2, 5, 1),
+        ("port", date(2026, 2, 1), 2, 5, 1),
+        ("port", date(2026, 3, 1), 2, 7, 0),
+    ]
+
+
+def test_an_extract_sees_the_last_usable_price_up_to_its_own_time(spark, tables):
+    days = [MONDAY + timedelta(days=n) for n in range(4)]
+    prices = [(1, 1.0), (1, 2.0), (2, -3.0), (3, 4.0)]
+    raw = listed("sku inserted_at price", *(("a", days[day], price) for day, price in prices))
+    extracts = listed("sku extracted_at", *(("a", day) for day in days[:3]), ("a", None), ("A", days[3]))
+    found = reports.price_as_of(spark, tables(supply_raw=raw, source_extracts=extracts))
+    known = [row[1:] for row in tuples(found, "id", "known_price", "known_at")]
+    assert known == [(None, None), (2, days[1]), (2, days[1]), (None, None), (None, None)]
+
+
+def test_a_class_depends_on_the_units_before_the_sku(spark, tables):
+    raw = listed("sku number_of_products_sold", *zip("aabdcef", [50, 30, 15, 2, 2, 1, -9]))
+    assert tuples(reports.sku_abc_classes(spark, tables(supply_raw=raw))) == [
+        ("a", 80, 1, 0.8, "A"),
+        ("b", 15, 2, 0.95, "B"),
+        ("c", 2, 3, 0.97, "C"),
+        ("d", 2, 4, 0.99, "C"),
+        ("e", 1, 5, 1, "C"),
+    ]
+
+
+def test_suppliers_with_equal_rejection_rates_share_a_rank(spark, tables):
+    raw = listed(
+        "supplier_name sku inspection_results defect_rates production_volumes lead_time",
+        ("x", "a", "rejected", 1.0, 3, 2),
+        ("x", "a", "accepted", 5.0, 1, 7),
+        ("x", "b", "awaiting", 9.0, 0, None),
+        ("y", "a", "accepted"),
+        ("z", None, "accepted"),
+        ("new", "a", "awaiting"),
+    )
+    assert tuples(reports.supplier_scorecard(spark, tables(supply_raw=raw))) == [
+        ("new", 1, 0, None, None, None, None),
+        ("x", 2, 2, 0.5, 2, 4.5, 3),
+        ("y", 1, 1, 0, None, None, 1),
+        ("z", 0, 1, 0, None, None, 1),
+    ]
+
+
+def test_only_a_success_ends_an_incident(spark):
+    states = ["FAILED", "RUNNING", "FAILED", "SUCCESS", "SUCCESS", "FAILED"]
+    rows = [("depot", MONDAY, MONDAY, status, f"error {n}") for n, status in enumerate(states, 1)]
+    runs = frame(spark, RUN_TYPES, listed("job_name start_time end_time status error_message", *rows))
+    assert tuples(run_health.failure_incidents(runs)) == [
+        ("depot", 1, MONDAY, "error 1", 2, 4, MONDAY),
+        ("depot", 6, MONDAY, "error 6", 1, None, None),
+    ]
+
+
+def test_a_snapshot_differs_by_each_skus_last_record(spark):
+    old = listed("sku price location", ("same", 1.0), ("same", None), ("gone", 2.0), ("moved", 3.0, "port"))
+    new = listed("sku price location", ("same", None), ("moved", -3.0, None), ("fresh", 4.0), (None, 2.0))
+    assert tuples(cleaning.snapshot_diff(frame(spark, RAW_TYPES, old), frame(spark, RAW_TYPES, new))) == [
+        ("fresh", "added", None, None, 4),
+        ("gone", "removed", None, 2, None),
+        ("moved", "changed", "price,location", 3, -3),
+    ]

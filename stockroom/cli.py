@@ -27,7 +27,6 @@ from stockroom.sources.feeds import CsvSource
 from stockroom.sources.tables import Tables
 from stockroom.sources.warehouse import Warehouse
 from stockroom.streaming.ingest import ingest_raw
-from stockroom.streaming.plumbing import csv_stream
 
 logger = logging.getLogger(__name__)
 
@@ -81,7 +80,6 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
     on_or_off = argparse.BooleanOptionalAction
     load.add_argument("--incremental", action=on_or_off, default=settings.incremental, help="or WATERMARK_ENABLED")
     load.add_argument("--has-ids", action="store_true", help="the records carry an id column")
-    load.add_argument("--single-line", action="store_true", help="no cell holds a line break, so files can be split")
     load.add_argument("--require", nargs="+", default=RECORD_COLUMNS, metavar="COLUMN", help="default: all 24")
     load.add_argument("--strict", action="store_true", help="let a failing quality report stop a snapshot")
     add("load-files", _load_files).add_argument("folder", help="the landing folder")
@@ -97,6 +95,8 @@ def _parser(settings: Settings) -> argparse.ArgumentParser:
     query = with_output(add("query", _query, needs_warehouse=False))
     query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--tables", help="a folder of Parquet tables to read instead of the warehouse")
+    query.add_argument("--csv", help="a CSV file or folder to read as the source, without loading it")
+    with_output(add("sql", _sql)).add_argument("statement", help="such as 'SELECT * FROM product_metrics'")
     return parser
 
 
@@ -118,9 +118,7 @@ def _set_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a CSV source, as a snapshot unless told to load incrementally."""
-    source = CsvSource(
-        options.csv, options.source, options.has_ids, multiline=not options.single_line, required=options.require
-    )
+    source = CsvSource(options.csv, options.source, options.has_ids, options.require)
     outcome = loads.run_load(_warehouse(spark, options), source, options.incremental, options.strict)
     print(json.dumps({"result": outcome.result, **asdict(outcome)}))
 
@@ -132,8 +130,8 @@ def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append the CSV files that turn up in a folder to the raw table, each once."""
-    ingest_raw(csv_stream(spark, options.folder), _warehouse(spark, options), options.every).awaitTermination()
+    """Load the CSV files that turn up in a folder, each once."""
+    ingest_raw(options.folder, _warehouse(spark, options), options.every).awaitTermination()
 
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -176,7 +174,14 @@ def _view(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made query over the warehouse, or over a folder of Parquet tables."""
-    if not options.tables and not options.warehouse:
-        raise ValueError("Name the data with --tables or --warehouse")
-    _deliver(available_queries()[options.name](spark, options.tables or _warehouse(spark, options)), options)
+    """Run a ready-made query over the warehouse, a folder of Parquet tables, or CSV files."""
+    if not (options.csv or options.tables or options.warehouse):
+        raise ValueError("Name the data with --csv, --tables or --warehouse")
+    tables = CsvSource(options.csv) if options.csv else options.tables or _warehouse(spark, options)
+    _deliver(available_queries()[options.name](spark, tables), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Query the warehouse's views and tables by name, without writing to it."""
+    publish.attach(_warehouse(spark, options))
+    _deliver(spark.sql(options.statement), options)

@@ -1,18 +1,18 @@
 """Loading delivered CSV files, with a ledger of what became of each."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockroom.functions.times import time_literal, utc_now
 from stockroom.operators.cleaning import coerce_types
 from stockroom.operators.frames import broadcast_if_few, derive, lookup, months_in, summarize
-from stockroom.schema import RECORD_TYPES
+from stockroom.operators.ordering import in_order, sum_before
+from stockroom.plans.loads import as_raw, raw_table, update_curated
+from stockroom.schema import RECORD_COLUMNS
 from stockroom.session import checkpoint_and_measure
 from stockroom.sources.deliveries import check_files, records_of_checked
 from stockroom.sources.warehouse import Change, Warehouse
 
-DELIVERED_RECORDS = "raw.delivered_records"
-DELIVERED_TYPES = {"file_id": "bigint", "record_no": "bigint", **RECORD_TYPES, "inserted_at": "timestamp_ntz"}
-
 FILE_LEDGER = "control.file_ledger"
 LEDGER_TYPES = {
     "file_id": "bigint",
@@ -27,8 +27,8 @@ LEDGER_TYPES = {
 
 
 def delivered_records(state: Warehouse | Change) -> DataFrame:
-    """The typed records of all loaded files."""
-    return state.read(DELIVERED_RECORDS, if_absent=DELIVERED_TYPES)
+    """The raw rows that came from delivered files."""
+    return raw_table(state).where("file_id IS NOT NULL").select("file_id", "record_no", *RECORD_COLUMNS, "inserted_at")
 
 
 def file_ledger(state: Warehouse | Change) -> DataFrame:
@@ -36,8 +36,11 @@ def file_ledger(state: Warehouse | Change) -> DataFrame:
     return state.read(FILE_LEDGER, if_absent=LEDGER_TYPES)
 
 
-def load_files(warehouse: Warehouse, files: DataFrame, skip_repeats: bool = True) -> int:
-    """Load the files that aren't in the ledger yet, and return how many there were.
+def load_files(warehouse: Warehouse, files: DataFrame, skip_repeats: bool = True, with_curated: bool = True) -> int:
+    """Load the files that aren't in the ledger yet into the raw and curated tables, and return how many there were.
+
+    Records are numbered on from the raw table's highest id, in order of arrival. Without
+    ``with_curated``, a curated table that doesn't exist yet is left for a later load to build.
 
     A file that can't be parsed or lacks a column is refused whole and stops no other. A file with
     the name and content of an earlier one is loaded again only if ``skip_repeats`` is off. All
@@ -58,11 +61,18 @@ def load_files(warehouse: Warehouse, files: DataFrame, skip_repeats: bool = True
             recent = files.where(f"arrived_at >= TIMESTAMP_NTZ '{found['since']}'")
             return recent.join(broadcast_if_few(chosen.select("file_id"), found["files"]), "file_id", "left_semi")
 
-        decided, sizes = checkpoint_and_measure(_decide(files_among(unseen), ledger, skip_repeats), largest="max(size)")
-        records = coerce_types(records_of_checked(files_among(decided.where("outcome = 'loaded'")), sizes["largest"]))
-        stored = change.append(DELIVERED_RECORDS, derive(records, inserted_at=time_literal(utc_now())))
-        counted = decided.join(summarize(stored, ["file_id"], stored_rows="count(*)"), "file_id", "left")
-        change.append(FILE_LEDGER, derive(counted, rows_loaded="coalesce(stored_rows, 0)").select(*LEDGER_TYPES))
+        decided, sizes = checkpoint_and_measure(
+            _decide(files_among(unseen), ledger, skip_repeats), largest="max(size)", records="sum(rows_loaded)"
+        )
+        if sizes["records"]:
+            loaded = decided.where("outcome = 'loaded'")
+            starts = broadcast_if_few(_ids_before(change, loaded), found["files"])
+            records = coerce_types(records_of_checked(files_among(loaded), sizes["largest"])).join(starts, "file_id")
+            rows = as_raw(derive(records, id="id_before + record_no", inserted_at=time_literal(utc_now())))
+            stored = change.append(change.layout.raw, rows, max_id=F.max("id"))
+            if with_curated or change.parts(change.layout.curated):
+                update_curated(change, stored)
+        change.append(FILE_LEDGER, decided.select(*LEDGER_TYPES))
         return found["files"]
 
     return warehouse.apply(load)
@@ -74,6 +84,16 @@ def catch_up_by_month(warehouse: Warehouse, files: DataFrame) -> None:
         load_files(warehouse, files.where(f"arrived_at < TIMESTAMP_NTZ '{month}' + INTERVAL 1 MONTH"))
 
 
+def _ids_before(change: Change, loaded: DataFrame) -> DataFrame:
+    """Each file's ``id_before`` its first record. Only the raw parts that don't know their highest id are read."""
+    parts = change.parts(change.layout.raw)
+    highest = [part["max_id"] for part in parts if "max_id" in part]
+    if unknown := [part for part in parts if "max_id" not in part]:
+        highest += change.read_parts(change.layout.raw, unknown).selectExpr("coalesce(max(id), 0)").first()
+    placed = in_order(loaded, [], ["arrived_at", "file_id"], rescan=True).add(before=sum_before("rows_loaded"))
+    return placed.rows.selectExpr("file_id", f"{max(highest, default=0):d} + before AS id_before")
+
+
 def _decide(new_files: DataFrame, ledger: DataFrame, skip_repeats: bool) -> DataFrame:
     same_file = ("file_name", "digest")
     checked = check_files(derive(new_files, digest="sha2(content, 256)", size="octet_length(content)"))
@@ -93,4 +113,5 @@ def _decide(new_files: DataFrame, ledger: DataFrame, skip_repeats: bool) -> Data
             ELSE 'refused'
         END AS outcome""",
         "CASE WHEN outcome = 'refused' THEN concat_ws(': ', verdict, nullif(missing_columns, '')) END AS reason",
+        "if(outcome = 'loaded', record_count, 0) AS rows_loaded",
     )

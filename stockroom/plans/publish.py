@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.layout import MAIN_SOURCE
 from stockroom.operators import marts
+from stockroom.operators.frames import summarize
 from stockroom.plans.control import control_table, write_source_row
-from stockroom.plans.loads import STORED_RAW_TYPES
-from stockroom.schema import RUN_TYPES, WATERMARK_TYPES
+from stockroom.plans.loads import STORED_RAW_TYPES, curated_table
+from stockroom.schema import RUN_TYPES, UNKNOWN, WATERMARK_TYPES
 from stockroom.sources import catalog
 from stockroom.sources.warehouse import Change, Warehouse
 
@@ -50,6 +51,28 @@ def set_up(warehouse: Warehouse, prefix: str = "", source: str = MAIN_SOURCE) ->
         catalog.define_view(spark, catalog_name(view, prefix), query(view))
 
 
+def attach(warehouse: Warehouse) -> None:
+    """Let this session query a stored warehouse by name, without writing anything anywhere.
+
+    Each view becomes a temporary view of its own name, and each table one named ``layer_table``. They
+    all show the warehouse as of this moment; attach again to see later loads. A location without a
+    raw table raises ``LookupError``.
+    """
+    state = warehouse.begin()
+    raw = state.read(state.layout.raw)
+    for table in state.tables():
+        state.read(table).createOrReplaceTempView(table.replace(".", "_"))
+    for view in marts.VIEWS:
+        view.of(raw).createOrReplaceTempView(view.name)
+
+
+def curated_with_fact_rows(warehouse: Warehouse, prefix: str = "") -> DataFrame:
+    """The stored curated table, with the number of ``fact_rows`` that the published fact view has for each sku."""
+    facts = warehouse.spark.table(catalog_name(marts.FACT, prefix))
+    counts = summarize(facts, [f"coalesce(sku, '{UNKNOWN}') AS sku"], fact_rows="count(*)")
+    return curated_table(warehouse).join(counts, "sku", "left")
+
+
 def describe_views(spark: SparkSession, prefix: str = "") -> DataFrame:
     """One row per published view, with its size as read through the catalog."""
 

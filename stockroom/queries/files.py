@@ -1,12 +1,17 @@
-"""Checking and loading the delivered CSV files in ``supply_files``."""
+"""Checking and loading the CSV files in ``supply_files`` and ``source_versions``."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.functions.times import month_of
 from stockroom.operators.cleaning import coerce_types
-from stockroom.operators.quality import quality_by_group
-from stockroom.plans import landing
-from stockroom.sources import deliveries
+from stockroom.operators.frames import overall
+from stockroom.operators.quality import quality_by_group, quality_report
+from stockroom.plans import landing, loads, publish, resync
+from stockroom.schema import RECORD_COLUMNS
+from stockroom.session import checkpoint
+from stockroom.sources import deliveries, versions
 from stockroom.sources.tables import Tables, read_table
 from stockroom.sources.warehouse import Warehouse
 
@@ -35,10 +40,21 @@ def quality_by_file(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def csv_preflight(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The quality report of all loadable files together, with one row for each column's nulls. Nothing is stored."""
+    files = read_table(spark, tables, "supply_files")
+    report = quality_report(checkpoint(coerce_types(deliveries.records_of(files))))
+    refused = overall(deliveries.check_files(files), "count_if(verdict != 'ok')")
+    return report.withColumn("refused_files", refused).selectExpr(
+        "explode(null_counts) AS (column_name, null_count)",
+        *("quality_status", "row_count", "duplicate_count", "invalid_numeric_count", "refused_files"),
+    )
+
+
 def csv_folder_load(spark: SparkSession, tables: Tables) -> DataFrame:
     """Load every loadable file, second deliveries too, and return the stored typed records."""
     warehouse = Warehouse.scratch(spark)
-    landing.load_files(warehouse, read_table(spark, tables, "supply_files"), skip_repeats=False)
+    landing.load_files(warehouse, read_table(spark, tables, "supply_files"), skip_repeats=False, with_curated=False)
     return landing.delivered_records(warehouse).drop("inserted_at")
 
 
@@ -49,3 +65,29 @@ def csv_new_files_load(spark: SparkSession, tables: Tables) -> DataFrame:
     return landing.file_ledger(warehouse).selectExpr(
         "file_id", f"{month_of('arrived_at')} AS run_month", "first_file_id", "outcome", "rows_loaded"
     )
+
+
+def landing_to_mart(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Load the files month by month on top of ``supply_raw``; return each sku's curated record, file and fact rows."""
+    warehouse, prefix = Warehouse.scratch(spark), f"mart_{uuid.uuid4().hex}_"
+    loads.adopt_raw(warehouse, read_table(spark, tables, "supply_raw"))
+    publish.set_up(warehouse, prefix)
+    landing.catch_up_by_month(warehouse, read_table(spark, tables, "supply_files"))
+    origins = loads.raw_table(warehouse).where("file_id IS NOT NULL").select("id", "file_id")
+    curated = publish.curated_with_fact_rows(warehouse, prefix).join(origins, "id", "left")
+    return curated.select(*RECORD_COLUMNS, "file_id", "fact_rows")
+
+
+def source_rewrite_check(spark: SparkSession, tables: Tables) -> DataFrame:
+    """For each version of a CSV source: was it edited before its end, and what would a watermark skip or repeat?"""
+    return versions.rewrite_check(read_table(spark, tables, "source_versions"))
+
+
+def source_resync(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Follow every source through its versions, reloading it from its first changed record; return the raw table."""
+    warehouse = Warehouse.scratch(spark)
+    publish.set_up(warehouse, f"mart_{uuid.uuid4().hex}_")
+    resync.replay_versions(warehouse, read_table(spark, tables, "source_versions"))
+    return loads.raw_table(warehouse).selectExpr(
+        "table_name AS source_name", "id AS row_id", "file_id AS version_id", *RECORD_COLUMNS
+    )

@@ -1,11 +1,16 @@
 """The staging, fact, dimension and metric views over ``supply_raw``."""
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import marts
+from stockroom.operators.frames import derive
 from stockroom.plans import loads, publish
+from stockroom.queries import shared_sql
+from stockroom.sources.feeds import TableSource
+from stockroom.sources.storage import Storage
 from stockroom.sources.tables import Tables, read_table
 from stockroom.sources.warehouse import Warehouse
 
@@ -118,21 +123,59 @@ def mart_publish(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     warehouse, prefix = Warehouse.scratch(spark), f"mart_{uuid.uuid4().hex}_"
     publish.set_up(warehouse, prefix)
-    loads.adopt_raw(warehouse, read_table(spark, tables, "supply_raw"))
+    loads.adopt_raw(warehouse, read_table(spark, tables, "supply_raw"), with_curated=False)
     publish.set_up(warehouse, prefix)
     return publish.describe_views(spark, prefix)
 
 
+_PUBLISHED = [
+    ("staging", "supply_chain_clean", 13, STAGING_CLEAN_SQL),
+    ("analytics", "fact_supply_chain", 12, FACT_SUPPLY_CHAIN_SQL),
+    ("analytics", "dim_product", 2, DIM_PRODUCT_SQL),
+    ("analytics", "dim_supplier", 2, DIM_SUPPLIER_SQL),
+    ("analytics", "dim_location", 1, DIM_LOCATION_SQL),
+    ("analytics", "product_metrics", 6, PRODUCT_METRICS_SQL),
+    ("analytics", "supplier_metrics", 6, SUPPLIER_METRICS_SQL),
+    ("analytics", "logistics_metrics", 4, LOGISTICS_METRICS_SQL),
+]
 MART_PUBLISH_SQL = " UNION ALL ".join(
     f"SELECT '{layer}' AS layer, '{name}' AS view_name, count(*) AS row_count, {width} AS column_count FROM ({sql})"
-    for layer, name, width, sql in [
-        ("staging", "supply_chain_clean", 13, STAGING_CLEAN_SQL),
-        ("analytics", "fact_supply_chain", 12, FACT_SUPPLY_CHAIN_SQL),
-        ("analytics", "dim_product", 2, DIM_PRODUCT_SQL),
-        ("analytics", "dim_supplier", 2, DIM_SUPPLIER_SQL),
-        ("analytics", "dim_location", 1, DIM_LOCATION_SQL),
-        ("analytics", "product_metrics", 6, PRODUCT_METRICS_SQL),
-        ("analytics", "supplier_metrics", 6, SUPPLIER_METRICS_SQL),
-        ("analytics", "logistics_metrics", 4, LOGISTICS_METRICS_SQL),
-    ]
+    for layer, name, width, sql in _PUBLISHED
 )
+
+
+def warehouse_attach(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What a new session that knows only a warehouse's folder reads in each view, before and after a snapshot load."""
+    warehouse = Warehouse.scratch(spark)
+    publish.set_up(warehouse, f"mart_{uuid.uuid4().hex}_")
+    loads.adopt_raw(warehouse, read_table(spark, tables, "supply_raw"), with_curated=False)
+    first = _read_afresh(spark, warehouse.root, "first")
+    loads.snapshot_load(Warehouse(spark, warehouse.root), TableSource(read_table(spark, tables, "supply_feed")))
+    return first.union(_read_afresh(spark, warehouse.root, "reloaded"))
+
+
+WAREHOUSE_ATTACH_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{stage}' AS stage, '{name}' AS view_name, count(*) AS row_count,
+           coalesce(sum({width} - list_count(cells)), 0)::BIGINT AS null_cells, 0::BIGINT AS files_changed
+    FROM (SELECT [*COLUMNS(*)] AS cells FROM (SELECT COLUMNS(*)::VARCHAR FROM ({sql.replace("supply_raw", raw)})))
+    """
+    for stage, raw in [("first", "supply_raw"), ("reloaded", shared_sql.TYPED_FEED)]
+    for _, name, width, sql in _PUBLISHED
+)
+
+
+def _read_afresh(spark: SparkSession, root: str, stage: str) -> DataFrame:
+    """Each view's size in a new session, and the number of the warehouse's files that changed meanwhile."""
+    reader, storage = spark.newSession(), Storage(spark, root)
+    before = storage.stamps(root)
+    publish.attach(Warehouse(reader, root))
+
+    def measure(name: str) -> DataFrame:
+        nulls = " + ".join(f"count_if({column} IS NULL)" for column in reader.table(name).columns)
+        labels = f"'{stage}' AS stage, '{name}' AS view_name"
+        return reader.sql(f"SELECT {labels}, count(*) AS row_count, {nulls} AS null_cells FROM {name}")
+
+    sizes = reduce(DataFrame.union, (measure(view.name) for view in marts.VIEWS)).toArrow()
+    changed = {path for path, *_ in before ^ storage.stamps(root)}
+    return derive(spark.createDataFrame(sizes), files_changed=f"{len(changed)}L")

@@ -53,6 +53,7 @@ def no_rows(types: Mapping[str, str]) -> str:
 FEED_TYPES = {"id": "bigint", **dict.fromkeys(RECORD_COLUMNS, "string")}
 RAW_TYPES = {"id": "bigint", **RECORD_TYPES, "inserted_at": "timestamp_ntz"}
 DELIVERY_TYPES = {"file_id": "bigint", "file_name": "string", "arrived_at": "timestamp_ntz", "content": "string"}
+VERSION_TYPES = {"version_id": "bigint", "source_name": "string", "seen_at": "timestamp_ntz", "content": "string"}
 EXTRACT_TYPES = {
     "id": "bigint",
     "table_name": "string",

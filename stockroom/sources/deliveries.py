@@ -48,6 +48,16 @@ def check_files(files: DataFrame) -> DataFrame:
     return _parse(files).drop("_lines", "_header", "_places")
 
 
+def without_unfinished(files: DataFrame) -> DataFrame:
+    """Cut from each ``content`` a last record that is still being written: short, and without a line end after it."""
+    unended = derive(files, _lines=f"if(endswith(content, '\\n'), NULL, {csv_text.lines_of('content')})")
+    ends = derive(unended, _header="get(_lines, 0)", _last="if(size(_lines) > 1, element_at(_lines, -1), NULL)")
+    is_unfinished = f"""endswith(content, _last) AND NOT {csv_text.has_open_quote("_last")}
+        AND size({csv_text.cells_of("_last")}) < size({csv_text.cells_of("_header")})"""
+    cut = derive(ends, content=f"if({is_unfinished}, left(content, length(content) - length(_last)), content)")
+    return cut.drop("_lines", "_header", "_last")
+
+
 def unknown_headers(files: DataFrame, max_edits: int = 2) -> DataFrame:
     """The header fields that name no column, with the number of ``files`` that have them and when one last arrived.
 

@@ -4,15 +4,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom import schema
+from stockroom.sources.deliveries import read_landing_folder
+from stockroom.sources.feeds import CsvSource
 from stockroom.sources.warehouse import Warehouse
 
-# A folder that holds each table as ``<name>.parquet``, a file or a folder of files; or a warehouse.
-Tables = str | Warehouse
+# A folder that holds each table as ``<name>.parquet``, a file or a folder of files; a warehouse; or CSV files.
+Tables = str | Warehouse | CsvSource
 
 TABLE_TYPES = {
     "supply_feed": schema.FEED_TYPES,
     "supply_raw": schema.RAW_TYPES,
     "supply_files": schema.DELIVERY_TYPES,
+    "source_versions": schema.VERSION_TYPES,
     "source_extracts": schema.EXTRACT_TYPES,
     "load_watermarks": schema.WATERMARK_TYPES,
     "load_runs": schema.RUN_TYPES,
@@ -24,6 +27,8 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """Read one of the tables with its declared schema."""
     if isinstance(tables, Warehouse):
         return _read_stored(tables, name)
+    if isinstance(tables, CsvSource):
+        return _read_csv(spark, tables, name)
     return spark.read.schema(schema.ddl(TABLE_TYPES[name])).parquet(f"{tables}/{name}.parquet")
 
 
@@ -37,6 +42,14 @@ def read_control_table(spark: SparkSession, tables: Tables) -> DataFrame:
         return spark.sql(schema.no_rows(schema.WATERMARK_TYPES))
 
 
+def _read_csv(spark: SparkSession, source: CsvSource, name: str) -> DataFrame:
+    if name == "supply_feed":
+        return source.read(spark).cells
+    if name == "supply_files":
+        return read_landing_folder(spark, source.path)
+    raise LookupError(f"CSV files can stand for supply_feed or supply_files, but not for {name}")
+
+
 def _read_stored(warehouse: Warehouse, name: str) -> DataFrame:
     stored = {
         "supply_raw": warehouse.layout.raw,

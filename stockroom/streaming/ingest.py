@@ -3,32 +3,65 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stockroom.functions.times import time_literal, utc_now
+from stockroom.functions.times import month_of, time_literal, utc_now
 from stockroom.operators.cleaning import coerce_types, curate_cells
 from stockroom.operators.days import by_day, checkpoint_with_days
-from stockroom.operators.frames import derive, lookup
+from stockroom.operators.frames import derive, first_per_group, lookup
+from stockroom.operators.gate import check_ids, enforce_ids
 from stockroom.operators.watermarks import with_watermarks
-from stockroom.plans.loads import CURATED_TYPES, as_raw, curated_table
+from stockroom.plans.loads import CURATED_TYPES, ORDER_ACROSS_SOURCES, as_raw, curated_table, raw_table, update_curated
 from stockroom.schema import EXTRACT_TYPES
-from stockroom.session import checkpoint
+from stockroom.session import checkpoint, checkpoint_and_measure
 from stockroom.sources.warehouse import Change, Warehouse
-from stockroom.streaming.plumbing import write_batches
+from stockroom.streaming.plumbing import file_stream, read_csv_batch, write_batches
 
 STREAMED_EXTRACTS = "raw.streamed_extracts"
 EXTRACTS_WITHOUT_ID = "quarantine.extracts_without_id"
+REFUSED_DELIVERIES = "control.refused_deliveries"
 _STORED_EXTRACT_TYPES = {**EXTRACT_TYPES, "day": "date"}
 
 
-def ingest_raw(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Type a stream of source cells and append it to the raw table.
+def ingest_raw(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Load the CSV files with an ``id`` column that turn up under ``folder`` into the raw and curated tables.
 
-    The stream's own progress takes the watermark's place, so a source is either streamed or loaded, not both.
+    A malformed file, or a batch with null or repeated ids, stops the stream before anything is
+    stored; it reads the same files again once they are corrected. An id that is stored already is
+    skipped. The stream's progress takes the watermark's place, so a source is streamed or loaded, not both.
     """
 
-    def append(change: Change, cells: DataFrame) -> None:
-        change.append(change.layout.raw, as_raw(derive(coerce_types(cells), inserted_at=time_literal(utc_now()))))
+    def append(change: Change, files: DataFrame) -> None:
+        cells = read_csv_batch(files)
+        if not enforce_ids(cells).row_count:
+            return
+        rows = derive(coerce_types(_not_stored(change, cells, ["id"])), inserted_at=time_literal(utc_now()))
+        update_curated(change, change.append(change.layout.raw, as_raw(rows)), in_order=False)
 
-    return write_batches(feed, warehouse, warehouse.layout.raw, append, every=every)
+    return write_batches(file_stream(warehouse.spark, folder), warehouse, warehouse.layout.raw, append, every=every)
+
+
+def ingest_deliveries(extracts: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Load a stream of many sources' extracts into the raw and curated tables, gating each delivery on its own.
+
+    A delivery is a source's rows of one calendar month, and must come within one micro-batch. One
+    with a null or repeated id goes to ``REFUSED_DELIVERIES`` with the gate's message, and stops no
+    other. Of the accepted rows with one source and id, only the first is stored.
+    """
+
+    def load(change: Change, rows: DataFrame) -> None:
+        delivery, row = ["table_name", "month"], ["table_name", "id"]
+        rows = derive(rows, month=month_of("extracted_at"), inserted_at=time_literal(utc_now()))
+        findings, counts = checkpoint_and_measure(
+            check_ids(rows, delivery), accepted="count_if(passed)", refused="count_if(NOT passed)"
+        )
+        if counts["refused"]:
+            change.append(REFUSED_DELIVERIES, findings.where("NOT passed").select(*delivery, "row_count", "message"))
+        if counts["accepted"]:
+            accepted = lookup(rows, findings.where("passed").select(*delivery), delivery, "left_semi")
+            firsts = checkpoint(first_per_group(accepted, row, ["month"]))
+            stored = change.append(change.layout.raw, as_raw(_not_stored(change, firsts, row)))
+            update_curated(change, stored, ORDER_ACROSS_SOURCES, in_order=False)
+
+    return write_batches(extracts, warehouse, f"{warehouse.layout.raw}.deliveries", load, every=every)
 
 
 def maintain_curated(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -67,3 +100,12 @@ def ingest_extracts(
 def streamed_extracts(warehouse: Warehouse) -> DataFrame:
     """The rows that ``ingest_extracts`` has stored."""
     return warehouse.read(STREAMED_EXTRACTS, if_absent=_STORED_EXTRACT_TYPES).drop("day")
+
+
+def _not_stored(change: Change, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys the raw table lacks. It is read only within their range of ids."""
+    if not change.parts(change.layout.raw):
+        return rows
+    low, high = rows.selectExpr("min(id)", "max(id)").first()
+    stored = raw_table(change).where(f"id BETWEEN {low:d} AND {high:d}").select(*keys)
+    return rows if stored.isEmpty() else rows.join(stored, keys, "left_anti")

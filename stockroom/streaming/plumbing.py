@@ -1,21 +1,22 @@
 """Reading folders as streams, and applying each micro-batch to the warehouse exactly once."""
 
+import re
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from stockroom.functions.cells import as_bigint
-from stockroom.operators.cleaning import conform_columns
-from stockroom.operators.frames import derive
 from stockroom.plans.maintenance import compact
-from stockroom.schema import SOURCE_HEADERS, ddl
-from stockroom.sources.csv_files import DIALECT, refuse_damaged
+from stockroom.schema import FEED_TYPES, ddl, no_rows
+from stockroom.sources import csv_files
 from stockroom.sources.warehouse import Change, Warehouse
 
 # However large the backlog, it is worked off in micro-batches of about this size.
 BATCH_BYTES = 64 * 1024**3
 
+_FILE_TYPES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
 
 def parquet_stream(
     spark: SparkSession, folder: str, types: Mapping[str, str], batch_bytes: int = BATCH_BYTES
@@ -24,17 +25,23 @@ def parquet_stream(
     return _reader(spark, types, batch_bytes).parquet(folder)
 
 
-def csv_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """``id`` and the 24 untyped cells of the CSV files that turn up under ``folder``.
+def file_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The ``file`` name of everything that turns up under ``folder``. No content is read."""
+    files = _reader(spark, _FILE_TYPES, batch_bytes).format("binaryFile").load(folder)
+    return files.selectExpr("_metadata.file_path AS file")
+
+
+def read_csv_batch(files: DataFrame) -> DataFrame:
+    """``id`` and the 24 untyped cells of the CSV files in a micro-batch of ``file_stream``.
 
-    Each file's header must be ``id`` and the source headers in their usual order. Any other header,
-    or a malformed record, fails the stream instead of shifting columns.
+    They go through the parser of the batch loads, so a large file is read by many tasks and a
+    malformed one raises. The files of a batch must have the same header.
     """
-    fields = ["id", *SOURCE_HEADERS.values()]
-    reader = _reader(spark, dict.fromkeys([*fields, "_damaged"], "string"), batch_bytes).options(**DIALECT)
-    scan = reader.csv(folder, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord="_damaged")
-    intact = refuse_damaged(scan.selectExpr("*", "_metadata.file_path AS _file"), len(fields))
-    return derive(conform_columns(intact, keep=["id"]), id=as_bigint("id"))
+    paths = [re.sub(r"([][{}*?\\])", r"\\\1", unquote(file)) for (file,) in files.collect()]
+    if not paths:
+        return files.sparkSession.sql(no_rows(FEED_TYPES))
+    lines, _ = csv_files.store_lines(csv_files.scan_text(files.sparkSession, paths))
+    return csv_files.parse(lines).cells(has_ids=True)
 
 
 def write_batches(

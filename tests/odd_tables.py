@@ -43,6 +43,7 @@ def build(seed: int) -> dict[str, list[dict]]:
         "load_watermarks": _watermarks(rng),
         "load_runs": runs,
         "watermark_changes": _changes(rng, runs),
+        "source_versions": _versions(rng),
     }
 
 
@@ -123,6 +124,22 @@ def _files(rng: random.Random) -> list[dict]:
     return [file | {"file_id": n, "arrived_at": rng.choice(arrivals)} for n, file in enumerate(files)]
 
 
+def _versions(rng: random.Random) -> list[dict]:
+    spellings = [["lamps,a,0", '"lamps",a,-0.0'], ["lamps,b,12", "lamps,b,1.2e1,NA"], [",", "NA,,7d"], ['x,"c\r\nd"']]
+    versions = []
+    for source in range(12):
+        records = rng.choices(spellings, k=rng.randrange(5))
+        for day in range(rng.choice([1, 3, 4])):
+            at = rng.choice([len(records), rng.randint(0, len(records))])
+            records[at : at + rng.randrange(3)] = rng.choices(spellings, k=rng.randrange(3))
+            header = rng.choice([list(SOURCE_HEADERS.values()), RECORD_COLUMNS] * 4 + [RECORD_COLUMNS[:9]])
+            ending = rng.choice(["\n"] * 6 + ["", "\n ", "\nlamps,half", "\n" + "1," * 23, '\n"open'])
+            content = rng.choice(["\n", "\r\n"]).join([",".join(header), *map(rng.choice, records)]) + ending
+            seen_at = SKIPPED_HOUR + timedelta(days=day // 2)
+            versions.append({"source_name": f"s{source}", "seen_at": seen_at, "content": content})
+    return [version | {"version_id": n} for n, version in zip(rng.sample(range(99), len(versions)), versions)]
+
+
 def _extracts(rng: random.Random) -> list[dict]:
     def row(source: str, id_: int | None) -> dict:
         return {

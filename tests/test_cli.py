@@ -65,3 +65,27 @@ def test_following_a_folder_and_housekeeping(spark, tmp_path, monkeypatch, capsy
 def test_a_query_runs_by_name(folders, capsys):
     assert main(["query", "null_counts", "--tables", folders["sample"]]) == 0
     assert "null_share" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("command", ["follow", "load-files"])
+def test_every_load_reaches_the_curated_table_and_the_metrics(spark, tmp_path, monkeypatch, command):
+    (tmp_path / "inbox").mkdir()
+    monkeypatch.setenv("WAREHOUSE_PATH", str(tmp_path / "warehouse"))
+    for name, records in [("1.csv", "1,lamps,a,2\n2,lamps,b,3\n"), ("2.csv", "3,lamps,a,7\n")]:
+        (tmp_path / "inbox" / name).write_text(",".join(["id", *SOURCE_HEADERS.values()]) + f"\n{records}")
+        assert main([command, str(tmp_path / "inbox")]) == 0
+
+    def answer(name, statement):
+        assert main(["sql", statement, "--output", str(tmp_path / name)]) == 0
+        return tuples(spark.read.parquet(str(tmp_path / name)))
+
+    assert answer("curated", "SELECT id, sku, price FROM analytics_curated") == [(2, "b", 3), (3, "a", 7)]
+    assert answer("metrics", "SELECT total_orders, avg_price FROM product_metrics") == [(3, 4)]
+
+
+@pytest.mark.parametrize("name", ["quality_report", "csv_preflight"])
+def test_a_csv_file_is_judged_without_loading_it(spark, tmp_path, name):
+    (tmp_path / "stock.csv").write_text(",".join(SOURCE_HEADERS.values()) + "\nlamps,a,2\nlamps,a,7d\n")
+    assert main(["query", name, "--csv", str(tmp_path / "stock.csv"), "--output", str(tmp_path / "out")]) == 0
+    columns = ("quality_status", "row_count", "duplicate_count", "invalid_numeric_count")
+    assert set(tuples(spark.read.parquet(str(tmp_path / "out")), *columns)) == {("FAIL", 2, 1, 29)}

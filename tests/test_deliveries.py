@@ -11,7 +11,7 @@ import pytest
 from stockroom.functions import csv_text
 from stockroom.plans import landing
 from stockroom.queries import files as queries
-from stockroom.schema import DELIVERY_TYPES, NUMERIC_COLUMNS, RECORD_COLUMNS, SOURCE_HEADERS
+from stockroom.schema import DELIVERY_TYPES, NUMERIC_COLUMNS, RECORD_COLUMNS, RECORD_TYPES, SOURCE_HEADERS
 from stockroom.sources import deliveries
 from tests.brute_force import parse_file, split_csv
 from tests.support import assert_same_rows, frame, settings, tuples
@@ -109,6 +109,28 @@ def test_monthly_runs_load_no_file_twice(spark, folder, delivered):
     assert_same_rows(queries.csv_new_files_load(spark, folder), expected)
 
 
+def test_the_preflight_judges_all_loadable_files_together(spark, folder, delivered):
+    records = [record for _, parsed in delivered for record in parsed.records]
+    nulls = {name: sum(record[n] is None for record in records) for n, name in enumerate(RECORD_COLUMNS)}
+    duplicates = len(records) - len({record[SKU] for record in records})
+    status = "FAIL" if duplicates or any(nulls.values()) else "PASS"
+    refused = sum(parsed.verdict != "ok" for _, parsed in delivered)
+    totals = (status, len(records), duplicates, sum(nulls[name] for name in NUMERIC_COLUMNS), refused)
+    assert_same_rows(queries.csv_preflight(spark, folder), [(*column, *totals) for column in nulls.items()])
+
+
+def test_landed_records_reach_the_curated_table_and_the_fact_view(spark, folder, delivered):
+    raw = pq.read_table(f"{folder}/supply_raw.parquet").sort_by("id").select(RECORD_COLUMNS).to_pylist()
+    loaded, firsts = [(tuple(row.values()), None) for row in raw], {}
+    for file, parsed in delivered:
+        if firsts.setdefault((file["file_name"], file["content"]), file["file_id"]) == file["file_id"]:
+            loaded += [(record, file["file_id"]) for record in parsed.records]
+    defaults = [{"string": "UNKNOWN", "bigint": 0, "double": 0.0}[kind] for kind in RECORD_TYPES.values()]
+    rows = [(*(fill if cell is None else cell for cell, fill in zip(row, defaults)), file) for row, file in loaded]
+    latest, counts = {row[SKU]: row for row in rows}, Counter(row[SKU] for row in rows)
+    assert_same_rows(queries.landing_to_mart(spark, folder), [(*row, counts[sku]) for sku, row in latest.items()])
+
+
 def test_a_copy_that_claims_an_earlier_arrival_is_still_a_repeat(spark, warehouse):
     file = {"file_name": "a.csv", "content": f"{HEADER}\nlamps,L-1\n"}
     for file_id, day in [(2, 20), (1, 10)]:

@@ -50,3 +50,14 @@ def test_a_table_with_a_views_name_is_moved_aside(spark, warehouse, prefix):
     assert "total_orders" in spark.table(f"{prefix}analytics.product_metrics").columns
     (moved,) = spark.sql(f"SHOW TABLES IN {prefix}analytics LIKE 'product_metrics_replaced_*'").collect()
     assert spark.table(f"{prefix}analytics.{moved.tableName}").count() == 3
+
+
+def test_another_session_attaches_the_views_without_writing(spark, warehouse, tmp_path):
+    loads.snapshot_load(warehouse, TableSource(frame(spark, FEED_TYPES, [{"id": 1, "price": "-2"}])))
+    reader, before = spark.newSession(), sorted(tmp_path.rglob("*"))
+    publish.attach(Warehouse(reader, warehouse.root))
+    assert tuples(reader.sql("SELECT avg_price FROM product_metrics")) == [(-2,)]
+    assert tuples(reader.sql("SELECT price FROM fact_supply_chain")) == [(None,)]
+    with pytest.raises(LookupError):
+        publish.attach(Warehouse(reader, str(tmp_path / "elsewhere")))
+    assert sorted(tmp_path.rglob("*")) == before

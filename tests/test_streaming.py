@@ -17,8 +17,8 @@ from stockroom.schema import (
 )
 from stockroom.sources.warehouse import Warehouse
 from stockroom.streaming import alerts, ingest, metrics, safe_watermarks
-from stockroom.streaming.plumbing import csv_stream, parquet_stream
-from tests.support import arrow_table, frame, tuples
+from stockroom.streaming.plumbing import parquet_stream
+from tests.support import arrow_table, frame, settings, tuples
 
 HEADER = ",".join(["id", *SOURCE_HEADERS.values()])
 NOON = datetime(2026, 1, 5, 12)
@@ -61,14 +61,62 @@ def test_raw_rows_are_stored_once_across_a_replay_and_restarts(spark, warehouse,
     (folder / "1.csv").write_text(f'{HEADER}\n1,lamps," a ""b"",\nc\\",7d\n')
     failing = FailsAfterPublishing(spark, warehouse.root)
     with pytest.raises(StreamingQueryException):
-        ingest.ingest_raw(csv_stream(spark, str(folder)), failing).awaitTermination()
+        ingest.ingest_raw(str(folder), failing).awaitTermination()
     (folder / "2.csv").write_text(f"{HEADER}\n2,lamps,NA,-1.5\n")
     for _ in range(2):
-        ingest.ingest_raw(csv_stream(spark, str(folder)), warehouse).awaitTermination()
+        ingest.ingest_raw(str(folder), warehouse).awaitTermination()
     raw = loads.raw_table(warehouse).where("inserted_at IS NOT NULL")
     assert tuples(raw, "id", "sku", "price") == [(1, ' a "b",\nc\\', None), (2, None, -1.5)]
 
 
+@pytest.mark.parametrize(
+    ("records", "message"),
+    [(f'3{",1" * 23},"7\n4\n5\n', "never closed"), (",lamps\n", "Null values"), ("3\n3\n", "1 duplicate IDs")],
+)
+def test_a_bad_file_stops_the_stream_until_it_is_corrected(warehouse, tmp_path, records, message):
+    folder = tmp_path / "in box"
+    folder.mkdir()
+    # The damaged records are made up for the test.
+    (folder / "day [1].csv").write_text(f"{HEADER}\n2\n{records}")
+    with pytest.raises(StreamingQueryException, match=message):
+        ingest.ingest_raw(str(folder), warehouse).awaitTermination()
+    assert warehouse.begin().tables() == []
+    (folder / "day [1].csv").write_text(f"{HEADER}\n2\n3\n")
+    ingest.ingest_raw(str(folder), warehouse).awaitTermination()
+    assert tuples(loads.raw_table(warehouse), "id") == [(2,), (3,)]
+
+
+def test_a_large_file_is_read_by_many_tasks_and_a_stored_id_is_skipped(spark, warehouse, tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    records = "".join(f"{n},lamps,plain,{n}\r\n" for n in range(2, 1000)) + '1000,lamps,"x\r\ny",1000\r\n'
+    (folder / "1.csv").write_bytes(f"{HEADER}\r\n{records}".encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        ingest.ingest_raw(str(folder), warehouse).awaitTermination()
+    assert len(loads.raw_table(warehouse).inputFiles()) > 4
+    (folder / "2.csv").write_bytes(f'{HEADER}\n1000,lamps,again\n1,lamps,"x\r\ny",1\n'.encode())
+    ingest.ingest_raw(str(folder), warehouse).awaitTermination()
+    assert tuples(loads.raw_table(warehouse), "id") == [(n,) for n in range(1, 1001)]
+    assert tuples(loads.curated_table(warehouse), "sku", "price") == [("plain", 999), ("x\r\ny", 1000)]
+
+
+def test_a_refused_delivery_is_recorded_and_stops_no_other(warehouse, inbox):
+    extracts, later = inbox(EXTRACT_TYPES), NOON + timedelta(days=31)
+    batches = [
+        [("a", 1, "x", NOON), ("b", 1, "x", NOON), ("b", 1, "y", NOON), ("b", 2, "x", None)],
+        [("a", 1, "again", later), ("b", 1, "y", later), ("c", None, "z", later)],
+    ]
+    for rows in batches:
+        stream = extracts.after(*(dict(zip(["table_name", "id", "sku", "extracted_at"], row)) for row in rows))
+        ingest.ingest_deliveries(stream, warehouse).awaitTermination()
+    assert tuples(loads.raw_table(warehouse), "table_name", "id") == [("a", 1), ("b", 1), ("b", 2)]
+    assert tuples(loads.curated_table(warehouse), "sku", "table_name") == [("x", "a"), ("y", "b")]
+    assert tuples(warehouse.read(ingest.REFUSED_DELIVERIES), "table_name", "message") == [
+        ("b", "Found 1 duplicate IDs"),
+        ("c", "Null values found in 'id' column"),
+    ]
+
+
 @pytest.mark.usefixtures("upserts")
 def test_a_late_record_never_replaces_a_newer_one(warehouse, inbox):
     feed = inbox(FEED_TYPES)

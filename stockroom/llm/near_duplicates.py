@@ -59,10 +59,13 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_sh
     )
     sets = checkpoint(_full_sets(docs, broadcast_if_few(neighbours.select("member"), counted["rows"]), minhash))
     block = "explode(if(member = hub, sequence(0, blocks - 1), array(pmod(xxhash64(member), blocks)))) AS block"
-    blocks = neighbours.selectExpr("hub", block, "member", "member AS component")
+    # Each block adds one row for its hub, and no neighbourhood has more blocks than members.
+    blocks = broadcast_if_few(neighbours.selectExpr("hub", block, "member", "member AS component"), 2 * counted["rows"])
     links = connected_components(_links_within(blocks, sets, minhash).union(copies).distinct())
     if counted["crowded"]:
-        blocks = _pairs_of_blocks(neighbours.where("blocks > 1"), links, sets, minhash, block_shingles)
+        crowded = neighbours.where("blocks > 1")
+        sets = checkpoint(sets.join(broadcast_if_few(crowded.select("member"), counted["crowded"]), "member", "semi"))
+        blocks = _pairs_of_blocks(crowded, links, sets, minhash, block_shingles)
         late, counted = checkpoint_and_measure(_links_within(blocks, sets, minhash), rows="count(*)")
         links = connected_components(links.union(late).distinct()) if counted["rows"] else links
 

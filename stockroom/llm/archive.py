@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import warc
-from stockroom.operators.frames import lookup, summarize
-from stockroom.session import checkpoint
+from stockroom.operators.frames import BROADCAST_LIMIT_ROWS, lookup, summarize
+from stockroom.session import checkpoint, checkpoint_and_measure
 
 
 def archive_records(records: DataFrame, folder: str) -> None:
@@ -21,8 +21,9 @@ def archive_records(records: DataFrame, folder: str) -> None:
     Repeated rows come back as often as they went in, and null records as null.
     """
     head, payload = warc.split_record(F.col("record"))
-    parts = records.withColumns({"head": head, "payload": payload}).drop("record")
-    _write(parts.withColumn("address", _address("payload")).drop("payload"), parts.select("payload"), folder)
+    parts = records.withColumns({"head": head, "payload": payload}).withColumn("address", _address("payload"))
+    heads = checkpoint(parts.drop("record", "payload"))
+    _write(heads, _each_once(parts, heads), folder)
 
 
 def archive_pages(
@@ -36,6 +37,7 @@ def archive_pages(
     null url becomes ``about:blank``. Repeated rows give repeated records. Records are dated now by default.
     """
     pages = pages.selectExpr("page_id", "url", "CAST(coalesce(html, '') AS BINARY) AS payload")
+    pages = pages.withColumn("address", _address("payload"))
     page = F.struct(
         F.isnull("page_id").alias("lacks_id"),
         "page_id",
@@ -44,14 +46,14 @@ def archive_pages(
         F.octet_length("payload").alias("bytes"),
         warc.base32_sha1(F.col("payload")).alias("sha1"),
     )
-    digested = checkpoint(pages.withColumn("address", _address("payload")).select("address", page.alias("page")))
+    digested = checkpoint(pages.select("address", page.alias("page")))
     firsts = summarize(digested.where(f"page.bytes >= {min_revisit_bytes}"), ["address"], original="min(page)")
     revisited = F.expr("CASE WHEN original.record_id != page.record_id THEN original END")
     heads = lookup(digested, firsts, ["address"]).select(
         warc.page_head(F.col("page"), revisited, captured_at or datetime.now(UTC)).alias("head"),
         F.when(revisited.isNull(), F.col("address")).alias("address"),
     )
-    _write(heads, pages.select("payload"), folder)
+    _write(heads, _each_once(pages, digested), folder)
 
 
 def restore_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,14 +94,25 @@ def _address(payload: str) -> Column:
     return F.when(F.octet_length(payload) > 0, F.unhex(F.sha2(payload, 256)))
 
 
-def _write(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
-    """Heads go last, so an archive that can be read is complete.
+def _each_once(payloads: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The distinct payloads, given a narrow table with the address of each row.
 
-    Copies are merged by comparing their bytes, each task's before the shuffle. An address that then
-    occurs twice would be a collision, and stops the write.
+    Only those whose address is repeated are merged, by comparing their bytes and in each task before the shuffle.
     """
-    stored = payloads.where("octet_length(payload) > 0").distinct().withColumn("address", _address("payload"))
-    stored.write.parquet(f"{folder}/payloads", compression="zstd")
+    counts = addresses.where("address IS NOT NULL").groupBy("address").count()
+    repeated, found = checkpoint_and_measure(counts.where("count > 1").select("address"), rows="count(*)")
+    payloads = payloads.where("octet_length(payload) > 0").select("address", "payload")
+    if not found["rows"]:
+        return payloads
+    if found["rows"] > BROADCAST_LIMIT_ROWS:
+        return payloads.distinct()
+    single, copies = (payloads.join(F.broadcast(repeated), "address", how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.distinct())
+
+
+def _write(heads: DataFrame, payloads: DataFrame, folder: str) -> None:
+    """Heads go last, so an archive that can be read is complete. An address with two payloads stops the write."""
+    payloads.write.parquet(f"{folder}/payloads", compression="zstd")
     addresses = heads.sparkSession.read.parquet(f"{folder}/payloads").groupBy("address").count()
     if not addresses.where("count > 1").isEmpty():
         raise ValueError("Two different payloads have the same digest")

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from stockroom.llm.columns import SLICE_BYTES
 from stockroom.llm.words import from_utf8_bytes, offsets_of, ranges, slices_by_bytes, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PIECE = "piece int, start long, length long, ids binary"
 # Each distinct word of this much text is encoded once.
-_GROUP_BYTES = 40 << 20
-_BATCH_BYTES = 1 << 20
+_GROUP_BYTES = 20 << 20
 _WORDS_PER_CALL = 64
 _ASCII_SPACES = b" \t\n\v\f\r"
 # The first bytes in UTF-8 of the white space beyond ASCII.
@@ -48,8 +48,10 @@ def tokenize_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(definition, special_as_text)
         for batch in batches:
-            for rows, ids, offsets in encoder.encode(batch["text"]):
-                yield _pieces(batch["row"][rows], ids, offsets, capacity, end_id)
+            rows = batch["row"]
+            for ids, offsets in encoder.encode(batch["text"]):
+                yield _pieces(rows, ids, offsets, capacity, end_id)
+                rows = rows[len(offsets) - 1 :]
 
     return docs.mapInArrow(cut, StructType([docs.schema["row"], *added])).select("row.*", *added.names).drop("text")
 
@@ -72,47 +74,50 @@ class Encoder:
         if self._by_word:
             added = {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
             spellings = {**{number: token for token, number in parts["model"]["vocab"].items()}, **added}
-            self._token_bytes = np.zeros(max(spellings) + 1, np.int64)
+            self._token_bytes = np.zeros(max(spellings) + 1, np.int32)
             self._token_bytes[list(spellings)] = [len(token) for token in spellings.values()]
             doubtful = [*range(33), *_OTHER_SPACES, *(token[0] for token in added.values())]
             self._opens_word = ~np.isin(np.arange(256), doubtful)
             self._is_space = np.isin(np.arange(256), list(_ASCII_SPACES))
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For consecutive slices of ``texts``: the slice, all its ids, and the offsets that delimit each text's."""
-        for group in slices_by_bytes(texts, _GROUP_BYTES if self._by_word else _BATCH_BYTES):
-            words, firsts, ids, offsets = (self._by_words if self._by_word else self._by_texts)(texts[group])
-            for part in slices_by_bytes(texts[group], _BATCH_BYTES):
-                chosen = words[firsts[part.start] : firsts[part.stop]]
-                counts = offsets[chosen + 1] - offsets[chosen]
-                ends = offsets_of(counts)[firsts[part.start : part.stop + 1] - firsts[part.start]]
-                rows = slice(group.start + part.start, group.start + part.stop)
-                yield rows, ids[ranges(offsets[chosen], counts)], ends
-
-    def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Like ``_by_words``, with each text as one word."""
-        encoded = [self._ids(text or "") for text in texts.to_pylist()]
-        numbers = np.arange(len(texts) + 1)
-        return numbers[:-1], numbers, np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """The number of each word and each text's first word; then the distinct words' ids and their offsets."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For consecutive slices of ``texts``: all their ids, and the offsets that delimit each text's."""
+        for group in slices_by_bytes(texts, _GROUP_BYTES if self._by_word else SLICE_BYTES):
+            if self._by_word:
+                yield from self._by_words([texts[group][part] for part in slices_by_bytes(texts[group], SLICE_BYTES)])
+            else:
+                encoded = [self._ids(text or "") for text in texts[group].to_pylist()]
+                yield np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
+            pa.default_memory_pool().release_unused()
+
+    def _by_words(self, slices: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        words, firsts = zip(*map(self._cut, slices))
+        words = pa.chunked_array(words).dictionary_encode().chunks
+        ids, offsets = self._encode_distinct(words[0].dictionary)
+        for numbered, text_starts in zip(words, firsts, strict=True):
+            numbers = numbered.indices.to_numpy()
+            counts = offsets[numbers + 1] - offsets[numbers]
+            yield ids[ranges(offsets[numbers], counts)], offsets_of(counts)[text_starts]
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, each with the space before it, then an empty one; and each text's first word."""
         data, text_offsets = utf8_bytes(texts)
         opens_word = np.append(self._opens_word[data], False)
         opens_word[text_offsets] = False
         is_cut = np.append(self._is_space[data] & opens_word[1:], False)
         is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        encoded, firsts = from_utf8_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_offsets)
-        words = encoded.indices.to_numpy()
-
-        # Distinct words are encoded many to a call. One that opens a text may lack its space, and so opens a call.
-        data, word_offsets = utf8_bytes(encoded.dictionary)
-        opens_call = np.arange(len(word_offsets)) % _WORDS_PER_CALL == 0
-        opens_call[words[firsts[firsts < len(words)]]] = opens_call[-1] = True
-        calls = from_utf8_bytes(data, word_offsets[opens_call]).to_pylist()
-        ids = np.concatenate([self._ids(text) for text in calls or [""]])
-        return words, firsts, ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
+        cuts = np.append(np.flatnonzero(is_cut), len(data))
+        return from_utf8_bytes(data, cuts).cast(pa.string()), np.searchsorted(cuts, text_offsets)
+
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and their offsets. Many go in one call, but one that opens a text must open a call."""
+        data, offsets = utf8_bytes(words)
+        padded = np.append(data, np.zeros(2, np.uint8))
+        opens_call = ~(self._is_space[padded[offsets]] & self._opens_word[padded[offsets + 1]])
+        opens_call[:-1] |= np.diff(offsets) < 2
+        opens_call[::_WORDS_PER_CALL] = True
+        ids = np.concatenate([self._ids(text) for text in from_utf8_bytes(data, offsets[opens_call]).to_pylist()])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")

@@ -87,7 +87,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     without any known word. A null ``lang`` is a language of its own, and languages without a
     calibrated threshold get ``DEFAULT_THRESHOLD``.
     """
-    scored = lookup(_with_scores(docs.drop("threshold"), model.scorer), model.thresholds, ["lang"])
+    # Scoring comes last, or Spark would score once more below the join for any filter on the verdict.
+    scored = _with_scores(lookup(docs.drop("threshold"), model.thresholds, ["lang"]), model.scorer)
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return scored.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})
 

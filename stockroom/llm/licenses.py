@@ -23,8 +23,8 @@ MAX_TEMPLATE_CHARS = 1_000_000
 # The most words that may be inserted, dropped or replaced at one point of a match.
 MAX_GAP = 12
 
-# Digits, letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Digits, letters and everything beyond ASCII. Java looks listed characters up in a table, but tries ranges one by one.
+_WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # A row is named by its id and a hash of its text, which keeps apart rows whose id is null or used twice.
 _DOCUMENT = ("doc_id", "text_hash")
 _STRETCH_WORDS = 1024
@@ -66,7 +66,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram: int = 4) -> DataFrame:
     """One row for each verified match of a template, in each distinct ``doc_id`` and ``text_hash``.
 
-    Words are runs of digits, letters and characters beyond ASCII, with A to Z in lower case. A match
+    Words are runs of digits, letters and characters beyond ASCII, compared in lower case. A match
     has its template's ``label`` and ``base``, the word positions ``start`` and ``stop`` (excluded),
     its ``votes``, its ``edits`` and a ``similarity`` from 0 to 1. Of overlapping matches, the one
     with most words in agreement ``is_best``; on a tie, that of the earlier template.
@@ -88,8 +88,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], gram: int) -> DataFrame:

@@ -72,10 +72,10 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     with most words in agreement ``is_best``; on a tie, that of the earlier template.
 
     Hits are runs of ``gram`` words, or for shorter templates as many as the shortest has. A span
-    runs from its first hit to its last. Only hits are shuffled, once, by document.
+    runs from its first hit to its last. Only hits are shuffled, those of repeated rows just once.
     """
     listed = _template_table(docs.sparkSession, templates, gram)
-    hits = _hits(docs, listed).repartition(*_DOCUMENT)
+    hits = _hits(docs, listed).distinct().repartition(*_DOCUMENT)
     spans = _verified(_merged_diagonals(hits).join(F.broadcast(listed.drop("gap")), "template"))
 
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", "template")
@@ -151,7 +151,7 @@ def _hits(docs: DataFrame, templates: DataFrame) -> DataFrame:
 def _merged_diagonals(hits: DataFrame) -> DataFrame:
     """One row for each band of ``diagonals`` that are at most ``gap`` apart, with the ``peak`` that has most votes."""
     keys = (*_DOCUMENT, "template")
-    voted = summarize(hits.distinct(), [*keys, "gap", "diagonal"], votes="count(*)", hits="collect_list(hit)")
+    voted = summarize(hits, [*keys, "gap", "diagonal"], votes="count(*)", hits="collect_list(hit)")
     in_order = Window.partitionBy(*keys).orderBy("diagonal")
     is_apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("gap"), F.lit(True))
     banded = voted.withColumn("is_apart", is_apart).withColumn("band", F.count_if("is_apart").over(in_order))

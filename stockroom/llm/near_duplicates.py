@@ -58,7 +58,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_sh
         _neighbourhoods(members, block_shingles), rows="count(*)", crowded="count_if(blocks > 1)"
     )
     sets = checkpoint(_full_sets(docs, broadcast_if_few(neighbours.select("member"), counted["rows"]), minhash))
-    block = "explode(if(member = hub, sequence(0, blocks - 1), array(pmod(xxhash64(member), blocks)))) AS block"
+    block = "explode(if(member = hub, sequence(0, blocks - 1), array(pmod(xxhash64(hub, member), blocks)))) AS block"
     # Each block adds one row for its hub, and no neighbourhood has more blocks than members.
     blocks = broadcast_if_few(neighbours.selectExpr("hub", block, "member", "member AS component"), 2 * counted["rows"])
     links = connected_components(_links_within(blocks, sets, minhash).union(copies).distinct())

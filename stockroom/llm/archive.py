@@ -18,7 +18,8 @@ from stockroom.session import checkpoint, checkpoint_and_measure
 def archive_records(records: DataFrame, folder: str) -> None:
     """Store the WARC records in the column ``record`` as a new archive. Other columns stay with the heads.
 
-    Repeated rows come back as often as they went in, and null records as null.
+    Repeated rows come back as often as they went in, and null records as null. Columns named
+    ``head``, ``payload`` or ``address`` are dropped.
     """
     head, payload = warc.split_record(F.col("record"))
     parts = records.withColumns({"head": head, "payload": payload}).withColumn("address", _address("payload"))
@@ -34,7 +35,8 @@ def archive_pages(
     The payload is the html in UTF-8, empty for null. Of pages with the same payload of at least
     ``min_revisit_bytes``, the one with the smallest id gets a response record and the others get
     revisit records that refer to it. A null id counts as the largest and is left out of the header; a
-    null url becomes ``about:blank``. Repeated rows give repeated records. Records are dated now by default.
+    null url becomes ``about:blank``. Repeated rows give repeated records, a page of any size is
+    one record, and no rows give an empty archive. Records are dated now by default.
     """
     pages = pages.selectExpr("page_id", "url", "CAST(coalesce(html, '') AS BINARY) AS payload")
     pages = pages.withColumn("address", _address("payload"))

@@ -37,7 +37,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     largest start in ``first_word`` and ``last_word``; their ``base_labels``; ``labels``, which adds
     those of the best matches of any template; and ``score``, the highest similarity. Labels are
     distinct, sorted and joined by commas. A text without matches, such as a null or empty one, has
-    null positions, empty labels and a score of 0. Null ids and repeated rows are scanned like any other.
+    null positions, empty labels and a score of 0. Null ids and repeated rows are scanned like any other,
+    and texts of any length whole. Columns with the names above are replaced, and no rows give no rows.
     """
     text_hash = spare_name("text_hash")
     labels = "array_join(sort_array(collect_set(label) FILTER (WHERE {})), ',')"

@@ -49,8 +49,9 @@ def mix_sources(
     ``source_rates``, the document's ``size`` (by default its words; null is 0) and ``copy``, from 0.
     With ``keep_unused``, a document that the mix doesn't take has one row with a null ``copy``.
 
-    A null ``source`` is a source of its own. Sizes are summed before the shuffle, and documents
-    aren't shuffled at all unless there are too many sources to broadcast.
+    A null ``source`` is a source of its own. A document is taken whole or not at all, however long.
+    Columns with the names above are replaced, and no rows give no rows. Sizes are summed before the
+    shuffle, and documents aren't shuffled at all unless there are too many sources to broadcast.
     """
     sized = docs.withColumn("size", word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0)))
     rates = source_rates(summarize(sized, ["source"], source_size="sum(size)"), weights, share, max_repeats)

@@ -33,7 +33,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_sh
     Shingles are runs of words, which ASCII white space separates, with A to Z in lower case. A
     document is ``kept`` if it names its component. One without words is linked with nothing. So is
     one without an id, which has a null component and is kept. Rows with the same id are one document,
-    which has the links of all their texts. Other columns are ignored.
+    which has the links of all their texts. Texts of any length count whole. Other columns are
+    ignored, and no rows give no rows.
 
     ``block_shingles`` bounds what a task holds at once, and doesn't change the result.
     """

@@ -39,7 +39,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000
     Offsets are gapless from 0. Every row is a piece of its own, repeated or not, and equal lengths
     are placed in the order of the rows. A row whose length is null or 0 takes no room and gets nulls;
     one above ``capacity`` is an error. Only keys and lengths go through the packing, so other
-    columns, whatever they hold, are shuffled once.
+    columns are shuffled once. Those with the two new names are replaced, and no rows give no rows.
     """
     key = spare_name("key")
     pieces, measured = checkpoint_and_measure(

@@ -56,7 +56,8 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     - ``base_failed`` and ``kept``. A text exactly at a limit passes.
 
     A null or empty text has 0 for every measure and fails for lack of words. Only ``text`` is read,
-    so nulls in other columns and repeated rows pass through.
+    whole, so nulls in other columns and repeated rows pass through. Columns with the names above are
+    replaced, and no rows give no rows.
     """
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD_PATTERN))
     base_failed = F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_window_percent} * n_words")

@@ -50,7 +50,7 @@ def build_index(docs: DataFrame, folder: str, shard_postings: int = 3_000_000) -
 
     Terms are lower-cased words without punctuation, told apart by a 64-bit hash. Every row is a
     document, repeated or not. Rows without text count in the statistics and match nothing. Rows
-    without ``doc_id`` can't be named in a result and are left out.
+    without ``doc_id`` can't be named in a result and are left out. Other columns are ignored.
     """
     first_wave = docs.sparkSession.sparkContext.defaultParallelism
     wave = F.floor(F.log(float(_WAVE_GROWTH), 1 + (_WAVE_GROWTH - 1) * F.spark_partition_id() / first_wave))
@@ -68,8 +68,8 @@ def search(
 
     Ties go to the smaller id. Only documents that share a term with the query are results, so a
     null or empty query has none. Rows with the same ``query_id``, null included, are one query.
-    Other columns are ignored. Queries are broadcast in blocks of at most ``block_terms`` terms plus
-    one query, and the index is read once for each block.
+    Other columns are ignored, and an empty index or no queries give no rows. Queries of any length are
+    broadcast, in blocks of at most ``block_terms`` terms plus one query; the index is read once per block.
     """
     spark = queries.sparkSession
     shards = spark.read.parquet(folder)

@@ -47,7 +47,8 @@ def assign_shards(
     as 0. Slots number a shard's rows from 0 in that order; equal keys are ordered by a hash of
     ``doc_id``. Each cut is within ``tolerance`` times a shard's bytes of its goal, or as near as half
     the largest document. Rows with one key are parted only where that needs it, and rows equal in
-    both key and id (null included) never are. With very few rows, some shards stay empty.
+    both key and id (null included) never are. With very few rows or one huge text, some shards stay
+    empty, and no rows give no rows. Columns with the three names above are replaced.
 
     No task sorts a whole shard: rows are exchanged in cells of at most about ``cell_bytes``, whose
     first slots the histogram already knows.

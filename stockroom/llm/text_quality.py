@@ -94,7 +94,8 @@ def train_quality(
 ) -> QualityModel:
     """Fit the label model to the votes on all ``docs``, and the scorer to a sample of them within ``bound``.
 
-    Repeated rows vote each time but are sampled once. Texts without words get no votes and teach nothing.
+    Repeated rows vote each time but are sampled once. Texts without words get no votes and teach
+    nothing, and a model learned from no rows scores 0.5.
     """
     if not 0 < len(labellers) <= MAX_LABELLERS:
         raise ValueError(f"There must be 1 to {MAX_LABELLERS} labellers")
@@ -118,7 +119,8 @@ def train_quality(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``score``, the probability that the whole text is good, and ``kept``, whether it reaches ``threshold``.
 
-    A null or empty text scores 0. Only ``text`` is read, and nothing is shuffled.
+    A null or empty text scores 0. Only ``text`` is read, so nulls in other columns and repeated rows
+    pass through. Columns with those two names are replaced, and no rows give no rows.
     """
     scored = measure_texts(docs, "score double", lambda texts: {"score": model.scores(texts)})
     return scored.withColumn("kept", F.col("score") >= threshold)

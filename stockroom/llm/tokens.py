@@ -34,7 +34,8 @@ def tokenize_pieces(
     A document is its token ids followed by ``end_id``, so a null or empty text is that id alone.
     Only documents longer than ``capacity`` are cut: into full pieces, after a first one that takes
     what is left over. The new columns are ``piece`` (from 0), ``start`` (the ids before it), ``length``
-    and ``ids`` (little-endian 32-bit). Repeated rows give repeated pieces; other columns pass through.
+    and ``ids`` (little-endian 32-bit). Repeated rows give repeated pieces, and no rows none. Other
+    columns pass through, null or not, unless they have one of these names.
 
     ``tokenizer_file`` is a file of the tokenizers library, by default ``DEFAULT_TOKENIZER`` in the folder
     ``$TOKENIZER_DIR``. It is read here and sent along with the tasks. With ``special_as_text``, a text

@@ -22,7 +22,7 @@ OPERATORS = {
         docs, toxicity.train_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"))
     ),
     "quality": lambda docs: text_quality.score_quality(docs, text_quality.train_quality(docs)),
-    "mixing": lambda docs: mixing.mix_sources(docs, mixing.weights_in_turn(1), share=2, max_repeats=1),
+    "mixing": lambda docs: mixing.mix_sources(docs, mixing.weights_in_turn(1)),
     "sharding": lambda docs: sharding.assign_shards(docs, 2),
     "licenses": licenses.scan_licenses,
     "packing": lambda docs: packing.pack_pieces(tokens.tokenize_pieces(docs, 1024, 2), 1024).pieces,
@@ -31,8 +31,8 @@ OPERATORS = {
 
 @pytest.fixture
 def odd_docs(spark):
-    repeated = {"doc_id": 7, "text": prose(1, 80), "lang": "en", "source": "a"}
-    return documents(spark, [{"doc_id": None}, {"doc_id": None, "text": prose(2, 80)}, "", repeated, repeated])
+    repeated = {"doc_id": 7, "text": prose(1, 80), "lang": "en"}
+    return documents(spark, [{"doc_id": None}, {"doc_id": None, "text": prose(2, 20_000)}, "", repeated, repeated])
 
 
 @pytest.fixture(scope="module")
@@ -45,18 +45,23 @@ def planted(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("planted"), rows, labels)
 
 
+def ids_in(result):
+    """One id per document, also where long ones are in pieces."""
+    whole = result.where("piece = 0") if ("piece", "int") in result.dtypes else result
+    return [doc_id for (doc_id,) in tuples(whole, "doc_id")]
+
+
 def test_each_stage_takes_effect(spark, planted, tmp_path):
     docs, seen = queries.read_corpus_table(spark, planted), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, planted).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-        seen[name] = [doc_id for (doc_id,) in tuples(docs, "doc_id")]
+        seen[name] = ids_in(docs)
     assert seen["quality_rules"] == [*range(260), 263, 264]
     assert seen["toxicity"] == [*range(200), 263, 264]
     assert seen["near_duplicates"] == list(range(200))
     assert Counter(doc_id % 3 for doc_id in seen["mixing"]) == pytest.approx({0: 125, 1: 50, 2: 25}, abs=12)
-    packed = corpus_pipeline.run(spark, planted)
-    assert [doc_id for (doc_id,) in tuples(packed.where("piece = 0"), "doc_id")] == seen["mixing"]
+    assert ids_in(corpus_pipeline.run(spark, planted)) == seen["mixing"]
 
 
 @pytest.mark.parametrize(("name", "has_rows"), [("sample", True), ("empty", False)])
@@ -79,7 +84,7 @@ def test_the_pipeline_runs_through(spark, corpora, name, has_rows):
 def test_stages_take_nulls_repeated_rows_and_any_further_columns(spark, planted, odd_docs, name, ids):
     docs = with_columns_named(odd_docs, CLASHING)
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, planted)
-    assert [doc_id for (doc_id,) in tuples(result, "doc_id")] == ids
+    assert ids_in(result) == ids
     if name != "packing":
         assert result.dtypes == docs.dtypes and set(tuples(result)) <= set(tuples(docs))
 
@@ -87,7 +92,7 @@ def test_stages_take_nulls_repeated_rows_and_any_further_columns(spark, planted,
 @pytest.mark.parametrize("name", OPERATORS)
 def test_further_columns_are_kept_or_replaced_and_change_no_result(odd_docs, name):
     plain, cluttered = OPERATORS[name](odd_docs), OPERATORS[name](with_columns_named(odd_docs, CLASHING))
-    assert plain.count() == 5
+    assert ids_in(plain) == ids_in(odd_docs)
     assert tuples(cluttered, *plain.columns) == tuples(plain)
     kept = [column for column in CLASHING if column.lower() not in plain.columns]
     assert len(cluttered.columns) == len(plain.columns) + len(kept)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from stockroom.functions.times import month_of
 
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-# Enough for one row per split of a 100 TB scan, which is about 200 MB with the file names.
+# Enough for a few numbers per split of a 100 TB scan.
+BROADCAST_LIMIT_BYTES = 48 * 1024 * 1024
 BROADCAST_LIMIT_ROWS = 1_000_000
 SALTS = 64
 
+_FIXED_SIZE_TYPES = ("boolean", "int", "bigint", "double", "date", "timestamp", "timestamp_ntz")
+
 
 def summarize(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by the SQL expressions ``by`` and compute the named SQL aggregates."""
@@ -59,8 +61,15 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
 
 
 def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow table of known length for broadcast if it is short; a longer one is joined by shuffle."""
-    return F.broadcast(keys) if row_count <= BROADCAST_LIMIT_ROWS else keys
+    """Mark a stored table of at most ``row_count`` rows for broadcast if it is small; else it is joined by shuffle.
+
+    Columns whose values vary in size, such as text, are measured.
+    """
+    if row_count > BROADCAST_LIMIT_ROWS:
+        return keys
+    varying = [name for name, kind in keys.dtypes if kind not in _FIXED_SIZE_TYPES]
+    size = 8 * (1 + len(keys.columns)) * row_count + (_size_in_bytes(keys.select(*varying)) if varying else 0)
+    return F.broadcast(keys) if size <= BROADCAST_LIMIT_BYTES else keys
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

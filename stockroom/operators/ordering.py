@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockroom.functions.text import text_literal
-from stockroom.operators.frames import derive, summarize
-from stockroom.session import checkpoint, checkpoint_and_measure
+from stockroom.operators.frames import broadcast_if_few, derive, summarize
+from stockroom.session import checkpoint_and_measure
 
 # Slices hold about this many rows, or more where there would otherwise be over MAX_SLICES.
 SLICE_ROWS_SETTING = "spark.stockroom.sliceRows"
@@ -120,7 +120,8 @@ class OrderedGroups:
         rows = derive(self.sliced, **local)
         if self.is_cut:
             same_part = F.expr(" AND ".join(f"{key} <=> _carry_{key}" for key in part))
-            rows = rows.join(F.broadcast(checkpoint(self._carries(columns))), same_part, "left")
+            carries, measured = checkpoint_and_measure(self._carries(columns), rows="count(*)")
+            rows = rows.join(broadcast_if_few(carries, measured["rows"]), same_part, "left")
         results = (
             f"{run.combined.format(local=f'_local_{n}', carried=f'_carry_{n}' if self.is_cut else 'NULL')} AS {n}"
             for n, run in columns.items()

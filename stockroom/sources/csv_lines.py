@@ -17,6 +17,7 @@ from stockroom.operators.ordering import first_after, in_order, last_before, sum
 from stockroom.session import checkpoint_and_measure
 
 _SPLIT = ["_file", "_split"]
+_SPLIT_KEY = "xxhash64(_file, _split)"
 # For each line of a word: is it inside quotes at its end if the word starts outside, and does that depend on the start?
 _EFFECT_SO_FAR = """aggregate(
     array(1, 2, 4, 8, 16, 32),
@@ -68,13 +69,14 @@ def _number_lines(lines: DataFrame) -> Records:
     sizes = summarize(lines, _SPLIT, first_line="min(line_no)", lines="count(*)")
     headers = "int(NOT previous_file <=> _file)"
     placed = in_order(sizes, [], _SPLIT).add(previous_file=last_before("_file"))
+    placed = placed.add(before=sum_before(f"lines - {headers}")).rows
     splits, totals = checkpoint_and_measure(
-        derive(placed.add(before=sum_before(f"lines - {headers}")).rows, headers=headers).drop("previous_file"),
+        placed.selectExpr(f"{_SPLIT_KEY} AS split_key", "first_line", "lines", "before", f"{headers} AS headers"),
         splits="count(*)",
         records="coalesce(sum(lines - headers), 0)",
     )
     place = "line_no - first_line + 1 - headers"
-    numbered = lines.join(broadcast_if_few(splits, totals["splits"]), _SPLIT)
+    numbered = derive(lines, split_key=_SPLIT_KEY).join(broadcast_if_few(splits, totals["splits"]), "split_key")
     return Records(derive(numbered, number=f"before + nullif({place}, 0)"), totals["records"])
 
 
@@ -85,7 +87,7 @@ def _assemble(lines: DataFrame) -> Records:
     )
     if totals["cut_off"]:
         raise ValueError(f"Malformed CSV record in {totals['cut_off']}: a quote is never closed")
-    keyed = derive(lines, split_key="xxhash64(_file, _split)", word=word_of("line_no"))
+    keyed = derive(lines, split_key=_SPLIT_KEY, word=word_of("line_no"))
     begun = "bit_count(shiftleft(records, 63 - CAST(line_no & 63 AS INT)))"
     placed = derive(
         keyed.join(broadcast_if_few(words.drop("cut_off_file"), totals["words"]), ["split_key", "word"]),
@@ -132,7 +134,7 @@ def _settle(lines: DataFrame) -> DataFrame:
         .add(before_header=last_before("if(headed_file <=> _file, NULL, before)"))
     )
     return settled.rows.selectExpr(
-        "xxhash64(_file, _split) AS split_key",
+        f"{_SPLIT_KEY} AS split_key",
         "word",
         f"{continued} AS continued",
         f"{records} AS records",

@@ -53,3 +53,11 @@ def test_one_row_keeps_any_text_and_any_time(spark):
     values = {f"text_{n}": text for n, text in enumerate(TEXTS)} | {"time": datetime(2026, 3, 8, 2, 30, 0, 1)}
     types = dict.fromkeys(values, "string") | {"time": "timestamp_ntz"}
     assert frames.one_row(spark, types, values).first().asDict() == values
+
+
+def test_a_short_table_of_long_texts_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 1000)
+    with settings(spark, NO_BROADCAST):
+        for length, is_broadcast in [(1, True), (500, False)]:
+            table = frames.broadcast_if_few(spark.range(3).selectExpr("id", f"repeat('x', {length}) AS note"), 3)
+            assert ("BroadcastHashJoin" in plan_of(spark.range(9).join(table, "id"))) == is_broadcast

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from stockroom.functions.times import utc_now
 from stockroom.operators.frames import one_row
 from stockroom.schema import RUN_TYPES
+from stockroom.sources.tables import read_runs, running_note
 from stockroom.sources.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -34,17 +35,25 @@ class Run:
             "error_message": error_message,
         }
         change.append(change.layout.run_log, one_row(change.spark, RUN_TYPES, asdict(self) | outcome))
+        change.set_note(running_note(change, self.id), None)
 
 
 def run_log(state: Warehouse | Change) -> DataFrame:
-    """The run log; empty if it doesn't exist yet."""
-    return state.read(state.layout.run_log, if_absent=RUN_TYPES)
+    """The run log; empty if it doesn't exist yet. A load that is under way, or was killed, is ``RUNNING``."""
+    return read_runs(state.begin() if isinstance(state, Warehouse) else state)
 
 
 @contextmanager
 def logged_run(warehouse: Warehouse, job_name: str, load_mode: str) -> Iterator[Run]:
     """Give a run the next id, and record it as failed if the block raises. The error is passed on."""
-    run = Run(warehouse.apply(_take_run_id), job_name, load_mode, utc_now())
+
+    def start(change: Change) -> Run:
+        begun = Run(_take_run_id(change), job_name, load_mode, utc_now())
+        row = asdict(begun) | {"start_time": begun.start_time.isoformat(), "status": "RUNNING"}
+        change.set_note(running_note(change, begun.id), row)
+        return begun
+
+    run = warehouse.apply(start)
     status = "FAILED"
     try:
         yield run
@@ -71,7 +80,7 @@ def _record_failure(warehouse: Warehouse, run: Run, message: str) -> None:
     """Whatever broke the load may break this write too, which must not hide the first error."""
     try:
         # A load can fail after it has published, while updating the catalog. Its row is then in the log.
-        if run_log(warehouse).where(f"id = {run.id:d}").isEmpty():
+        if run_log(warehouse).where(f"id = {run.id:d} AND status != 'RUNNING'").isEmpty():
             warehouse.apply(lambda change: run.record(change, "FAILED", 0, message))
     except Exception:
         logger.exception("Could not record the failure of run %d", run.id)

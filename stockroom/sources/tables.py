@@ -1,12 +1,14 @@
 """The tables that the ready-made queries read."""
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom import schema
 from stockroom.sources.deliveries import read_landing_folder
 from stockroom.sources.feeds import CsvSource
-from stockroom.sources.warehouse import Warehouse
+from stockroom.sources.warehouse import Change, Warehouse
 
 # A folder that holds each table as ``<name>.parquet``, a file or a folder of files; a warehouse; or CSV files.
 Tables = str | Warehouse | CsvSource
@@ -42,6 +44,21 @@ def read_control_table(spark: SparkSession, tables: Tables) -> DataFrame:
         return spark.sql(schema.no_rows(schema.WATERMARK_TYPES))
 
 
+def read_runs(state: Change) -> DataFrame:
+    """A warehouse's run log, with a ``RUNNING`` row for each load that is under way or was killed."""
+    ended = state.read(state.layout.run_log, if_absent=schema.RUN_TYPES)
+    running = state.notes(running_note(state))
+    if not running:
+        return ended
+    kind = f"array<struct<{schema.ddl(schema.RUN_TYPES)}>>"
+    return ended.unionByName(state.spark.sql("SELECT inline(from_json(?, ?))", [json.dumps(running), kind]))
+
+
+def running_note(state: Change, run_id: int | str = "") -> str:
+    """The name of the note that stands for a run until its row is in the log."""
+    return f"running in {state.layout.run_log}: {run_id}"
+
+
 def _read_csv(spark: SparkSession, source: CsvSource, name: str) -> DataFrame:
     if name == "supply_feed":
         return source.read(spark).cells
@@ -51,12 +68,13 @@ def _read_csv(spark: SparkSession, source: CsvSource, name: str) -> DataFrame:
 
 
 def _read_stored(warehouse: Warehouse, name: str) -> DataFrame:
+    if name == "load_runs":
+        return read_runs(warehouse.begin())
     stored = {
         "supply_raw": warehouse.layout.raw,
         "load_watermarks": warehouse.layout.watermarks,
-        "load_runs": warehouse.layout.run_log,
         "watermark_changes": warehouse.layout.change_log,
     }
     if name not in stored:
-        raise LookupError(f"{name} is a source, which a warehouse doesn't hold. It has {', '.join(stored)}.")
+        raise LookupError(f"{name} is a source, which a warehouse doesn't hold. It has load_runs, {', '.join(stored)}.")
     return warehouse.read(stored[name], if_absent=TABLE_TYPES[name]).selectExpr(*TABLE_TYPES[name])

@@ -252,8 +252,12 @@ class Change:
         """The note's value; None if it was never set."""
         return self._get(f"note: {name}")
 
+    def notes(self, prefix: str) -> list[Any]:
+        """The values of the notes whose names start with ``prefix``."""
+        return [value for key, value in self._entries.items() if key.startswith(f"note: {prefix}") and value]
+
     def set_note(self, name: str, value: Any) -> None:
-        """Publish ``value`` under ``name`` along with this change's tables."""
+        """Publish ``value`` under ``name`` along with this change's tables. None removes the note."""
         self._edit(f"note: {name}", lambda _: value)
 
     def claim(self, batch: str) -> bool:
@@ -282,6 +286,7 @@ class Change:
             entries = dict(latest)
             for key, edit in self._edits:
                 entries[key] = edit(entries.get(key))
+            entries = {key: entry for key, entry in entries.items() if entry is not None}
             if self._warehouse.manifests.publish(number + 1, entries):
                 written, self._edits = self.written_tables(), []
                 self._warehouse.sync_catalog(written)

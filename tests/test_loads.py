@@ -1,4 +1,5 @@
 import os
+import sys
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -14,6 +15,7 @@ from stockroom.queries.runs import gate_pass_rate, source_freshness, watermark_s
 from stockroom.queries.watermarks import watermark_audit_trail
 from stockroom.schema import FEED_TYPES, RAW_TYPES, RUN_TYPES
 from stockroom.sources.feeds import TableSource
+from stockroom.sources.tables import read_table
 from stockroom.sources.warehouse import Warehouse
 from tests.support import frame, tuples
 
@@ -95,6 +97,14 @@ def test_a_load_that_stops_anywhere_can_be_run_again(warehouse, source, table):
     assert stored(warehouse) == ([1, 2, 3, 4], {"a": 2, "b": 3, "c": 4}, 4)
 
 
+def test_a_killed_load_stays_in_the_log_as_running(spark, warehouse, source):
+    with pytest.raises(SystemExit):
+        loads.incremental_load(BeforeWriting(warehouse, Layout.curated, sys.exit), source("a"))
+    loads.incremental_load(warehouse, source("a"))
+    runs = read_table(spark, warehouse, "load_runs").where("start_time IS NOT NULL")
+    assert tuples(runs, "id", "job_name", "status") == [(1, MAIN_SOURCE, "RUNNING"), (2, MAIN_SOURCE, "SUCCESS")]
+
+
 def test_snapshots_replace_everything_or_nothing(warehouse, source):
     result = loads.snapshot_load(warehouse, source("aab"))
     assert (result.quality["quality_status"], result.quality["duplicate_count"]) == ("FAIL", 1)

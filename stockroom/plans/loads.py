@@ -87,6 +87,11 @@ def as_raw(records: DataFrame, run_id: int | None = None, batch_start: int | Non
     return records.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in STORED_RAW_TYPES.items()))
 
 
+def curated_types(order: Sequence[str]) -> dict[str, str]:
+    """The columns of a curated table whose rows were chosen by ``order``."""
+    return CURATED_TYPES | {name: STORED_RAW_TYPES[name] for name in order}
+
+
 def update_curated(
     change: Change, new_raw: DataFrame, order: Sequence[str] = ("id",), in_order: bool = True, rebuild: bool = False
 ) -> None:
@@ -95,7 +100,7 @@ def update_curated(
     Unless the new rows are ``in_order``, later than all stored ones, they are compared with those.
     All raw rows are read only to ``rebuild`` the table, or if it isn't a load's.
     """
-    table, columns = change.layout.curated, [*CURATED_TYPES, *(name for name in order if name != "id")]
+    table, columns = change.layout.curated, list(curated_types(order))
     if rebuild or not change.parts(table) or curated_table(change).columns != columns:
         change.replace(table, curate(raw_table(change).select(*columns), order))
         return

@@ -9,7 +9,15 @@ from stockroom.operators.days import by_day, checkpoint_with_days
 from stockroom.operators.frames import derive, first_per_group, lookup
 from stockroom.operators.gate import check_ids, enforce_ids
 from stockroom.operators.watermarks import with_watermarks
-from stockroom.plans.loads import CURATED_TYPES, ORDER_ACROSS_SOURCES, as_raw, curated_table, raw_table, update_curated
+from stockroom.plans.loads import (
+    CURATED_TYPES,
+    ORDER_ACROSS_SOURCES,
+    as_raw,
+    curated_table,
+    curated_types,
+    raw_table,
+    update_curated,
+)
 from stockroom.schema import EXTRACT_TYPES
 from stockroom.session import checkpoint, checkpoint_and_measure
 from stockroom.sources.warehouse import Change, Warehouse
@@ -61,6 +69,7 @@ def ingest_deliveries(extracts: DataFrame, warehouse: Warehouse, every: str | No
             stored = change.append(change.layout.raw, as_raw(_not_stored(change, firsts, row)))
             update_curated(change, stored, ORDER_ACROSS_SOURCES, in_order=False)
 
+    warehouse.apply(lambda change: change.create(change.layout.curated, curated_types(ORDER_ACROSS_SOURCES)))
     return write_batches(extracts, warehouse, f"{warehouse.layout.raw}.deliveries", load, every=every)
 
 

@@ -160,10 +160,11 @@ def incremental_load(warehouse: Warehouse, source: Source) -> LoadResult:
         batch = source.read(change.spark, watermark, None if was_rewound else loaded.get("bookmark"))
         row_count, max_id = enforce_ids(batch.cells)
         if row_count:
-            reloads = _withdraw_above(change, source.name, watermark)
+            kept = watermark - batch.redone
+            reloads = _withdraw_above(change, source.name, kept)
             rows = as_raw(_typed(batch.cells, run), run.id, batch_start=watermark)
-            stored = change.append(change.layout.raw, rows, source=source.name, min_id=watermark + 1, max_id=max_id)
-            update_curated(change, stored, rebuild=reloads and _loses_curated_rows(change, stored, watermark))
+            stored = change.append(change.layout.raw, rows, source=source.name, min_id=kept + 1, max_id=max_id)
+            update_curated(change, stored, rebuild=reloads and _loses_curated_rows(change, stored, kept))
             advance_watermark(change, source.name, start=watermark, to=max_id, run_id=run.id)
             change.set_note(bookmark_note, {"max_id": max_id, "bookmark": batch.bookmark})
         run.record(change, "SUCCESS", row_count)

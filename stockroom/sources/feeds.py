@@ -28,11 +28,13 @@ class Batch(NamedTuple):
     """The cells of new records, and what the source wants back on the next read once they are loaded.
 
     ``unfinished`` counts the records that are left for that read because they are still being written.
+    ``redone`` counts those at the watermark that come again, because they were loaded too early.
     """
 
     cells: DataFrame
     bookmark: dict | None = None
     unfinished: int = 0
+    redone: int = 0
 
 
 class Source(Protocol):
@@ -101,7 +103,8 @@ class CsvSource:
     def read(self, spark: SparkSession, after: int | None = None, bookmark: dict | None = None) -> Batch:
         """See ``Source``. A missing column, a malformed record or a file with another header raises.
 
-        If ``after`` is given, a last record that is both short and without a line end is left for the next read.
+        If ``after`` is given, a last record that is both short and without a line end is left for the
+        next read. One cut off in its last cell looks whole; if ids are positions, it comes again once it has grown.
         """
         start = _Bookmark(**bookmark) if bookmark and bookmark.get("path") == self.path else _Bookmark()
         files = self._list_files(spark, start.file)
@@ -109,6 +112,10 @@ class CsvSource:
             if not self.has_ids:
                 raise SourceRewrittenError(f"{self.path} has changed before its end. Reset its watermark to reload it.")
             start = _Bookmark()
+        redone = 0
+        if start.offset and not GrowingFile(spark, start.file).ends_line_at(start.offset):
+            redone = int(after == start.records and not self.has_ids)
+            start, after = _Bookmark(), after - redone
         if start.file == files.last and not GrowingFile(spark, start.file).has_more_after(start.offset):
             return Batch(spark.sql(no_rows(FEED_TYPES)), bookmark)
 
@@ -124,7 +131,7 @@ class CsvSource:
             logger.warning("%s ends at id %d, below its watermark %d. Was it rewritten?", self.path, records, after)
         digest = GrowingFile(spark, files.last).digest_before(end)
         reached = _Bookmark(self.path, files.last, end, records, parsed.header, files.before_last, digest)
-        return Batch(_above(cells, after), reached._asdict(), unfinished)
+        return Batch(_above(cells, after), reached._asdict(), unfinished, redone)
 
     def _list_files(self, spark: SparkSession, start: str) -> Row:
         listing = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
@@ -167,8 +174,7 @@ def _is_intact(spark: SparkSession, start: _Bookmark, files: Row) -> bool:
     """Whether all that was read up to the bookmark still seems to be in its place."""
     if files.before_start != start.files_before or (files.start_length or -1) < start.offset:
         return False
-    file = GrowingFile(spark, start.file)
-    return not start.offset or (file.digest_before(start.offset) == start.digest and file.ends_line_at(start.offset))
+    return GrowingFile(spark, start.file).digest_before(start.offset) == start.digest
 
 
 def _above(rows: DataFrame, after: int | None) -> DataFrame:

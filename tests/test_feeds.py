@@ -199,7 +199,7 @@ def test_a_file_that_sorts_before_loaded_ones_is_refused_until_a_reset(warehouse
     assert tuples(loads.raw_table(warehouse), "id", "sku") == list(enumerate("efabcd", 1))
 
 
-@pytest.mark.parametrize("later", [lines("xab"), lines("a"), lines("bac"), lines("ab").strip() + "5\n" + lines("c")])
+@pytest.mark.parametrize("later", [lines("xab"), lines("a"), lines("bac")])
 def test_a_change_to_loaded_records_of_the_last_file_is_refused(spark, tmp_path, later):
     (tmp_path / "stock.csv").write_text(f"{HEADER}\n{lines('ab').strip()}")
     bookmark = CsvSource(str(tmp_path)).read(spark, 0).bookmark
@@ -220,16 +220,16 @@ def test_a_half_written_record_is_stored_whole_by_a_later_run(warehouse, tmp_pat
     path = tmp_path / "stock.csv"
     path.write_bytes(f"\ufeff{HEADER}\r\n".encode())
     outcomes = []
-    for text in [f"{lines('a')}lamps,bb", "b", "b,2.5\r\n  ", f"lamps,c{',3' * 22}", '\r\nlamps,"d\nd",4\n']:
+    for text in [f"{lines('a')}lamps,bb", "b", "b,2.5\r\n  ", f"lamps,c{',3' * 22}", "5", '\r\nlamps,"d\nd",4\n']:
         append(path, text)
         result = loads.incremental_load(warehouse, open_source(path))
         outcomes.append((result.rows_processed, result.rows_unfinished))
-    assert outcomes == [(1, 1), (0, 1), (1, 0), (1, 0), (1, 0)]
-    assert tuples(loads.raw_table(warehouse), "id", "product_type", "sku", "price") == [
-        (1, "lamps", "a", 1),
-        (2, "lamps", "bbbb", 2.5),
-        (3, "  lamps", "c", 3),
-        (4, "lamps", "d\nd", 4),
+    assert outcomes == [(1, 1), (0, 1), (1, 0), (1, 0), (1, 0), (1, 0)]
+    assert tuples(loads.raw_table(warehouse), "id", "product_type", "sku", "price", "costs") == [
+        (1, "lamps", "a", 1, 1),
+        (2, "lamps", "bbbb", 2.5, None),
+        (3, "  lamps", "c", 3, 35),
+        (4, "lamps", "d\nd", 4, None),
     ]
 
 

@@ -1,8 +1,8 @@
 """Bin packing for one partition: best-fit decreasing, and lower bounds from dual-feasible functions.
 
 A function is dual feasible if items that fit one bin still do after it is applied to their sizes.
-The rescaled total therefore bounds the number of bins. See Clautiaux, Alves and Valério de
-Carvalho, "A survey of dual-feasible and superadditive functions" (2010).
+The rescaled total therefore bounds the number of bins. See Fekete and Schepers, "New classes of fast
+lower bounds for bin packing problems" (2001).
 """
 
 from collections import defaultdict

@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.columns import measure_texts, whole_text
+from stockroom.llm.columns import SLICE_BYTES, measure_texts, whole_text
 from stockroom.llm.convolution import Network, NetworkSettings, train_network, word_hashes
 from stockroom.llm.learning import sigmoid
 from stockroom.llm.sampling import SampleBound, bounded_sample
-from stockroom.llm.words import split_terms
+from stockroom.llm.words import join_words, slices_by_bytes, split_terms
 from stockroom.operators.frames import broadcast_if_few, first_per_group, lookup, summarize
 from stockroom.session import checkpoint_and_measure
 
@@ -85,7 +85,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A document is rejected if its score reaches the threshold. A null or empty text scores like one
     without any known word. A null ``lang`` is a language of its own, and languages without a
-    calibrated threshold get ``DEFAULT_THRESHOLD``.
+    calibrated threshold get ``DEFAULT_THRESHOLD``. Null ids and repeated rows are scored like any
+    other. Columns with the three new names are replaced, and no rows give no rows.
     """
     # Scoring comes last, or Spark would score once more below the join for any filter on the verdict.
     scored = _with_scores(lookup(docs.drop("threshold"), model.thresholds, ["lang"]), model.scorer)
@@ -119,7 +120,9 @@ def calibrate(scored: DataFrame, min_rows: int) -> DataFrame:
 
 
 def _train_networks(sample: pa.Table, settings: NetworkSettings) -> tuple[Network, ...]:
-    words = split_terms(sample["text"].combine_chunks())
+    chunks = sample["text"].chunks
+    words = join_words(split_terms(texts[part]) for texts in chunks for part in slices_by_bytes(texts, SLICE_BYTES))
+    pa.default_memory_pool().release_unused()
     hashes, labels, folds = word_hashes(words.vocabulary, settings.stems), sample["toxic"], sample["fold"].to_numpy()
     return tuple(
         train_network(words, hashes, labels.to_numpy(), np.flatnonzero(folds != fold), settings, seed=fold)

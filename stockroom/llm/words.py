@@ -1,7 +1,7 @@
 """The words of a batch of texts as flat arrays, so that tasks never loop over words in Python."""
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -66,6 +66,15 @@ def split_terms(texts: pa.Array) -> Words:
     return Words(encoded.indices.to_numpy().astype(np.int64)[words.ids], words.offsets, encoded.dictionary)
 
 
+def join_words(parts: Iterable[Words]) -> Words:
+    """The texts of several ``Words`` under one vocabulary. That takes far less memory than splitting them at once."""
+    parts = [replace(part, ids=part.ids.astype(np.int32)) for part in parts] or [split_words(pa.array([], pa.string()))]
+    encoded = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    numbers, starts = encoded.indices.to_numpy(), offsets_of([len(part.vocabulary) for part in parts])
+    ids = np.concatenate([numbers[start:][part.ids] for start, part in zip(starts, parts)])
+    return Words(ids, offsets_of(np.concatenate([part.counts for part in parts])), encoded.dictionary)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets that delimit them."""
     texts = texts.fill_null("").cast(pa.large_string())

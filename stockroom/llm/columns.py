@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ def measure_texts(rows: DataFrame, fields: str, measure: Callable[..., Mapping[s
     return rows.withColumns({name: result[name] for name in schema.names})
 
 
+def packed_binaries(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column with the bytes of each stretch of ``numbers`` that ``offsets`` delimit, without copying them."""
+    buffers = [(offsets * numbers.itemsize).astype(np.int32), numbers]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
 def whole_text() -> Column:
     """The column ``text``, with null read as empty."""
     return F.coalesce("text", F.lit(""))

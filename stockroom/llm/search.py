@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.columns import SLICE_BYTES, measure_texts
+from stockroom.llm.columns import SLICE_BYTES, measure_texts, packed_binaries
 from stockroom.llm.wand import ScoredLists
 from stockroom.llm.words import hash_strings, offsets_of, ranges, run_starts, slices_by_bytes, split_terms
 from stockroom.operators.frames import first_per_group, lookup, summarize
@@ -30,6 +30,7 @@ _SHARD = """
     docs binary, frequencies binary
 """
 _WAVE_GROWTH = 6
+_POSTINGS_AT_ONCE = 1 << 16
 # Term scores are rounded up to multiples of this, so that sums don't depend on their order and equal texts tie exactly.
 _SCORE_UNIT = 2.0**-32
 
@@ -133,15 +134,17 @@ def _search_shards(
     k: int, bm25: Bm25, mean_length: float, block: Broadcast, floors: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     queries, offsets, numbers, terms, idf = block.value
-    for shard in (row for batch in batches for row in batch.to_struct_array()):
+
+    def hits_in(shard: pa.StructScalar) -> Iterator[tuple[np.ndarray, ...]]:
         doc_ids, lists = shard["doc_ids"].values.to_numpy(), _scored_lists(shard, terms, idf, bm25, mean_length)
-        hits = []
         for query, start, stop, floor in zip(queries, offsets, offsets[1:], floors):
             docs, scores = lists.top(numbers[start:stop], k, floor)
             if len(docs):
                 first = np.lexsort([doc_ids[docs], -scores])[:k]
-                hits.append((np.full(len(first), query), doc_ids[docs[first]], scores[first]))
-        if hits:
+                yield np.full(len(first), query), doc_ids[docs[first]], scores[first]
+
+    for shard in (row for batch in batches for row in batch.to_struct_array()):
+        if hits := list(hits_in(shard)):
             yield pa.record_batch([np.concatenate(column) for column in zip(*hits)], ["query", "doc_id", "score"])
 
 
@@ -152,8 +155,11 @@ def _scored_lists(shard: pa.StructScalar, terms: np.ndarray, idf: np.ndarray, bm
     postings = ranges(starts, stops - starts)
     docs, frequencies = (np.frombuffer(shard[name].as_buffer(), "<i4")[postings] for name in ("docs", "frequencies"))
     norms = bm25.k1 * (1 - bm25.b + bm25.b * doc_lengths / mean)
-    units = np.repeat(idf * (bm25.k1 + 1) / _SCORE_UNIT, stops - starts) * frequencies / (frequencies + norms[docs])
-    return ScoredLists(len(doc_lengths), stops - starts, docs, np.ceil(units) * _SCORE_UNIT)
+    scores = np.repeat(idf * (bm25.k1 + 1) / _SCORE_UNIT, stops - starts)
+    for start in range(0, len(scores), _POSTINGS_AT_ONCE):
+        some = slice(start, start + _POSTINGS_AT_ONCE)
+        scores[some] = np.ceil(scores[some] * frequencies[some] / (frequencies[some] + norms[docs[some]])) * _SCORE_UNIT
+    return ScoredLists(len(doc_lengths), stops - starts, docs, scores)
 
 
 def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -172,22 +178,28 @@ def _build_shards(shard_postings: int, batches: Iterator[pa.RecordBatch]) -> Ite
             parts.append((batch["doc_id"][part].to_numpy().copy(), lengths, owners + doc_count, terms, frequencies))
             doc_count, size = doc_count + len(lengths), size + len(lengths) + len(terms)
             if size >= shard_postings:
-                yield _invert(*map(np.concatenate, zip(*parts)))
-                parts, doc_count, size = [], 0, 0
+                yield _invert(parts)
+                doc_count, size = 0, 0
     if parts:
-        yield _invert(*map(np.concatenate, zip(*parts)))
+        yield _invert(parts)
+    pa.default_memory_pool().release_unused()
 
 
-def _invert(doc_ids, lengths, owners, terms, frequencies) -> pa.RecordBatch:
+def _invert(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """One shard from postings in document order. ``parts`` is emptied, to make room for the sort."""
+    doc_ids, lengths, owners, terms, frequencies = map(np.concatenate, zip(*parts))
+    parts.clear()
     by_length, by_term = np.argsort(lengths), np.argsort(terms)
-    terms = terms[by_term]
+    terms.sort()
     starts = np.flatnonzero(run_starts(terms))
     shard = {
         "doc_ids": doc_ids[by_length],
         "doc_lengths": lengths[by_length],
         "terms": terms[starts],
         "list_lengths": np.diff(starts, append=len(terms)),
-        "docs": np.argsort(by_length).astype("<i4")[owners[by_term]].tobytes(),
-        "frequencies": frequencies[by_term].astype("<i4").tobytes(),
     }
-    return pa.record_batch({name: [value] for name, value in shard.items()})
+    postings = {"docs": np.argsort(by_length).astype("<i4")[owners][by_term], "frequencies": frequencies[by_term]}
+    return pa.record_batch(
+        {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in shard.items()}
+        | {name: packed_binaries(values, np.array([0, len(values)])) for name, values in postings.items()}
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from stockroom.llm.columns import SLICE_BYTES
+from stockroom.llm.columns import SLICE_BYTES, packed_binaries
 from stockroom.llm.words import from_utf8_bytes, offsets_of, ranges, slices_by_bytes, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -147,7 +147,6 @@ def _pieces(rows: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int,
     owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
     stops = sizes[owners] - capacity * (counts[owners] - 1 - numbers)
     starts = np.maximum(stops - capacity, 0)
-    buffers = [(4 * offsets_of(stops - starts)).astype(np.int32), np.insert(ids, offsets[1:], end_id)]
-    packed = pa.Array.from_buffers(pa.binary(), len(owners), [None, *map(pa.py_buffer, buffers)])
+    packed = packed_binaries(np.insert(ids, offsets[1:], end_id), offsets_of(stops - starts))
     columns = [rows.take(owners), numbers.astype(np.int32), starts, stops - starts, packed]
     return pa.record_batch(columns, ["row", "piece", "start", "length", "ids"])

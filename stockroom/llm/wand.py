@@ -44,7 +44,8 @@ class ScoredLists:
         short, lagging = lists[rows < 0], rows[rows >= 0]
         postings = ranges(self._starts[short], self._lengths[short])
         lead = np.bincount(self._docs[postings], self._scores[postings], self._places).astype(float, copy=False)
-        threshold = floor or self._kth(self._evaluate(np.argsort(lead)[-2 * k :], lead, lagging), k)
+        seeds = min(2 * k, self._places)
+        threshold = floor or self._kth(self._evaluate(np.argpartition(lead, -seeds)[-seeds:], lead, lagging), k)
 
         # Lists may lag behind only while their maxima together stay below the threshold. The others
         # lead: a document that is in none of them can't enter the result and is never a pivot.

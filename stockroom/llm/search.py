@@ -57,9 +57,10 @@ def build_index(docs: DataFrame, folder: str, shard_postings: int = 3_000_000) -
     wave = F.floor(F.log(float(_WAVE_GROWTH), 1 + (_WAVE_GROWTH - 1) * F.spark_partition_id() / first_wave))
     named = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
     shards = named.mapInArrow(partial(_build_shards, shard_postings), _SHARD).withColumn("wave", wave)
-    # Rows are tens of megabytes, so the writer must look at its buffers after each.
+    # Rows are tens of megabytes, so the writer must look at its buffers after each. Zstandard compresses
+    # them as a stream, where Snappy would hold whole pages outside the heap.
     writer = shards.write.options(**{"parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False})
-    writer.parquet(folder)
+    writer.parquet(folder, compression="zstd")
 
 
 def search(

@@ -1,5 +1,6 @@
 """Grouping and joining helpers that the other operators are built from."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import Any
@@ -81,16 +82,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     always applies. Where adaptive execution is off, the same choice is made here: broadcast after
     a size check, else salt.
     """
-    table = table.withColumnsRenamed({key: f"_found_{key}" for key in keys})
+    # Working columns get names that no input has.
+    found, salt = (f"_{purpose}_{uuid.uuid4().hex[:8]}" for purpose in ("found", "salt"))
+    table = table.withColumnsRenamed({key: f"{found}_{key}" for key in keys})
     if not _splits_skewed_joins(rows):
         if _size_in_bytes(table) <= BROADCAST_LIMIT_BYTES:
             table = F.broadcast(table)
         else:
-            rows = derive(rows, _salt=f"pmod(spark_partition_id(), {SALTS})")
-            table = derive(table, _found__salt=f"explode(sequence(0, {SALTS - 1}))").hint("merge")
-            keys = [*keys, "_salt"]
-    matches = F.expr(" AND ".join(f"{key} <=> _found_{key}" for key in keys))
-    return rows.join(table, matches, how).drop("_salt", *(f"_found_{key}" for key in keys))
+            rows = rows.withColumn(salt, F.spark_partition_id() % SALTS)
+            table = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS {found}_{salt}").hint("merge")
+            keys = [*keys, salt]
+    matches = F.expr(" AND ".join(f"{key} <=> {found}_{key}" for key in keys))
+    return rows.join(table, matches, how).drop(salt, *(f"{found}_{key}" for key in keys))
 
 
 def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -32,6 +32,8 @@ def test_lookup_matches_null_with_null(spark, monkeypatch, route):
     with settings(spark, {"adaptive": {}, "shuffled": NO_BROADCAST}.get(route, NOT_ADAPTIVE)):
         assert tuples(frames.lookup(rows, table, ["key"])) == [(None, 2), ("a", 1), ("a", 1), ("b", None)]
         assert tuples(frames.lookup(rows, table, ["key"], "left_anti")) == [("b",)]
+        cluttered = frames.derive(rows.where("key IS NULL"), _salt="7", _found_key="8")
+        assert tuples(frames.lookup(cluttered, table, ["key"])) == [(None, 7, 8, 2)]
 
 
 def test_a_hot_key_is_split_even_before_an_aggregate_on_it(spark, skewed):

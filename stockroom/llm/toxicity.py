@@ -17,9 +17,10 @@ from stockroom.llm.columns import SLICE_BYTES, measure_texts, whole_text
 from stockroom.llm.convolution import Network, NetworkSettings, train_network, word_hashes
 from stockroom.llm.learning import sigmoid
 from stockroom.llm.sampling import SampleBound, bounded_sample
+from stockroom.llm.sieve import sift
 from stockroom.llm.words import join_words, slices_by_bytes, split_terms
 from stockroom.operators.frames import broadcast_if_few, first_per_group, lookup, summarize
-from stockroom.session import checkpoint_and_measure
+from stockroom.session import checkpoint, checkpoint_and_measure
 
 DEFAULT_THRESHOLD = 0.3
 FOLDS = 3
@@ -29,7 +30,7 @@ _STEPS = 100
 
 @dataclass(frozen=True)
 class Scorer:
-    """One network for each fold, and the log-odds of toxicity among all labelled rows."""
+    """One network for each fold, and the log-odds of toxicity among all labelled documents."""
 
     networks: tuple[Network, ...]
     prior: float
@@ -63,21 +64,21 @@ def train_toxicity(
     The networks see only texts, from a sample of each class within ``per_class``. Null labels and
     null ids teach nothing; a document labelled both ways is toxic. Without examples of both
     classes, every text gets the smoothed share of toxic labels as its score, which is about 1% if
-    there are no labels at all.
+    there are no labels at all. However many labels there are, only the sample's texts are shuffled or stored.
     """
     known = summarize(labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)"), ["doc_id"], toxic="int(max(toxic))")
-    known, counted = checkpoint_and_measure(known, rows="count(*)")
-    fold = F.pmod(F.hash(whole_text()), F.lit(FOLDS))
-    labelled = docs.select("doc_id", "text", "lang").join(broadcast_if_few(known, counted["rows"]), "doc_id")
-    labelled, counts = checkpoint_and_measure(
-        labelled.select("text", "lang", "toxic", fold.alias("fold")),
-        toxic_rows="count_if(toxic = 1)",
-        clean_rows="count_if(toxic = 0)",
+    known, counts = checkpoint_and_measure(
+        known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"),
+        toxic_docs="count_if(toxic = 1)",
+        clean_docs="count_if(toxic = 0)",
     )
-    classes = (labelled.where(f"toxic = {label}").drop("lang") for label in (0, 1))
-    networks = _train_networks(pa.concat_tables([bounded_sample(rows, per_class) for rows in classes]), settings)
-    scorer = Scorer(networks, math.log((counts["toxic_rows"] + 0.01) / (counts["clean_rows"] + 1)))
-    return ToxicityModel(scorer, calibrate(_with_scores(labelled, scorer, "fold"), min_calibration_rows))
+    docs = docs.select("doc_id", "text", "lang", F.pmod(F.hash(whole_text()), F.lit(FOLDS)).alias("fold"))
+    networks = _train_networks(_training_sample(docs, known, per_class), settings)
+    scorer = Scorer(networks, math.log((counts["toxic_docs"] + 0.01) / (counts["clean_docs"] + 1)))
+
+    candidates = sift(docs, known.select("doc_id"), sum(counts.values())).candidates
+    scored = _with_scores(candidates, scorer, "fold").select("doc_id", "lang", "score")
+    return ToxicityModel(scorer, calibrate(lookup(scored, known, ["doc_id"], "inner"), min_calibration_rows))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -119,6 +120,14 @@ def calibrate(scored: DataFrame, min_rows: int) -> DataFrame:
     return broadcast_if_few(thresholds, counted["rows"])
 
 
+def _training_sample(docs: DataFrame, known: DataFrame, per_class: SampleBound) -> pa.Table:
+    """Ids are drawn first, at most ``per_class.rows`` of each class, and broadcast to fetch their texts."""
+    classes = [F.col("toxic") == label for label in (0, 1)]
+    clean, toxic = (known.where(own).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class.rows) for own in classes)
+    drawn = checkpoint(docs.join(F.broadcast(clean.union(toxic)), "doc_id").select("text", "toxic", "fold"))
+    return pa.concat_tables([bounded_sample(drawn.where(own), per_class) for own in classes])
+
+
 def _train_networks(sample: pa.Table, settings: NetworkSettings) -> tuple[Network, ...]:
     chunks = sample["text"].chunks
     words = join_words(split_terms(texts[part]) for texts in chunks for part in slices_by_bytes(texts, SLICE_BYTES))

@@ -8,6 +8,7 @@ import pytest
 
 from stockroom.llm import queries
 from stockroom.llm.convolution import NetworkSettings, train_network, word_hashes
+from stockroom.llm.sampling import SampleBound
 from stockroom.llm.toxicity import DEFAULT_THRESHOLD, calibrate, score_toxicity, train_toxicity
 from stockroom.llm.words import split_terms
 from tests.llm.support import LABEL_TYPES, documents, prose, read_rows
@@ -56,6 +57,14 @@ def test_a_score_depends_on_the_text_alone(spark, model):
     assert np.ptp(scores.collect()) < 1e-6
 
 
+def test_a_small_sample_is_drawn_from_present_documents_and_all_labels_calibrate(spark):
+    docs = documents(spark, [{"text": with_phrase(n, "zibbet" * (n % 2), 10), "lang": "en"} for n in range(200)])
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    model = train_toxicity(docs, labels, SampleBound(rows=30), min_calibration_rows=100)
+    assert tuples(model.thresholds, "lang") == [("en",)]
+    assert score_toxicity(docs, model).where("rejected = (doc_id % 2 = 1)").count() > 190
+
+
 def test_wider_filters_learn_word_order():
     texts = [with_phrase(n, "snib dorf" if n % 2 else "dorf snib", length=6) for n in range(600)]
     settings, labels = NetworkSettings(), np.arange(600) % 2

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import warc
-from stockroom.operators.frames import BROADCAST_LIMIT_ROWS, lookup, summarize
+from stockroom.llm.sieve import sift
+from stockroom.operators.frames import lookup, summarize
 from stockroom.session import checkpoint, checkpoint_and_measure
 
 
@@ -99,17 +100,15 @@ def _address(payload: str) -> Column:
 def _each_once(payloads: DataFrame, addresses: DataFrame) -> DataFrame:
     """The distinct payloads, given a narrow table with the address of each row.
 
-    Only those whose address is repeated are merged, by comparing their bytes and in each task before the shuffle.
+    Only those whose address may be repeated are merged, by comparing their bytes and in each task before the shuffle.
     """
     counts = addresses.where("address IS NOT NULL").groupBy("address").count()
     repeated, found = checkpoint_and_measure(counts.where("count > 1").select("address"), rows="count(*)")
     payloads = payloads.where("octet_length(payload) > 0").select("address", "payload")
     if not found["rows"]:
         return payloads
-    if found["rows"] > BROADCAST_LIMIT_ROWS:
-        return payloads.distinct()
-    single, copies = (payloads.join(F.broadcast(repeated), "address", how) for how in ("left_anti", "left_semi"))
-    return single.union(copies.distinct())
+    candidates, others = sift(payloads, repeated, found["rows"])
+    return others.union(candidates.distinct())
 
 
 def _write(heads: DataFrame, payloads: DataFrame, folder: str) -> None:

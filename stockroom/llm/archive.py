@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import warc
-from stockroom.llm.sieve import sift
+from stockroom.llm.sieve import distinct_rows
 from stockroom.operators.frames import lookup, summarize
-from stockroom.session import checkpoint, checkpoint_and_measure
+from stockroom.session import checkpoint
 
 
 def archive_records(records: DataFrame, folder: str) -> None:
@@ -98,17 +98,9 @@ def _address(payload: str) -> Column:
 
 
 def _each_once(payloads: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The distinct payloads, given a narrow table with the address of each row.
-
-    Only those whose address may be repeated are merged, by comparing their bytes and in each task before the shuffle.
-    """
-    counts = addresses.where("address IS NOT NULL").groupBy("address").count()
-    repeated, found = checkpoint_and_measure(counts.where("count > 1").select("address"), rows="count(*)")
-    payloads = payloads.where("octet_length(payload) > 0").select("address", "payload")
-    if not found["rows"]:
-        return payloads
-    candidates, others = sift(payloads, repeated, found["rows"])
-    return others.union(candidates.distinct())
+    """The distinct payloads by their bytes, given a narrow table with the address of each row."""
+    filled = payloads.where("octet_length(payload) > 0").select("address", "payload")
+    return distinct_rows(filled, addresses.select("address"))
 
 
 def _write(heads: DataFrame, payloads: DataFrame, folder: str) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stockroom.llm.columns import measure_texts, spare_name
 from stockroom.llm.minhash import MinHash
+from stockroom.llm.sieve import distinct_rows, sift
 from stockroom.operators.components import connected_components
 from stockroom.operators.frames import broadcast_if_few, derive, lookup, summarize
 from stockroom.session import checkpoint, checkpoint_and_measure
@@ -58,7 +59,9 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_sh
     neighbours, counted = checkpoint_and_measure(
         _neighbourhoods(members, block_shingles), rows="count(*)", crowded="count_if(blocks > 1)"
     )
-    sets = checkpoint(_full_sets(docs, broadcast_if_few(neighbours.select("member"), counted["rows"]), minhash))
+    # Sets are as large as texts, so documents without a neighbour are sorted out first.
+    candidates = sift(docs, neighbours.selectExpr("member AS doc_id"), counted["rows"]).candidates
+    sets = checkpoint(_full_sets(distinct_rows(candidates, sketches.select("doc_id")), minhash))
     block = "explode(if(member = hub, sequence(0, blocks - 1), array(pmod(xxhash64(hub, member), blocks)))) AS block"
     # Each block adds one row for its hub, and no neighbourhood has more blocks than members.
     blocks = broadcast_if_few(neighbours.selectExpr("hub", block, "member", "member AS component"), 2 * counted["rows"])
@@ -112,16 +115,16 @@ def _blocks_needed(members: str, block_shingles: int) -> str:
     return f"least(ceil({room} / {block_shingles}), count_if({members}))"
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``shingles`` and ``signature`` of the wanted members. Sets are as large as texts, so the others get none."""
+def _full_sets(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each document as a ``member`` with its ``shingles`` and ``signature``."""
 
     def describe(texts: pa.Array) -> dict:
         sets = minhash.shingle_sets(texts)
         signatures = [signature.tobytes() for signature in minhash.signatures(sets)]
         return {"shingles": [shingles.view(np.int64) for shingles in sets], "signature": signatures}
 
-    texts = docs.withColumnRenamed("doc_id", "member").join(wanted, "member", "left_semi").distinct()
-    return measure_texts(texts, "shingles array<long>, signature binary", describe).drop("text")
+    members = docs.withColumnRenamed("doc_id", "member")
+    return measure_texts(members, "shingles array<long>, signature binary", describe).drop("text")
 
 
 def _links_within(blocks: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:

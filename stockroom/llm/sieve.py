@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.llm.columns import spare_name
+from stockroom.session import checkpoint_and_measure
 
 # A sieve is broadcast as a table of two numbers per word.
 MAX_WORDS = 1_000_000
@@ -45,3 +46,16 @@ def sift(rows: DataFrame, keys: DataFrame, key_count: int, max_words: int = MAX_
     marked = rows.join(F.broadcast(sieve), own_word == F.col(word), "left")
     passes = has_key & F.expr(f"(({own_bits}) & ~coalesce({bits}, 0)) = 0")
     return Sifted(marked.where(passes).drop(word, bits), marked.where(~passes).drop(word, bits))
+
+
+def distinct_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each of ``rows`` once, given a narrow stored table with the key of every row. Rows without a key all stay.
+
+    Only those whose key may be repeated are shuffled. They are compared whole, first within each task.
+    """
+    counts = keys.dropna().groupBy(*keys.columns).count()
+    repeated, found = checkpoint_and_measure(counts.where("count > 1").drop("count"), rows="count(*)")
+    if not found["rows"]:
+        return rows
+    candidates, others = sift(rows, repeated, found["rows"])
+    return others.union(candidates.distinct())

@@ -1,6 +1,6 @@
 import pytest
 
-from stockroom.llm.sieve import sift
+from stockroom.llm.sieve import distinct_rows, sift
 from tests.llm.support import documents, with_columns_named
 from tests.support import plan_of, tuples
 
@@ -26,3 +26,10 @@ def test_null_keys_match_nothing_and_rows_stay_whole(spark, key_count, found):
 def test_only_the_keys_are_shuffled(spark):
     for part in sift(spark.range(1000), spark.range(0, 1000, 10), 100):
         assert plan_of(part).count("hashpartitioning") == 1
+
+
+def test_rows_are_merged_only_if_equal_and_stay_put_if_no_key_repeats(spark):
+    rows = [(None, "a"), (None, "a"), (1, "a"), (2, "a"), (2, "b"), (2, "b")]
+    docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
+    assert tuples(distinct_rows(docs, docs.select("doc_id")), "doc_id", "text") == rows[:-1]
+    assert "Exchange" not in plan_of(distinct_rows(spark.range(9), spark.range(9)))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.columns import measure_texts, spare_name
+from stockroom.llm.columns import measure_texts
 from stockroom.llm.minhash import MinHash
 from stockroom.llm.sieve import distinct_rows, sift
 from stockroom.operators.components import connected_components
@@ -86,12 +86,12 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     verdicts, counted = checkpoint_and_measure(
         verdicts.where("doc_id IS NOT NULL AND (rows > 1 OR NOT kept)"), rows="count(*)", repeated="count_if(kept)"
     )
-    listed = spare_name("doc_id")
-    verdicts, same_id = verdicts.selectExpr(f"doc_id AS {listed}", "kept"), F.col("doc_id") == F.col(listed)
-    single = docs.join(broadcast_if_few(verdicts.select(listed), counted["rows"]), same_id, "left_anti")
+    listed, kept_once = verdicts.select("doc_id"), verdicts.where("kept").select("doc_id")
+    candidates, others = sift(docs, listed, counted["rows"])
+    single = others.union(lookup(candidates, broadcast_if_few(listed, counted["rows"]), ["doc_id"], "left_anti"))
     if not counted["repeated"]:
         return single
-    repeated = docs.join(broadcast_if_few(verdicts.where("kept").select(listed), counted["repeated"]), same_id, "semi")
+    repeated = lookup(candidates, broadcast_if_few(kept_once, counted["repeated"]), ["doc_id"], "left_semi")
     return single.union(summarize(repeated, ["doc_id"], row="min_by(struct(*), struct(text))").select("row.*"))
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from stockroom.functions.times import utc_now
 from stockroom.operators.frames import one_row
+from stockroom.plans.maintenance import MERGE_COUNT, compact
 from stockroom.schema import RUN_TYPES
 from stockroom.sources.tables import read_runs, running_note
-from stockroom.sources.warehouse import Change, Warehouse
+from stockroom.sources.warehouse import Change, ConcurrentChangeError, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +46,10 @@ def run_log(state: Warehouse | Change) -> DataFrame:
 
 @contextmanager
 def logged_run(warehouse: Warehouse, job_name: str, load_mode: str) -> Iterator[Run]:
-    """Give a run the next id, and record it as failed if the block raises. The error is passed on."""
+    """Give a run the next id, and record it as failed if the block raises. The error is passed on.
+
+    Runs add parts to the run log and the log of watermark changes, so those that have piled up are merged first.
+    """
 
     def start(change: Change) -> Run:
         begun = Run(_take_run_id(change), job_name, load_mode, utc_now())
@@ -56,6 +60,9 @@ def logged_run(warehouse: Warehouse, job_name: str, load_mode: str) -> Iterator[
     run = warehouse.apply(start)
     status = "FAILED"
     try:
+        # If other loads keep writing to the logs, the merge is left to a later run.
+        with suppress(ConcurrentChangeError):
+            compact(warehouse, [warehouse.layout.run_log, warehouse.layout.change_log], MERGE_COUNT)
         yield run
         status = "SUCCESS"
     except Exception as error:

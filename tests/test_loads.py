@@ -251,3 +251,13 @@ def test_the_ready_made_queries_read_what_loads_leave(spark, warehouse, source):
     assert tuples(duplicate_skus(spark, warehouse), "sku", "duplicate_count") == [("a", 1)]
     with pytest.raises(LookupError, match="supply_feed"):
         quality_report(spark, warehouse)
+
+
+def test_loads_merge_their_logs_and_lose_no_row_of_them(spark, warehouse, source, monkeypatch):
+    monkeypatch.setattr("stockroom.plans.run_log.MERGE_COUNT", 2)
+    for skus in ("a", "ab", "abc", "abcd"):
+        loads.incremental_load(warehouse, source(skus))
+    state, layout = warehouse.begin(), warehouse.layout
+    assert len(state.parts(layout.run_log)) == len(state.parts(layout.change_log)) == 2
+    assert tuples(run_log(state), "id", "status") == [(n, "SUCCESS") for n in (1, 2, 3, 4)]
+    assert tuples(state.read(layout.change_log), "run_id", "last_processed_id") == [(n, n) for n in (1, 2, 3, 4)]

@@ -41,7 +41,7 @@ def quality_by_file(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def csv_preflight(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The quality report of all loadable files together, with one row for each column's nulls. Nothing is stored."""
+    """The quality report of all loadable files together, with one row for each column's nulls. Nothing is loaded."""
     files = read_table(spark, tables, "supply_files")
     report = quality_report(checkpoint(coerce_types(deliveries.records_of(files))))
     refused = overall(deliveries.check_files(files), "count_if(verdict != 'ok')")

@@ -1,6 +1,7 @@
 """A small convolutional text classifier in numpy: embeddings, filters of several widths, max pooling.
 
-See Kim, "Convolutional Neural Networks for Sentence Classification" (2014).
+See Kim, "Convolutional Neural Networks for Sentence Classification" (2014), and for pooling more than
+one maximum, Kalchbrenner et al., "A Convolutional Neural Network for Modelling Sentences" (2014).
 """
 
 from dataclasses import dataclass
@@ -11,10 +12,12 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from stockroom.llm.learning import Adam, sigmoid
-from stockroom.llm.words import Words, chain_hashes, distinct, hash_strings, offsets_of, ranges
+from stockroom.llm.words import Words, chain_hashes, distinct, hash_strings, offsets_of, ranges, run_starts
 
 # Longer runs of words are convolved piece by piece.
 _WINDOWS_AT_ONCE = 1 << 13
+# Responses this close together are one maximum, so that a repeated phrase counts once despite rounding.
+_SAME_RESPONSE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,8 @@ class NetworkSettings:
     length in ``stems``, so that unseen forms of a known stem still count. Max pooling lets a single
     word decide, which makes collisions costly. Hashes are therefore not folded into a small table:
     the ``max_embeddings`` that best tell the classes apart get a row, and all others are zero.
+
+    Pooling keeps each filter's ``maxima`` highest responses, so that several doubtful words outweigh one.
     """
 
     stems: tuple[int, ...] = (4, 5, 6)
@@ -32,6 +37,7 @@ class NetworkSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    maxima: int = 2
     steps: int = 500
     batch_texts: int = 32
     learning_rate: float = 0.01
@@ -41,7 +47,11 @@ class NetworkSettings:
 
 @dataclass(frozen=True)
 class Network:
-    """Trained weights. ``embeddings`` has a row for each of the rising ``hashes``, then one of zeros."""
+    """Trained weights.
+
+    ``embeddings`` has a row for each of the rising ``hashes``, then one of zeros. ``weights`` has a row
+    for each filter and a column for each of its maxima.
+    """
 
     stems: tuple[int, ...]
     hashes: np.ndarray
@@ -65,14 +75,17 @@ class Network:
         """The log-odds of class 1 for each text, given the ``word_hashes`` of the vocabulary."""
         vectors = np.vstack([self.embeddings.take(self.rows_of(hashes), axis=0).sum(axis=0), self.embeddings[-1]])
         stream, starts = _spaced(words.ids, words.counts, self.reach)
-        pooled = np.full((len(self.filters), len(words.counts)), -np.inf, np.float32)
+        maxima, owners, found = self.weights.shape[1], [], []
         for begin in range(0, starts[-1], _WINDOWS_AT_ONCE):
             end = min(begin + _WINDOWS_AT_ONCE, starts[-1])
             windows = _windows(vectors.take(stream[begin : end + self.reach - 1], axis=0), self.reach)
-            texts = slice(np.searchsorted(starts, begin, "right") - 1, np.searchsorted(starts, end))
-            strongest = np.maximum.reduceat(self.filters @ windows.T, np.maximum(starts[texts] - begin, 0), axis=1)
-            np.maximum(pooled[:, texts], strongest, out=pooled[:, texts])
-        return (np.maximum(pooled.T + self.filter_biases, 0) @ self.weights + self.bias).astype(np.float64)
+            texts = np.arange(np.searchsorted(starts, begin, "right") - 1, np.searchsorted(starts, end))
+            found.append(_highest(self.filters @ windows.T, np.maximum(starts[texts] - begin, 0), maxima))
+            owners.append(texts)
+        of_pieces = np.concatenate(found, axis=1).reshape(len(self.filters), -1)
+        pooled = _highest(of_pieces, maxima * np.flatnonzero(run_starts(np.concatenate(owners))), maxima)
+        hidden = np.maximum(pooled + self.filter_biases[:, None, None], 0)
+        return np.einsum("ftm,fm->t", hidden, self.weights, dtype=np.float64) + self.bias
 
 
 def word_hashes(vocabulary: pa.Array, stems: tuple[int, ...]) -> np.ndarray:
@@ -106,21 +119,22 @@ def train_network(
         stream, starts = _spaced(words.ids[ranges(words.offsets[batch], counts)], counts, network.reach)
         inputs = rows.take(stream, axis=1)
 
-        # Pooling passes the gradient to one window per text and filter, so only those are kept.
-        strongest = _strongest_windows(network, inputs, starts)
+        # Pooling passes the gradient to one window per text, filter and maximum, so only those are kept.
+        strongest, exists = _strongest_windows(network, inputs, starts)
         winners = inputs[:, strongest[..., None] + np.arange(network.reach)]
-        windows = network.embeddings[winners].sum(axis=0).reshape(len(batch), *network.filters.shape)
-        hidden = np.maximum((windows * network.filters).sum(axis=2) + network.filter_biases, 0)
-        errors = (sigmoid(hidden @ network.weights + network.bias) - labels[batch]) / len(batch)
-        to_hidden = (errors[:, None] * network.weights * (hidden > 0)).astype(np.float32)
-        to_words = (to_hidden[..., None] * network.filters).reshape(*winners.shape[1:], -1)
-        to_filters = (to_hidden[..., None] * windows).sum(axis=0) * within_width
+        windows = network.embeddings[winners].sum(axis=0).reshape(*strongest.shape, -1)
+        responses = np.einsum("tfmw,fw->tfm", windows, network.filters)
+        hidden = np.maximum(responses + network.filter_biases[:, None], 0) * exists
+        errors = (sigmoid(np.tensordot(hidden, network.weights) + network.bias) - labels[batch]) / len(batch)
+        to_hidden = (errors[:, None, None] * network.weights * (hidden > 0)).astype(np.float32)
+        to_words = (to_hidden[..., None] * network.filters[:, None]).reshape(*winners.shape[1:], -1)
+        to_filters = np.einsum("tfm,tfmw->fw", to_hidden, windows) * within_width
 
         slowing, decay = 1 - step / settings.steps, settings.weight_decay
         np.subtract.at(network.embeddings, winners, settings.embedding_rate * slowing * to_words[None])
         network.embeddings[-1] = 0
-        to_weights = errors @ hidden + decay * network.weights
-        gradients = [to_filters + decay * network.filters, to_hidden.sum(axis=0), to_weights, errors.sum()]
+        to_weights = np.tensordot(errors, hidden, 1) + decay * network.weights
+        gradients = [to_filters + decay * network.filters, to_hidden.sum(axis=(0, 2)), to_weights, errors.sum()]
         optimizer.step(gradients, settings.learning_rate * slowing)
     return network
 
@@ -152,7 +166,8 @@ def _initial_network(hashes: np.ndarray, ratios: np.ndarray, settings: NetworkSe
     filters = random.normal(0, 0.1, (len(widths), widths.max(), settings.dimensions)).astype(np.float32)
     filters[:, :, 0] += 1 / widths[:, None]
     filters[np.arange(widths.max()) >= widths[:, None]] = 0
-    biases, weights = -random.uniform(0, 1, len(widths)).astype(np.float32), np.full(len(widths), 0.1, np.float32)
+    weights = np.full((len(widths), settings.maxima), 0.1 / settings.maxima, np.float32)
+    biases = -random.uniform(0, 1, len(widths)).astype(np.float32)
     biases *= np.abs(ratios).max(initial=0) / 2
     return Network(settings.stems, hashes, embeddings, filters.reshape(len(widths), -1), biases, weights, np.zeros(()))
 
@@ -171,8 +186,22 @@ def _windows(vectors: np.ndarray, reach: int) -> np.ndarray:
     return np.ascontiguousarray(sliding_window_view(vectors.ravel(), reach * dimensions)[::dimensions])
 
 
-def _strongest_windows(network: Network, inputs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each text and filter, where the filter responds most. ``inputs`` are the embedding rows of each word."""
+def _highest(responses: np.ndarray, starts: np.ndarray, maxima: int) -> np.ndarray:
+    """For each row and each stretch of columns, its highest different values, falling; -inf where it has no more."""
+    lengths, found = np.diff(starts, append=responses.shape[1]), [np.maximum.reduceat(responses, starts, axis=1)]
+    while len(found) < maxima:
+        is_lower = responses < np.repeat(found[-1] - _SAME_RESPONSE, lengths, axis=1)
+        found.append(np.maximum.reduceat(np.where(is_lower, responses, -np.inf), starts, axis=1))
+    return np.stack(found, axis=2)
+
+
+def _strongest_windows(network: Network, inputs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, filter and maximum: its window, and whether it has one. ``inputs`` are rows of embeddings."""
     vectors = network.embeddings.take(inputs, axis=0).sum(axis=0)
     responses = network.filters @ _windows(vectors, network.reach).T
-    return np.stack([begin + responses[:, begin:end].argmax(axis=1) for begin, end in zip(starts, starts[1:])])
+    highest = _highest(responses, starts[:-1], network.weights.shape[1]).transpose(1, 0, 2)
+    places = [
+        begin + (responses[:, None, begin:end] == values[..., None]).argmax(axis=2)
+        for begin, end, values in zip(starts, starts[1:], highest)
+    ]
+    return np.stack(places), highest > -np.inf

@@ -14,6 +14,8 @@ from stockroom.llm.words import split_terms
 from tests.llm.support import LABEL_TYPES, documents, prose, read_rows
 from tests.support import data_folder, frame, tuples
 
+DOUBTFUL = [f"grolnak{ending}" for ending in "abcdefghijkl"]
+
 
 def with_phrase(seed, phrase, length=60):
     words = prose(seed, length).split()
@@ -74,6 +76,37 @@ def test_wider_filters_learn_word_order():
     assert ((network.logits(words, hashes) > 0) == labels)[500:].mean() > 0.9
 
 
+@pytest.fixture(scope="module")
+def two_word_network():
+    """Learned from texts that are toxic if they hold two different doubtful words, anywhere; one alone is harmless."""
+    rng, labels = random.Random(0), np.arange(900) % 2
+    texts = [
+        f" {prose(n, 8)} ".join(["", *rng.sample(DOUBTFUL, 2 if toxic else n % 4 // 2), ""])
+        for n, toxic in enumerate(labels)
+    ]
+    settings, words = NetworkSettings(), split_terms(pa.array(texts))
+    return train_network(words, word_hashes(words.vocabulary, settings.stems), labels, np.arange(900), settings, seed=0)
+
+
+def logits_of(network, texts):
+    words = split_terms(pa.array(texts, pa.string()))
+    return network.logits(words, word_hashes(words.vocabulary, network.stems))
+
+
+def test_two_doubtful_words_far_apart_outweigh_one(two_word_network):
+    once = [f"{prose(2000 + n, 8)} {word} {prose(3000 + n, 30)}" for n, word in enumerate(DOUBTFUL)]
+    twice = [f"{text} {word} {prose(4000, 8)}" for text, word in zip(once, reversed(DOUBTFUL))]
+    assert logits_of(two_word_network, once).max() < 0 < logits_of(two_word_network, twice).min()
+
+
+def test_maxima_are_the_same_wherever_a_long_text_is_cut(two_word_network, monkeypatch):
+    one, other, *_ = DOUBTFUL
+    texts = [None, one, f"{one} {prose(1, 500)} {other}", f"{one} " * 100, "", prose(2, 9)]
+    alone = [logits_of(two_word_network, [text])[0] for text in texts]
+    monkeypatch.setattr("stockroom.llm.convolution._WINDOWS_AT_ONCE", 7)
+    assert logits_of(two_word_network, texts) == pytest.approx(alone, abs=1e-3)
+
+
 def test_each_language_gets_the_threshold_that_parts_its_classes(spark):
     gaps = {"high": (0.615, 0.9, 20), None: (0.02, 0.125, 20), "wide": (0.01, 0.99, 20), "rare": (0.7, 0.9, 19)}
     rows = [

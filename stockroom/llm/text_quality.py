@@ -5,18 +5,20 @@ agree across the whole corpus, and its posteriors are the soft labels of a linea
 features. The scorer then judges texts on its own, also those on which the labellers say nothing.
 """
 
+import json
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.columns import SLICE_BYTES, measure_texts
 from stockroom.llm.learning import Adam, sigmoid
+from stockroom.llm.model_files import read_weights, write_weights
 from stockroom.llm.sampling import SampleBound, bounded_sample
 from stockroom.llm.weak_labels import LabelModel, fit_label_model
 from stockroom.llm.words import (
@@ -126,6 +128,20 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5)
     return scored.withColumn("kept", F.col("score") >= threshold)
 
 
+def save_quality(spark: SparkSession, model: QualityModel, folder: str) -> None:
+    """Store a model in a new folder, so that later jobs judge their documents alike without training again."""
+    labellers = json.dumps([asdict(labeller) for labeller in model.labellers])
+    write_weights(spark, folder, {"labellers": labellers, "weights": model.weights, **asdict(model.label_model)})
+
+
+def load_quality(spark: SparkSession, folder: str) -> QualityModel:
+    """The model that ``save_quality`` stored."""
+    arrays = read_weights(spark, folder)
+    labellers = tuple(Labeller(**labeller) for labeller in json.loads(arrays["labellers"].item()))
+    label_model = LabelModel(float(arrays["good_share"]), arrays["right_on_good"], arrays["right_on_bad"])
+    return QualityModel(labellers, label_model, arrays["weights"])
+
+
 def text_statistics(words: Words) -> dict[str, np.ndarray]:
     """What labellers can judge. All but the first two are shares of a text's words."""
     data, offsets = utf8_bytes(words.vocabulary)

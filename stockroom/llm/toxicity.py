@@ -6,16 +6,17 @@ each scored only by the network that never saw it.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm.columns import SLICE_BYTES, measure_texts, whole_text
 from stockroom.llm.convolution import Network, NetworkSettings, train_network, word_hashes
 from stockroom.llm.learning import sigmoid
+from stockroom.llm.model_files import read_weights, write_weights
 from stockroom.llm.sampling import SampleBound, bounded_sample
 from stockroom.llm.sieve import sift
 from stockroom.llm.words import join_words, slices_by_bytes, split_terms
@@ -95,6 +96,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})
 
 
+def save_toxicity(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Store a model in a new folder, so that later jobs judge their documents alike without training again."""
+    arrays = {
+        f"{name}_{fold}": value
+        for fold, network in enumerate(model.scorer.networks)
+        for name, value in vars(network).items()
+    }
+    write_weights(spark, folder, {"prior": model.scorer.prior, **arrays})
+    model.thresholds.write.parquet(f"{folder}/thresholds")
+
+
+def load_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that ``save_toxicity`` stored."""
+    arrays, thresholds = read_weights(spark, folder), spark.read.parquet(f"{folder}/thresholds")
+
+    def network_of(fold: int) -> Network:
+        own = {field.name: arrays[f"{field.name}_{fold}"] for field in fields(Network)}
+        return Network(**own | {"stems": tuple(own["stems"].tolist())})
+
+    scorer = Scorer(tuple(map(network_of, range(FOLDS))), float(arrays["prior"]))
+    return ToxicityModel(scorer, broadcast_if_few(thresholds, thresholds.count()))
+
+
 def calibrate(scored: DataFrame, min_rows: int) -> DataFrame:
     """The ``threshold`` with the best F1 for each ``lang`` that has ``min_rows`` of both classes.
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from stockroom.llm import queries
-from stockroom.llm.text_quality import score_quality, train_quality
+from stockroom.llm.text_quality import load_quality, save_quality, score_quality, train_quality
 from stockroom.llm.weak_labels import fit_label_model
 from tests.llm.support import documents, prose, read_rows
 from tests.support import data_folder, tuples
@@ -49,3 +49,13 @@ def test_the_scorer_judges_new_texts_whole(spark):
 def test_a_clean_corpus_is_kept(spark):
     docs = documents(spark, [prose(n % 150, 3 + 5 * (n % 150)) for n in range(200)])
     assert score_quality(docs, train_quality(docs)).where("NOT kept").isEmpty()
+
+
+def test_a_saved_model_judges_alike(spark, corpus, tmp_path):
+    docs, folder = queries.read_corpus_table(spark, corpus), str(tmp_path / "model")
+    model = train_quality(docs)
+    save_quality(spark, model, folder)
+    loaded = load_quality(spark, folder)
+    assert loaded.labellers == model.labellers
+    np.testing.assert_equal(vars(loaded.label_model), vars(model.label_model))
+    assert tuples(score_quality(docs, loaded)) == tuples(score_quality(docs, model))

@@ -5,11 +5,19 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from stockroom.llm import queries
 from stockroom.llm.convolution import NetworkSettings, train_network, word_hashes
 from stockroom.llm.sampling import SampleBound
-from stockroom.llm.toxicity import DEFAULT_THRESHOLD, calibrate, score_toxicity, train_toxicity
+from stockroom.llm.toxicity import (
+    DEFAULT_THRESHOLD,
+    calibrate,
+    load_toxicity,
+    save_toxicity,
+    score_toxicity,
+    train_toxicity,
+)
 from stockroom.llm.words import split_terms
 from tests.llm.support import LABEL_TYPES, documents, prose, read_rows
 from tests.support import data_folder, frame, tuples
@@ -124,3 +132,20 @@ def test_without_both_classes_all_texts_score_alike(spark, labels, rejected):
     known = frame(spark, LABEL_TYPES, [{"doc_id": n, "toxic": toxic} for n, toxic in enumerate(labels)] * 2)
     scored = score_toxicity(docs, train_toxicity(docs, known)).select("threshold", "rejected", "score").distinct()
     assert [row[:2] for row in scored.collect()] == [(DEFAULT_THRESHOLD, rejected)]
+
+
+def test_a_saved_model_judges_alike_and_is_never_overwritten(spark, model, tmp_path):
+    docs, folder = documents(spark, [None, prose(1003, 40), with_phrase(1004, "zibbet")]), str(tmp_path / "model")
+    save_toxicity(spark, model, folder)
+    with pytest.raises(Py4JJavaError, match="already exists"):
+        save_toxicity(spark, model, folder)
+    loaded = load_toxicity(spark, folder)
+    assert tuples(loaded.thresholds) == tuples(model.thresholds) != []
+    assert tuples(score_toxicity(docs, loaded)) == tuples(score_toxicity(docs, model))
+
+
+def test_a_model_learned_from_nothing_can_be_saved(spark, tmp_path):
+    docs, folder = documents(spark, ["a b"]), str(tmp_path / "model")
+    blank = train_toxicity(docs, frame(spark, LABEL_TYPES, []))
+    save_toxicity(spark, blank, folder)
+    assert tuples(score_toxicity(docs, load_toxicity(spark, folder))) == tuples(score_toxicity(docs, blank))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.columns import number_array, spare_name, whole_text
+from stockroom.operators.frames import summarize
 from stockroom.session import checkpoint_and_measure
 
 # Rows are sorted by their *place*: key * _PLACES_PER_KEY + a hash of the id, so that a hot key can be cut too.
@@ -34,6 +35,15 @@ class Cell:
     bytes: int
 
 
+@dataclass(frozen=True)
+class _Run:
+    """Neighbouring cells of one shard that go to one task: their lowest place, and the slot of their first row."""
+
+    low: int
+    shard: int
+    first_slot: int
+
+
 def assign_shards(
     docs: DataFrame,
     shards: int,
@@ -50,13 +60,13 @@ def assign_shards(
     both key and id (null included) never are. With very few rows or one huge text, some shards stay
     empty, and no rows give no rows. Columns with the three names above are replaced.
 
-    No task sorts a whole shard: rows are exchanged in cells of at most about ``cell_bytes``, whose
-    first slots the histogram already knows.
+    No task sorts a large shard whole: each is sent one range of at most about ``cell_bytes``, whose
+    first slot the histogram already knows. The result is sorted by shard and slot across its partitions.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     key = F.xxhash64(whole_text()) if key is None else F.coalesce(key.cast("long"), F.lit(0))
-    place, cell = spare_name("place"), spare_name("cell")
+    place, run = spare_name("place"), spare_name("run")
     within_key = F.pmod(F.xxhash64("doc_id"), F.lit(_PLACES_PER_KEY))
     placed = docs.withColumns(
         {
@@ -65,16 +75,27 @@ def assign_shards(
         }
     )
     cells = histogram(placed.select(F.col(place).alias("place"), "size"), shards, tolerance, cell_bytes)
+    runs = _runs(cells, shards, min(cell_bytes, sum(cell.bytes for cell in cells) // _tasks(docs)))
+
+    located = placed.withColumn(run, _search([each.low for each in runs], F.col(place)))
+    exchanged = located.repartitionById(max(len(runs), 1), run)
+    shard = F.get(number_array((each.shard for each in runs), "int"), run)
+    first_slot = F.get(number_array((each.first_slot for each in runs), "long"), run)
+    in_run = F.row_number().over(Window.partitionBy(run).orderBy(place)) - 1
+    return exchanged.withColumns({"shard": shard, "slot": first_slot + in_run}).drop(place, run)
 
-    splitters = [0, *(nearest for _, nearest, _ in _cuts(cells, shards))]
-    rows_below = list(accumulate((each.rows for each in cells), initial=0))
-    shard_of = [bisect_right(splitters, number) - 1 for number in range(len(cells))]
-    first_slots = [below - rows_below[splitters[shard]] for below, shard in zip(rows_below, shard_of)]
 
-    in_cell = F.row_number().over(Window.partitionBy(cell).orderBy(place)) - 1
-    located = placed.withColumn(cell, _search([each.low for each in cells], F.col(place)))
-    shard, first_slot = F.get(number_array(shard_of, "int"), cell), F.get(number_array(first_slots, "long"), cell)
-    return located.withColumns({"shard": shard, "slot": first_slot + in_cell}).drop(place, cell)
+def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
+    """Write the result of ``assign_shards`` as Parquet to a new folder, without shuffling it again.
+
+    Each shard gets a folder ``shard=N``, whose files hold its rows in the order of their slots when
+    taken by their part numbers. Returns the ``rows``, ``bytes`` and ``files`` of each ``shard`` as read
+    back. An empty shard has neither a folder nor a row.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    stored = sharded.sparkSession.read.schema("size long, shard int").parquet(folder)
+    files = "count(DISTINCT _metadata.file_path)"
+    return summarize(stored, ["shard"], rows="count(*)", bytes="sum(size)", files=files)
 
 
 def histogram(sizes: DataFrame, shards: int, tolerance: float, cell_bytes: int) -> list[Cell]:
@@ -85,8 +106,7 @@ def histogram(sizes: DataFrame, shards: int, tolerance: float, cell_bytes: int)
     if not measured["rows"]:
         return []
     cells = [Cell(int(measured["low"]), int(measured["high"]), measured["rows"], measured["bytes"])]
-    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heaviest = max(min(cell_bytes, measured["bytes"] // (tasks * _CELLS_PER_TASK)), 2 * measured["largest"])
+    heaviest = max(min(cell_bytes, measured["bytes"] // (_tasks(sizes) * _CELLS_PER_TASK)), 2 * measured["largest"])
     allowed = tolerance * measured["bytes"] / shards
     while True:
         coarse = {cell for cell in cells if cell.bytes > heaviest}
@@ -100,6 +120,24 @@ def histogram(sizes: DataFrame, shards: int, tolerance: float, cell_bytes: int)
         cells = _count(sizes, sorted(probes | {cell.low for cell in cells}))
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _runs(cells: Sequence[Cell], shards: int, run_bytes: int) -> list[_Run]:
+    """A new run starts with each shard, and wherever the next cell would take a run beyond ``run_bytes``."""
+    splitters = [nearest for _, nearest, _ in _cuts(cells, shards)]
+    runs, slots, filled = [], [0] * shards, 0
+    for number, cell in enumerate(cells):
+        shard = bisect_right(splitters, number)
+        if not slots[shard] or filled + cell.bytes > run_bytes:
+            runs.append(_Run(cell.low, shard, slots[shard]))
+            filled = 0
+        slots[shard] += cell.rows
+        filled += cell.bytes
+    return runs
+
+
 def _cuts(cells: Sequence[Cell], shards: int) -> list[tuple[Cell, int, float]]:
     """For each cut: the cell that holds its goal, the cells below the nearest boundary, and the bytes it misses by."""
     below, cuts = list(accumulate((cell.bytes for cell in cells), initial=0)), []

@@ -1,12 +1,13 @@
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stockroom.llm import queries
-from stockroom.llm.sharding import assign_shards, histogram
-from tests.llm.support import documents, read_rows
+from stockroom.llm.sharding import assign_shards, histogram, write_shards
+from tests.llm.support import documents, read_rows, with_columns_named
 from tests.support import plan_of, tuples
 
 
@@ -47,7 +48,8 @@ def test_a_hot_text_is_parted_and_small_groups_of_copies_are_not(spark):
     assert tuples(parted, "text") == [("hot text",)]
     assert tuples(assign_shards(docs.repartition(3), 16, tolerance=0)) == tuples(sharded.select("*"))
     plan = plan_of(sharded)
-    assert plan.count("hashpartitioning") == 1 and "Python" not in plan
+    assert plan.count("shufflepartitionidpassthrough") == 1
+    assert not any(step in plan for step in ("hashpartitioning", "rangepartitioning", "Python"))
 
 
 def test_no_cell_is_heavier_than_asked(spark):
@@ -59,3 +61,26 @@ def test_no_cell_is_heavier_than_asked(spark):
 def test_equal_rows_stay_together_in_slots_of_their_own(spark):
     sharded = assign_shards(documents(spark, [{"doc_id": None}] * 5), 3)
     assert [len(rows) for rows in by_shard(sharded).values()] == [5]
+
+
+def test_each_task_gets_one_bounded_range_even_of_a_hot_text(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot text', string(id)) AS text")
+    rows = assign_shards(docs, 3, cell_bytes=2000).withColumn("task", F.spark_partition_id()).collect()
+    places, loads = [(row.shard, row.slot) for row in rows], defaultdict(int)
+    for row in rows:
+        loads[row.task] += row.size
+    assert places == sorted(set(places)) and len(places) == 6000
+    assert max(loads.values()) <= 2000
+
+
+def test_written_shards_hold_every_row_in_the_order_of_its_slot(spark, corpus, tmp_path):
+    docs = with_columns_named(queries.read_corpus_table(spark, corpus), ["rows", "files", "_metadata"])
+    listed, texts = write_shards(assign_shards(docs, 3), str(tmp_path / "shards")).collect(), {}
+    for shard, row_count, size, file_count in listed:
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert [row["slot"] for row in rows] == list(range(row_count))
+        assert (sum(row["size"] for row in rows), len(files)) == (size, file_count)
+        texts |= {row["doc_id"]: row["text"] for row in rows}
+    assert texts == {doc["doc_id"]: doc["text"] for doc in read_rows(corpus)}
+    assert sum(shard.rows for shard in listed) == len(texts)

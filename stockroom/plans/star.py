@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from stockroom.operators import marts
 from stockroom.operators.frames import lookup, overall
 from stockroom.operators.ordering import number_rows
+from stockroom.plans.batches import claim_batch
 from stockroom.sources.warehouse import Change, Warehouse
 
 FACTS = "star.facts"
@@ -29,7 +30,7 @@ def load_star(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
     """
 
     def load(change: Change) -> None:
-        if not change.claim(f"{FACTS} {batch}"):
+        if not claim_batch(change, FACTS, batch):
             return
         for key in DIMENSION_KEYS:
             _add_unseen(change, key, raw)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from stockroom.operators import marts, sketches
 from stockroom.operators.frames import summarize
+from stockroom.plans.batches import claim_batch
 from stockroom.sources.warehouse import Change, Warehouse
 
 SUPPLIER_TOTALS = "analytics.supplier_totals"
@@ -26,7 +27,7 @@ def refresh_supplier_metrics(warehouse: Warehouse, raw: DataFrame, batch: str) -
     site = marts.SUPPLIER_METRICS.keys
 
     def add(change: Change) -> None:
-        if change.claim(f"{SUPPLIER_TOTALS} {batch}"):
+        if claim_batch(change, SUPPLIER_TOTALS, batch):
             new = summarize(raw, site, **_TOTALS)
             both = change.read(SUPPLIER_TOTALS, if_absent=dict(new.dtypes)).union(new)
             change.replace(SUPPLIER_TOTALS, summarize(both, site, **{name: f"sum({name})" for name in _TOTALS}))
@@ -50,7 +51,7 @@ def add_sku_summaries(warehouse: Warehouse, raw: DataFrame, batch: str) -> None:
     """Store a batch's sku summaries beside the earlier ones. A second batch with the same name is ignored."""
 
     def add(change: Change) -> None:
-        if change.claim(f"{SKU_SUMMARIES} {batch}"):
+        if claim_batch(change, SKU_SUMMARIES, batch):
             change.append(SKU_SUMMARIES, sketches.sku_summaries(raw))
 
     warehouse.apply(add)

@@ -260,13 +260,6 @@ class Change:
         """Publish ``value`` under ``name`` along with this change's tables. None removes the note."""
         self._edit(f"note: {name}", lambda _: value)
 
-    def claim(self, batch: str) -> bool:
-        """Mark ``batch`` as applied by this change. False if an earlier one has applied it."""
-        is_new = not self.note(f"applied {batch}")
-        if is_new:
-            self.set_note(f"applied {batch}", True)
-        return is_new
-
     def refresh(self, table: str) -> bool:
         """Catch up with other jobs' changes to a table that this one hasn't written. True if there were any.
 

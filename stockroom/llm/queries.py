@@ -102,7 +102,7 @@ FROM texts LEFT JOIN repeated USING (doc_id)
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The best BM25 matches among all documents, itself included, for the whole text of every fiftieth id."""
     docs, index = read_corpus_table(spark, folder), scratch_folder(spark, "search-index")
-    search.build_index(docs, index)
+    search.build_index(docs, index, by=["lang"])
     asked = docs.where("doc_id % 50 = 0").selectExpr("doc_id AS query_id", "text")
     return search.search(index, asked, RESULTS_PER_QUERY)
 

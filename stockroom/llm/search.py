@@ -1,14 +1,16 @@
 """Exact top-k BM25 search over a sharded inverted index.
 
-Each task turns its documents into shards, so building the index shuffles nothing. Shards are
-searched with block-max WAND under the statistics of the whole corpus, which makes their scores
-comparable and the merged result exact. They are searched in waves of growing size: what the earlier
-waves found sets the score that later shards must reach, so most return nothing for most queries.
+Documents of like language and length share a shard, so that its score bounds are tight and rule out
+most queries at once. Shards are searched with block-max WAND under the statistics of the whole corpus,
+which makes their scores comparable and the merged result exact. They are searched in waves of growing
+size: what the earlier waves found sets the score that later shards must reach.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm.columns import SLICE_BYTES, measure_texts, packed_binaries
+from stockroom.llm.columns import SLICE_BYTES, measure_texts, packed_binaries, uniform_draw, whole_text
 from stockroom.llm.wand import ScoredLists
-from stockroom.llm.words import hash_strings, offsets_of, ranges, run_starts, slices_by_bytes, split_terms
+from stockroom.llm.words import hash_strings, offsets_of, run_starts, slices_by_bytes, split_terms
 from stockroom.operators.frames import first_per_group, lookup, summarize
 from stockroom.operators.ordering import in_order, sum_before
 from stockroom.session import checkpoint, checkpoint_and_measure, scratch_folder
@@ -30,6 +32,10 @@ _SHARD = """
     docs binary, frequencies binary
 """
 _WAVE_GROWTH = 6
+# Groups are told apart by a hash with this many values, which bounds the table of their sizes.
+_GROUPS = 1021
+# Reading and laying out a shard costs as much as thousands of queries, so several blocks of them share that work.
+_BLOCKS_PER_PASS = 5
 _POSTINGS_AT_ONCE = 1 << 16
 # Term scores are rounded up to multiples of this, so that sums don't depend on their order and equal texts tie exactly.
 _SCORE_UNIT = 2.0**-32
@@ -46,16 +52,19 @@ class Bm25:
     b: float = 0.75
 
 
-def build_index(docs: DataFrame, folder: str, shard_postings: int = 3_000_000) -> None:
+def build_index(docs: DataFrame, folder: str, shard_postings: int = 3_000_000, by: Sequence[str] = ()) -> None:
     """Index the ``text`` of all ``docs`` in a new folder, in shards of about ``shard_postings``.
 
     Terms are lower-cased words without punctuation, told apart by a 64-bit hash. Every row is a
     document, repeated or not. Rows without text count in the statistics and match nothing. Rows
     without ``doc_id`` can't be named in a result and are left out. Other columns are ignored.
+
+    Documents that agree in the columns ``by``, such as their language, are kept together. That speeds
+    up searches as far as those columns tell vocabularies apart, and never changes a result.
     """
     first_wave = docs.sparkSession.sparkContext.defaultParallelism
     wave = F.floor(F.log(float(_WAVE_GROWTH), 1 + (_WAVE_GROWTH - 1) * F.spark_partition_id() / first_wave))
-    named = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
+    named = _alike_together(docs.where("doc_id IS NOT NULL"), by)
     shards = named.mapInArrow(partial(_build_shards, shard_postings), _SHARD).withColumn("wave", wave)
     # Rows are tens of megabytes, so the writer must look at its buffers after each. Zstandard compresses
     # them as a stream, where Snappy would hold whole pages outside the heap.
@@ -71,7 +80,7 @@ def search(
     Ties go to the smaller id. Only documents that share a term with the query are results, so a
     null or empty query has none. Rows with the same ``query_id``, null included, are one query.
     Other columns are ignored, and an empty index or no queries give no rows. Queries of any length are
-    broadcast, in blocks of at most ``block_terms`` terms plus one query; the index is read once per block.
+    broadcast, in blocks of at most ``block_terms`` terms plus one query; the index is read once per five blocks.
     """
     spark = queries.sparkSession
     shards = spark.read.parquet(folder)
@@ -82,18 +91,44 @@ def search(
     ).first()
     numbered = in_order(_weighted_terms(queries, shards, doc_count), [], ["query_id"])
     numbered = numbered.add(query=sum_before("size(terms)")).rows
-    numbered, measured = checkpoint_and_measure(numbered, blocks=f"coalesce(max(query) DIV {block_terms} + 1, 0)")
+    numbered = numbered.withColumn("block", F.expr(f"query DIV {block_terms}"))
+    numbered, measured = checkpoint_and_measure(numbered, blocks="collect_set(block)")
 
     results = scratch_folder(spark, "search-results")
     found = numbered.selectExpr("query_id", "0 AS rank", "0L AS doc_id", "0D AS score")
-    for block in range(measured["blocks"]):
-        asked = numbered.where(f"query DIV {block_terms} = {block}")
-        best = _search_block(shards, waves, asked, partial(_search_shards, k, bm25, total_length / doc_count), k)
+    for blocks in batched(sorted(measured["blocks"]), _BLOCKS_PER_PASS):
+        asked = numbered.where(F.col("block").isin(*blocks))
+        parts = [asked.where(f"block = {block}") for block in blocks]
+        best = _search_blocks(shards, waves, parts, partial(_search_shards, k, bm25, total_length / doc_count), k)
         best = best.join(asked.select("query", "query_id"), "query").withColumnRenamed("place", "rank")
         best.select(*found.columns).write.mode("append").parquet(results)
     return spark.read.parquet(results) if measured["blocks"] else found
 
 
+def _alike_together(docs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``doc_id`` and ``text`` in as many partitions as before, near equal in size and cut by group, then length."""
+    length = F.octet_length(whole_text()) + 1
+    kind = F.pmod(F.xxhash64(F.lit(0), *by), _GROUPS) * 128 - F.floor(4 * F.log2(length))
+    # A text's distinct terms grow a little slower than its length.
+    columns = {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text"), "kind": kind, "size": length**0.85}
+    rows = docs.select(*(column.alias(name) for name, column in columns.items()))
+    kinds = summarize(rows.withColumn("split", F.spark_partition_id()), ["kind"], total="sum(size)", last="max(split)")
+    kinds = kinds.toArrow().sort_by("kind")
+    if not len(kinds):
+        return rows.select("doc_id", "text")
+
+    partitions, totals = int(kinds["last"].to_numpy().max()) + 1, kinds["total"].to_numpy()
+    widths = partitions * totals / totals.sum()
+    spans = pa.table({"kind": kinds["kind"], "start": np.cumsum(widths) - widths, "width": widths})
+    rows = rows.join(F.broadcast(docs.sparkSession.createDataFrame(spans)), "kind", "left")
+    place = F.floor(F.col("start") + F.col("width") * uniform_draw("doc_id", "size"))
+    # Consecutive partitions lie a golden section apart, so that every wave is a cross-section of the corpus.
+    stride = next(each for each in count(round(0.382 * partitions)) if math.gcd(each, partitions) == 1)
+    partition = (place * pow(stride, -1, partitions) % partitions).cast("int")
+    rows = rows.select("doc_id", "text", partition.alias("partition"))
+    return rows.repartitionById(partitions, "partition").drop("partition")
+
+
 def _weighted_terms(queries: DataFrame, shards: DataFrame, doc_count: int) -> DataFrame:
     """One row per query with those of its ``terms`` that the corpus has, each with its idf over all shards."""
 
@@ -108,22 +143,28 @@ def _weighted_terms(queries: DataFrame, shards: DataFrame, doc_count: int) -> Da
     return summarize(weighted, ["query_id"], terms="collect_set(struct(term, idf))")
 
 
-def _search_block(shards: DataFrame, waves: list[int], asked: DataFrame, search_shards, k: int) -> DataFrame:
-    spark = shards.sparkSession
+def _broadcast_block(asked: DataFrame) -> tuple[np.ndarray, Broadcast]:
+    """The numbers of a block's queries, and the block with each distinct term and its idf held once."""
     table = asked.select("query", "terms").toArrow().sort_by("query")
     queries, lists = table["query"].to_numpy(), table["terms"].combine_chunks()
     hashes, idf = (column.to_numpy() for column in lists.flatten().flatten())
     terms, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
     offsets, numbers = lists.offsets.to_numpy(), numbers.astype(np.int32)
-    block = spark.sparkContext.broadcast((queries, offsets, numbers, terms, idf[firsts]))
+    return queries, asked.sparkSession.sparkContext.broadcast((queries, offsets, numbers, terms, idf[firsts]))
+
 
-    best, floors = _no_hits(spark), np.zeros(len(queries))
+def _search_blocks(shards: DataFrame, waves: list[int], asked: list[DataFrame], search_shards, k: int) -> DataFrame:
+    numbers, blocks = zip(*map(_broadcast_block, asked))
+    queries = np.concatenate(numbers)
+
+    best, floors = _no_hits(shards.sparkSession), np.zeros(len(queries))
     for wave in waves:
-        hits = shards.where(f"wave = {wave}").mapInArrow(partial(search_shards, block, floors), best.schema)
+        hits = shards.where(f"wave = {wave}").mapInArrow(partial(search_shards, blocks, floors), best.schema)
         ranked = checkpoint(first_per_group(best.union(hits), ["query"], [F.desc("score"), "doc_id"], k))
         best, last = ranked.drop("place"), ranked.where(f"place = {k}").toArrow()
         floors[np.searchsorted(queries, last["query"].to_numpy())] = last["score"].to_numpy()
-    block.destroy()
+    for block in blocks:
+        block.destroy()
     return ranked
 
 
@@ -132,35 +173,43 @@ def _no_hits(spark: SparkSession) -> DataFrame:
 
 
 def _search_shards(
-    k: int, bm25: Bm25, mean_length: float, block: Broadcast, floors: np.ndarray, batches: Iterator[pa.RecordBatch]
+    k: int, bm25: Bm25, mean: float, blocks: Sequence[Broadcast], floors: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    queries, offsets, numbers, terms, idf = block.value
-
     def hits_in(shard: pa.StructScalar) -> Iterator[tuple[np.ndarray, ...]]:
-        doc_ids, lists = shard["doc_ids"].values.to_numpy(), _scored_lists(shard, terms, idf, bm25, mean_length)
-        for query, start, stop, floor in zip(queries, offsets, offsets[1:], floors):
-            docs, scores = lists.top(numbers[start:stop], k, floor)
-            if len(docs):
+        doc_ids, held = (shard[name].values.to_numpy() for name in ("doc_ids", "terms"))
+        shard_idf, places = np.zeros(len(held) + 1), []
+        for *_, terms, idf in (block.value for block in blocks):
+            places.append(_places_in(held, terms))
+            shard_idf[places[-1]] = idf
+        lists, done = _scored_lists(shard, shard_idf[:-1], bm25, mean), 0
+        for (queries, offsets, numbers, *_), place in zip((block.value for block in blocks), places):
+            for query, docs, scores in lists.top_of_each(offsets, place[numbers], k, floors[done:][: len(queries)]):
                 first = np.lexsort([doc_ids[docs], -scores])[:k]
-                yield np.full(len(first), query), doc_ids[docs[first]], scores[first]
+                yield np.full(len(first), queries[query]), doc_ids[docs[first]], scores[first]
+            done += len(queries)
 
     for shard in (row for batch in batches for row in batch.to_struct_array()):
         if hits := list(hits_in(shard)):
             yield pa.record_batch([np.concatenate(column) for column in zip(*hits)], ["query", "doc_id", "score"])
 
 
-def _scored_lists(shard: pa.StructScalar, terms: np.ndarray, idf: np.ndarray, bm25: Bm25, mean: float) -> ScoredLists:
-    """A list for each of ``terms``, empty if the shard lacks it."""
-    doc_lengths, held, lengths = (shard[name].values.to_numpy() for name in ("doc_lengths", "terms", "list_lengths"))
-    starts, stops = (offsets_of(lengths)[np.searchsorted(held, terms, side)] for side in ("left", "right"))
-    postings = ranges(starts, stops - starts)
-    docs, frequencies = (np.frombuffer(shard[name].as_buffer(), "<i4")[postings] for name in ("docs", "frequencies"))
+def _places_in(held: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The position of each of ``terms`` among the rising ``held``, or the one after the last if it isn't there."""
+    places = np.searchsorted(held, terms)
+    return np.where(np.append(held, 0)[places] == terms, places, len(held)).astype(np.int32)
+
+
+def _scored_lists(shard: pa.StructScalar, idf: np.ndarray, bm25: Bm25, mean: float) -> ScoredLists:
+    """A list for each of the shard's terms, empty where ``idf`` is 0, and an empty one for the terms that it lacks."""
+    doc_lengths, lengths = (shard[name].values.to_numpy() for name in ("doc_lengths", "list_lengths"))
+    asked, lengths = np.repeat(idf > 0, lengths), lengths * (idf > 0)
+    docs, frequencies = (np.frombuffer(shard[name].as_buffer(), "<i4")[asked] for name in ("docs", "frequencies"))
     norms = bm25.k1 * (1 - bm25.b + bm25.b * doc_lengths / mean)
-    scores = np.repeat(idf * (bm25.k1 + 1) / _SCORE_UNIT, stops - starts)
+    scores = np.repeat(idf * (bm25.k1 + 1) / _SCORE_UNIT, lengths)
     for start in range(0, len(scores), _POSTINGS_AT_ONCE):
         some = slice(start, start + _POSTINGS_AT_ONCE)
         scores[some] = np.ceil(scores[some] * frequencies[some] / (frequencies[some] + norms[docs[some]])) * _SCORE_UNIT
-    return ScoredLists(len(doc_lengths), stops - starts, docs, scores)
+    return ScoredLists(len(doc_lengths), np.append(lengths, 0), docs, scores)
 
 
 def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -172,15 +221,17 @@ def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def _build_shards(shard_postings: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts, doc_count, size = [], 0, 0
+    parts, sizes = [], []
     for batch in batches:
         for part in slices_by_bytes(batch["text"], min(SLICE_BYTES, shard_postings)):
             owners, terms, frequencies, lengths = _postings(batch["text"][part])
-            parts.append((batch["doc_id"][part].to_numpy().copy(), lengths, owners + doc_count, terms, frequencies))
-            doc_count, size = doc_count + len(lengths), size + len(lengths) + len(terms)
-            if size >= shard_postings:
-                yield _invert(parts)
-                doc_count, size = 0, 0
+            parts.append((batch["doc_id"][part].to_numpy().copy(), lengths, owners, terms, frequencies))
+            sizes.append(len(lengths) + len(terms))
+            # Every shard costs each query some time, so one is cut off only when enough is left to begin another.
+            if sum(sizes) >= 1.25 * shard_postings:
+                full = np.searchsorted(np.cumsum(sizes), shard_postings) + 1
+                shard, parts, sizes = parts[:full], parts[full:], sizes[full:]
+                yield _invert(shard)
     if parts:
         yield _invert(parts)
     pa.default_memory_pool().release_unused()
@@ -188,6 +239,8 @@ def _build_shards(shard_postings: int, batches: Iterator[pa.RecordBatch]) -> Ite
 
 def _invert(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """One shard from postings in document order. ``parts`` is emptied, to make room for the sort."""
+    for (_, _, owners, *_), before in zip(parts, offsets_of([len(part[0]) for part in parts]).tolist()):
+        owners += before
     doc_ids, lengths, owners, terms, frequencies = map(np.concatenate, zip(*parts))
     parts.clear()
     by_length, by_term = np.argsort(lengths), np.argsort(terms)

@@ -3,16 +3,43 @@
 See Broder et al., "Efficient Query Evaluation using a Two-Level Retrieval Process" (2003), and
 Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). WAND moves one
 cursor at a time, which Python can't afford. Here each of its tests is applied to all of a shard's
-pivots at once; the bounds and the result are the same.
+pivots at once. The tests work on scores rounded up to *steps* or their *parts*, small integers that are
+quick to add. Those only ever rule documents out; the rest are scored in full, so the result is exact.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
-from stockroom.llm.words import offsets_of, ranges
+from stockroom.llm.words import offsets_of, ranges, run_starts
 
 BLOCK_DOCS = 8
 # Lists with more than this share of a shard's documents are laid out for skipping. Shorter ones are cheaper to read.
-LONG_LIST_SHARE = 1 / 8
+LONG_LIST_SHARE = 1 / 32
+
+# Lists lag while their maxima add up to less than this share of the threshold. With more, most documents are pivots.
+_LAGGING_SHARE = 0.25
+# More is allowed if that lets all long lists lag, so that none has to be added up.
+_ALL_LAGGING_SHARE = 0.8
+# Long lists are added in groups whose steps fit a byte together. Closer bounds count in parts of a step.
+_GROUP = 8
+_PARTS = 8
+_LONG_STEPS = 255 // _GROUP
+_SHORT_STEPS = 1 << 10
+# Steps are sized for this share of the long lists' postings, so that a few high scores don't coarsen all bounds.
+_UNCLIPPED_SHARE = 0.995
+# Short lists are kept in chunks of this many postings, as equal chunks are much quicker to fetch than whole lists.
+_CHUNK = 8
+# Up to this many documents are quicker to score one by one than together.
+_DOCS_ONE_BY_ONE = 32
+# Sizes that keep the working arrays in the processor's cache.
+_TILE_DOCS = 1024
+_QUERIES_AT_ONCE = 32
+_POSTINGS_AT_ONCE = 1 << 16
+# Bounds on memory. Long lists that the table has no room for are read like short ones.
+_TABLE_CELLS = 1 << 24
+_PAIRS_AT_ONCE = 1 << 23
 
 
 class ScoredLists:
@@ -23,58 +50,221 @@ class ScoredLists:
     """
 
     def __init__(self, doc_count: int, lengths: np.ndarray, docs: np.ndarray, scores: np.ndarray):
-        self._starts, self._lengths, self._docs, self._scores = offsets_of(lengths)[:-1], lengths, docs, scores
-        self._places = -(-doc_count // BLOCK_DOCS) * BLOCK_DOCS
-        long_lists = np.flatnonzero(lengths > doc_count * LONG_LIST_SHARE)
-        self._rows = np.full(len(lengths), -1)
-        self._rows[long_lists] = np.arange(len(long_lists))
-        self._by_doc = np.zeros((len(long_lists), self._places))
-        for row, start, length in zip(self._by_doc, self._starts[long_lists], lengths[long_lists]):
-            row[docs[start : start + length]] = scores[start : start + length]
-        self._block_max = np.maximum.reduceat(self._by_doc, np.arange(0, self._places, BLOCK_DOCS), axis=1)
-        self._list_max = self._block_max.max(axis=1)
+        self._places = _round_up(doc_count, -(-doc_count // _TILE_DOCS) * 8 * BLOCK_DOCS)
+        self._index_documents(lengths, docs, scores)
+        long_lists = np.flatnonzero(lengths > max(doc_count * LONG_LIST_SHARE, 1))
+        is_long = np.zeros(len(lengths), bool)
+        is_long[long_lists[np.argsort(-lengths[long_lists])[: _TABLE_CELLS // self._places]]] = True
+        in_long = np.repeat(is_long, lengths)
+        usual = np.quantile(scores[in_long], _UNCLIPPED_SHARE, overwrite_input=True) if is_long.any() else 0
+        # The parts of all of a document's postings must fit 32 bits together.
+        most_steps = min(_SHORT_STEPS, 2**31 / _PARTS / np.diff(self._doc_offsets).max(initial=1))
+        self._step = max(usual / (_LONG_STEPS - 1 / _PARTS), scores.max(initial=0) / most_steps) or 1
+
+        # What a long list's posting has beyond the steps that the table holds stays behind as a short list.
+        parts = np.divide(scores, self._step / _PARTS, np.empty(len(scores), np.uint16), casting="unsafe") + 1
+        clipped = np.minimum(parts[in_long], _LONG_STEPS * _PARTS).astype(np.uint8)
+        parts[in_long] -= clipped
+        self._lay_out_long(lengths, np.flatnonzero(is_long), docs[in_long], clipped)
+        self._lay_out_short(offsets_of(parts > 0)[offsets_of(lengths)], docs[parts > 0], parts[parts > 0])
         self.evaluated = 0
 
     def top(self, lists: np.ndarray, k: int, floor: float = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The documents with the ``k`` highest sums over ``lists``, ties included, and those sums.
+        """The documents with the ``k`` highest sums over the distinct ``lists``, ties included, and those sums.
 
         ``floor`` is a score that ``k`` documents elsewhere are known to reach. Nothing below it is returned.
         """
-        rows = self._rows[lists]
-        short, lagging = lists[rows < 0], rows[rows >= 0]
-        postings = ranges(self._starts[short], self._lengths[short])
-        lead = np.bincount(self._docs[postings], self._scores[postings], self._places).astype(float, copy=False)
-        seeds = min(2 * k, self._places)
-        threshold = floor or self._kth(self._evaluate(np.argpartition(lead, -seeds)[-seeds:], lead, lagging), k)
+        found = self.top_of_each(np.array([0, len(lists)]), lists, k, np.array([floor], float))
+        return next(found, (0, np.zeros(0, int), np.zeros(0)))[1:]
+
+    def top_of_each(
+        self, offsets: np.ndarray, lists: np.ndarray, k: int, floors: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The number and the ``top`` of each query that has results. ``offsets`` delimit the queries in ``lists``."""
+        at_once = max(1, _PAIRS_AT_ONCE // max(self._places, 4 * _TILE_DOCS))
+        for first in range(0, len(floors), at_once):
+            ends = offsets[first : first + at_once + 1]
+            found = self._top_of_some(ends - ends[0], lists[ends[0] : ends[-1]], k, floors[first : first + at_once])
+            yield from ((first + query, docs, scores) for query, docs, scores in found if len(docs))
+
+    def _index_documents(self, lengths: np.ndarray, docs: np.ndarray, scores: np.ndarray) -> None:
+        """The postings in document order, from which single documents are scored in full."""
+        self._doc_offsets = offsets_of(np.bincount(docs, minlength=self._places))
+        order = np.argsort(docs.astype(np.min_scalar_type(self._places)), kind="stable")
+        self._doc_lists = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[order]
+        self._doc_scores, self._is_asked = scores[order], np.zeros(len(lengths), bool)
+
+    def _lay_out_long(self, lengths: np.ndarray, lists: np.ndarray, docs: np.ndarray, parts: np.ndarray) -> None:
+        """A row of bytes for each of ``lists``, by rising maximum, and a last row of zeros that fills up groups."""
+        self._rows = np.full(len(lengths), -1, np.int32)
+        maxima = np.maximum.reduceat(parts, offsets_of(lengths[lists])[:-1])
+        self._rows[lists[np.argsort(maxima)]] = np.arange(len(lists))
+        self._parts = np.zeros((len(lists) + 1, self._places), np.uint8)
+        self._parts.ravel()[np.repeat(self._rows[lists] * self._places, lengths[lists]) + docs] = parts
+        table = (self._parts + (_PARTS - 1)) // _PARTS
+        self._tiles = table.reshape(len(table), -(-self._places // _TILE_DOCS), -1).swapaxes(0, 1).copy()
+        self._block_max = np.maximum.reduce([table[:, place::BLOCK_DOCS] for place in range(BLOCK_DOCS)])
+        self._list_max, self._doc_max = self._block_max.max(axis=1), int(table.sum(axis=0, dtype=np.uint32).max())
+
+    def _lay_out_short(self, offsets: np.ndarray, docs: np.ndarray, parts: np.ndarray) -> None:
+        """Pairs of document and parts. Pairs of zeros fill up each list's last chunk."""
+        lengths = np.diff(offsets)
+        self._short_max = np.zeros(len(lengths), parts.dtype)
+        self._short_max[lengths > 0] = np.maximum.reduceat(parts, offsets[:-1][lengths > 0])
+        self._chunk_offsets = offsets_of(-(-lengths // _CHUNK)).astype(np.int32)
+        pairs = np.zeros((self._chunk_offsets[-1] * _CHUNK, 2), np.uint16 if self._places <= 1 << 16 else np.uint32)
+        places = ranges(self._chunk_offsets[:-1] * _CHUNK, lengths)
+        pairs[:, 0][places], pairs[:, 1][places] = docs, parts
+        self._chunks = pairs.reshape(-1, 2 * _CHUNK)
+
+    def _top_of_some(
+        self, offsets: np.ndarray, lists: np.ndarray, k: int, floors: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        rows, needed = self._rows.take(lists), np.maximum(floors / self._step, 1 / _PARTS)
+        short_max = self._short_max.take(lists)
+        in_long, in_short = np.flatnonzero(rows >= 0), np.flatnonzero(short_max > 0)
+        short, short_ends, ends = lists.take(in_short), in_short.searchsorted(offsets), in_long.searchsorted(offsets)
+        starts, stops, counts = ends[:-1], ends[1:], np.diff(ends)
+        rows = np.sort(np.repeat(np.arange(len(counts)) << 32, counts) | rows.take(in_long)) & 0xFFFFFFFF
 
         # Lists may lag behind only while their maxima together stay below the threshold. The others
         # lead: a document that is in none of them can't enter the result and is never a pivot.
-        lagging = lagging[np.argsort(self._list_max[lagging])]
-        bounds = np.append(0, np.cumsum(self._list_max[lagging]))
-        behind = np.count_nonzero(bounds[1:] < threshold)
-        for row in lagging[behind:]:
-            lead += self._by_doc[row]
-        lagging = lagging[:behind]
-        pivots = np.flatnonzero(lead >= max(threshold - bounds[behind], np.finfo(float).tiny))
-
-        # The maxima of each pivot's own block give a tighter bound, and the threshold rises as pivots are evaluated.
-        limits = lead[pivots] + self._block_max[lagging].sum(axis=0)[pivots // BLOCK_DOCS]
-        promising = np.flatnonzero(limits >= threshold)
-        waiting = promising[np.argsort(-limits[promising])]
-        best, scores, at_once = pivots[:0], limits[:0], 4 * k
-        while len(waiting):
-            chosen, waiting = pivots[waiting[:at_once]], waiting[at_once:]
-            best, scores = np.append(best, chosen), np.append(scores, self._evaluate(chosen, lead, lagging))
-            threshold = max(threshold, self._kth(scores, k))
-            best, scores = best[scores >= threshold], scores[scores >= threshold]
-            waiting, at_once = waiting[limits[waiting] >= threshold], 4 * at_once
-        return best, scores
-
-    def _evaluate(self, docs: np.ndarray, lead: np.ndarray, lagging: np.ndarray) -> np.ndarray:
-        """Full scores, by moving the lagging lists straight to ``docs``."""
+        # Nor can lists add more than the shard's fullest document holds, which spares long queries the short texts.
+        maxima = offsets_of(self._list_max.take(rows))
+        most = np.minimum(maxima[stops] - maxima[starts], self._doc_max)
+        splits = np.searchsorted(maxima, maxima[starts] + _LAGGING_SHARE * needed) - 1
+        splits = stops - np.clip(_round_up(stops - splits, _GROUP), 0, counts) * (most >= _ALL_LAGGING_SHARE * needed)
+        lag, led = np.minimum(maxima[splits] - maxima[starts], most), np.flatnonzero(splits < stops)
+        leads, lead_of = self._add_rows(rows, splits[led], stops[led]), np.full(len(counts), -1)
+        most[led], lead_of[led] = leads[:-1].max(axis=1) + lag[led], np.arange(len(led))
+
+        # A query that can't reach its floor even with the maxima of its short lists reads none of them.
+        missing = (needed - most) * _PARTS
+        short_most = np.diff(offsets_of(short_max.take(in_short))[short_ends])
+        hopeful = np.flatnonzero(short_most >= missing)
+        sizes = np.diff(short_ends)[hopeful]
+        postings = self._read(offsets_of(sizes), short.take(ranges(short_ends[hopeful], sizes)))
+        for query, (docs, parts) in zip(hopeful.tolist(), postings):
+            read = np.zeros(self._places, np.uint32)
+            np.add.at(read, docs, parts)
+            if int(read[read.argmax()]) < missing[query]:
+                continue
+            lead = np.multiply(leads[lead_of[query]], _PARTS, dtype=np.uint32)
+            lead += read
+            (pivots,) = (lead >= max(int((needed[query] - lag[query]) * _PARTS), 1)).nonzero()
+            if len(pivots):
+                asked, own = lists[offsets[query] : offsets[query + 1]], rows[starts[query] : stops[query]]
+                behind = splits[query] - starts[query]
+                yield query, *self._best(pivots, lead, read, asked, own, behind, k, floors[query])
+
+    def _best(
+        self,
+        pivots: np.ndarray,
+        lead: np.ndarray,
+        read: np.ndarray,
+        lists: np.ndarray,
+        rows: np.ndarray,
+        behind: int,
+        k: int,
+        threshold: float,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A query's ``top`` among ``pivots``. Of the ``rows`` of its long lists, the first ``behind`` lag.
+
+        Each document gets ``lead`` parts of a step from the other lists, and ``read`` of those from the short ones.
+        """
+        # The maxima of each pivot's own block give a tighter bound, and its own postings a tighter one still.
+        limits = lead.take(pivots) / _PARTS + _column_sums(self._block_max, rows[:behind], pivots // BLOCK_DOCS)
+        pivots, threshold = self._promising(pivots, limits, lists, k, threshold, 32 * k)
+        if len(pivots):
+            limits = (read.take(pivots) + _column_sums(self._parts, rows, pivots)) / _PARTS
+            pivots, threshold = self._promising(pivots, limits, lists, k, threshold, 3 * k)
+        if not len(pivots):
+            return pivots, np.zeros(0)
+        scores = self._evaluate(pivots, lists)
+        is_best = scores >= max(threshold, self._kth(scores, k))
+        return pivots[is_best], scores[is_best]
+
+    def _add_rows(self, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The steps that each document gets from each stretch of ``rows``, and a last row of zeros."""
+        tiles, _, width = self._tiles.shape
+        sums = np.empty((len(starts) + 1, tiles, width), np.min_scalar_type(self._doc_max))
+        sums[-1], batches = 0, list(_batches(rows, starts, stops))
+        for number, tile in enumerate(self._tiles):
+            for some, groups in batches:
+                totals = np.zeros((len(some), width), sums.dtype)
+                for group in groups:
+                    totals[: group.shape[1]] += np.add.reduce(tile.take(group, 0), 0, np.uint8)
+                sums[some, number] = totals
+        return sums.reshape(len(sums), -1)
+
+    def _read(self, offsets: np.ndarray, lists: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the documents and parts of all postings in its lists."""
+        starts = self._chunk_offsets.take(lists)
+        counts = self._chunk_offsets[1:].take(lists) - starts
+        ends = offsets_of(counts)[offsets]
+        for first, last in _stretches(ends, _POSTINGS_AT_ONCE // 4):
+            some = slice(offsets[first], offsets[last])
+            chunks = ranges(starts[some], counts[some])
+            for start, stop in pairwise((ends[first : last + 1] - ends[first]).tolist()):
+                pairs = self._chunks.take(chunks[start:stop], 0).ravel()
+                yield pairs[::2].astype(np.intp), pairs[1::2].astype(np.uint32)
+
+    def _promising(
+        self, pivots: np.ndarray, limits: np.ndarray, lists: np.ndarray, k: int, threshold: float, many: int
+    ) -> tuple[np.ndarray, float]:
+        """The pivots whose limits reach the threshold. If they are over ``many``, the likeliest raise it first."""
+        promising = pivots[limits >= threshold / self._step]
+        if len(promising) <= many:
+            return promising, threshold
+        threshold = max(threshold, self._evaluate(pivots[np.argpartition(limits, -k)[-k:]], lists).min())
+        return pivots[limits >= threshold / self._step], threshold
+
+    def _evaluate(self, docs: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """Full scores, from the postings of ``docs`` alone."""
         self.evaluated += len(docs)
-        return lead[docs] + self._by_doc[lagging[:, None], docs].sum(axis=0)
+        starts, stops = self._doc_offsets.take(docs), self._doc_offsets[1:].take(docs)
+        self._is_asked.put(lists, True)
+        if len(docs) <= _DOCS_ONE_BY_ONE:
+            scores = [self._shared(span).sum() for span in map(slice, starts.tolist(), stops.tolist())]
+        else:
+            lengths, scores = stops - starts, np.empty(len(docs))
+            for first, last in _stretches(offsets_of(lengths), _POSTINGS_AT_ONCE):
+                shared = self._shared(ranges(starts[first:last], lengths[first:last]))
+                scores[first:last] = np.add.reduceat(shared, offsets_of(lengths[first:last])[:-1])
+        self._is_asked.put(lists, False)
+        return np.asarray(scores)
+
+    def _shared(self, postings: np.ndarray | slice) -> np.ndarray:
+        """The scores of ``postings`` in document order, 0 where the query lacks their list."""
+        return self._doc_scores[postings] * self._is_asked.take(self._doc_lists[postings])
 
     @staticmethod
     def _kth(scores: np.ndarray, k: int) -> float:
         return np.partition(scores, -k)[-k] if len(scores) >= k else 0
+
+
+def _batches(rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Some queries at a time, with their ``rows`` in groups. A group has a column for each query with rows left."""
+    queries = np.argsort(starts - stops)
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = queries[first : first + _QUERIES_AT_ONCE]
+        places = starts[some] + np.arange(_round_up(stops[some[0]] - starts[some[0]], _GROUP)).reshape(-1, _GROUP, 1)
+        within = places < stops[some]
+        groups = np.where(within, rows.take(places, mode="clip"), -1)
+        yield some, [group[:, :used].copy() for group, used in zip(groups, within[:, 0].sum(axis=1))]
+
+
+def _column_sums(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The sums over ``rows`` in some ``columns``. Unless these are few, whole rows are quicker than single cells."""
+    if 16 * len(columns) > table.shape[1]:
+        return np.add.reduce(table.take(rows, 0), 0, np.uint32).take(columns)
+    return np.add.reduce(table.take(columns[:, None] + rows * table.shape[1]), 1, np.uint32)
+
+
+def _stretches(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Cut the items that ``offsets`` delimit into runs of at most ``size`` plus one item."""
+    return pairwise([*run_starts(offsets[:-1] // size).nonzero()[0], len(offsets) - 1])
+
+
+def _round_up(values: np.ndarray | int, unit: int) -> np.ndarray | int:
+    return -(-values // unit) * unit

@@ -3,12 +3,13 @@ import random
 import re
 import string
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from stockroom.llm import queries
-from stockroom.llm.search import build_index, search
+from stockroom.llm.search import _search_blocks, build_index, search
 from stockroom.llm.wand import ScoredLists
 from tests.llm.support import as_rows, documents, prose, read_rows, with_columns_named
 from tests.support import frame, tuples
@@ -86,3 +87,70 @@ def test_pruning_skips_most_documents_and_no_result(seed):
             wanted = np.flatnonzero(totals >= max(np.sort(totals)[-10], floor))
             assert dict(zip(*lists.top(query, 10, floor))) == dict(zip(wanted, totals[wanted]))
     assert lists.evaluated < 0.05 * 60 * 3001
+
+
+def lists_of(scores):
+    terms, docs = np.nonzero(scores)
+    return ScoredLists(scores.shape[1], np.bincount(terms, minlength=len(scores)), docs, scores[terms, docs])
+
+
+def test_whole_texts_as_queries_score_few_documents_in_full():
+    rng = np.random.default_rng(0)
+    shares = 0.7 * np.arange(1, 1501)[:, None] ** -0.4
+    scores = (rng.random((1500, 3000)) < shares) * np.ceil(rng.uniform(50, 100, (1500, 3000)) * -np.log(shares))
+    lists = lists_of(scores)
+    for doc in range(20):
+        query = np.flatnonzero(scores[:, doc])
+        totals = scores[query].sum(axis=0)
+        wanted = np.flatnonzero(totals >= np.sort(totals)[-10])
+        assert dict(zip(*lists.top(query, 10))) == dict(zip(wanted, totals[wanted]))
+    assert lists.evaluated < 20 * 40
+
+
+@pytest.mark.parametrize("doc_count", [1, 2, 70, 2500, 70_000])
+def test_rounded_bounds_lose_no_tie_and_no_outlier(doc_count, monkeypatch):
+    monkeypatch.setattr("stockroom.llm.wand._PAIRS_AT_ONCE", 300_000)
+    monkeypatch.setattr("stockroom.llm.wand._TABLE_CELLS", 700_000)
+    rng = np.random.default_rng(doc_count)
+    held = rng.random((60, doc_count)) < 1 / np.arange(1, 61)[:, None]
+    scores = held * np.ceil(100 * rng.lognormal(0, 1.5, held.shape))
+    scores[:, 2::3] = scores[:, [scores.sum(axis=0).argmax()]]
+    asked = [rng.choice(60, size, replace=False) for size in [0, 1, 2, 9, 30, 60] * 15]
+    totals = [scores[query].sum(axis=0) for query in asked]
+    floors = np.array([rng.choice([0, 1, np.quantile(each, 0.9), each.max(), each.max() + 1]) for each in totals])
+
+    found = lists_of(scores).top_of_each(np.cumsum([0, *map(len, asked)]), np.concatenate(asked), 4, floors)
+    found = {query: dict(zip(docs, sums)) for query, docs, sums in found}
+    for query, (sums, floor) in enumerate(zip(totals, floors)):
+        wanted = np.flatnonzero(sums >= max(np.sort(sums)[-4:][0], floor, 1))
+        assert found.get(query, {}) == dict(zip(wanted, sums[wanted]))
+
+
+def test_a_document_with_a_million_terms_finds_itself():
+    terms = 1_000_000
+    lists = ScoredLists(1, np.ones(terms, int), np.zeros(terms, int), np.ones(terms))
+    assert dict(zip(*lists.top(np.arange(terms), 1, terms))) == {0: terms}
+
+
+def test_shards_keep_languages_and_lengths_apart_and_results_as_they_are(spark, tmp_path):
+    rows = as_rows({"text": prose(n, [30, 300][n % 2]), "lang": ["a", "b", None][n % 3]} for n in range(600))
+    build_index(documents(spark, rows).repartition(24), str(tmp_path / "index"), by=["lang"])
+    shards = [shard.doc_ids for shard in spark.read.parquet(str(tmp_path / "index")).collect()]
+    assert sorted(doc_id for shard in shards for doc_id in shard) == list(range(600))
+    # Six kinds of documents have five borders, each of which may lie inside a shard.
+    assert len(shards) == 24 and sum(len({doc_id % 6 for doc_id in shard}) for shard in shards) <= 24 + 5
+
+    asked = [(row["doc_id"], row["text"]) for row in rows[:6]]
+    found = search(str(tmp_path / "index"), frame(spark, QUERY_TYPES, [dict(zip(QUERY_TYPES, row)) for row in asked]))
+    assert_same_ranking(found, score_everything(rows, asked, 10))
+
+
+def test_blocks_of_queries_share_a_pass_over_the_index(spark, tmp_path):
+    texts = [prose(n, 20) for n in range(40)]
+    build_index(documents(spark, texts), str(tmp_path / "index"))
+    asked = list(enumerate(texts[:7]))
+    rows = frame(spark, QUERY_TYPES, [dict(zip(QUERY_TYPES, query)) for query in asked])
+    with mock.patch("stockroom.llm.search._search_blocks", wraps=_search_blocks) as passes:
+        found = search(str(tmp_path / "index"), rows, k=3, block_terms=1)
+    assert passes.call_count == 2
+    assert_same_ranking(found, score_everything(as_rows(texts), asked, 3))

@@ -37,29 +37,44 @@ def _with_verdict(counts: DataFrame) -> DataFrame:
     )
 
 
-def quality_report(records: DataFrame) -> DataFrame:
+def quality_counts(records: DataFrame) -> dict[str, str]:
+    """The SQL counts behind a quality report. Those of any parts of ``records`` add up to those of the whole."""
+    filled = {f"with_{name}": f"count({name})" for name in _present(records, RECORD_COLUMNS)}
+    # An observed count_if would make Spark copy every row twice more.
+    return {"row_count": "count(*)", "with_unknown_sku": f"count(if(sku = '{UNKNOWN}', 1, NULL))", **filled}
+
+
+def quality_report(
+    records: DataFrame, counts: Mapping[str, int] | None = None, curated: DataFrame | None = None
+) -> DataFrame:
     """One row that judges typed ``records`` by their nulls, repeated skus and unusable numbers.
 
     A number that typing made null counts both as a null and as invalid; null skus are one group.
     ``null_counts`` maps each record column present to its nulls.
+
+    It takes two passes over the records. Their ``counts``, as ``quality_counts`` defines them, save
+    one, and a stored ``curated`` form of them saves the other.
     """
 
     def nulls(columns: Iterable[str]) -> str:
-        return " + ".join(["0L", *(f"(count(*) - count({name}))" for name in _present(records, columns))])
-
+        return " + ".join(["0L", *(f"(row_count - with_{name})" for name in _present(records, columns))])
+
+    per_sku = records.select("sku").distinct() if curated is None else curated
+    if counts is None:
+        totals = summarize(records, [], **quality_counts(records)).withColumn("skus", overall(per_sku, "count(*)"))
+    else:
+        totals = summarize(per_sku, [], skus="count(*)", **{name: f"{count:d}L" for name, count in counts.items()})
+    if curated is not None:
+        # Null and UNKNOWN share a curated row, but are two skus here.
+        totals = derive(totals, skus="skus + int(with_sku < row_count AND with_unknown_sku > 0)")
     by_column = ", ".join(f"'{name}', {nulls([name])}" for name in _present(records, RECORD_COLUMNS))
-    counts = summarize(
-        records,
-        [],
-        row_count="count(*)",
-        null_count=nulls(RECORD_COLUMNS),
-        invalid_numeric_count=nulls(NUMERIC_COLUMNS),
-        null_counts=f"map({by_column})",
-    )
-    with_skus = counts.withColumn("skus", overall(records.select("sku").distinct(), "count(*)"))
     return _with_verdict(
-        with_skus.selectExpr(
-            "row_count", "null_count", "row_count - skus AS duplicate_count", "invalid_numeric_count", "null_counts"
+        totals.selectExpr(
+            "row_count",
+            f"{nulls(RECORD_COLUMNS)} AS null_count",
+            "row_count - skus AS duplicate_count",
+            f"{nulls(NUMERIC_COLUMNS)} AS invalid_numeric_count",
+            f"map({by_column}) AS null_counts",
         )
     )
 

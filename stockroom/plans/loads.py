snapshot_load_restart: stop rescanning raw rows just to count them

Symptom: Every snapshot read its new raw table twice more for the quality report, and each stage's figures scanned raw once as a table and once through the fact view.
Evidence: On a feed of 1.2 million rows the query read 23,270,306 rows. The reports' six scans made 7.2 million of them and the fact counts 3.4 million.
Fix: Counts now share passes that run anyway. Nulls are counted as raw is written, distinct skus come from the size of the curated table, and a stage's figures are subqueries that Spark merges. The report therefore follows the curated write, except that a strict snapshot is still judged before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1360 -> 1180 s, shuffle 1.45 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 3.27 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6008 -> 5477 s, shuffle 9.28 -> 8.67 GB, spill 0.32 -> 0.00 GB, read 31.76 -> 20.68 GB, longest task 45 -> 47 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1187 -> 1203 s, shuffle 1.25 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.22 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,7 +17,7 @@ from stockroom.functions.times import time_literal
 from stockroom.operators.cleaning import coerce_types, curate, fill_defaults
 from stockroom.operators.frames import derive, overall
 from stockroom.operators.gate import QualityGateError, enforce_ids, with_id_column
-from stockroom.operators.quality import quality_report
+from stockroom.operators.quality import quality_counts, quality_report
 from stockroom.operators.watermarks import batch_ends
 from stockroom.plans.control import advance_watermark, read_watermark
 from stockroom.plans.run_log import Run, logged_run
@@ -94,22 +94,22 @@ def curated_types(order: Sequence[str]) -> dict[str, str]:
 
 def update_curated(
     change: Change, new_raw: DataFrame, order: Sequence[str] = ("id",), in_order: bool = True, rebuild: bool = False
-) -> None:
+) -> DataFrame | None:
     """Bring the curated table up to date with rows just added to the raw table. The last in ``order`` wins its sku.
 
     Unless the new rows are ``in_order``, later than all stored ones, they are compared with those.
-    All raw rows are read only to ``rebuild`` the table, or if it isn't a load's.
+    All raw rows are read only to ``rebuild`` the table, or if it isn't a load's. It is then returned as stored.
     """
     table, columns = change.layout.curated, list(curated_types(order))
     if rebuild or not change.parts(table) or curated_table(change).columns != columns:
-        change.replace(table, curate(raw_table(change).select(*columns), order))
-        return
+        return change.replace(table, curate(raw_table(change).select(*columns), order))
     latest = curate(new_raw.select(*columns), order)
     if not in_order:
         place = f"struct({', '.join(order)})"
         compared = latest.join(curated_table(change).selectExpr("sku", f"{place} AS stored"), "sku", "left")
         latest = checkpoint(compared.where(f"stored IS NULL OR {place} > stored").select(*columns))
     change.upsert(table, latest, ["sku"])
+    return None
 
 
 def run_load(
@@ -130,12 +130,13 @@ def snapshot_load(warehouse: Warehouse, source: Source, strict: bool = False) ->
 
     def refresh(change: Change) -> LoadResult:
         rows = as_raw(_typed(source.read(change.spark).cells, run), run.id)
-        stored = _replace_raw(change, rows, source.name, read_watermark(warehouse, source.name))
-        (report,) = (row.asDict() for row in quality_report(stored).collect())
-        logger.info("run_id=%d quality=%s", run.id, report)
-        if strict and report["issues"]:
+        stored, counts = _replace_raw(change, rows, source.name, read_watermark(warehouse, source.name))
+        # The report is cheaper once the curated table is written, but a refusal should come before that work.
+        report = _logged_report(run, stored, counts) if strict else None
+        if report and report["issues"]:
             raise QualityGateError(f"Quality report failed: {', '.join(report['issues'])}")
-        update_curated(change, stored, rebuild=True)
+        curated = update_curated(change, stored, rebuild=True)
+        report = report or _logged_report(run, stored, counts, curated)
         run.record(change, "SUCCESS", report["row_count"])
         return LoadResult(run.id, run.load_mode, report["row_count"], quality=report)
 
@@ -211,13 +212,27 @@ def _typed(cells: DataFrame, run: Run) -> DataFrame:
     return derive(coerce_types(with_id_column(cells)), inserted_at=time_literal(run.start_time))
 
 
-def _replace_raw(change: Change, rows: DataFrame, source: str, watermark: int) -> DataFrame:
-    table = change.layout.raw
-    facts = {"source": source, "min_id": F.expr("coalesce(min(id), 0)"), "max_id": F.expr("coalesce(max(id), 0)")}
-    if not watermark:
-        return change.replace(table, rows, **facts)
-    passed = change.replace(table, rows.where(f"id <= {watermark:d}"), **facts)
-    return passed.union(change.append(table, rows.where(f"id > {watermark:d} OR id IS NULL"), **facts))
+def _replace_raw(change: Change, rows: DataFrame, source: str, watermark: int) -> tuple[DataFrame, dict[str, int]]:
+    """Returns the rows as stored, and their ``quality_counts``, which are taken as they are written."""
+    table, counts = change.layout.raw, quality_counts(rows)
+    facts = {
+        "source": source,
+        "min_id": F.expr("coalesce(min(id), 0)"),
+        "max_id": F.expr("coalesce(max(id), 0)"),
+        "counts": F.map_from_arrays(F.lit(list(counts)), F.array(*map(F.expr, counts.values()))),
+    }
+    if watermark:
+        passed = change.replace(table, rows.where(f"id <= {watermark:d}"), **facts)
+        stored = passed.union(change.append(table, rows.where(f"id > {watermark:d} OR id IS NULL"), **facts))
+    else:
+        stored = change.replace(table, rows, **facts)
+    return stored, {name: sum(part["counts"][name] for part in change.parts(table)) for name in counts}
+
+
+def _logged_report(run: Run, raw: DataFrame, counts: dict[str, int], curated: DataFrame | None = None) -> dict:
+    (report,) = (row.asDict() for row in quality_report(raw, counts, curated).collect())
+    logger.info("run_id=%d quality=%s", run.id, report)
+    return report
 
 
 def _withdraw_above(change: Change, source: str, watermark: int) -> bool:

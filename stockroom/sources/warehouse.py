@@ -41,13 +41,17 @@ class ConcurrentChangeError(RuntimeError):
 
 
 class Part(TypedDict):
-    """A folder of Parquet files and its size in bytes. A load adds whose rows it holds, and the range of their ids."""
+    """A folder of Parquet files and its size in bytes.
+
+    A load adds whose rows it holds and the range of their ids, and a snapshot the ``counts`` for its quality report.
+    """
 
     folder: str
     size: int
     source: NotRequired[str]
     min_id: NotRequired[int]
     max_id: NotRequired[int]
+    counts: NotRequired[dict[str, int]]
 
 
 class _Table(TypedDict):

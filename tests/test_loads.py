@@ -7,17 +7,18 @@ from datetime import datetime
 import pytest
 
 from stockroom.layout import MAIN_SOURCE, Layout
+from stockroom.operators import quality
 from stockroom.operators.gate import QualityGateError
 from stockroom.plans import control, loads
 from stockroom.plans.run_log import run_log
 from stockroom.queries.quality import duplicate_skus, quality_report
 from stockroom.queries.runs import gate_pass_rate, source_freshness, watermark_sync_delay
 from stockroom.queries.watermarks import watermark_audit_trail
-from stockroom.schema import FEED_TYPES, RAW_TYPES, RUN_TYPES
+from stockroom.schema import FEED_TYPES, RAW_TYPES, RECORD_COLUMNS, RUN_TYPES
 from stockroom.sources.feeds import TableSource
 from stockroom.sources.tables import read_table
 from stockroom.sources.warehouse import Warehouse
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 
 class BeforeWriting(Warehouse):
@@ -118,6 +119,51 @@ def test_snapshots_replace_everything_or_nothing(warehouse, source):
     assert stored(warehouse) == ([1], {"x": 1}, 0)
 
 
+def test_a_snapshot_reports_without_reading_its_raw_rows_again(warehouse, source, monkeypatch):
+    plans = []
+
+    def noting_its_plan(*arguments):
+        report = quality.quality_report(*arguments)
+        plans.append(plan_of(report))
+        return report
+
+    monkeypatch.setattr(loads, "quality_report", noting_its_plan)
+    loads.snapshot_load(warehouse, source("aab"))
+    (plan,) = plans
+    assert warehouse.folder_of(Layout.raw) not in plan
+    assert warehouse.folder_of(Layout.curated) in plan
+
+
+@pytest.mark.parametrize(
+    ("skus", "ids", "watermark", "duplicates", "null_skus"),
+    [
+        ([], [], 0, 0, 0),
+        ([], [], 2, 0, 0),
+        ([None, "NA", "a"], [1, 2, 3], 0, 1, 2),
+        (["UNKNOWN", "a"], [1, 2], 2, 0, 0),
+        (["a", "a", None, "UNKNOWN", "", "A"], [1, 1, 2, 3, None, None], 2, 2, 2),
+    ],
+)
+def test_a_snapshots_report_is_that_of_its_raw_rows(warehouse, source, skus, ids, watermark, duplicates, null_skus):
+    control.reset_watermark(warehouse, MAIN_SOURCE, to=watermark)
+    report = loads.snapshot_load(warehouse, source(skus, ids)).quality
+    assert (report["row_count"], report["duplicate_count"]) == (len(skus), duplicates)
+    nulls = dict.fromkeys(RECORD_COLUMNS, len(skus)) | {"sku": null_skus, "price": ids.count(None)}
+    assert report["null_counts"] == nulls
+    assert report == quality.quality_report(loads.raw_table(warehouse)).first().asDict()
+
+
+def test_a_strict_snapshot_is_judged_before_its_curated_table_is_written(spark, warehouse):
+    def complete(skus):
+        rows = [dict.fromkeys(RECORD_COLUMNS, "1") | {"id": n, "sku": sku} for n, sku in enumerate(skus, 1)]
+        return TableSource(frame(spark, FEED_TYPES, rows))
+
+    with pytest.raises(QualityGateError, match="failed: duplicates$"):
+        loads.snapshot_load(BeforeWriting(warehouse, Layout.curated, lose_disk), complete("aa"), strict=True)
+    assert loads.snapshot_load(warehouse, complete("ab"), strict=True).quality["quality_status"] == "PASS"
+    assert stored(warehouse) == ([1, 2], {"a": 1, "b": 1}, 0)
+
+
 def test_switching_modes_never_doubles_an_id(warehouse, source):
     modes = [
         loads.run_load(warehouse, source(skus), flag).load_mode

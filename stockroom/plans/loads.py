@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockroom.functions.times import time_literal
-from stockroom.operators.cleaning import coerce_types, curate, fill_defaults
+from stockroom.operators.cleaning import coerce_types, curate
 from stockroom.operators.frames import derive, overall
 from stockroom.operators.gate import QualityGateError, enforce_ids, with_id_column
 from stockroom.operators.quality import quality_counts, quality_report
@@ -93,23 +93,32 @@ def curated_types(order: Sequence[str]) -> dict[str, str]:
 
 
 def update_curated(
-    change: Change, new_raw: DataFrame, order: Sequence[str] = ("id",), in_order: bool = True, rebuild: bool = False
+    change: Change,
+    new_raw: DataFrame,
+    order: Sequence[str] = ("id",),
+    in_order: bool = True,
+    rebuild: bool = False,
+    withdrawn_above: int | None = None,
 ) -> DataFrame | None:
     """Bring the curated table up to date with rows just added to the raw table. The last in ``order`` wins its sku.
 
     Unless the new rows are ``in_order``, later than all stored ones, they are compared with those.
-    All raw rows are read only to ``rebuild`` the table, or if it isn't a load's. It is then returned as stored.
+    All raw rows are read only to ``rebuild`` the table, if it isn't a load's, or if a sku's row was among those
+    ``withdrawn_above`` an id and no new row takes its place. The table is then returned as stored.
     """
     table, columns = change.layout.curated, list(curated_types(order))
-    if rebuild or not change.parts(table) or curated_table(change).columns != columns:
-        return change.replace(table, curate(raw_table(change).select(*columns), order))
-    latest = curate(new_raw.select(*columns), order)
-    if not in_order:
-        place = f"struct({', '.join(order)})"
-        compared = latest.join(curated_table(change).selectExpr("sku", f"{place} AS stored"), "sku", "left")
-        latest = checkpoint(compared.where(f"stored IS NULL OR {place} > stored").select(*columns))
-    change.upsert(table, latest, ["sku"])
-    return None
+    if not rebuild and change.parts(table) and curated_table(change).columns == columns:
+        latest = curate(new_raw.select(*columns), order)
+        if not in_order:
+            place = f"struct({', '.join(order)})"
+            compared = latest.join(curated_table(change).selectExpr("sku", f"{place} AS stored"), "sku", "left")
+            latest = compared.where(f"stored IS NULL OR {place} > stored").select(*columns)
+        # Each use would otherwise scan and sort the batch again, and an upsert alone makes two.
+        latest = checkpoint(latest)
+        if withdrawn_above is None or not _loses_curated_rows(change, latest, withdrawn_above):
+            change.upsert(table, latest, ["sku"])
+            return None
+    return change.replace(table, curate(raw_table(change).select(*columns), order))
 
 
 def run_load(
@@ -165,7 +174,7 @@ def incremental_load(warehouse: Warehouse, source: Source) -> LoadResult:
             reloads = _withdraw_above(change, source.name, kept)
             rows = as_raw(_typed(batch.cells, run), run.id, batch_start=watermark)
             stored = change.append(change.layout.raw, rows, source=source.name, min_id=kept + 1, max_id=max_id)
-            update_curated(change, stored, rebuild=reloads and _loses_curated_rows(change, stored, kept))
+            update_curated(change, stored, withdrawn_above=kept if reloads else None)
             advance_watermark(change, source.name, start=watermark, to=max_id, run_id=run.id)
             change.set_note(bookmark_note, {"max_id": max_id, "bookmark": batch.bookmark})
         run.record(change, "SUCCESS", row_count)
@@ -251,12 +260,9 @@ def _withdraw_above(change: Change, source: str, watermark: int) -> bool:
     return bool(ahead)
 
 
-def _loses_curated_rows(change: Change, new_raw: DataFrame, watermark: int) -> bool:
-    """Whether a sku's curated row was withdrawn from raw, and none of the new rows takes its place."""
-    curated = curated_table(change)
-    if "id" not in curated.columns:
-        return True
-    return not curated.where(f"id > {watermark:d}").join(fill_defaults(new_raw), "sku", "left_anti").isEmpty()
+def _loses_curated_rows(change: Change, latest: DataFrame, watermark: int) -> bool:
+    """Whether a sku's curated row was withdrawn from raw, and none of the batch's curated rows takes its place."""
+    return not curated_table(change).where(f"id > {watermark:d}").join(latest, "sku", "left_anti").isEmpty()
 
 
 def _cut_by_id(backlog: DataFrame, batch_rows: int) -> Iterator[DataFrame]:

@@ -195,6 +195,42 @@ def test_a_rewind_replaces_the_rows_above_it(warehouse, source):
     assert stored(warehouse) == ([1, 2, 3, 4], {"a": 1, "b": 2, "x": 3, "y": 4}, 4)
 
 
+@pytest.mark.usefixtures("upserts")
+def test_a_reload_merges_its_batch_without_going_back_to_the_raw_rows(warehouse, source, monkeypatch):
+    loads.snapshot_load(warehouse, source("ab"))
+    plans, write_part, loses_curated_rows = [], warehouse.write_part, loads._loses_curated_rows
+
+    def noting_the_merge(table, rows):
+        if table == Layout.curated:
+            plans.append(plan_of(rows))
+        return write_part(table, rows)
+
+    def noting_the_search(change, rows, watermark):
+        plans.append(plan_of(rows))
+        return loses_curated_rows(change, rows, watermark)
+
+    monkeypatch.setattr(warehouse, "write_part", noting_the_merge)
+    monkeypatch.setattr(loads, "_loses_curated_rows", noting_the_search)
+    loads.incremental_load(warehouse, source("abbc"))
+    assert [warehouse.folder_of(Layout.raw) in plan for plan in plans] == [False, False]
+    assert stored(warehouse) == ([1, 2, 3, 4], {"a": 1, "b": 3, "c": 4}, 4)
+
+
+@pytest.mark.parametrize(
+    ("reloaded", "curated"),
+    [
+        (["a", "UNKNOWN", "b", None], {"a": 1, "b": 3, "UNKNOWN": 4}),
+        (["a", "b", "b", "b"], {"a": 1, "b": 4}),
+    ],
+)
+def test_a_reload_replaces_or_drops_the_row_of_missing_skus(warehouse, source, reloaded, curated):
+    control.reset_watermark(warehouse, MAIN_SOURCE, to=1)
+    loads.snapshot_load(warehouse, source(["a", None, "b", "b"], ids=[1, 2, 3, 3]))
+    loads.incremental_load(warehouse, source(reloaded))
+    assert stored(warehouse) == ([1, 2, 3, 4], curated, 4)
+    assert loads.curated_table(warehouse).count() == len(curated)
+
+
 def test_adopted_rows_are_older_than_any_loaded_and_survive_a_reset(spark, warehouse, source):
     history = [{"id": n, "sku": sku, "price": float(n)} for n, sku in [(1, "a"), (50, "b"), (70, "b"), (90, "c")]]
     loads.adopt_raw(warehouse, frame(spark, RAW_TYPES, history))

@@ -168,7 +168,7 @@ def incremental_load(warehouse: Warehouse, source: Source) -> LoadResult:
         loaded = change.note(bookmark_note) or {}
         was_rewound = watermark < loaded.get("max_id", 0)
         batch = source.read(change.spark, watermark, None if was_rewound else loaded.get("bookmark"))
-        row_count, max_id = enforce_ids(batch.cells)
+        row_count, max_id = enforce_ids(batch.cells if batch.ids is None else batch.ids)
         if row_count:
             kept = watermark - batch.redone
             reloads = _withdraw_above(change, source.name, kept)

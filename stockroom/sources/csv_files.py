@@ -70,6 +70,10 @@ class ParsedCsv:
         columns = (f"{chosen.get(name, 'CAST(NULL AS STRING)')} AS {name}" for name in RECORD_COLUMNS)
         return checked.selectExpr(*(own_id if has_ids else ["id"]), *columns)
 
+    def ids(self, id_before: int = 0) -> DataFrame:
+        """The ``id`` that ``cells`` counts on from ``id_before``, without splitting or checking any record."""
+        return self.records.numbers.selectExpr(f"number + {id_before:d} AS id")
+
     def last_record(self) -> tuple[str, int, int]:
         """The file of the last record, its number of fields, and its bytes."""
         last = derive(self.records.rows.where(f"number = {self.records.count:d}"), bytes="octet_length(value)")
@@ -77,8 +81,9 @@ class ParsedCsv:
 
     def without_last(self) -> "ParsedCsv":
         """All but the last record."""
-        rows, count = self.records
-        return replace(self, records=Records(rows.where(f"NOT number <=> {count:d}"), count - 1))
+        rows, count, numbers = self.records
+        is_earlier = f"NOT number <=> {count:d}"
+        return replace(self, records=Records(rows.where(is_earlier), count - 1, numbers.where(is_earlier)))
 
 
 def scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -30,10 +30,14 @@ _EFFECT_SO_FAR = """aggregate(
 
 
 class Records(NamedTuple):
-    """Each record's ``_file``, its text as ``value``, and its ``number``: 1 to ``count``, or null for a header."""
+    """Each record's ``_file``, its text as ``value``, and its ``number``: 1 to ``count``, or null for a header.
+
+    ``numbers`` has each record's ``number`` alone, without headers. Reading it puts no text together.
+    """
 
     rows: DataFrame
     count: int
+    numbers: DataFrame
 
 
 def marked_lines(text: DataFrame) -> DataFrame:
@@ -61,8 +65,8 @@ def records_from(lines: DataFrame, one_per_line: bool = False) -> Records:
     A file that ends inside quotes raises ``ValueError``. If no line opens a quote or is blank, pass
     ``one_per_line``: the result is the same, but takes only a count per split and never a shuffle of text.
     """
-    rows, count = _number_lines(lines) if one_per_line else _assemble(lines)
-    return Records(rows.select("_file", "number", "value"), count)
+    rows, count, numbers = _number_lines(lines) if one_per_line else _assemble(lines)
+    return Records(rows.select("_file", "number", "value"), count, numbers.select("number"))
 
 
 def _number_lines(lines: DataFrame) -> Records:
@@ -77,7 +81,8 @@ def _number_lines(lines: DataFrame) -> Records:
     )
     place = "line_no - first_line + 1 - headers"
     numbered = derive(lines, split_key=_SPLIT_KEY).join(broadcast_if_few(splits, totals["splits"]), "split_key")
-    return Records(derive(numbered, number=f"before + nullif({place}, 0)"), totals["records"])
+    rows = derive(numbered, number=f"before + nullif({place}, 0)")
+    return Records(rows, totals["records"], rows.where("number IS NOT NULL"))
 
 
 def _assemble(lines: DataFrame) -> Records:
@@ -100,7 +105,8 @@ def _assemble(lines: DataFrame) -> Records:
         value=r"array_join(sort_array(collect_list(struct(_split, line_no, value))).value, '\n')",
     )
     whole = placed.where("NOT (is_partial OR is_blank)").select(*joined.columns)
-    return Records(whole.union(joined), totals["records"])
+    first_lines = placed.where(f"(records & {bit_of('line_no')}) != 0")
+    return Records(whole.union(joined), totals["records"], first_lines)
 
 
 def _settle(lines: DataFrame) -> DataFrame:

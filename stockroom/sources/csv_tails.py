@@ -63,9 +63,9 @@ class GrowingFile:
         new = lines.rows
         if offset and split is not None:
             in_split = (F.col("_file") == self.uri) & (F.col("_split") == split)
-            size = "(octet_length(value) + 1)"
-            before = f"sum({size}) OVER (PARTITION BY _split ORDER BY line_no) - {size}"
-            starts = derive(new.where(in_split), start=f"{self.first_line_of(split)} + {before}")
+            sizes = new.where(in_split).selectExpr("_split", "line_no", "octet_length(value) + 1 AS size")
+            before = "sum(size) OVER (PARTITION BY _split ORDER BY line_no) - size"
+            starts = derive(sizes, start=f"{self.first_line_of(split)} + {before}")
             (first_new,) = starts.selectExpr(f"min(line_no) + count_if(start <= {offset:d})").first()
             new = new.where(~in_split | (F.col("line_no") >= first_new))
         stand_in = new.sparkSession.sql(

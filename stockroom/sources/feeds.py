@@ -29,12 +29,14 @@ class Batch(NamedTuple):
 
     ``unfinished`` counts the records that are left for that read because they are still being written.
     ``redone`` counts those at the watermark that come again, because they were loaded too early.
+    ``ids`` is the ``id`` column of the cells, if the source has a cheaper way to it.
     """
 
     cells: DataFrame
     bookmark: dict | None = None
     unfinished: int = 0
     redone: int = 0
+    ids: DataFrame | None = None
 
 
 class Source(Protocol):
@@ -131,7 +133,10 @@ class CsvSource:
             logger.warning("%s ends at id %d, below its watermark %d. Was it rewritten?", self.path, records, after)
         digest = GrowingFile(spark, files.last).digest_before(end)
         reached = _Bookmark(self.path, files.last, end, records, parsed.header, files.before_last, digest)
-        return Batch(_above(cells, after), reached._asdict(), unfinished, redone)
+        # An empty batch is never written, so only the gate's pass over its cells finds a file with another header.
+        is_empty = records <= max(after or 0, start.records)
+        ids = None if self.has_ids or is_empty else _above(parsed.ids(start.records), after)
+        return Batch(_above(cells, after), reached._asdict(), unfinished, redone, ids)
 
     def _list_files(self, spark: SparkSession, start: str) -> Row:
         listing = spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)

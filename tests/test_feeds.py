@@ -7,6 +7,7 @@ import re
 import pytest
 
 from stockroom.operators.cleaning import coerce_types
+from stockroom.operators.gate import enforce_ids
 from stockroom.plans import control, loads
 from stockroom.plans.run_log import run_log
 from stockroom.schema import FEED_TYPES, RECORD_COLUMNS, SOURCE_HEADERS, MissingColumnsError
@@ -167,6 +168,47 @@ def test_a_file_with_another_header_fails_the_read(spark, tmp_path, open_source,
         open_source(tmp_path).read(spark).cells.collect()
 
 
+@pytest.mark.parametrize("second", [lines("b"), '\nlamps,"b\n\nb"\n'], ids=["one line", "several lines"])
+def test_the_gate_gets_every_id_without_splitting_a_record(warehouse, tmp_path, open_source, monkeypatch, second):
+    folder, gated = tmp_path / "feed", []
+    folder.mkdir()
+    (folder / "1.csv").write_text(f"{HEADER}\n{lines('a')}{second},,\n")
+    (folder / "2.csv").write_text(f"{HEADER}\n{lines('cc')}lamps,unfinished")
+    control.reset_watermark(warehouse, open_source(folder).name, to=1)
+
+    def noting_its_rows(rows):
+        gated.append(rows)
+        return enforce_ids(rows)
+
+    monkeypatch.setattr(loads, "enforce_ids", noting_its_rows)
+    loads.incremental_load(warehouse, open_source(folder))
+    assert tuples(loads.raw_table(warehouse), "id") == tuples(gated[0], "id") == [(2,), (3,), (4,), (5,)]
+    assert not re.search("Generate|collect_list", plan_of(gated[0].select("id")))
+
+
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [
+        (f"{HEADER}\nlamps{',1' * 24}\n", "Malformed CSV record"),
+        (f"{HEADER},More\n{lines('b')}", "Other header"),
+        (f"{HEADER},More\n", "Other header"),
+    ],
+    ids=["long record", "other header", "other header alone"],
+)
+def test_a_broken_new_file_fails_the_load_and_publishes_nothing(warehouse, tmp_path, text, message):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    source = CsvSource(str(folder))
+    write(folder / "1.csv", "a")
+    loads.incremental_load(warehouse, source)
+    (folder / "2.csv").write_text(text)
+    with pytest.raises(Exception, match=f"{message} in .*2.csv"):
+        loads.incremental_load(warehouse, source)
+    assert tuples(loads.raw_table(warehouse), "id", "sku") == [(1, "a")]
+    assert control.read_watermark(warehouse, source.name) == 1
+    assert message in run_log(warehouse).where("status = 'FAILED'").first().error_message
+
+
 def test_the_bookmark_skips_loaded_files(spark, tmp_path):
     source = CsvSource(str(tmp_path))
     write(tmp_path / "1.csv", "ab")
